@@ -31,7 +31,7 @@ def as_sql(documents: Mapping[str, Any]) -> str:
 
 def catalog_entry(spark: SparkSession, sql_name: str) -> dict[str, Any]:
     """What the catalog knows about a table."""
-    return json.loads(spark.sql(f"DESCRIBE EXTENDED {sql_name} AS JSON").first()[0])
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {sql_name} AS JSON").collect()[0][0])
 
 
 def documents_in(entry: Mapping[str, Any], prefix: str) -> list[Any]:

@@ -17,10 +17,16 @@ from pyspark.sql.types import DataType, StructType
 from quayside.catalog import properties
 from quayside.catalog.description import BY_NAME, Level, TableDescription, columns_of
 from quayside.catalog.partitions import DEFAULT, DEFAULT_NAME, PRIMARY, RANGE, SUB, Partition
-from quayside.errors import InvalidPartition, PartitionExists, PartitionNotFound, TableNotFound
+from quayside.errors import (
+    InvalidPartition,
+    PartitionExists,
+    PartitionNotFound,
+    SchemaMismatch,
+    TableNotFound,
+)
 from quayside.functions.delimited import DEFAULT_DELIMITER
 from quayside.naming import digest, folder_name, quoted
-from quayside.plans.routing import ascending_claims, unreadable_values
+from quayside.plans.routing import ascending_claims, ranks
 
 Folder = tuple[str, ...]
 Names = Collection[str] | None
@@ -77,6 +83,13 @@ class Table:
     def __str__(self) -> str:
         return f"{self.database}.{self.name}"
 
+    def require_layout(self, description: TableDescription) -> None:
+        """Refuse to stand in for a table with other columns or other folders."""
+        for aspect in ("column_names", "levels", "tracks_loads"):
+            found, wanted = getattr(self.description, aspect), getattr(description, aspect)
+            if found != wanted:
+                raise SchemaMismatch(f"{self} has {aspect} {found}, not {wanted}")
+
     def level(self, level: int) -> Level:
         if level not in range(len(self.description.levels)):
             raise InvalidPartition(f"{self} has no partition level {level}")
@@ -141,7 +154,7 @@ class Table:
         if misfits := [str(one) for one in new if one.kind not in (kind, DEFAULT)]:
             raise InvalidPartition(f"{self} takes {kind} partitions here, unlike {misfits}")
         values = [value for partition in new for value in partition.values]
-        if unreadable := unreadable_values(self.spark, values, self.field_type(level)):
+        if unreadable := set(values) - ranks(self.spark, values, self.field_type(level)).keys():
             raise InvalidPartition(f"{unreadable} can't be values of {self.level(level).field}")
 
         filled = {folder[level] for folder in self.folders()} if values else set()
@@ -150,10 +163,11 @@ class Table:
         yielding = {DEFAULT_NAME}
         if kind == RANGE:
             bounds = self.partitions(level) + new
-            claims = ascending_claims(self.spark, bounds, self.field_type(level))
+            claims = ascending_claims(self.spark, bounds, RANGE, self.field_type(level))
             new_names = {partition.name for partition in new}
             yielding |= {above.name for below, above in pairwise(claims) if below.name in new_names}
-        self.flag_strays(level, [name for name in yielding if folder_name(name) in filled])
+        if overtaken := [name for name in yielding if folder_name(name) in filled]:
+            self.flag_strays(level, overtaken)
 
     def flag_strays(self, level: int, names: Collection[str], possible: bool = True) -> None:
         """Record whether partitions may hold rows whose values select another partition."""

@@ -10,7 +10,7 @@ from quayside.catalog import properties
 from quayside.catalog.description import FILE_FORMATS, Level, TableDescription
 from quayside.catalog.partitions import Partition
 from quayside.catalog.table import Table, layout_of
-from quayside.errors import InvalidDescription, SchemaMismatch, TableExists
+from quayside.errors import InvalidDescription, TableExists
 from quayside.naming import is_catalog_name, quoted
 
 
@@ -79,10 +79,7 @@ class Warehouse:
         if not self.table_exists(description.name):
             return self.create_table(description)
         table = self.table(description.name)
-        for aspect in ("column_names", "levels", "tracks_loads"):
-            found, wanted = getattr(table.description, aspect), getattr(description, aspect)
-            if found != wanted:
-                raise SchemaMismatch(f"{table} has {aspect} {found}, not {wanted}")
+        table.require_layout(description)
         return table
 
     def drop_table(self, name: str) -> None:

@@ -1,31 +1,40 @@
-"""Long lists of text as constants.
+"""Declared values as SQL constants.
 
-``lit`` and ``isin`` make several JVM calls per member, which adds up to seconds for a table with
-thousands of partitions. These hand the whole list over at once.
+``lit`` and ``isin`` make several JVM calls per value, which adds up to seconds for a table with
+thousands of partitions. SQL text is handed over in one call.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import DataType, StringType
 
 from quayside.naming import quoted
 
+_TEXT = StringType()
+_NEEDS_NO_ESCAPES = re.compile(r"[\w .:/+-]*", re.ASCII)
 
-def _literals(texts: Iterable[str]) -> str:
-    """Texts as SQL constants, in hex because that is safe whatever they hold."""
-    return ", ".join(f"string(X'{text.encode().hex()}')" for text in texts)
 
+def value_sql(text: str, data_type: DataType = _TEXT) -> str:
+    """A text read as the given type, or null if it can't be. Hex is safe whatever it holds."""
+    plain = _NEEDS_NO_ESCAPES.fullmatch(text)
+    constant = f"'{text}'" if plain else f"string(X'{text.encode().hex()}')"
+    return constant if data_type == _TEXT else f"try_cast({constant} AS {data_type.simpleString()})"
 
-def text_array(texts: Iterable[str], read_as: DataType = StringType()) -> Column:
-    """A constant array of the texts, each read as the given type."""
-    return F.expr(f"array({_literals(texts)})").cast(ArrayType(read_as))
+
+def values_sql(texts: Iterable[str], data_type: DataType = _TEXT) -> str:
+    return ", ".join(value_sql(text, data_type) for text in texts)
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    return F.expr(f"array({values_sql(texts)})::array<string>")
 
 
 def is_one_of(column_name: str, texts: Iterable[str]) -> Column:
     """Like ``isin``: it prunes partitions and reaches the file scan. No texts match nothing."""
-    listed = _literals(sorted(set(texts)))
+    listed = values_sql(sorted(set(texts)))
     return F.expr(f"{quoted(column_name)} IN ({listed})") if listed else F.lit(False)

@@ -51,8 +51,8 @@ def decode_records(frame: DataFrame, payload: str, fields: Sequence[WireField])
     """Add ``is_good`` and a column per field. ``payload`` is kept for bad records only.
 
     An absent field is null, the last value of a single field wins, and fields with an unknown
-    number or another wire type are skipped. A record is bad if it ends inside a field, or has a
-    varint over ten bytes, field number 0, a group, or a string that isn't UTF-8.
+    number or another wire type are skipped. A record is bad if it is null, ends inside a field, or
+    has a varint over ten bytes, field number 0, a group, or a string that isn't UTF-8.
     """
     added = [T.StructField("is_good", T.BooleanType()), *record_schema(fields)]
     schema = T.StructType([*frame.schema.toNullable(), *added])

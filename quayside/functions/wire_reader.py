@@ -35,6 +35,7 @@ def _decode_batch(payload: str, fields: Sequence[tuple], batch: pa.RecordBatch)
     _, offset_buffer, data = payloads.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(payloads) + 1, 8 * payloads.offset)
     good, (records, tags, numbers, starts) = _walk(np.frombuffer(data, np.uint8), offsets)
+    good &= payloads.is_valid().to_numpy(zero_copy_only=False)
 
     found = []
     for number, name, type_name, repeated in fields:

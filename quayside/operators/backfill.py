@@ -11,7 +11,7 @@ from quayside.naming import digest
 from quayside.operators.statistics import row_count, row_counts
 from quayside.parallel import JOBS_AT_ONCE, side_by_side
 from quayside.plans.bounded import collect_metadata
-from quayside.sources.frames import read_frame, save_frame
+from quayside.sources.folders import scan, write_folders
 
 
 class Backfill:
@@ -22,6 +22,7 @@ class Backfill:
     """
 
     def __init__(self, source: Table, target: Table):
+        target.require_layout(source.description)
         self.source = source
         self.target = target
         self._notes = f"backfill.{digest(str(source))}."
@@ -48,7 +49,8 @@ class Backfill:
         side_by_side(self.source.spark, copies, at_once)
 
     def _copy(self, name: str, expected: int, run_no: int) -> None:
-        save_frame(read_frame(self.source, [name], with_names=True), self.target, name)
+        # Rows keep the folders that they are read from, so the copy takes no shuffle.
+        write_folders(scan(self.source, [name]), self.target, replacing=self.target.folders([name]))
         copied = row_count(self.target, [name])
         if copied != expected:
             raise CopyMismatch(f"partition {name!r} has {expected} rows, but its copy {copied}")

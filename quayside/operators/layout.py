@@ -4,24 +4,32 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_RANK_ERROR = Fraction(1, 10_000)
+# A bound's rank is off by at most one in this many rows.
+_ACCURACY = 10_000
 
 
 def balanced_bounds(rows: DataFrame, field: str, n_partitions: int) -> list[str]:
-    """Upper bounds that cut a numeric or time field into parts of nearly equal row counts.
+    """Values of a numeric or time field that cut it into parts of nearly equal row counts.
 
     There is one bound fewer than parts, the last part being the default partition, and none if
     the field is always null. Bounds repeat where one value fills more than a part. They come from
-    a mergeable sketch of fixed size, in one pass and without sorting the rows.
+    a mergeable sketch of fixed size; the rows are neither sorted nor shuffled.
     """
-    if n_partitions < 2:
-        return []
     shares = [part / n_partitions for part in range(1, n_partitions)]
-    bounds = F.percentile_approx(field, shares, int(1 / _RANK_ERROR))
-    return rows.agg(bounds.cast("array<string>")).first()[0] or []
+    sketched = F.percentile_approx(field, shares, _ACCURACY).cast("array<string>")
+    estimates = rows.agg(sketched).first()[0] if shares else None
+    if not estimates:
+        return []
+
+    # The sketch works on doubles, which round large ids and far-off times.
+    def nearest_value(estimate: str) -> Column:
+        distance = F.try_subtract(field, F.lit(estimate).cast(rows.schema[field].dataType))
+        return F.min_by(field, F.abs(distance)).cast("string")
+
+    return list(rows.agg(*map(nearest_value, estimates)).first())
 
 
 def heavy_values(rows: DataFrame, field: str, share: Fraction) -> dict[str, int]:

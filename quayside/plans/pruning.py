@@ -12,8 +12,8 @@ from pyspark.sql.types import DataType
 
 from quayside.catalog.partitions import DEFAULT_NAME, RANGE, Partition
 from quayside.catalog.table import Table
-from quayside.plans.bounded import metadata_frame
-from quayside.plans.routing import Claim, ascending_claims
+from quayside.errors import InvalidConfiguration
+from quayside.plans.routing import ranks
 
 
 def within(value: Column, data_type: DataType, low: object, high: object) -> Column:
@@ -29,35 +29,38 @@ def within(value: Column, data_type: DataType, low: object, high: object) -> Col
 def partitions_for_range(table: Table, level: int, low: object, high: object) -> list[str]:
     """The partitions of a level that may hold a field value from ``low`` to ``high``."""
     declared = table.partitions(level)
-    claims = _claims(table, level, declared)
+    owners, start, stop = _on_one_scale(table, level, declared, low, high)
     if table.level(level).kind == RANGE:
-        # A value belongs to the partition that follows all bounds at or below it.
-        first = 0 if low is None else len(_names_within(table, level, claims, None, low))
-        last = len(_names_within(table, level, claims, None, high))
-        in_order = [*(claim.name for claim in claims), DEFAULT_NAME]
-        needed = set(in_order[first : last + 1])
+        # Bounds are exclusive: the high end itself lies below the next bound, if there is one.
+        next_bound = min((rank for rank in owners if rank > stop), default=None)
+        needed = {name for rank, name in owners.items() if start < rank <= stop}
+        needed.add(owners.get(next_bound, DEFAULT_NAME))
     else:
-        needed = {*_names_within(table, level, claims, low, high), DEFAULT_NAME}
-    return [one.name for one in declared if one.name in needed or one.may_hold_strays]
+        needed = {name for rank, name in owners.items() if start <= rank <= stop} | {DEFAULT_NAME}
+    possible = [one.name for one in declared if one.name in needed or one.may_hold_strays]
+    return possible if start <= stop else []
 
 
 def partitions_below(table: Table, level: int, limit: object) -> list[str]:
     """The range partitions of a level that take only values below ``limit``."""
-    claims = _claims(table, level, table.partitions(level))
-    below = _names_within(table, level, claims, None, limit)
-    reaching = {claim.name for claim in claims[len(below) :]} | {DEFAULT_NAME}
-    return [name for name in dict.fromkeys(below) if name not in reaching]
+    owners, _, stop = _on_one_scale(table, level, table.partitions(level), None, limit)
+    reaching = {name for rank, name in owners.items() if rank > stop} | {DEFAULT_NAME}
+    ascending = dict.fromkeys(owners[rank] for rank in sorted(owners))
+    return [name for name in ascending if name not in reaching]
 
 
-def _claims(table: Table, level: int, declared: list[Partition]) -> list[Claim]:
-    of_kind = [one for one in declared if one.kind == table.level(level).kind]
-    return ascending_claims(table.spark, of_kind, table.field_type(level))
-
-
-def _names_within(
-    table: Table, level: int, claims: list[Claim], low: object, high: object
-) -> list[str]:
-    data_type = table.field_type(level)
-    declared = metadata_frame(table.spark, claims, "value string, name string")
-    inside = declared.where(within(F.col("value").cast(data_type), data_type, low, high))
-    return [claim.name for claim in inside.collect()]
+def _on_one_scale(
+    table: Table, level: int, declared: list[Partition], low: object, high: object
+) -> tuple[dict[int, str], int, int]:
+    """The partition of each declared value by that value's rank, and the ranks of the two ends."""
+    kind, field = table.level(level)
+    of_kind = [partition for partition in reversed(declared) if partition.kind == kind]
+    ends = [str(end) for end in (low, high) if end is not None]
+    values = [value for partition in of_kind for value in partition.values]
+    rank = ranks(table.spark, ends + values, table.field_type(level))
+    if unreadable := [end for end in ends if end not in rank]:
+        raise InvalidConfiguration(f"{unreadable} can't be values of {field}")
+    owners = {rank[value]: one.name for one in of_kind for value in one.values if value in rank}
+    start = -1 if low is None else rank[str(low)]
+    stop = len(rank) if high is None else rank[str(high)]
+    return owners, start, stop

@@ -11,12 +11,13 @@ from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from quayside.catalog.partitions import LIST, RANGE, Partition
-from quayside.functions.literals import text_array
+from quayside.functions.literals import value_sql, values_sql
+from quayside.naming import quoted
 from quayside.plans.bounded import metadata_frame
 
 MAX_INLINE_VALUES = 64
@@ -29,40 +30,32 @@ class Claim(NamedTuple):
     name: str
 
 
-def unreadable_values(spark: SparkSession, values: Sequence[str], data_type: DataType) -> list[str]:
-    """Those of the declared values that aren't values of the given type."""
-    if not values or data_type == StringType():
-        return []
-    declared = metadata_frame(spark, [(values,)], "texts array<string>")
-    unreadable = F.filter("texts", lambda text: text.try_cast(data_type).isNull())
-    return declared.select(unreadable).first()[0]
+def ranks(spark: SparkSession, texts: Sequence[str], data_type: DataType) -> dict[str, int]:
+    """The place of each text in the order of a type. Those that aren't of the type are left out.
+
+    Spark reads and sorts them, so that they compare exactly as rows will. It runs no job for that.
+    """
+    if data_type == StringType() or not texts:
+        return {text: rank for rank, text in enumerate(sorted(set(texts)))}
+    pairs = ", ".join(f"({value_sql(text, data_type)}, {at})" for at, text in enumerate(texts))
+    sorting = f"VALUES (sort_array(array({pairs}))::array<struct<value: string, at: int>>)"
+    places: dict[str, int] = {}
+    return {
+        texts[at]: places.setdefault(normal_form, len(places))
+        for normal_form, at in spark.sql(sorting).collect()[0][0]
+        if normal_form is not None
+    }
 
 
 def ascending_claims(
-    spark: SparkSession, partitions: Sequence[Partition], data_type: DataType
+    spark: SparkSession, partitions: Sequence[Partition], kind: str, data_type: DataType
 ) -> list[Claim]:
-    """Every declared value once, in the order of its type. The first to declare it keeps it."""
-    claims = [Claim(value, part.name) for part in partitions for value in part.values]
-    if data_type == StringType():
-        ordered = sorted((claim.value, position) for position, claim in enumerate(claims))
-    else:
-        ordered = _sort_as(spark, [claim.value for claim in claims], data_type)
-    winners: dict[str, Claim] = {}
-    for normal_form, position in ordered:
-        if normal_form is not None:
-            winners.setdefault(normal_form, claims[position])
-    return list(winners.values())
-
-
-def _sort_as(
-    spark: SparkSession, texts: list[str], data_type: DataType
-) -> list[tuple[str | None, int]]:
-    """Have Spark read and sort the texts, so that they compare exactly as rows will."""
-    typed = F.transform(
-        "texts", lambda text, at: F.struct(text.try_cast(data_type).alias("value"), at.alias("at"))
-    )
-    ordered = F.sort_array(typed).cast("array<struct<value: string, at: int>>")
-    return metadata_frame(spark, [(texts,)], "texts array<string>").select(ordered).first()[0]
+    """Every value declared for a kind of partition once, in order. The first to ask keeps it."""
+    of_kind = [partition for partition in partitions if partition.kind == kind]
+    claims = [Claim(value, partition.name) for partition in of_kind for value in partition.values]
+    rank = ranks(spark, [claim.value for claim in claims], data_type)
+    winners = {rank[claim.value]: claim for claim in reversed(claims) if claim.value in rank}
+    return [winners[place] for place in sorted(winners)]
 
 
 def route(
@@ -72,7 +65,7 @@ def route(
     partitions: Sequence[Partition],
     *,
     into: str,
-    otherwise: str | Column | None = None,
+    otherwise: str | None = None,
 ) -> DataFrame:
     """Add the column ``into`` with the name of the partition that ``field`` selects.
 
@@ -81,55 +74,47 @@ def route(
     nothing takes get ``otherwise``.
     """
     data_type = frame.schema[field].dataType
-    of_kind = [partition for partition in partitions if partition.kind == kind]
-    claims = ascending_claims(frame.sparkSession, of_kind, data_type)
-    value = F.col(field)
-    if kind == LIST and len(claims) > MAX_INLINE_VALUES:
-        routed = _look_up_members(frame, value, data_type, claims, into)
-    elif kind == RANGE and len(claims) > MAX_INLINE_VALUES:
-        routed = frame.withColumn(into, _search_bounds(value, data_type, claims))
+    claims = ascending_claims(frame.sparkSession, partitions, kind, data_type)
+    if not claims:
+        name = "string(NULL)"
+    elif len(claims) <= MAX_INLINE_VALUES:
+        compare = {RANGE: _compare_bounds, LIST: _compare_members}[kind]
+        name = compare(quoted(field), data_type, claims)
     elif kind == RANGE:
-        routed = frame.withColumn(into, _compare_bounds(value, data_type, claims))
+        name = _search_bounds(quoted(field), data_type, claims)
     else:
-        routed = frame.withColumn(into, _compare_members(value, data_type, claims))
-    return routed.withColumn(into, F.coalesce(into, F.lit(otherwise)))
-
-
-def _first_match(cases: list[tuple[Column, str]]) -> Column:
-    chosen = F.when(F.lit(False), "")
-    for condition, name in cases:
-        chosen = chosen.when(condition, name)
-    return chosen
-
-
-def _compare_bounds(value: Column, data_type: DataType, claims: list[Claim]) -> Column:
-    return _first_match([(value < F.lit(bound).cast(data_type), name) for bound, name in claims])
+        schema = "_member string, _name string"
+        members = metadata_frame(frame.sparkSession, claims, schema, for_lookup=True)
+        frame = frame.join(members, frame[field] == F.col("_member").cast(data_type), "left")
+        name = "_name"
+    routed = frame.withColumn(into, F.coalesce(F.expr(name), F.lit(otherwise)))
+    return routed.drop("_member", "_name")
+
+
+def _compare_bounds(field: str, data_type: DataType, claims: list[Claim]) -> str:
+    cases = (
+        f"WHEN {field} < {value_sql(bound, data_type)} THEN {value_sql(name)}"
+        for bound, name in claims
+    )
+    return f"CASE {' '.join(cases)} END"
 
 
-def _compare_members(value: Column, data_type: DataType, claims: list[Claim]) -> Column:
-    members = defaultdict(list)
+def _compare_members(field: str, data_type: DataType, claims: list[Claim]) -> str:
+    lists = defaultdict(list)
     for member, name in claims:
-        members[name].append(F.lit(member).cast(data_type))
-    return _first_match([(value.isin(listed), name) for name, listed in members.items()])
+        lists[name].append(member)
+    cases = (
+        f"WHEN {field} IN ({values_sql(members, data_type)}) THEN {value_sql(name)}"
+        for name, members in lists.items()
+    )
+    return f"CASE {' '.join(cases)} END"
 
 
-def _search_bounds(value: Column, data_type: DataType, claims: list[Claim]) -> Column:
+def _search_bounds(field: str, data_type: DataType, claims: list[Claim]) -> str:
     """Count the bounds at or below the value in halving steps; the next bound is the row's."""
-    bounds = text_array([claim.value for claim in claims], data_type)
-    names = text_array([claim.name for claim in claims])
-    steps = [1 << bit for bit in reversed(range(len(claims).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= value, passed + step).otherwise(passed)
-
-    return F.when(value.isNotNull(), F.get(names, F.aggregate(F.lit(steps), F.lit(0), advance)))
-
-
-def _look_up_members(
-    frame: DataFrame, value: Column, data_type: DataType, claims: list[Claim], into: str
-) -> DataFrame:
-    members = metadata_frame(
-        frame.sparkSession, claims, "_member string, _partition string", for_lookup=True
-    )
-    joined = frame.join(members, value == F.col("_member").cast(data_type), "left")
-    return joined.withColumn(into, F.col("_partition")).drop("_member", "_partition")
+    bounds, names = zip(*claims)
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(len(claims).bit_length())))
+    probed = f"get(array({values_sql(bounds, data_type)}), _passed + _step - 1)"
+    advance = f"(_passed, _step) -> if({probed} <= {field}, _passed + _step, _passed)"
+    found = f"get(array({values_sql(names)}), aggregate(array({steps}), 0, {advance}))"
+    return f"if({field} IS NULL, NULL, {found})"
