@@ -29,7 +29,8 @@ from quayside.sources.addresses import (
     store_records,
     store_rows,
 )
-from quayside.sources.frames import append_once, declare_names, read_frame, read_range, save_frame
+from quayside.sources.frames import append_once, read_frame, read_range, save_frame
+from quayside.sources.names import declare_names
 from quayside.sources.records import read_records, record_table, save_records
 from quayside.sources.rows import read_rows, row_table, save_rows
 from quayside.streaming.config import AttributeReceiver, BatchedReceiver, Sender, Topics

@@ -210,12 +210,19 @@ class Table:
                 selected[level] = {folder_name(name) for name in listed}
         return selected
 
-    def folders(self, pri_parts: Names = None, sub_parts: Names = None) -> list[Folder]:
+    def folders(
+        self, pri_parts: Names = None, sub_parts: Names = None, *, load: str | None = None
+    ) -> list[Folder]:
         """The stored folders of the named partitions, each as its values of the folder columns."""
         selected = self.selection(pri_parts, sub_parts)
         if not self.description.folder_columns:
             return []
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
+        if load is not None:
+            selected[len(self.description.levels)] = {load}
+        # The catalog can narrow its listing by one value per column.
+        single = {at: min(names) for at, names in selected.items() if len(names) == 1}
+        narrowed = self._partition_clause(single.items()) if single else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name} {narrowed}").collect()
         folders = [tuple(step.split("=")[1] for step in path.split("/")) for (path,) in listed]
         return [one for one in folders if all(one[at] in names for at, names in selected.items())]
 
@@ -225,11 +232,11 @@ class Table:
 
     def drop_folders(self, folders: Iterable[Folder]) -> None:
         """Have the catalog drop stored folders with their rows. Declarations stay."""
-        columns = [quoted(column) for column in self.description.folder_columns]
-        specs = (
-            ", ".join(f"{column} = '{value}'" for column, value in zip(columns, folder))
-            for folder in folders
-        )
-        for some in batched(specs, _FOLDERS_PER_STATEMENT):
-            listed = ", ".join(f"PARTITION ({spec})" for spec in some)
+        for some in batched(folders, _FOLDERS_PER_STATEMENT):
+            listed = ", ".join(self._partition_clause(enumerate(folder)) for folder in some)
             self.spark.sql(f"ALTER TABLE {self.sql_name} DROP IF EXISTS {listed}")
+
+    def _partition_clause(self, values: Iterable[tuple[int, str]]) -> str:
+        columns = self.description.folder_columns
+        tests = (f"{quoted(columns[position])} = '{value}'" for position, value in values)
+        return f"PARTITION ({', '.join(tests)})"

@@ -32,11 +32,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"can't create {path}")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The visible entries of a folder, in ascending order."""
+def last_child(spark: SparkSession, path: str, pattern: str) -> str | None:
+    """The greatest name in a folder that matches a glob pattern. The listing stays in the JVM."""
     file_system, folder = _resolve(spark, path)
-    names = (entry.getPath().getName() for entry in file_system.listStatus(folder))
-    return sorted(name for name in names if not _is_hidden(name))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    entries = file_system.listStatus(folder, matching)
+    getattr(spark._jvm, "java.util.Arrays").sort(entries)
+    return entries[-1].getPath().getName() if entries else None
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:

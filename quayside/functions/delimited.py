@@ -30,10 +30,29 @@ def split_fields(line: Column | str, delimiter: str = DEFAULT_DELIMITER) -> Colu
 
 def split_raw_fields(line: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
     """Like :func:`split_fields`, but each field comes as its bytes, valid UTF-8 or not."""
+    text = line.cast("string")
     pieces = split_fields(
         F.decode(line.cast("binary"), _BYTES_AS_TEXT), delimiter.encode().decode(_BYTES_AS_TEXT)
     )
-    return F.transform(pieces, lambda piece: F.encode(piece, _BYTES_AS_TEXT))
+    of_any_bytes = F.transform(pieces, lambda piece: F.encode(piece, _BYTES_AS_TEXT))
+    of_text = split_fields(text, delimiter).cast("array<binary>")
+    return F.when(F.is_valid_utf8(text), of_text).otherwise(of_any_bytes)
+
+
+def field_at(line: Column | str, position: int, delimiter: str = DEFAULT_DELIMITER) -> Column:
+    """One field, counted from 0, without cutting out the others. A missing one is empty."""
+    if len(delimiter) != 1:
+        # A longer delimiter may overlap itself, and then can't be searched for from the end.
+        padding = F.array_repeat(F.lit(""), position)
+        return F.concat(split_fields(line, delimiter), padding)[position]
+    padded = F.concat(line, F.lit(delimiter * position))
+    return F.substring_index(F.substring_index(padded, delimiter, position + 1), delimiter, -1)
+
+
+def count_fields(line: Column | str, delimiter: str = DEFAULT_DELIMITER) -> Column:
+    """How many fields :func:`split_fields` would give."""
+    delimiter_bytes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(delimiter)))
+    return (delimiter_bytes / len(delimiter.encode())).cast("bigint") + 1
 
 
 def is_joinable(fields: Column) -> Column:
@@ -47,6 +66,10 @@ def join_fields(fields: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
 
 
 def join_status(fields: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
-    """``refused`` if the fields give no line, ``lossy`` if it reads back otherwise, else ``ok``."""
-    read_back = split_fields(F.array_join(fields, delimiter), delimiter)
-    return F.when(~is_joinable(fields), REFUSED).when(read_back == fields, OK).otherwise(LOSSY)
+    """``refused`` if the fields give no line, ``lossy`` if it reads back otherwise, or ``ok``."""
+    line = F.array_join(fields, delimiter)
+    if len(delimiter) == 1:
+        reads_back = count_fields(line, delimiter) == F.size(fields)
+    else:
+        reads_back = split_fields(line, delimiter) == fields
+    return F.when(~is_joinable(fields), REFUSED).when(reads_back, OK).otherwise(LOSSY)

@@ -25,17 +25,22 @@ def day_name(day: date) -> str:
 
 
 def day_name_of(time: Column) -> Column:
-    return _partition_name(time.cast("date").cast("string"))
+    return _partition_name(_month_number(time) * 100 + F.day(time), len("yyyyMMdd"))
 
 
 def month_name_of(time: Column) -> Column:
     """The name of a month's partition, as in ``p_202503``."""
-    day = time.cast("date").cast("string")
-    return _partition_name(F.left(day, F.length(day) - len("-dd")))
+    return _partition_name(_month_number(time), len("yyyyMM"))
 
 
-def _partition_name(iso_text: Column) -> Column:
-    return F.concat(F.lit(_PARTITION_PREFIX), F.replace(iso_text, F.lit("-")))
+def _month_number(time: Column) -> Column:
+    return F.year(time).cast("bigint") * 100 + F.month(time)
+
+
+def _partition_name(number: Column, width: int) -> Column:
+    """Printing a number takes a fraction of the time that formatting a date does."""
+    digits = number.cast("string")
+    return F.concat(F.lit(_PARTITION_PREFIX), F.repeat(F.lit("0"), width - F.length(digits)), digits)
 
 
 def hour_start(time: Column) -> Column:

@@ -71,8 +71,9 @@ def encode_record(fields: Sequence[WireField]) -> Column:
 def _field_sql(field: WireField) -> str:
     column = quoted(field.name)
     if field.repeated:
-        entries = f"transform({column}, member -> hex({_entry_sql(field, 'member')}))"
-        return f"coalesce(unhex(array_join({entries}, '')), X'')"
+        # Only text can be joined, and these casts leave the bytes as they are.
+        entries = f"transform({column}, member -> string({_entry_sql(field, 'member')}))"
+        return f"binary(concat_ws('', {entries}))"
     return f"coalesce({_entry_sql(field, column)}, X'')"
 
 

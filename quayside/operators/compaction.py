@@ -12,7 +12,7 @@ from quayside.errors import InvalidConfiguration
 from quayside.operators.statistics import data_files
 from quayside.plans.bounded import collect_metadata, metadata_frame
 from quayside.plans.placement import in_folders
-from quayside.sources.folders import BASE_LOAD, scan_folders, write_folders
+from quayside.sources.folders import BASE_LOAD, in_load, scan_folders, write_folders
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 
@@ -46,16 +46,10 @@ def _settled_folders(table: Table) -> list[Folder]:
     return [folder for folder in folders if folder[-1] not in newest.values()]
 
 
-def _in_base_load(placed: DataFrame, table: Table) -> DataFrame:
-    if not table.description.tracks_loads:
-        return placed
-    return placed.withColumn(table.description.folder_columns[-1], F.lit(BASE_LOAD))
-
-
 def _fragmented(table: Table, folders: list[Folder], target_file_bytes: int) -> list[Row]:
     """The folders to write, each with the number of files that it should get."""
     columns = table.description.folder_columns
-    files = _in_base_load(in_folders(data_files(table), table, folders), table)
+    files = in_load(in_folders(data_files(table), table, folders), table, BASE_LOAD)
     sizes = files.groupBy(*columns).agg(
         F.ceil(F.sum("n_bytes") / target_file_bytes).alias("wanted"), F.count("*").alias("found")
     )
@@ -74,5 +68,5 @@ def _one_task_per_file(rows: DataFrame, table: Table, plan: list[Row]) -> DataFr
         for_lookup=True,
     )
     split = F.hash("_metadata.file_path", "_metadata.file_block_start")
-    dealt = _in_base_load(rows.withColumn("_split", split), table).join(tasks, columns)
+    dealt = in_load(rows.withColumn("_split", split), table, BASE_LOAD).join(tasks, columns)
     return dealt.repartitionById(first_tasks[-1], F.col("_first") + F.pmod("_split", "_tasks"))

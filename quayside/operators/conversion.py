@@ -1,7 +1,8 @@
 """Jobs that turn one kind of table into another, with a quarantine for what doesn't convert.
 
 The input brings its partition names in ``pri_part`` and ``sub_part``, as far as the targets go by
-name. Every job replaces all rows of its targets, so it can be run again.
+name. A quarantine has the same named levels as its table, or fewer. Every job replaces all rows of
+its targets, so it can be run again.
 
 Good and bad rows are each computed from the input. At scale a second read costs less than
 keeping a converted copy of everything.
@@ -19,7 +20,8 @@ from quayside.catalog.table import Table
 from quayside.functions.line_format import GOOD, STATUS, LineFormat
 from quayside.functions.wire_format import WireField, decode_records, encode_record
 from quayside.parallel import side_by_side
-from quayside.sources.frames import declare_names, save_frame
+from quayside.sources.frames import save_frame
+from quayside.sources.names import declare_names
 from quayside.sources.records import PAYLOAD
 from quayside.sources.rows import LINE
 
@@ -30,7 +32,7 @@ def lines_to_typed(
     """Parse delimited lines. The quarantine has the columns ``status`` and ``line``."""
     parsed = line_format.parse(lines, LINE)
     is_good = F.col(STATUS) == GOOD
-    _replace(lines, {typed: parsed.where(is_good), quarantine: parsed.where(~is_good)})
+    _replace_both(lines, parsed.where(is_good), typed, parsed.where(~is_good), quarantine)
 
 
 def typed_to_lines(
@@ -39,7 +41,7 @@ def typed_to_lines(
     """Export rows as lines. A row that holds the delimiter goes to the quarantine as it is."""
     is_damaged = line_format.holds_delimiter()
     lines = rows.where(~is_damaged).withColumn(LINE, line_format.line())
-    _replace(rows, {row_table: lines, quarantine: rows.where(is_damaged)})
+    _replace_both(rows, lines, row_table, rows.where(is_damaged), quarantine)
 
 
 def records_to_typed(
@@ -48,20 +50,26 @@ def records_to_typed(
     """Decode serialized records. The quarantine is a record table for the corrupt ones."""
     decoded = decode_records(records, PAYLOAD, fields)
     is_good = F.col("is_good")
-    _replace(records, {typed: decoded.where(is_good), quarantine: decoded.where(~is_good)})
+    _replace_both(records, decoded.where(is_good), typed, decoded.where(~is_good), quarantine)
 
 
 def typed_to_records(rows: DataFrame, fields: Sequence[WireField], record_table: Table) -> None:
     """Serialize rows into a record table."""
-    _replace(rows, {record_table: rows.withColumn(PAYLOAD, encode_record(fields))})
+    names = declare_names(rows, record_table)
+    _replace(rows.withColumn(PAYLOAD, encode_record(fields)), record_table, names.is_scattered)
 
 
-def _replace(source: DataFrame, contents: dict[Table, DataFrame]) -> None:
-    """Fill tables. Names are declared from the source, where finding them takes no conversion."""
+def _replace_both(
+    source: DataFrame, good: DataFrame, table: Table, bad: DataFrame, quarantine: Table
+) -> None:
+    """Names are declared from the source, where finding them takes no conversion."""
+    names = declare_names(source, table)
+    depth = len(quarantine.description.levels)
+    quarantine.declare(*(one for one in names.partitions if one.level < depth), if_missing=True)
+    saves = [partial(_replace, good, table, names.is_scattered), partial(_replace, bad, quarantine)]
+    side_by_side(source.sparkSession, saves)
 
-    def fill(table: Table, rows: DataFrame) -> None:
-        declare_names(source, table)
-        names = [column for column in table.description.name_columns if column in rows.columns]
-        save_frame(rows.select(*table.schema.names, *names), table)
 
-    side_by_side(source.sparkSession, (partial(fill, *content) for content in contents.items()))
+def _replace(rows: DataFrame, table: Table, gather: bool = True) -> None:
+    names = [column for column in table.description.name_columns if column in rows.columns]
+    save_frame(rows.select(*table.schema.names, *names), table, gather=gather)

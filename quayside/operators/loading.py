@@ -10,7 +10,8 @@ from quayside.catalog.description import TableDescription
 from quayside.catalog.partitions import Partition
 from quayside.catalog.table import Table
 from quayside.catalog.warehouse import Warehouse
-from quayside.sources.frames import declare_names, save_frame
+from quayside.sources.frames import save_frame
+from quayside.sources.names import declare_names
 
 
 def load_table(
@@ -26,6 +27,6 @@ def load_table(
     """
     table = warehouse.ensure_table(description)
     table.declare(*partitions, if_missing=True)
-    declare_names(rows, table)
-    save_frame(rows, table)
+    names = declare_names(rows, table)
+    save_frame(rows, table, gather=names.is_scattered)
     return table

@@ -11,6 +11,7 @@ from pyspark.sql.types import DateType
 from quayside.catalog.partitions import PRIMARY, range_partition
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration
+from quayside.functions.delimited import field_at
 from quayside.functions.parsing import matches_in_full, parse_strictly
 from quayside.functions.times import day_name
 from quayside.plans.pruning import partitions_below
@@ -47,8 +48,8 @@ def expired_partitions(dump: DataFrame, cutoff: date) -> DataFrame:
     table's greatest bound are always kept, so that no table loses all.
     """
     text = F.col("part_text")
-    name, bound = (F.split_part(text, F.lit(":"), F.lit(piece)) for piece in (2, 3))
-    dated = dump.where(matches_in_full(text, "0:[^:]+:[^:]+")).select(
+    name, bound = field_at(text, 1, ":"), field_at(text, 2, ":")
+    dated = dump.where(F.isnotnull("tbl_name") & matches_in_full(text, "0:[^:]+:[^:]+")).select(
         "tbl_name", name.alias("part_name"), parse_strictly(bound, DateType()).alias("bound")
     )
     partitions = dated.groupBy("tbl_name", "part_name").agg(F.max("bound").alias("upper_bound"))

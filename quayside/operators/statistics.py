@@ -19,7 +19,9 @@ from quayside.sources.folders import scan
 _FILE_STATUS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def row_count(table: Table, pri_parts: Collection[str] = (), sub_parts: Collection[str] = ()) -> int:
+def row_count(
+    table: Table, pri_parts: Collection[str] = (), sub_parts: Collection[str] = ()
+) -> int:
     """The number of rows in the table or in its named partitions."""
     return row_counts(table, pri_parts, sub_parts, by=()).first().n_rows
 
@@ -40,10 +42,10 @@ def row_counts(
 def declared_row_counts(table: Table, level: int = PRIMARY) -> DataFrame:
     """``n_rows`` for every declared partition of a level, empty ones included."""
     column = table.description.name_columns[level]
-    names = [(partition.name, 0) for partition in table.partitions(level)]
-    zeros = metadata_frame(table.spark, names, f"{column} string, n_rows bigint")
-    counts = row_counts(table, by=[column]).unionByName(zeros)
-    return counts.groupBy(column).agg(F.sum("n_rows").alias("n_rows"))
+    declared = [(partition.folder, 0) for partition in table.partitions(level)]
+    zeros = metadata_frame(table.spark, declared, f"{column} string, weight int").coalesce(1)
+    weights = scan(table).select(column, F.lit(1).alias("weight")).unionByName(zeros)
+    return with_partition_names(weights.groupBy(column).agg(F.sum("weight").alias("n_rows")), table)
 
 
 def table_size(

@@ -15,12 +15,14 @@ from quayside.scratch import cached, staged
 from quayside.sources.folders import (
     folders_of,
     gathered,
+    in_load,
     new_load,
     scan,
     scan_folders,
     write_folders,
 )
-from quayside.sources.frames import declare_names, place_rows
+from quayside.sources.frames import place_rows
+from quayside.sources.names import declare_names
 
 
 def upsert(
@@ -43,16 +45,19 @@ def upsert(
     if not table.description.folder_columns:
         raise InvalidConfiguration(f"{table} must be partitioned or track loads")
     best = {"greatest": F.max_by, "least": F.min_by}[keep]
-    winners = rows.groupBy(*key).agg(best(F.struct("*"), F.struct(*rank)).alias("row"))
-    with staged(winners.select("row.*")) as offered:
+    ranked = rows.groupBy(*key).agg(best(F.struct("*"), F.struct(*rank)).alias("row"))
+    winners = ranked.select("row.*")
+    if not table.folders():
+        declare_names(rows, table)
+        write_folders(gathered(_as_new_load(winners, table), table), table)
+        return
+    with staged(winners) as offered:
         declare_names(offered, table)
-        placed = place_rows(offered, table)
-        if table.description.tracks_loads:
-            placed = placed.withColumn(table.description.folder_columns[-1], F.lit(new_load()))
-        if table.folders():
-            _merge(placed, table, _Ranking(key, rank, keep))
-        else:
-            write_folders(gathered(placed, table), table)
+        _merge(_as_new_load(offered, table), table, _Ranking(key, rank, keep))
+
+
+def _as_new_load(rows: DataFrame, table: Table) -> DataFrame:
+    return in_load(place_rows(rows, table), table, new_load())
 
 
 class _Ranking:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import join_fields, join_status, split_fields
+from quayside.functions.delimited import count_fields, join_fields, join_status
 from quayside.functions.text import decode_utf8, encode_utf8, is_utf8
 from quayside.queries.workspace import source
 from quayside.sources.rows import FIELDS
@@ -29,7 +29,7 @@ def joined_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         source(spark, data_dir, "field_rows")
         .select("row_id", join_status(fields).alias("status"), join_fields(fields).alias("line"))
-        .withColumn("n_fields_back", F.array_size(split_fields("line")).cast("bigint"))
+        .withColumn("n_fields_back", count_fields("line"))
     )
 
 

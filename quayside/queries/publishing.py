@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from quayside.errors import SendRefused
-from quayside.functions.delimited import DEFAULT_DELIMITER
+from quayside.functions.delimited import DEFAULT_DELIMITER, field_at
 from quayside.functions.parsing import IDENTIFIER, parse_strictly
 from quayside.operators.snapshots import publish_snapshot_changes
 from quayside.plans.lookup import Lookup
@@ -227,10 +227,9 @@ def text_with_account_tier(
     work = Workspace(spark, data_dir)
     accounts = read_frame(stored_by_own_names(work, "account_snapshots"), [snapshot])
     tiers = Lookup(accounts.groupBy("account_id").agg(F.max("tier").alias("tier")), "account_id")
-    account = F.split_part("body", F.lit(DEFAULT_DELIMITER), F.lit(3))
     with_tier = appending_field(
         tiers,
-        key=parse_strictly(account, LongType(), IDENTIFIER),
+        key=parse_strictly(field_at("body", 2), LongType(), IDENTIFIER),
         field=F.coalesce("tier", F.lit("unknown")),
     )
 

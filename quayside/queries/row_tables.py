@@ -49,7 +49,7 @@ FROM row_lines
 def undecoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a row table with decoding off, so that each field comes as bytes."""
     table = stored_by_own_names(Workspace(spark, data_dir), "row_lines")
-    n_bytes = F.aggregate(FIELDS, F.lit(0), lambda total, field: total + F.octet_length(field))
+    n_bytes = F.octet_length(F.concat_ws("", F.col(FIELDS).cast("array<string>")))
     return read_rows(table, decode=False).select(
         F.transform(FIELDS, F.hex).alias("fields_hex"), n_bytes.cast("bigint").alias("n_bytes")
     )

@@ -15,6 +15,7 @@ from quayside.catalog.table import Table
 from quayside.catalog.warehouse import Warehouse
 from quayside.naming import folder_name
 from quayside.scratch import new_folder
+from quayside.session import tuned
 from quayside.streaming.config import BatchedReceiver, Receiver
 from quayside.streaming.jobs import FolderDelivery, StreamJob
 from quayside.streaming.logs import ATTRIBUTE_MESSAGES, BATCHED_MESSAGES, MessageLog, Topic
@@ -45,14 +46,17 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.data_dir = data_dir
         self.path = new_folder(spark, "run").path
         self._prefix = f"run_{uuid.uuid4().hex[:12]}_"
         self.warehouse = self.open_warehouse("work")
+        self._sources: dict[str, DataFrame] = {}
 
     def source(self, name: str) -> DataFrame:
-        return source(self.spark, self.data_dir, name)
+        if name not in self._sources:
+            self._sources[name] = source(self.spark, self.data_dir, name)
+        return self._sources[name]
 
     def open_warehouse(self, database: str) -> Warehouse:
         return Warehouse(self.spark, database, root=self.path, prefix=self._prefix)

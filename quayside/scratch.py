@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import InvalidConfiguration
 from quayside.files import OwnFolder
+from quayside.session import is_on_one_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_on_one_machine(spark):
             raise InvalidConfiguration(f"set {SHARED_FOLDER_SETTING} to a shared folder")
         folder = tempfile.mkdtemp(prefix="quayside-")
     if context.getCheckpointDir() is None:

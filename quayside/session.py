@@ -1,4 +1,4 @@
-"""A Spark session for working on one machine. On a cluster, pass in your own."""
+"""Session settings that suit the library's jobs. They affect speed only, never a result."""
 
 from __future__ import annotations
 
@@ -7,18 +7,42 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_ANYWHERE = {
+    # A task meets few folders, so it can keep a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+_ON_ONE_MACHINE = {
+    # Listing a local folder takes less time than scheduling a task that would list it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # A small save spends its time on creating files, and all cores should share in that.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
+
+def is_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session the settings above. Any of them that it has been given already is kept."""
+    for key, value in (_ANYWHERE | (_ON_ONE_MACHINE if is_on_one_machine(spark) else {})).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 def local_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
+    """A session for working on one machine. As on a cluster, a task that fails is tried again."""
     cores = cores or os.cpu_count() or 1
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
-        # Listing a local folder takes less time than scheduling a task that would list it.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        # Recording the Python line behind every column takes several JVM calls each time.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("quayside")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores},2]").appName("quayside")
+    return tuned(builder.config(map={**defaults, **(settings or {})}).getOrCreate())

@@ -1,13 +1,18 @@
-"""Loading and saving by a single address: a ``db.table`` name or a path.
+"""Loading and saving by a single address: a table, some of its partitions, or a path.
 
-Two words joined by a dot are a table, so write a relative path such as ``out.parquet`` as
-``./out.parquet``. A table that doesn't exist is created by the first save; a partitioned one
-routes rows by its declarations. A folder's file format is recognized from its files.
+``db.table`` is a whole table, ``db.table/p1,p2`` two primary partitions, and ``db.table/*/tv`` one
+sub partition under all of them. Odd characters in a name are percent-encoded as in a URL. Anything
+else is a path, so write a relative one such as ``out.parquet`` as ``./out.parquet``.
+
+A table that doesn't exist is created by the first save; a partitioned one routes rows by its
+declarations. A folder's file format is recognized from its files.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,15 +34,49 @@ from quayside.sources.frames import read_frame, save_frame
 from quayside.sources.records import PAYLOAD, as_records
 from quayside.sources.rows import FIELDS, LINE, fields_of, read_rows, save_rows, stored_form
 
-_TABLE_ADDRESS = re.compile(r"(\w+)\.(\w+)", re.ASCII)
+_TABLE_ADDRESS = re.compile(r"(\w+)\.(\w+)(?:/([^/]+))?(?:/([^/]+))?/?", re.ASCII)
 _COLUMNAR_FORMATS = ("parquet", "orc")
 _TEXT = "text"
 
 
-def load_frame(spark: SparkSession, address: str) -> DataFrame:
+class TableAddress(NamedTuple):
+    """A table and the names that an address lists for either level; None stands for all."""
+
+    database: str
+    name: str
+    pri_parts: list[str] | None
+    sub_parts: list[str] | None
+
+    @classmethod
+    def of(cls, address: str) -> TableAddress | None:
+        """What an address names, or None if it is a path."""
+        if not address:
+            raise InvalidConfiguration("an address is needed")
+        if not (matched := _TABLE_ADDRESS.fullmatch(address)):
+            return None
+        database, name, *lists = matched.groups("*")
+        names = (None if one == "*" else [*map(unquote, one.split(","))] for one in lists)
+        return cls(database, name, *names)
+
+    @property
+    def is_whole_table(self) -> bool:
+        return self.pri_parts is None and self.sub_parts is None
+
+    def table(self, spark: SparkSession) -> Table:
+        return Table(spark, self.database, self.name)
+
+    def single_names(self) -> list[str | None]:
+        """The one name of each level, as a save needs it."""
+        lists = (self.pri_parts or [None], self.sub_parts or [None])
+        if any(len(names) > 1 for names in lists):
+            raise InvalidConfiguration("only one partition per level can be written at a time")
+        return [name for (name,) in lists]
+
+
+def load_frame(spark: SparkSession, address: str, *, with_names: bool = False) -> DataFrame:
     """The rows at an address, with their stored schema. Text files give one column, ``line``."""
-    if name := _table_name(address):
-        return read_frame(Table(spark, *name))
+    if at := TableAddress.of(address):
+        return read_frame(at.table(spark), at.pri_parts, at.sub_parts, with_names=with_names)
     file_format = _stored_format(spark, address) or "parquet"
     rows = spark.read.format(file_format).load(address)
     return rows.withColumnRenamed("value", LINE) if file_format == _TEXT else rows
@@ -49,20 +88,23 @@ def store_frame(
     """Save rows to an address, in the format that it has, or else as Parquet unless told."""
     if file_format not in (None, _TEXT, *_COLUMNAR_FORMATS):
         raise InvalidConfiguration(f"unknown file format {file_format!r}")
-    if table := _existing_table(frame.sparkSession, address):
-        save_frame(frame, table, overwrite=overwrite)
+    at = TableAddress.of(address)
+    if table := _existing_table(frame.sparkSession, at):
+        save_frame(frame, table, *at.single_names(), overwrite=overwrite)
         return
     with raising_refusals():
-        if name := _table_name(address):
-            frame.write.saveAsTable(quoted(*name), format=file_format or "parquet")
-        else:
+        if at is None:
             _store_in_folder(frame, address, overwrite, file_format)
+        elif file_format == _TEXT:
+            raise InvalidConfiguration("only a folder can hold text files")
+        else:
+            frame.write.saveAsTable(quoted(at.database, at.name), format=file_format or "parquet")
 
 
 def load_rows(spark: SparkSession, address: str, *, decode: bool = True) -> DataFrame:
     """The rows at an address as ``field_values``: text, or with ``decode`` off raw bytes."""
-    if name := _table_name(address):
-        return read_rows(Table(spark, *name), decode=decode)
+    if at := TableAddress.of(address):
+        return read_rows(at.table(spark), at.pri_parts, at.sub_parts, decode=decode)
     stored = load_frame(spark, address)
     content = stored.select(LINE) if LINE in stored.columns else stored
     return content.select(fields_of(content.schema, DEFAULT_DELIMITER, decode=decode).alias(FIELDS))
@@ -72,16 +114,18 @@ def store_rows(
     rows: DataFrame, address: str, *, overwrite: bool = True, file_format: str | None = None
 ) -> None:
     """Save a column of field lists to an address. A null list or field fails the whole save."""
-    if table := _existing_table(rows.sparkSession, address):
-        save_rows(rows, table, overwrite=overwrite)
+    at = TableAddress.of(address)
+    if table := _existing_table(rows.sparkSession, at):
+        save_rows(rows, table, *at.single_names(), overwrite=overwrite)
         return
     lines = stored_form(rows, StructType().add(LINE, StringType()), DEFAULT_DELIMITER)
     store_frame(lines.select(LINE), address, overwrite=overwrite, file_format=file_format)
 
 
-def load_records(spark: SparkSession, address: str) -> DataFrame:
+def load_records(spark: SparkSession, address: str, *, with_names: bool = False) -> DataFrame:
     """The serialized records at an address, as ``payload``."""
-    return as_records(load_frame(spark, address)).select(PAYLOAD)
+    records = as_records(load_frame(spark, address, with_names=with_names))
+    return records if with_names else records.select(PAYLOAD)
 
 
 def store_records(
@@ -89,21 +133,18 @@ def store_records(
 ) -> None:
     """Save a binary column to an address."""
     records = as_records(records)
-    if not _existing_table(records.sparkSession, address):
+    if not _existing_table(records.sparkSession, TableAddress.of(address)):
         records = records.select(PAYLOAD)
     store_frame(records, address, overwrite=overwrite, file_format=file_format)
 
 
-def _table_name(address: str) -> tuple[str, str] | None:
-    if not address:
-        raise InvalidConfiguration("an address is needed")
-    matched = _TABLE_ADDRESS.fullmatch(address)
-    return matched and matched.groups()
-
-
-def _existing_table(spark: SparkSession, address: str) -> Table | None:
-    name = _table_name(address)
-    return Table(spark, *name) if name and spark.catalog.tableExists(quoted(*name)) else None
+def _existing_table(spark: SparkSession, at: TableAddress | None) -> Table | None:
+    """The table to save to. It may be missing only if the address names no partition of it."""
+    if at is None:
+        return None
+    if at.is_whole_table and not spark.catalog.tableExists(quoted(at.database, at.name)):
+        return None
+    return at.table(spark)
 
 
 def _stored_format(spark: SparkSession, path: str) -> str | None:

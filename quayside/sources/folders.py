@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayside import files
 from quayside.catalog.table import Folder, Names, Table
@@ -25,6 +26,13 @@ def new_load() -> str:
     return uuid.uuid4().hex
 
 
+def in_load(rows: DataFrame, table: Table, load: str) -> DataFrame:
+    """Rows as part of a load, if the table tracks loads."""
+    if not table.description.tracks_loads:
+        return rows
+    return rows.withColumn(table.description.folder_columns[-1], F.lit(load))
+
+
 def scan(table: Table, pri_parts: Names = None, sub_parts: Names = None) -> DataFrame:
     """The placed rows of the named partitions. No other folder is listed or opened."""
     rows = table.spark.table(table.sql_name)
@@ -50,7 +58,8 @@ def gathered(placed: DataFrame, table: Table) -> DataFrame:
     Adaptive execution merges small folders into one task and spreads a large one over as many
     as its size calls for, so a partition with a third of all rows is no straggler.
     """
-    return placed.hint("rebalance", *table.description.folder_columns)
+    known = [column for column in table.description.folder_columns if column in placed.columns]
+    return placed.hint("rebalance", *known)
 
 
 def write_folders(

@@ -10,21 +10,14 @@ from pyspark.sql import functions as F
 
 from quayside import files
 from quayside.catalog.description import BY_NAME, NAME_COLUMNS
-from quayside.catalog.partitions import (
-    DEFAULT_NAME,
-    PRIMARY,
-    Partition,
-    default_partition,
-    named_partition,
-)
+from quayside.catalog.partitions import PRIMARY
 from quayside.catalog.table import Names, Table
 from quayside.errors import InvalidConfiguration, SchemaMismatch, raising_refusals
 from quayside.naming import folder_name
-from quayside.plans.bounded import collect_metadata
 from quayside.plans.placement import locate, place, with_partition_names
 from quayside.plans.pruning import partitions_for_range, within
 from quayside.scratch import staged
-from quayside.sources.folders import BASE_LOAD, gathered, new_load, scan, write_folders
+from quayside.sources.folders import BASE_LOAD, gathered, in_load, new_load, scan, write_folders
 
 
 def read_frame(
@@ -67,6 +60,7 @@ def save_frame(
     *,
     overwrite: bool = True,
     verify: bool = False,
+    gather: bool | None = None,
 ) -> None:
     """Save rows into a table's declared partitions. A save that fails changes nothing.
 
@@ -76,25 +70,33 @@ def save_frame(
 
     Overwriting replaces all that the names cover (the whole table if there are none), also the
     partitions that get no new row. The frame may be read from the table itself.
+
+    With ``gather`` a shuffle brings each partition's rows together, so that it gets few files.
+    That is the default unless all levels are named, since then each task writes just one file.
     """
     names = {level: name for level, name in enumerate((pri_part, sub_part)) if name is not None}
     rows = place_rows(frame, table, names, verify=verify)
+    if _should_gather(table, len(names), gather):
+        rows = gathered(rows, table)
     if not table.description.folder_columns:
         _save_unpartitioned(rows, table, overwrite)
     elif overwrite:
         replaced = table.folders(pri_part, sub_part)
-        write_folders(_in_load(rows, table, names, BASE_LOAD), table, replacing=replaced)
+        write_folders(in_load(rows, table, BASE_LOAD), table, replacing=replaced)
     else:
         append = not table.description.tracks_loads
-        write_folders(_in_load(rows, table, names, new_load()), table, append=append)
+        write_folders(in_load(rows, table, new_load()), table, append=append)
 
 
-def append_once(frame: DataFrame, table: Table, load_id: str) -> None:
+def append_once(
+    frame: DataFrame, table: Table, load_id: str, *, gather: bool | None = None
+) -> None:
     """Append rows under an id. They replace any rows that were appended under it before."""
     require_load_tracking(table)
-    load = folder_name(load_id)
-    earlier = [folder for folder in table.folders() if folder[-1] == load]
-    write_folders(_in_load(place_rows(frame, table), table, {}, load), table, replacing=earlier)
+    rows, load = place_rows(frame, table), folder_name(load_id)
+    if _should_gather(table, 0, gather):
+        rows = gathered(rows, table)
+    write_folders(in_load(rows, table, load), table, replacing=table.folders(load=load))
 
 
 def require_load_tracking(*tables: Table) -> None:
@@ -103,26 +105,6 @@ def require_load_tracking(*tables: Table) -> None:
             raise InvalidConfiguration(f"{table} must be created with tracks_loads=True")
 
 
-def declare_names(frame: DataFrame, table: Table) -> list[Partition]:
-    """The partitions that a frame names for levels without a field, declared if missing."""
-    columns = {
-        level: column
-        for level, column in enumerate(table.description.name_columns)
-        if table.level(level) == BY_NAME and column in frame.columns
-    }
-    if not columns:
-        return []
-    named = frame.select(*columns.values()).fillna(DEFAULT_NAME)
-    found = collect_metadata(named.distinct(), "partition names")
-    names = {(level, row[column]) for level, column in columns.items() for row in found}
-    partitions = [
-        default_partition(level) if name == DEFAULT_NAME else named_partition(name, level)
-        for level, name in sorted(names)
-    ]
-    table.declare(*partitions, if_missing=True)
-    return partitions
-
-
 def unroutable_rows(frame: DataFrame, table: Table) -> DataFrame:
     """The rows that a save naming no partition would be refused for."""
     rows = _conform(frame, table)
@@ -150,7 +132,7 @@ def place_rows(
 
 
 def _conform(frame: DataFrame, table: Table) -> DataFrame:
-    """Match columns by name and cast them as an insert would, so that routing sees what is stored."""
+    """Match columns by name and cast them as an insert would, so routing sees what is stored."""
     expected, name_columns = table.schema.names, table.description.name_columns
     missing = [column for column in expected if column not in frame.columns]
     surplus = sorted(set(frame.columns) - {*expected, *name_columns, *NAME_COLUMNS})
@@ -163,11 +145,8 @@ def _conform(frame: DataFrame, table: Table) -> DataFrame:
     return frame.to(wanted)
 
 
-def _in_load(rows: DataFrame, table: Table, names: dict[int, str], load: str) -> DataFrame:
-    """Ready rows for writing. If they all go to one folder, that takes no shuffle."""
-    if table.description.tracks_loads:
-        rows = rows.withColumn(table.description.folder_columns[-1], F.lit(load))
-    return rows if len(names) == len(table.description.levels) else gathered(rows, table)
+def _should_gather(table: Table, named_levels: int, wanted: bool | None) -> bool:
+    return named_levels < len(table.description.levels) if wanted is None else wanted
 
 
 def _save_unpartitioned(rows: DataFrame, table: Table, overwrite: bool) -> None:

@@ -1,23 +1,28 @@
 """Jobs that land streams in warehouse tables. The tables must track loads.
 
-Each micro-batch becomes a load of its own; compaction merges them later.
+Each micro-batch becomes a load of its own; compaction merges them later. A batch is cached only if
+it had to be parsed, since reading it again from the log takes less work than caching it.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.table import Table
 from quayside.functions.line_format import GOOD, STATUS, LineFormat
 from quayside.functions.times import day_name_of
+from quayside.parallel import side_by_side
 from quayside.scratch import cached
-from quayside.sources.frames import append_once, declare_names, require_load_tracking
+from quayside.sources.frames import append_once, require_load_tracking
+from quayside.sources.names import declare_names
 from quayside.sources.records import PAYLOAD
 from quayside.sources.rows import LINE
 from quayside.streaming.jobs import StreamJob
 from quayside.streaming.receiving import Subscription
-from quayside.streaming.rejects import set_aside, set_aside_undecodable
+from quayside.streaming.rejects import for_decodable, set_aside
 
 
 def _by_arrival_day_and_topic() -> list[Column]:
@@ -25,8 +30,8 @@ def _by_arrival_day_and_topic() -> list[Column]:
 
 
 def _land(rows: DataFrame, table: Table, batch_id: str) -> None:
-    declare_names(rows, table)
-    append_once(rows, table, batch_id)
+    names = declare_names(rows, table)
+    append_once(rows, table, batch_id, gather=names.is_scattered)
 
 
 def land_records(messages: Subscription, table: Table) -> StreamJob:
@@ -34,8 +39,7 @@ def land_records(messages: Subscription, table: Table) -> StreamJob:
     require_load_tracking(table)
 
     def land(batch: DataFrame, batch_id: str) -> None:
-        with cached(batch):
-            _land(batch, table, batch_id)
+        _land(batch, table, batch_id)
 
     payload = F.col("body").alias(PAYLOAD)
     return StreamJob(messages.select(payload, *_by_arrival_day_and_topic()), land)
@@ -46,12 +50,11 @@ def land_lines(texts: Subscription, table: Table, quarantine: Table) -> StreamJo
     require_load_tracking(table, quarantine)
 
     def land(batch: DataFrame, batch_id: str) -> None:
-        with cached(batch):
-            decodable = set_aside_undecodable(batch, quarantine, batch_id)
-            lines = decodable.select(F.col("body").alias(LINE), *_by_arrival_day_and_topic())
-            _land(lines, table, batch_id)
+        lines = batch.select(F.col("body").alias(LINE), *_by_arrival_day_and_topic())
+        _land(lines, table, batch_id)
 
-    return StreamJob(texts.select("topic", "seq", "ts", "body", "undecoded"), land)
+    needed = texts.select("topic", "seq", "ts", "body", "undecoded")
+    return StreamJob(needed, for_decodable(land, quarantine))
 
 
 def land_typed_rows(
@@ -77,9 +80,12 @@ def land_typed_rows(
         return parsed.select(*dict.fromkeys([*stored, "topic", "seq", STATUS, "bad"]))
 
     def land(batch: DataFrame, batch_id: str) -> None:
+        reason, body = F.when(~is_good, F.col(STATUS)), F.col("bad")
         with cached(batch):
-            reason = F.when(~is_good, F.col(STATUS))
-            set_aside(batch, quarantine, batch_id, reason=reason, body=F.col("bad"))
-            _land(batch.where(is_good).select(*stored), table, batch_id)
+            writes = [
+                partial(_land, batch.where(is_good).select(*stored), table, batch_id),
+                partial(set_aside, batch, quarantine, batch_id, reason=reason, body=body),
+            ]
+            side_by_side(table.spark, writes)
 
     return StreamJob(texts.transform(parse), land)

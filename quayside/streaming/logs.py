@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,10 @@ ATTRIBUTE_MESSAGES = (
 )
 BATCHED_MESSAGES = "seq bigint, topic string, msg_id bigint, body binary, ts timestamp_ntz"
 
+_SEQ_DIGITS = 19
+# How a file system fails when a job is set up or committed, and how it fails inside a task.
+_STORAGE_FAILURE = re.compile(r"\A(java\.(io|net|nio)|org\.apache\.hadoop)\.|\[TASK_WRITE_FAILED\]")
+
 
 class MessageLog:
     """The stored messages of a bus: one Parquet file, or all of them below a folder.
@@ -81,11 +87,19 @@ class Topic(MessageLog):
 
         The frame has ``bid``, ``tid`` and ``body``, and may have any other column of the log.
         """
-        send_id = folder_name(send_id or uuid.uuid4().hex)
-        sends = self._sends()
-        if any(send.partition("-")[2] == send_id for send in sends):
+        if send_id is not None and self.has_send(send_id):
             return
-        first_seq = self._last_seq(sends[-1]) + 1 if sends else 0
+        with self._reaching_storage(), raising_refusals():
+            self._store(messages, folder_name(uuid.uuid4().hex if send_id is None else send_id))
+
+    def has_send(self, send_id: str) -> bool:
+        """Whether messages were stored under this id."""
+        pattern = f"send={'?' * _SEQ_DIGITS}-{folder_name(send_id)}"
+        with self._reaching_storage():
+            return files.last_child(self.spark, self.path, pattern) is not None
+
+    def _store(self, messages: DataFrame, send_id: str) -> None:
+        first_seq = self._next_seq()
         body, reason = F.col("body"), self.refusal(F.col("body"))
         stamped = messages.withColumns(
             {
@@ -93,20 +107,25 @@ class Topic(MessageLog):
                 "topic": F.lit(self.name),
                 "body": F.when(reason.isNull(), body).otherwise(refuse(SendRefused, reason)),
                 "ts": F.localtimestamp(),
-                "send": F.lit(f"{first_seq:019d}-{send_id}"),
+                "send": F.lit(f"{first_seq:0{_SEQ_DIGITS}d}-{send_id}"),
             }
         )
         writer = stamped.write.partitionBy("send").option("partitionOverwriteMode", "dynamic")
-        with raising_refusals():
-            writer.parquet(self.path, mode="overwrite")
-
-    def _sends(self) -> list[str]:
-        """The folders of all sends, which sort by their first offset."""
+        writer.parquet(self.path, mode="overwrite")
+
+    def _next_seq(self) -> int:
+        """Sends sort by their first offset, so only the newest one has to be read."""
+        newest = files.last_child(self.spark, self.path, "send=*")
+        if newest is None:
+            return 0
+        stored = MessageLog(self.spark, f"{self.path}/{newest}").read()
+        return stored.agg(F.max("seq")).first()[0] + 1
+
+    @contextmanager
+    def _reaching_storage(self) -> Iterator[None]:
         try:
-            return files.child_names(self.spark, self.path)
+            yield
         except Py4JJavaError as failure:
-            raise TopicUnavailable(f"can't list {self.path}") from failure
-
-    def _last_seq(self, send: str) -> int:
-        newest = MessageLog(self.spark, f"{self.path}/{send}")
-        return newest.read().agg(F.max("seq")).first()[0]
+            if _STORAGE_FAILURE.search(failure.java_exception.toString()):
+                raise TopicUnavailable(f"can't reach {self.path}") from failure
+            raise

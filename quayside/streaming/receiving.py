@@ -73,7 +73,7 @@ class ConsumerGroups:
     ) -> Subscription:
         """Like :meth:`byte_stream`, with ``body`` as text unless ``decode`` is off.
 
-        A body that isn't UTF-8 never fails the stream: it is null, with its bytes in ``undecoded``.
+        A body that isn't UTF-8 doesn't fail the stream: it is null, its bytes in ``undecoded``.
         """
         subscription = self.byte_stream(config, receivers)
         return subscription.transform(_decoded) if decode else subscription

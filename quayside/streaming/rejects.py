@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.description import TableDescription, columns_of
 from quayside.catalog.table import Table
 from quayside.functions.line_format import BAD_UTF8
+from quayside.parallel import side_by_side
 from quayside.sources.frames import append_once
+from quayside.streaming.jobs import BatchHandler
 
 _ORIGIN = ("topic", "seq")
 
@@ -20,7 +24,8 @@ def reject_table(name: str) -> TableDescription:
 
 def origin_columns(messages: DataFrame) -> list[Column]:
     """Where messages came from; null for rows that didn't come from a bus."""
-    return [F.col(name) if name in messages.columns else F.lit(None).alias(name) for name in _ORIGIN]
+    known = messages.columns
+    return [F.col(name) if name in known else F.lit(None).alias(name) for name in _ORIGIN]
 
 
 def set_aside(
@@ -31,9 +36,14 @@ def set_aside(
     append_once(rejects.where(F.isnotnull("reason")), table, batch_id)
 
 
-def set_aside_undecodable(texts: DataFrame, table: Table, batch_id: str) -> DataFrame:
-    """Keep aside the messages of a text stream that aren't UTF-8, and return the others."""
+def for_decodable(handle: BatchHandler, quarantine: Table) -> BatchHandler:
+    """A handler of text batches that keeps aside what isn't UTF-8, and hands on the rest."""
     undecoded = F.col("undecoded")
     reason = F.when(undecoded.isNotNull(), BAD_UTF8)
-    set_aside(texts, table, batch_id, reason=reason, body=undecoded)
-    return texts.where(undecoded.isNull()).drop("undecoded")
+
+    def sort_out(texts: DataFrame, batch_id: str) -> None:
+        decodable = texts.where(undecoded.isNull()).drop("undecoded")
+        keep_aside = partial(set_aside, texts, quarantine, batch_id, reason=reason, body=undecoded)
+        side_by_side(quarantine.spark, [partial(handle, decodable, batch_id), keep_aside])
+
+    return sort_out

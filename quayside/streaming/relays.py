@@ -20,7 +20,7 @@ from quayside.streaming.config import Sender, require_sender
 from quayside.streaming.jobs import StreamJob
 from quayside.streaming.logs import Topic
 from quayside.streaming.receiving import Subscription
-from quayside.streaming.rejects import set_aside_undecodable
+from quayside.streaming.rejects import for_decodable
 from quayside.streaming.sending import Publisher
 
 _log = logging.getLogger(__name__)
@@ -40,10 +40,11 @@ def relay_text(
     require_load_tracking(quarantine)
 
     def relay(batch: DataFrame, batch_id: str) -> None:
-        publisher.send_text(rewrite(set_aside_undecodable(batch, quarantine, batch_id)), batch_id)
+        publisher.send_text(rewrite(batch), batch_id)
 
     included = {"attr"} & set(texts.messages.columns)
-    return StreamJob(texts.select("topic", "seq", "body", "undecoded", *included), relay)
+    needed = texts.select("topic", "seq", "body", "undecoded", *included)
+    return StreamJob(needed, for_decodable(relay, quarantine))
 
 
 def appending_field(lookup: Lookup, key: Column, field: Column) -> Callable[[DataFrame], DataFrame]:
@@ -74,8 +75,8 @@ def configured_routes(configs: DataFrame) -> list[Route]:
             sender = Sender(config.bid, config.tid)
         except InvalidConfiguration as refusal:
             _log.warning("sender %r is refused: %s", config.sender_name, refusal)
-        else:
-            routes.append(Route(config.sender_name, config.source_topic, config.source_tids, sender))
+            continue
+        routes.append(Route(config.sender_name, config.source_topic, config.source_tids, sender))
     return routes
 
 

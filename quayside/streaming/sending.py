@@ -13,7 +13,7 @@ from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration, TopicUnavailable
 from quayside.functions.text import encode_utf8
 from quayside.sources.columns import content_column
-from quayside.sources.folders import new_load
+from quayside.sources.folders import new_load, scan_folders
 from quayside.sources.frames import require_load_tracking
 from quayside.streaming.config import Sender, require_sender
 from quayside.streaming.jobs import StreamJob
@@ -21,6 +21,8 @@ from quayside.streaming.logs import Topic
 from quayside.streaming.receiving import Subscription
 from quayside.streaming.rejects import origin_columns, set_aside
 
+_RESEND_NOTE = "resend"
+
 
 class Publisher:
     """Sends to one topic under one sender's address.
@@ -49,13 +51,33 @@ class Publisher:
         if self.sender.exit_on_exception:
             self._append(messages, send_id)
             return
-        send_id, body = send_id or new_load(), F.col("body")
+        send_id, body = new_load() if send_id is None else send_id, F.col("body")
         reason = self.topic.refusal(body)
         try:
-            self._append(messages.where(reason.isNull()), send_id)
+            # Dead letters come first, so a send that the topic has is known to be complete.
+            if not self.topic.has_send(send_id):
+                set_aside(messages, self.dead_letters, send_id, reason=reason, body=body)
+                self._append(messages.where(reason.isNull()), send_id)
         except TopicUnavailable:
             reason = F.coalesce(reason, F.lit("topic_unavailable"))
-        set_aside(messages, self.dead_letters, send_id, reason=reason, body=body)
+            set_aside(messages, self.dead_letters, send_id, reason=reason, body=body)
+
+    def resend(self, dead_letters: Table) -> None:
+        """Send dead letters once their cause is gone, and take them out of their table.
+
+        Those that fail again are treated as in any send. What is to be sent is first noted in the
+        table, so after a crash another call finishes the work without doubling a message. The job
+        that left the letters must have stopped cleanly, or it would repeat its last batch.
+        """
+        require_load_tracking(dead_letters)
+        begun = dead_letters.properties.starting_with(_RESEND_NOTE)
+        send_id, folders = begun[0] if begun else (new_load(), dead_letters.folders())
+        dead_letters.properties.put({_RESEND_NOTE: (send_id, folders)})
+        # A missing folder shows that an earlier call got past the send.
+        if set(map(tuple, folders)) <= set(dead_letters.folders()):
+            self.send_bytes(scan_folders(dead_letters, folders), send_id)
+        dead_letters.drop_folders(folders)
+        dead_letters.properties.discard([_RESEND_NOTE])
 
     def text_job(self, subscription: Subscription) -> StreamJob:
         """A job that sends every row of a stream as text."""

@@ -16,7 +16,8 @@ from quayside.catalog.table import Table
 from quayside.functions.times import hour_start, month_name_of
 from quayside.scratch import cached
 from quayside.sources.folders import gathered, write_folders
-from quayside.sources.frames import declare_names, place_rows, read_frame
+from quayside.sources.frames import place_rows, read_frame
+from quayside.sources.names import declare_names
 from quayside.streaming.jobs import StreamJob
 from quayside.streaming.receiving import Subscription
 
@@ -54,7 +55,7 @@ def _add_batch(batch: DataFrame, batch_id: str, table: Table) -> None:
         F.count_if("is_late").alias("n_late"),
     )
     with cached(hourly.withColumn("pri_part", month_name_of(F.col("hour_start")))) as added:
-        months = [partition.name for partition in declare_names(added, table)]
+        months = [partition.name for partition in declare_names(added, table).partitions]
         stored = read_frame(table, months, with_names=True)
         merged = (
             stored.unionByName(added, allowMissingColumns=True)
