@@ -34,11 +34,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def last_child(spark: SparkSession, path: str, pattern: str) -> str | None:
     """The greatest name in a folder that matches a glob pattern. The listing stays in the JVM."""
-    file_system, folder = _resolve(spark, path)
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    entries = file_system.listStatus(folder, matching)
-    getattr(spark._jvm, "java.util.Arrays").sort(entries)
-    return entries[-1].getPath().getName() if entries else None
+    file_system, matching = _resolve(spark, f"{path}/{pattern}")
+    in_order = file_system.globStatus(matching)
+    return in_order[-1].getPath().getName() if in_order else None
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:
