@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +21,9 @@ from quayside.plans.fences import with_columns_once
 STATUS = "status"
 GOOD, BAD_UTF8, FIELD_COUNT, BAD_VALUE = "good", "bad_utf8", "field_count", "bad_value"
 
+_NUMBERS_AND_TIMES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_IN_NUMBERS_AND_TIMES = re.compile(r"[0-9A-Za-z .:+-]+")
+
 
 class LineField(NamedTuple):
     """One field of a line. ``pattern`` narrows or widens how its type is usually written."""
@@ -75,15 +79,18 @@ class LineFormat:
 
     def line(self) -> Column:
         """A row's columns as a line. Timestamps lose their fraction of a second."""
-        return F.concat_ws(self.delimiter, *self._texts())
+        return F.concat_ws(self.delimiter, *map(_text, self.fields))
 
     def holds_delimiter(self) -> Column:
         """Whether a row's line would read back with too many fields."""
-        return reduce(operator.or_, (text.contains(self.delimiter) for text in self._texts()))
+        suspects = self.fields
+        if not _IN_NUMBERS_AND_TIMES.fullmatch(self.delimiter):
+            suspects = [one for one in suspects if not isinstance(one.type, _NUMBERS_AND_TIMES)]
+        tests = (_text(field).contains(self.delimiter) for field in suspects)
+        return reduce(operator.or_, tests, F.lit(False))
 
-    def _texts(self) -> list[Column]:
-        def text(field: LineField) -> Column:
-            is_time = isinstance(field.type, (T.TimestampType, T.TimestampNTZType))
-            return seconds_text(F.col(field.name)) if is_time else F.col(field.name).cast("string")
 
-        return [F.coalesce(text(field), F.lit("")) for field in self.fields]
+def _text(field: LineField) -> Column:
+    is_time = isinstance(field.type, (T.TimestampType, T.TimestampNTZType))
+    text = seconds_text(F.col(field.name)) if is_time else F.col(field.name).cast("string")
+    return F.coalesce(text, F.lit(""))

@@ -2,38 +2,62 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from collections import defaultdict
+from functools import partial
 
-from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.catalog.table import Folder, Table
-from quayside.errors import InvalidConfiguration
 from quayside.operators.statistics import data_files
-from quayside.plans.bounded import collect_metadata, metadata_frame
+from quayside.parallel import side_by_side
+from quayside.plans.bounded import collect_metadata
 from quayside.plans.placement import in_folders
-from quayside.sources.folders import BASE_LOAD, in_load, scan_folders, write_folders
+from quayside.sources.folders import in_load, new_load, require_folders, scan_folders, write_folders
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
+PARTITIONS_AT_ONCE = 32
 
+_NOTE = "compaction"
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> int:
+
+def compact(
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, at_once: int = PARTITIONS_AT_ONCE
+) -> int:
     """Save each fragmented partition over itself in as few files as its size warrants.
 
-    All partitions are rewritten by one job with a task per new file, so a large partition is
-    shared by many tasks. Those that are compact already are not touched. Returns how many were.
+    There is no shuffle: a task reads neighbouring files and writes them as one, so a large
+    partition is shared by many tasks. Compact partitions are not touched, so a run that was cut
+    short goes on where it stopped. Returns how many partitions were rewritten.
     """
-    if not table.description.folder_columns:
-        raise InvalidConfiguration(f"{table} must be partitioned or track loads")
+    require_folders(table)
+    _finish_interrupted_run(table)
     settled = _settled_folders(table)
-    plan = _fragmented(table, settled, target_file_bytes)
-    if plan:
-        depth = len(table.description.levels)
-        chosen = {tuple(row)[:depth] for row in plan}
-        sources = [folder for folder in settled if folder[:depth] in chosen]
-        rows = _one_task_per_file(scan_folders(table, sources), table, plan)
-        write_folders(rows, table, replacing=sources)
-    return len(plan)
+    wanted = _files_wanted(table, settled, target_file_bytes)
+    sources = defaultdict(list)
+    for folder in settled:
+        sources[folder[: len(table.description.levels)]].append(folder)
+
+    merged = new_load()
+    if table.description.tracks_loads:
+        table.properties.put({_NOTE: (merged, sorted({folder[-1] for folder in settled}))})
+
+    def rewrite(partition: Folder) -> None:
+        rows = scan_folders(table, sources[partition]).coalesce(wanted[partition])
+        write_folders(in_load(rows, table, merged), table, replacing=sources[partition])
+
+    side_by_side(table.spark, (partial(rewrite, partition) for partition in wanted), at_once)
+    table.properties.discard([_NOTE])
+    return len(wanted)
+
+
+def _finish_interrupted_run(table: Table) -> None:
+    """Drop the loads whose rows an earlier run had already written to its merged load."""
+    for merged, loads in table.properties.starting_with(_NOTE):
+        rewritten = {folder[:-1] for folder in table.folders(load=merged)}
+        replaced = set(loads)
+        table.drop_folders(
+            one for one in table.folders() if one[:-1] in rewritten and one[-1] in replaced
+        )
 
 
 def _settled_folders(table: Table) -> list[Folder]:
@@ -46,27 +70,15 @@ def _settled_folders(table: Table) -> list[Folder]:
     return [folder for folder in folders if folder[-1] not in newest.values()]
 
 
-def _fragmented(table: Table, folders: list[Folder], target_file_bytes: int) -> list[Row]:
-    """The folders to write, each with the number of files that it should get."""
-    columns = table.description.folder_columns
-    files = in_load(in_folders(data_files(table), table, folders), table, BASE_LOAD)
-    sizes = files.groupBy(*columns).agg(
-        F.ceil(F.sum("n_bytes") / target_file_bytes).alias("wanted"), F.count("*").alias("found")
-    )
-    fragmented = sizes.where(F.col("found") > F.col("wanted")).select(*columns, "wanted")
-    return collect_metadata(fragmented, f"partitions of {table}")
-
-
-def _one_task_per_file(rows: DataFrame, table: Table, plan: list[Row]) -> DataFrame:
-    """Deal each partition's file splits out to its tasks, the same way on every attempt."""
-    columns = table.description.folder_columns
-    first_tasks = list(accumulate((row.wanted for row in plan), initial=0))
-    tasks = metadata_frame(
-        table.spark,
-        [(*row, first) for row, first in zip(plan, first_tasks)],
-        ", ".join([*(f"{column} string" for column in columns), "_tasks int, _first int"]),
-        for_lookup=True,
+def _files_wanted(table: Table, folders: list[Folder], target_file_bytes: int) -> dict[Folder, int]:
+    """The partitions with more files than they need, and that need. The largest comes first."""
+    name_columns = table.description.name_columns
+    sizes = (
+        in_folders(data_files(table), table, folders)
+        .groupBy(*name_columns)
+        .agg(F.count("*").alias("found"), F.sum("n_bytes").alias("n_bytes"))
+        .withColumn("wanted", F.ceil(F.col("n_bytes") / target_file_bytes))
     )
-    split = F.hash("_metadata.file_path", "_metadata.file_block_start")
-    dealt = in_load(rows.withColumn("_split", split), table, BASE_LOAD).join(tasks, columns)
-    return dealt.repartitionById(first_tasks[-1], F.col("_first") + F.pmod("_split", "_tasks"))
+    fragmented = collect_metadata(sizes.where("found > wanted"), f"partitions of {table}")
+    fragmented.sort(key=lambda partition: partition.n_bytes, reverse=True)
+    return {tuple(one[column] for column in name_columns): one.wanted for one in fragmented}

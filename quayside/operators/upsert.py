@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
-from typing import Literal
+from functools import reduce
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.catalog.partitions import SUB
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration
 from quayside.plans.pruning import within
 from quayside.scratch import cached, staged
+from quayside.session import FILES_PER_TASK
 from quayside.sources.folders import (
     folders_of,
     gathered,
     in_load,
     new_load,
+    require_folders,
     scan,
     scan_folders,
     write_folders,
@@ -24,6 +29,8 @@ from quayside.sources.folders import (
 from quayside.sources.frames import place_rows
 from quayside.sources.names import declare_names
 
+_MAX_KEY_RANGES = 32
+
 
 def upsert(
     rows: DataFrame,
@@ -42,61 +49,86 @@ def upsert(
     new folders, so one that merely gains rows isn't rewritten either. Merging the same rows again
     writes nothing, or finishes the work if the first try was cut short.
     """
-    if not table.description.folder_columns:
-        raise InvalidConfiguration(f"{table} must be partitioned or track loads")
-    best = {"greatest": F.max_by, "least": F.min_by}[keep]
-    ranked = rows.groupBy(*key).agg(best(F.struct("*"), F.struct(*rank)).alias("row"))
-    winners = ranked.select("row.*")
+    require_folders(table)
+    if keep not in ("greatest", "least"):
+        raise InvalidConfiguration(f"can keep the greatest or the least row, not the {keep}")
+    ranking = _Ranking(list(key), list(rank), greatest_wins=keep == "greatest")
+    winners = ranking.best_of(rows)
     if not table.folders():
-        declare_names(rows, table)
-        write_folders(gathered(_as_new_load(winners, table), table), table)
+        n_folders = declare_names(rows, table).n_folders
+        write_folders(_gathered_if_many(_as_new_load(winners, table), table, n_folders), table)
         return
     with staged(winners) as offered:
         declare_names(offered, table)
-        _merge(_as_new_load(offered, table), table, _Ranking(key, rank, keep))
+        _merge(_as_new_load(offered, table), table, ranking)
+
+
+class _Ranking(NamedTuple):
+    key: list[str]
+    rank: list[str]
+    greatest_wins: bool
+
+    def best_of(self, rows: DataFrame) -> DataFrame:
+        """Spark picks each task's best row of a key before it shuffles, so no key is hot."""
+        order = map(F.desc_nulls_last if self.greatest_wins else F.asc_nulls_first, self.rank)
+        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
+        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+    def beats(self, rank: Column, other: Column) -> Column:
+        return rank > other if self.greatest_wins else rank < other
 
 
 def _as_new_load(rows: DataFrame, table: Table) -> DataFrame:
     return in_load(place_rows(rows, table), table, new_load())
 
 
-class _Ranking:
-    """Join conditions between rows aliased ``offered`` and ``stored``."""
-
-    def __init__(self, key: Sequence[str], rank: Sequence[str], keep: str):
-        self.key = list(key)
-        self.columns = list(dict.fromkeys([*key, *rank]))
-        offered, stored = (
-            F.struct(*(F.col(f"{side}.{column}") for column in rank))
-            for side in ("offered", "stored")
-        )
-        is_better = offered > stored if keep == "greatest" else offered < stored
-        same_key = [F.col(f"offered.{column}") == F.col(f"stored.{column}") for column in key]
-        self.offered_wins: list[Column] = [*same_key, is_better]
-        self.stored_wins: list[Column] = [*same_key, ~is_better]
-
-
-def _merge(placed: DataFrame, table: Table, ranking: _Ranking) -> None:
-    offered = placed.alias("offered")
-    with cached(_stored_versions(placed, table, ranking)) as versions:
-        rivals = versions.alias("stored")
-        accepted = offered.join(rivals, ranking.stored_wins, "left_anti")
-        outdated = rivals.join(offered, ranking.offered_wins, "left_semi")
+def _gathered_if_many(placed: DataFrame, table: Table, n_folders: int) -> DataFrame:
+    """Rows that were shuffled by key bring every task to every folder."""
+    return gathered(placed, table) if n_folders > FILES_PER_TASK else placed
+
+
+def _merge(offered: DataFrame, table: Table, ranking: _Ranking) -> None:
+    """Settle on keys and ranks alone which rows stay, and only then move whole rows.
+
+    By then the rivals are cached and their size is known. If they are few, as corrections usually
+    are, Spark broadcasts them and no whole row is shuffled.
+    """
+    with cached(_rivals(offered, table, ranking)) as rivals:
+        outdated, standing = rivals.where("_is_outdated"), rivals.where("NOT _is_outdated")
+        accepted = offered.join(standing, ranking.key, "left_anti")
         touched = folders_of(accepted.unionByName(outdated, allowMissingColumns=True), table)
         if touched:
-            stored = scan_folders(table, touched).alias("stored")
-            merged = accepted.unionByName(stored.join(offered, ranking.offered_wins, "left_anti"))
-            write_folders(gathered(merged, table), table, replacing=touched)
+            stored = scan_folders(table, touched).withColumn("_rank", F.struct(*ranking.rank))
+            kept = stored.join(outdated, [*ranking.key, "_rank"], "left_anti").drop("_rank")
+            merged = _gathered_if_many(accepted.unionByName(kept), table, len(touched))
+            write_folders(merged, table, replacing=touched)
 
 
-def _stored_versions(offered: DataFrame, table: Table, ranking: _Ranking) -> DataFrame:
-    """Rank and folder of the stored rows that share a key with an offered one.
+def _rivals(offered: DataFrame, table: Table, ranking: _Ranking) -> DataFrame:
+    """Key, rank and folder of the stored rows that share a key with an offered one.
 
-    This is the one read of the whole table. It takes only those columns, and skips the row groups
-    whose keys lie outside the offered ones, which for rising ids is nearly all.
+    This is the one read of the whole table, and it takes only those columns.
+    """
+    rank = F.struct(*ranking.rank)
+    return (
+        scan(table)
+        .where(_in_offered_ranges(offered, table, ranking.key[0]))
+        .select(*ranking.key, rank.alias("_rank"), *table.description.folder_columns)
+        .join(offered.select(*ranking.key, rank.alias("_offered")), ranking.key)
+        .withColumn("_is_outdated", ranking.beats(F.col("_offered"), F.col("_rank")))
+        .drop("_offered")
+    )
+
+
+def _in_offered_ranges(offered: DataFrame, table: Table, column: str) -> Column:
+    """A test by which the scan skips row groups without an offered key; for rising ids, most.
+
+    Sub partitions often hold keys of unrelated ranges, so each adds a range of its own, or shares
+    one if there are very many.
     """
-    leading = ranking.key[0]
-    low, high = offered.agg(F.min(leading), F.max(leading)).first()
-    stored = scan(table).where(within(F.col(leading), table.schema[leading].dataType, low, high))
-    versions = stored.select(*ranking.columns, *table.description.folder_columns)
-    return versions.join(offered, ranking.key, "left_semi")
+    sub_name = F.concat(*table.description.name_columns[SUB:])
+    group = F.pmod(F.hash(sub_name), _MAX_KEY_RANGES)
+    ends = offered.groupBy(group).agg(F.min(column).cast("string"), F.max(column).cast("string"))
+    key, key_type = F.col(column), table.schema[column].dataType
+    ranges = (within(key, key_type, low, high) for _, low, high in ends.collect())
+    return reduce(operator.or_, ranges, F.lit(False))

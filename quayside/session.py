@@ -7,10 +7,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_ANYWHERE = {
-    # A task meets few folders, so it can keep a file open for each instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-}
+# A task that meets up to this many folders keeps a file open for each instead of sorting its rows.
+FILES_PER_TASK = 16
+
+_ANYWHERE = {"spark.sql.maxConcurrentOutputFileWriters": str(FILES_PER_TASK)}
 _ON_ONE_MACHINE = {
     # Listing a local folder takes less time than scheduling a task that would list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",

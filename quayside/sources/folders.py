@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from quayside import files
 from quayside.catalog.table import Folder, Names, Table
-from quayside.errors import raising_refusals
+from quayside.errors import InvalidConfiguration, raising_refusals
 from quayside.functions.literals import is_one_of
 from quayside.plans.bounded import collect_metadata
 from quayside.plans.placement import in_folders
 
-# In a table that tracks loads, the load that overwrites and compactions write to.
+# In a table that tracks loads, the load that overwrites write to.
 BASE_LOAD = "base"
 
 
+def require_folders(table: Table) -> None:
+    if not table.description.folder_columns:
+        raise InvalidConfiguration(f"{table} must be partitioned or track loads")
+
+
 def new_load() -> str:
     return uuid.uuid4().hex
 

@@ -91,7 +91,7 @@ def save_frame(
 def append_once(
     frame: DataFrame, table: Table, load_id: str, *, gather: bool | None = None
 ) -> None:
-    """Append rows under an id. They replace any rows that were appended under it before."""
+    """Append rows under an id, replacing those appended under it since the last compaction."""
     require_load_tracking(table)
     rows, load = place_rows(frame, table), folder_name(load_id)
     if _should_gather(table, 0, gather):
@@ -142,7 +142,9 @@ def _conform(frame: DataFrame, table: Table) -> DataFrame:
     for column in name_columns:
         if column in frame.columns:
             wanted.add(column, "string")
-    return frame.to(wanted)
+    ordered = frame.select(*wanted.names)
+    # Converting rebuilds every array outside generated code, even one that has the right type.
+    return ordered if ordered.schema.simpleString() == wanted.simpleString() else frame.to(wanted)
 
 
 def _should_gather(table: Table, named_levels: int, wanted: bool | None) -> bool:

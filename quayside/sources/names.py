@@ -1,54 +1,77 @@
-"""The partition names that rows bring with them, for levels without a field."""
+"""What to learn about a frame before saving it: the names it brings, and whether to shuffle it.
+
+Without a shuffle every task writes one file for each partition that it meets. That is the cheapest
+way to save, and gives good files as long as a task meets few partitions, as it does when the table
+has few or the rows come in time order.
+"""
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayside.catalog.description import BY_NAME
 from quayside.catalog.partitions import DEFAULT_NAME, Partition, default_partition, named_partition
 from quayside.catalog.table import Table
 from quayside.plans.bounded import collect_metadata
+from quayside.session import FILES_PER_TASK
 
 MIN_ROWS_PER_FILE = 250_000
 
 
-class BroughtNames(NamedTuple):
-    """The partitions that a frame names, and whether saving it is worth a shuffle.
+class Spread(NamedTuple):
+    """How a frame spreads over a table.
 
-    A frame ``is_scattered`` unless its tasks, each writing a file per partition that it meets,
-    would fill their files well. Rows that come in time order or from a partitioned table do.
+    ``partitions`` are those that its rows name, and ``n_folders`` is the most that it can fill.
+    It ``is_scattered`` if saving it without a shuffle would leave needlessly many small files.
     """
 
     partitions: list[Partition]
+    n_folders: int
     is_scattered: bool
 
 
-def declare_names(frame: DataFrame, table: Table) -> BroughtNames:
+def declare_names(frame: DataFrame, table: Table) -> Spread:
     """Declare the names that the table lacks. Finding them reads only the name columns."""
+    levels = dict(enumerate(table.description.levels))
+    # Where a field decides, any task may meet all partitions of the level.
+    routes = math.prod(len(table.partitions(at)) for at in levels if levels[at] != BY_NAME)
     columns = {
-        level: column
-        for level, column in enumerate(table.description.name_columns)
-        if table.level(level) == BY_NAME and column in frame.columns
+        at: column
+        for at, column in enumerate(table.description.name_columns)
+        if levels[at] == BY_NAME and column in frame.columns
     }
-    # Where a field decides, the names say nothing about how many partitions a task meets.
-    is_routed = any(level != BY_NAME for level in table.description.levels)
     if not columns:
-        return BroughtNames([], is_routed)
-    per_task = frame.groupBy(*columns.values(), F.spark_partition_id()).count()
-    per_folder = per_task.groupBy(*columns.values()).agg(
-        F.sum("count").alias("n_rows"), F.count("*").alias("n_files")
-    )
-    found = collect_metadata(per_folder.fillna(DEFAULT_NAME), "partition names")
+        return Spread([], routes, is_scattered=routes > FILES_PER_TASK)
 
-    names = {(level, row[column]) for level, column in columns.items() for row in found}
+    found = _count_per_folder(frame, list(columns.values()))
+    names = {(at, row[column]) for at, column in columns.items() for row in found}
     partitions = [
-        default_partition(level) if name == DEFAULT_NAME else named_partition(name, level)
-        for level, name in sorted(names)
+        default_partition(at) if name == DEFAULT_NAME else named_partition(name, at)
+        for at, name in sorted(names)
     ]
     table.declare(*partitions, if_missing=True)
+    return Spread(partitions, len(found) * routes, _is_scattered(found, routes))
+
+
+def _count_per_folder(frame: DataFrame, name_columns: list[str]) -> list[Row]:
+    per_task = frame.groupBy(*name_columns, F.spark_partition_id().alias("task")).count()
+    per_folder = per_task.groupBy(*name_columns).agg(
+        F.sum("count").alias("n_rows"),
+        F.count("*").alias("n_tasks"),
+        F.min("task").alias("first_task"),
+        F.max("task").alias("last_task"),
+    )
+    return collect_metadata(per_folder.fillna(DEFAULT_NAME), "partition names")
+
 
-    n_rows, n_files = sum(row.n_rows for row in found), sum(row.n_files for row in found)
-    return BroughtNames(partitions, is_routed or n_rows < n_files * MIN_ROWS_PER_FILE)
+def _is_scattered(folders: list[Row], routes: int) -> bool:
+    """Whether files would be small, and either many to a task or several to a folder."""
+    n_files = routes * sum(folder.n_tasks for folder in folders)
+    if sum(folder.n_rows for folder in folders) >= n_files * MIN_ROWS_PER_FILE:
+        return False
+    n_tasks = max(one.last_task for one in folders) - min(one.first_task for one in folders) + 1
+    return n_files > FILES_PER_TASK * n_tasks or n_files > 2 * routes * len(folders)

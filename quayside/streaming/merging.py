@@ -17,13 +17,18 @@ from quayside.streaming.receiving import Subscription
 
 
 def merged_table(name: str) -> TableDescription:
-    """The first copy of each message, in a partition per day of arrival."""
+    """The first copy of each message, in a partition per day of arrival.
+
+    Messages with and without an id have a sub partition each. That keeps the keys of a file close
+    together, so that a micro-batch can skip the files of earlier days when it looks for copies.
+    """
     columns = columns_of(
         "bus string, seq bigint, msg_id bigint, ts timestamp_ntz, body binary, "
         "identity bigint COMMENT 'msg_id, or seq for a message without one', "
         "identity_scope string COMMENT 'empty for a msg_id; for a seq, its bus'"
     )
-    return TableDescription(name, columns, compressed=True, primary=BY_NAME, tracks_loads=True)
+    levels = {"primary": BY_NAME, "sub": BY_NAME}
+    return TableDescription(name, columns, compressed=True, tracks_loads=True, **levels)
 
 
 def merge_buses(buses: Mapping[str, Subscription], table: Table) -> StreamJob:
@@ -52,4 +57,5 @@ def _copies(messages: DataFrame, bus: str) -> DataFrame:
         F.coalesce("msg_id", "seq").alias("identity"),
         F.when(F.isnull("msg_id"), bus).otherwise("").alias("identity_scope"),
         day_name_of(F.col("ts")).alias("pri_part"),
+        F.when(F.isnull("msg_id"), "without_id").otherwise("with_id").alias("sub_part"),
     )
