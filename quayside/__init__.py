@@ -8,6 +8,7 @@ from quayside.catalog.description import (
     by_range,
     columns_of,
 )
+from quayside.catalog.info import TableInfo
 from quayside.catalog.partitions import (
     PRIMARY,
     SUB,
@@ -18,11 +19,12 @@ from quayside.catalog.partitions import (
     range_partition,
 )
 from quayside.catalog.table import Table
-from quayside.catalog.warehouse import TableInfo, Warehouse
+from quayside.catalog.warehouse import Warehouse
 from quayside.errors import QuaysideError
 from quayside.operators.statistics import row_count, table_size
 from quayside.sources.addresses import (
     load_frame,
+    load_lines,
     load_records,
     load_rows,
     store_frame,
@@ -70,6 +72,7 @@ __all__ = [
     "default_partition",
     "list_partition",
     "load_frame",
+    "load_lines",
     "load_records",
     "load_rows",
     "named_partition",

@@ -12,10 +12,11 @@ from dataclasses import asdict, replace
 from itertools import batched, pairwise
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from quayside.catalog import properties
 from quayside.catalog.description import BY_NAME, Level, TableDescription, columns_of
+from quayside.catalog.info import TableInfo
 from quayside.catalog.partitions import DEFAULT, DEFAULT_NAME, PRIMARY, RANGE, SUB, Partition
 from quayside.errors import (
     InvalidPartition,
@@ -83,6 +84,9 @@ class Table:
     def __str__(self) -> str:
         return f"{self.database}.{self.name}"
 
+    def info(self) -> TableInfo:
+        return TableInfo.of(self.database, self.description, self.partitions())
+
     def require_layout(self, description: TableDescription) -> None:
         """Refuse to stand in for a table with other columns or other folders."""
         for aspect in ("column_names", "levels", "tracks_loads"):
@@ -95,10 +99,14 @@ class Table:
             raise InvalidPartition(f"{self} has no partition level {level}")
         return self.description.levels[level]
 
-    def field_type(self, level: int) -> DataType:
+    def field(self, level: int) -> StructField:
+        """The column by which a level is partitioned."""
         if self.level(level) == BY_NAME:
             raise InvalidPartition(f"level {level} of {self} has no partition field")
-        return self.schema[self.level(level).field].dataType
+        return self.schema[self.level(level).field]
+
+    def field_type(self, level: int) -> DataType:
+        return self.field(level).dataType
 
     def partitions(self, level: int | None = None) -> list[Partition]:
         """The declared partitions, of one level or of all, in the order of their declaration."""
@@ -119,9 +127,7 @@ class Table:
         """Whether the name is declared at any level."""
         return any(partition.name == name for partition in self.partitions())
 
-    def declare(
-        self, *partitions: Partition, if_missing: bool = False, check: bool = True
-    ) -> None:
+    def declare(self, *partitions: Partition, if_missing: bool = False, check: bool = True) -> None:
         """Declare partitions, all of them or none.
 
         A name that its level already has is an error, or is passed over with ``if_missing``.
@@ -146,6 +152,14 @@ class Table:
                 {_key(one): (position, asdict(one)) for position, one in enumerate(new, first)}
             )
 
+    def declare_like(self, source: Table) -> None:
+        """Take over what another table declares, so that its folders can be copied here."""
+        partitions = source.partitions()
+        self.declare(*partitions, if_missing=True, check=False)
+        flagged = [partition for partition in partitions if partition.may_hold_strays]
+        for level in {partition.level for partition in flagged}:
+            self.flag_strays(level, [one.name for one in flagged if one.level == level])
+
     def _make_room(self, level: int, new: list[Partition]) -> None:
         """Check new partitions of a level, and flag the filled ones whose values they take."""
         kind = self.level(level).kind

@@ -2,37 +2,16 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
 
 from quayside.catalog import properties
-from quayside.catalog.description import FILE_FORMATS, Level, TableDescription
-from quayside.catalog.partitions import Partition
+from quayside.catalog.description import FILE_FORMATS, TableDescription
+from quayside.catalog.info import TableInfo
 from quayside.catalog.table import Table, layout_of
 from quayside.errors import InvalidDescription, TableExists
 from quayside.naming import is_catalog_name, quoted
 
 
-class TableInfo(NamedTuple):
-    """A table as the catalog has it, without the library's bookkeeping columns."""
-
-    db_name: str
-    tbl_name: str
-    input_format: str | None
-    output_format: str | None
-    col_names: list[str]
-    col_types: list[str]
-    col_comments: list[str | None]
-    compressed: bool
-    pri_part_field: str | None
-    pri_part_type: str | None
-    sub_part_field: str | None
-    sub_part_type: str | None
-    partitions: list[Partition]
-    field_delimiter: str
-
-
 class Warehouse:
     """One database of the session's catalog. It is created along with its first table.
 
@@ -60,6 +39,7 @@ class Warehouse:
             self.spark.sql(f"{statement} LOCATION :location", args={"location": location})
 
     def table(self, name: str) -> Table:
+        """A handle on a table, which must exist."""
         return Table(self.spark, self.database, name)
 
     def table_exists(self, name: str) -> bool:
@@ -87,29 +67,11 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {self.table(name).sql_name}")
 
     def truncate_table(self, name: str) -> None:
+        """Remove a table's rows and keep its declarations."""
         self.table(name).truncate()
 
     def table_info(self, name: str) -> TableInfo:
-        table = self.table(name)
-        described = table.description
-        file_format = FILE_FORMATS.get(described.file_format)
-        primary, sub = described.primary or Level(), described.sub or Level()
-        return TableInfo(
-            db_name=table.database,
-            tbl_name=table.name,
-            input_format=file_format and file_format.input_format,
-            output_format=file_format and file_format.output_format,
-            col_names=described.column_names,
-            col_types=[column.type for column in described.columns],
-            col_comments=[column.comment for column in described.columns],
-            compressed=described.compressed,
-            pri_part_field=primary.field,
-            pri_part_type=primary.kind,
-            sub_part_field=sub.field,
-            sub_part_type=sub.kind,
-            partitions=table.partitions(),
-            field_delimiter=described.field_delimiter,
-        )
+        return self.table(name).info()
 
     def _create(self, description: TableDescription) -> None:
         comments: dict[str, str] = {}

@@ -6,6 +6,7 @@ They go through the session's Hadoop file systems, so any path that Spark can re
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,9 +34,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def last_child(spark: SparkSession, path: str, pattern: str) -> str | None:
-    """The greatest name in a folder that matches a glob pattern. The listing stays in the JVM."""
-    file_system, matching = _resolve(spark, f"{path}/{pattern}")
-    in_order = file_system.globStatus(matching)
+    """The greatest name that matches a glob pattern in a folder, which must exist."""
+    file_system, folder = _resolve(spark, path)
+    existing = file_system.getFileStatus(folder).getPath()
+    in_order = file_system.globStatus(existing.suffix(f"/{pattern}"))
     return in_order[-1].getPath().getName() if in_order else None
 
 
@@ -55,24 +57,25 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, or all of a shorter one."""
+    file_system, file = _resolve(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return bytes(stream.readNBytes(n_bytes))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, file = _resolve(spark, path)
-    stream = file_system.open(file)
-    try:
+    with closing(file_system.open(file)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that a reader sees either all of it or no file."""
     file_system, file = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
+    with closing(file_system.create(draft, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     if not file_system.rename(draft, file):
         raise OSError(f"can't create {path}")
 

@@ -73,3 +73,11 @@ def join_status(fields: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
     else:
         reads_back = split_fields(line, delimiter) == fields
     return F.when(~is_joinable(fields), REFUSED).when(reads_back, OK).otherwise(LOSSY)
+
+
+def fits_text_file(line: Column) -> Column:
+    """Whether a line would read back from a plain text file as it is.
+
+    Readers cut it at any line break, and drop a byte order mark that leads a file.
+    """
+    return ~(line.contains("\n") | line.contains("\r") | line.startswith("\ufeff"))

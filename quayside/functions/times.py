@@ -40,7 +40,8 @@ def _month_number(time: Column) -> Column:
 def _partition_name(number: Column, width: int) -> Column:
     """Printing a number takes a fraction of the time that formatting a date does."""
     digits = number.cast("string")
-    return F.concat(F.lit(_PARTITION_PREFIX), F.repeat(F.lit("0"), width - F.length(digits)), digits)
+    zeros = F.repeat(F.lit("0"), width - F.length(digits))
+    return F.concat(F.lit(_PARTITION_PREFIX), zeros, digits)
 
 
 def hour_start(time: Column) -> Column:

@@ -41,7 +41,7 @@ class Backfill:
         names = self.pending()[:stop_after]
         if not names:
             return
-        self.target.declare(*self.source.partitions(), if_missing=True, check=False)
+        self.target.declare_like(self.source)
         run_no = max(self.finished().values(), default=0) + 1
         counts = row_counts(self.source, names, by=self.source.description.name_columns[:1])
         expected = dict(collect_metadata(counts, f"partitions of {self.source}"))

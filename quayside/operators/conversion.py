@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.table import Table
+from quayside.functions.delimited import fits_text_file
 from quayside.functions.line_format import GOOD, STATUS, LineFormat
 from quayside.functions.wire_format import WireField, decode_records, encode_record
 from quayside.parallel import side_by_side
+from quayside.sources.addresses import store_frame
 from quayside.sources.frames import save_frame
 from quayside.sources.names import declare_names
 from quayside.sources.records import PAYLOAD
@@ -44,6 +46,14 @@ def typed_to_lines(
     _replace_both(rows, lines, row_table, rows.where(is_damaged), quarantine)
 
 
+def lines_to_text_files(lines: DataFrame, path: str, quarantine: Table) -> None:
+    """Export lines as plain text files for other tools. The quarantine is a row table."""
+    fits = fits_text_file(F.col(LINE))
+    declare_names(lines, quarantine)
+    export = partial(store_frame, lines.where(fits).select(LINE), path, file_format="text")
+    side_by_side(lines.sparkSession, [export, partial(_replace, lines.where(~fits), quarantine)])
+
+
 def records_to_typed(
     records: DataFrame, fields: Sequence[WireField], typed: Table, quarantine: Table
 ) -> None:

@@ -17,8 +17,12 @@ from quayside.functions.times import day_name
 from quayside.plans.pruning import partitions_below
 from quayside.sources.frames import save_frame
 
+KEEP_DAYS = 7
 
-def roll_over(table: Table, source: DataFrame, run_day: date, keep_days: int = 7) -> list[str]:
+
+def roll_over(
+    table: Table, source: DataFrame, run_day: date, keep_days: int = KEEP_DAYS
+) -> list[str]:
     """The nightly run of a table with a range partition per day. Returns the names it dropped.
 
     It declares the day's partition unless it exists, overwrites it with the day's rows of

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.catalog.description import NAME_COLUMNS
+from quayside.catalog.partitions import PRIMARY
+from quayside.catalog.table import Table
+from quayside.plans.placement import locate, with_partition_names
+from quayside.sources.folders import scan
 
 
 def rows_per_name(rows: DataFrame) -> DataFrame:
@@ -46,3 +50,18 @@ def partition_drift(declared: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
         .groupBy(*key)
         .agg(state.alias("state"), F.sum("n_rows").alias("n_rows"))
     )
+
+
+def misplaced_rows(table: Table, level: int = PRIMARY) -> DataFrame:
+    """``n_rows`` per filled partition of a level, and ``n_misplaced``: those that don't select it.
+
+    Rows get there when a save names their partition, or when a partition that would take them is
+    declared later. Only the level's field is read.
+    """
+    field, column = table.field(level).name, table.description.name_columns[level]
+    routed = locate(scan(table).select(field, F.col(column).alias("_stored")), table, level)
+    is_misplaced = ~F.col(column).eqNullSafe(F.col("_stored"))
+    counts = routed.groupBy("_stored").agg(
+        F.count("*").alias("n_rows"), F.count_if(is_misplaced).alias("n_misplaced")
+    )
+    return with_partition_names(counts.withColumnRenamed("_stored", column), table)

@@ -4,3 +4,30 @@ Every public function here takes ``(spark, data_dir)``, does its work in a works
 returns what it left behind as a DataFrame. Where plain SQL can state that result, a constant named
 after the function does so in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARED_MODULES = ("layouts", "workspace")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by the name of its function."""
+    names = (found.name for found in pkgutil.iter_modules(__path__))
+    modules = (
+        importlib.import_module(f".{name}", __name__)
+        for name in names
+        if name not in _SHARED_MODULES
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.catalog.partitions import SUB, named_partition
 from quayside.functions.delimited import split_fields
+from quayside.operators.conversion import lines_to_text_files
 from quayside.parallel import side_by_side
+from quayside.queries.layouts import stored_by_own_names
 from quayside.queries.workspace import Workspace, labelled
 from quayside.sources import addresses
 from quayside.sources.records import PAYLOAD
-from quayside.sources.rows import FIELDS, LINE
+from quayside.sources.rows import FIELDS, LINE, row_table
 
 
 def _through_addresses(
@@ -74,3 +78,58 @@ def records_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
         work, records, is_plant, addresses.store_records, addresses.load_records
     )
     return loaded.select("address_kind", F.hex(PAYLOAD).alias("payload_hex"))
+
+
+ROWS_OF_ADDRESSED_PARTITIONS_SQL = """
+WITH lines AS (SELECT *, string_split(line, chr(1)) AS field_values FROM row_lines)
+SELECT 'two_days' AS request, field_values FROM lines
+WHERE pri_part IN ('p_20250305', 'p_20250308') AND sub_part = 'mobile'
+UNION ALL SELECT 'one_channel', field_values FROM lines WHERE sub_part = 'tv'
+UNION ALL SELECT 'odd_name', field_values FROM lines WHERE pri_part = 'redo:07,08/v=2'
+"""
+
+
+def rows_of_addressed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load parts of a row table by addresses that name its partitions; no other is opened."""
+    table = stored_by_own_names(Workspace(spark, data_dir), "row_lines")
+    requests = {
+        "two_days": f"{table}/p_20250305,p_20250308/mobile",
+        "one_channel": f"{table}/*/tv",
+        "odd_name": f"{table}/{quote('redo:07,08/v=2', safe='')}",
+    }
+    loaded = {label: addresses.load_rows(spark, address) for label, address in requests.items()}
+    return labelled("request", loaded)
+
+
+PARTITIONS_SAVED_BY_ADDRESS_SQL = """
+SELECT * FROM account_snapshots WHERE NOT (pri_part = 'p_20250314' AND sub_part = 'business')
+UNION ALL
+SELECT * REPLACE ('p_20250314' AS pri_part, 'business' AS sub_part) FROM account_snapshots
+WHERE pri_part = 'p_20250308' AND sub_part IN ('business', 'trial')
+"""
+
+
+def partitions_saved_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore one partition from an earlier snapshot and append another, by addresses alone."""
+    table = stored_by_own_names(Workspace(spark, data_dir), "account_snapshots")
+    table.declare(named_partition("p_20250314"), named_partition("business", SUB), if_missing=True)
+    for kind, overwrite in (("business", True), ("trial", False)):
+        earlier = addresses.load_frame(spark, f"{table}/p_20250308/{kind}")
+        addresses.store_frame(earlier, f"{table}/p_20250314/business", overwrite=overwrite)
+    return addresses.load_frame(spark, str(table), with_names=True)
+
+
+LINES_THROUGH_TEXT_FILES_SQL = r"""
+SELECT if(regexp_matches(line, '^\x{FEFF}|[\n\r]'), 'quarantined', 'exported') AS status, line
+FROM row_lines
+"""
+
+
+def lines_through_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a row table as plain text files, but for the lines that those would damage."""
+    work = Workspace(spark, data_dir)
+    folder = f"{work.path}/exported"
+    quarantine = work.warehouse.create_table(row_table("quarantine", compressed=True))
+    lines_to_text_files(work.lines(), folder, quarantine)
+    places = {"exported": folder, "quarantined": str(quarantine)}
+    return labelled("status", {key: addresses.load_lines(spark, at) for key, at in places.items()})

@@ -58,11 +58,10 @@ FROM batch_messages WHERE topic = 'notice'
 
 
 def batched_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull a topic in fetches of a sixth of its log: five at a time, the default, and two."""
+    """Pull a topic in micro-batches of at most five fetches, the default, and of at most two."""
     work = Workspace(spark, data_dir)
     usual = BatchedReceiver("usual", "notice", from_max=False)
-    bus = work.bus_of(usual, segments=6)
-    usual = replace(usual, fetch_bytes=bus.log.stored_bytes() // 6 + 1)
+    bus = work.bus_of(usual)
     streams = {
         receiver.batch_count: bus.text_stream(receiver).select("seq", "body")
         for receiver in (usual, replace(usual, group="cautious", batch_count=2))
@@ -82,7 +81,8 @@ def bytes_by_parallel_receivers(spark: SparkSession, data_dir: str) -> DataFrame
     streams = {}
     for receivers in (1, 4):
         config = _from_start(f"with_{receivers}", "sensor_raw")
-        streams[receivers] = work.bus_of(config).byte_stream(config, receivers).select("seq", "body")
+        messages = work.bus_of(config).byte_stream(config, receivers)
+        streams[receivers] = messages.select("seq", "body")
     received = _receive_all(work, "num_receivers", streams)
     return received.select("num_receivers", "seq", F.hex("body").alias("body_hex"))
 
@@ -204,5 +204,6 @@ def configured_group_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
         for receiver in configured_receivers(work.source("receiver_configs"))
     }
     if not streams:
-        return metadata_frame(spark, [], "group_name string, seq bigint, attr string, n_bytes bigint")
+        schema = "group_name string, seq bigint, attr string, n_bytes bigint"
+        return metadata_frame(spark, [], schema)
     return _receive_all(work, "group_name", streams, runs=2)

@@ -16,6 +16,7 @@ from quayside.queries.layouts import (
     DEFAULTS,
     ONE_NAMED_LEVEL,
     PLACED_ACTIVITY_SQL,
+    activity_description,
     activity_table,
     stored_by_own_names,
 )
@@ -89,15 +90,9 @@ def load_by_requested_partitions(
     requested = requested_partitions(work.source("partition_specs").where(usable))
     partitions = [*merge_repeated_names(requested.get("activity_log", [])), *DEFAULTS]
 
-    rows = work.source("activity_log")
-    description = TableDescription(
-        table_name,
-        columns_of(rows.schema),
-        compressed=True,
-        primary=by_range("event_time"),
-        sub=by_list("channel"),
-    )
-    table = load_table(rows, warehouse, description, partitions)
+    levels = {"primary": by_range("event_time"), "sub": by_list("channel")}
+    description = activity_description(work, table_name, **levels)
+    table = load_table(work.source("activity_log"), warehouse, description, partitions)
     return (
         read_frame(table, with_names=True)
         .groupBy("pri_part", "sub_part")

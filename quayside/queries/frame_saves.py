@@ -41,7 +41,7 @@ def primary_partition_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
         .where((loaded_at >= instant("2025-03-08")) & (loaded_at < instant("2025-03-09")))
         .where(F.col("channel").isin("android", "ios", "tv"))
     )
-    save_frame(delivery, table, "p2")
+    save_frame(delivery, table, "p2", gather=False)
     return _stored_amounts(table)
 
 
@@ -82,7 +82,7 @@ def whole_table_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = activity_table(work)
     later = work.source("activity_log").where(F.col("event_time") >= instant("2025-03-09"))
-    save_frame(later, table)
+    save_frame(later, table, gather=False)
     return _stored_amounts(table)
 
 
@@ -99,7 +99,7 @@ def rows_appended(spark: SparkSession, data_dir: str) -> DataFrame:
     table = empty_activity_table(work)
     rows = work.source("activity_log")
     in_first_week = F.col("loaded_at") < instant("2025-03-08")
-    save_frame(rows.where(in_first_week), table, overwrite=False)
-    save_frame(rows.where(~in_first_week), table, overwrite=False)
+    for week in (in_first_week, ~in_first_week):
+        save_frame(rows.where(week), table, overwrite=False, gather=False)
     save_frame(rows.where("is_test"), table, "p1", "mobile", overwrite=False)
     return _stored_amounts(table)

@@ -1,4 +1,4 @@
-"""Landing streams in warehouse tables. Each job here is stopped midway and restarted."""
+"""Landing streams in warehouse tables. Each job here is stopped once and restarted."""
 
 from __future__ import annotations
 
@@ -39,8 +39,12 @@ def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     table = work.warehouse.create_table(row_table("lines", tracks_loads=True, **TWO_NAMED_LEVELS))
     quarantine = work.rejects("undecodable")
     receiver = AttributeReceiver("lander", ["app_log", "pay_log"], from_max=False)
-    bus = work.bus_of(receiver, segments=2)
-    run_with_restart(lambda config: land_lines(bus.text_stream(config), table, quarantine), receiver)
+    bus = work.bus_of(receiver)
+
+    def job_for(config: Receiver) -> StreamJob:
+        return land_lines(bus.text_stream(config), table, quarantine)
+
+    run_with_restart(job_for, receiver)
     return read_frame(table, with_names=True).select("pri_part", "sub_part", LINE)
 
 
@@ -75,7 +79,7 @@ def landed_payments(
     event_day = F.col("event_time").cast("date")
     day = F.when(event_day.between(first_day, last_day), day_name_of(event_day))
     receiver = AttributeReceiver("lander", "pay_log", from_max=False)
-    bus = work.bus_of(receiver, segments=2)
+    bus = work.bus_of(receiver)
 
     def job_for(config: Receiver) -> StreamJob:
         texts, name = bus.text_stream(config), day.otherwise(DEFAULT_NAME)
@@ -101,7 +105,7 @@ def archived_bus(spark: SparkSession, data_dir: str) -> DataFrame:
     description = record_table("archive", tracks_loads=True, **TWO_NAMED_LEVELS)
     table = work.warehouse.create_table(description)
     receiver = AttributeReceiver("archiver", Topics.ALL, from_max=False)
-    bus = work.bus_of(receiver, segments=2)
+    bus = work.bus_of(receiver)
     run_with_restart(lambda config: land_records(bus.byte_stream(config), table), receiver)
     archived = read_records(table, with_names=True)
     return archived.select("pri_part", "sub_part", F.hex(PAYLOAD).alias("payload_hex"))
@@ -120,7 +124,7 @@ def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     table = work.warehouse.create_table(traffic.traffic_table("traffic"))
     receiver = AttributeReceiver("meter", Topics.ALL, from_max=False)
-    bus = work.bus_of(receiver, segments=2)
+    bus = work.bus_of(receiver)
 
     def job_for(config: Receiver) -> StreamJob:
         return traffic.track_hourly_traffic(bus.byte_stream(config), table)
@@ -148,7 +152,7 @@ def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
         AttributeReceiver("merger", "pay_log", from_max=False),
         BatchedReceiver("merger", "pay_log", from_max=False),
     )
-    attribute_bus, batched_bus = (work.bus_of(receiver, segments=2) for receiver in receivers)
+    attribute_bus, batched_bus = (work.bus_of(receiver) for receiver in receivers)
 
     def job_for(attribute: Receiver, batched: Receiver) -> StreamJob:
         streams = {

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from quayside.catalog.description import (
     BY_NAME,
     NAME_COLUMNS,
+    Level,
     TableDescription,
     by_list,
     by_range,
@@ -88,23 +89,26 @@ FROM (
 """
 
 
+def activity_description(work: Workspace, name: str, **levels: Level) -> TableDescription:
+    """A compressed table with the columns of the activity log."""
+    columns = columns_of(work.source("activity_log").schema)
+    return TableDescription(name, columns, compressed=True, **levels)
+
+
 def empty_activity_table(work: Workspace) -> Table:
-    """A table for the activity log, by period of the event and by kind of channel."""
-    description = TableDescription(
-        "activity",
-        columns_of(work.source("activity_log").schema),
-        compressed=True,
-        primary=by_range("event_time"),
-        sub=by_list("channel"),
-    )
-    table = work.warehouse.create_table(description)
+    """A table for the activity log, by period of the event and by kind of channel.
+
+    Its twelve pairs of partitions are few enough for saves to do without a shuffle.
+    """
+    levels = {"primary": by_range("event_time"), "sub": by_list("channel")}
+    table = work.warehouse.create_table(activity_description(work, "activity", **levels))
     table.declare(*PERIODS, *CHANNELS, *DEFAULTS)
     return table
 
 
 def activity_table(work: Workspace) -> Table:
     table = empty_activity_table(work)
-    save_frame(work.source("activity_log"), table)
+    save_frame(work.source("activity_log"), table, gather=False)
     return table
 
 

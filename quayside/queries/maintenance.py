@@ -1,7 +1,8 @@
-"""Keeping a filled table in shape: retention, merging, splitting, compacting and migrating."""
+"""Keeping a filled table in shape: retention, merging, rerouting, compacting and copying."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,19 @@ from quayside.functions.times import instant
 from quayside.operators.compaction import compact
 from quayside.operators.loading import load_table
 from quayside.operators.migration import migrate_table
-from quayside.operators.rerouting import split_default_partitions
+from quayside.operators.replication import sync_replica
+from quayside.operators.rerouting import reroute, split_default_partitions
 from quayside.operators.retention import roll_over
 from quayside.operators.statistics import declared_row_counts, file_sizes, row_counts
+from quayside.operators.table_audits import misplaced_rows
 from quayside.operators.upsert import upsert
+from quayside.plans.file_spans import rows_by_day
 from quayside.queries.layouts import (
     AREAS,
     DEFAULTS,
     PERIODS,
     PLACED_ACTIVITY_SQL,
+    activity_description,
     activity_table,
     empty_activity_table,
 )
@@ -46,15 +51,13 @@ FROM kept LEFT JOIN loaded USING (day)
 def nightly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two weeks of nightly runs that keep seven days, with the run of 10 March made twice."""
     work = Workspace(spark, data_dir)
-    rows = work.source("activity_log")
-    description = TableDescription(
-        "last_week", columns_of(rows.schema), compressed=True, primary=by_range("loaded_at")
-    )
+    description = activity_description(work, "last_week", primary=by_range("loaded_at"))
     table = work.warehouse.create_table(description)
+    run_days = [date(2025, 3, day) for day in sorted([*range(1, 15), 10])]
+    deliveries = rows_by_day(work.source("activity_log"), "loaded_at", run_days)
     counts = {}
-    for day in sorted([*range(1, 15), 10]):
-        run_day = date(2025, 3, day)
-        roll_over(table, rows, run_day)
+    for run_day in run_days:
+        roll_over(table, deliveries[run_day], run_day)
         counts[run_day] = frozen(declared_row_counts(table))
     return labelled("run_day", counts)
 
@@ -73,9 +76,7 @@ def latest_record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one row per record through a first load and a merge of later rows and corrections."""
     work = Workspace(spark, data_dir)
     rows = work.source("activity_log")
-    description = TableDescription(
-        "records", columns_of(rows.schema), compressed=True, primary=by_range("event_time")
-    )
+    description = activity_description(work, "records", primary=by_range("event_time"))
     table = work.warehouse.create_table(description)
     table.declare(*PERIODS, default_partition())
     in_first_load = F.col("loaded_at") < instant("2025-03-11")
@@ -116,13 +117,41 @@ def defaults_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, _PAIR, "full").fillna(0, ["n_before", "n_after"])
 
 
+MISPLACED_ROWS_MOVED_SQL = f"""
+WITH saved AS (
+    SELECT pri_part AS rightful, if(loaded_at < '2025-03-09', pri_part, 'p3') AS named
+    FROM ({PLACED_ACTIVITY_SQL})
+),
+ends AS (SELECT *, unnest(list_distinct([named, rightful])) AS pri_part FROM saved)
+SELECT pri_part, count(*) FILTER (named = pri_part) AS n_before,
+       count(*) FILTER (rightful <> pri_part) AS misplaced_before,
+       count(*) FILTER (rightful = pri_part) AS n_after, 0::BIGINT AS misplaced_after
+FROM ends GROUP BY pri_part
+"""
+
+
+def misplaced_rows_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the rows that a delivery saved by name has left in the wrong period, and move them."""
+    work = Workspace(spark, data_dir)
+    table = empty_activity_table(work)
+    rows, is_early = work.source("activity_log"), F.col("loaded_at") < instant("2025-03-09")
+    save_frame(rows.where(is_early), table, gather=False)
+    save_frame(rows.where(~is_early), table, "p3", overwrite=False, gather=False)
+
+    before = frozen(misplaced_rows(table)).toDF("pri_part", "n_before", "misplaced_before")
+    reroute(table)
+    after = misplaced_rows(table).toDF("pri_part", "n_after", "misplaced_after")
+    return before.join(after, "pri_part", "full").fillna(0)
+
+
 def compacted_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a table with one append per weekday, compact it, and count files before and after."""
     work = Workspace(spark, data_dir)
     table = empty_activity_table(work)
     rows = work.source("activity_log")
     for weekday in range(7):
-        save_frame(rows.where(F.weekday("loaded_at") == weekday), table, overwrite=False)
+        delivery = rows.where(F.weekday("loaded_at") == weekday)
+        save_frame(delivery, table, overwrite=False, gather=False)
 
     def file_counts(name: str) -> DataFrame:
         return file_sizes(table).select(*_PAIR, F.col("n_files").alias(name))
@@ -166,3 +195,30 @@ def migrated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     migrated = read_frame(table, with_names=True)
     return migrated.select(*_PAIR, "record_id", "event_time", "amount", "note")
+
+
+SYNCHRONIZED_REPLICA_SQL = f"""
+SELECT pri_part, sub_part,
+       CASE WHEN pri_part = 'p1' THEN 'surplus' WHEN max(loaded_at) < '2025-03-13' THEN 'same'
+            WHEN min(loaded_at) < '2025-03-13' THEN 'differs' ELSE 'missing' END AS state,
+       count(*) FILTER (pri_part <> 'p1') AS n_rows
+FROM ({PLACED_ACTIVITY_SQL})
+WHERE pri_part <> 'p1' OR loaded_at < '2025-03-13'
+GROUP BY pri_part, sub_part
+"""
+
+
+def synchronized_replica(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a copy that lacks the last deliveries and still has a period that was emptied since.
+
+    Each partition comes with how it was found, and with the rows that the copy holds afterwards.
+    """
+    work = Workspace(spark, data_dir)
+    table = activity_table(work)
+    earlier = work.source("activity_log").where(F.col("loaded_at") < instant("2025-03-13"))
+    description = replace(table.description, name="replica")
+    replica = load_table(earlier, work.warehouse, description, table.partitions())
+    table.truncate_partition("p1")
+
+    found = sync_replica(table, replica)
+    return found.join(row_counts(replica), _PAIR, "left").fillna(0)

@@ -50,7 +50,8 @@ def declared_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare all requested partitions on their tables, and list them from there."""
     work = Workspace(spark, data_dir)
     requested = requested_partitions(work.source("partition_specs"))
-    return partition_listing(spark, {name: _mirror(work, name, requested[name]) for name in requested})
+    tables = {name: _mirror(work, name, partitions) for name, partitions in requested.items()}
+    return partition_listing(spark, tables)
 
 
 PARTITION_NAMES_FOUND_SQL = """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from quayside.catalog.table import Table
 from quayside.errors import SendRefused
 from quayside.functions.delimited import DEFAULT_DELIMITER, field_at
 from quayside.functions.parsing import IDENTIFIER, parse_strictly
@@ -42,7 +43,7 @@ def sent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each line of a row table as a text message, in two sends that add up."""
     work = Workspace(spark, data_dir)
     publisher = Publisher(work.topic("exported"), Sender("b_export", "log_line"))
-    lines, is_mobile = work.source("row_lines"), F.col("sub_part") == "mobile"
+    lines, is_mobile = work.lines(), F.col("sub_part") == "mobile"
     publisher.send_text(lines.where(is_mobile).select(LINE))
     publisher.send_text(lines.where(~is_mobile).select(LINE))
     n_bytes = F.octet_length("body").cast("bigint")
@@ -60,7 +61,7 @@ def sent_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each record of a record table unchanged, the plant's under a tid of their own."""
     work = Workspace(spark, data_dir)
     topic = work.topic("exported")
-    records, is_plant = work.source("binary_records"), F.col("sub_part") == "plant"
+    records, is_plant = work.records(), F.col("sub_part") == "plant"
     for tid, chosen in (("plant_reading", is_plant), ("other_reading", ~is_plant)):
         Publisher(topic, Sender("b_export", tid)).send_bytes(records.where(chosen).select(PAYLOAD))
     return _published_hex(topic)
@@ -104,7 +105,7 @@ def relayed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     receiver = AttributeReceiver("relay", "app_log", from_max=False, filter_at_source=True)
     receiver = receiver.with_tids(["app_open", "app_view", "app_share"]).with_tid_included()
-    bus = work.bus_of(receiver, segments=2)
+    bus = work.bus_of(receiver)
     publisher = Publisher(work.topic("feed"), Sender("b_relay", "app_feed"))
     quarantine = work.rejects("undecodable")
 
@@ -128,7 +129,7 @@ def bridged_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry a topic of the batched bus over to the attribute bus unchanged, across a restart."""
     work = Workspace(spark, data_dir)
     receiver = BatchedReceiver("bridge", "blob_feed", from_max=False)
-    bus = work.bus_of(receiver, segments=2)
+    bus = work.bus_of(receiver)
     publisher = Publisher(work.topic("blobs"), Sender("b_relay", "blob_in"))
     run_with_restart(lambda config: publisher.bytes_job(bus.byte_stream(config)), receiver)
     return _published_hex(publisher.topic)
@@ -141,16 +142,20 @@ FROM bus_messages WHERE topic = 'ops_text'
 """
 
 
-def sent_and_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy a topic to one that refuses long bodies, keeping those as dead letters."""
-    work = Workspace(spark, data_dir)
+def _copy_what_fits(work: Workspace) -> tuple[Topic, Table]:
+    """Copy a topic to one that refuses long bodies. Returns the copy and its dead letters."""
     receiver = AttributeReceiver("copier", "ops_text", from_max=False)
-    bus = work.bus_of(receiver, segments=2)
+    bus = work.bus_of(receiver)
     topic, dead_letters = work.topic("copy", _BODY_LIMIT), work.rejects("dead_letters")
     sender = Sender("b_relay", "ops_copy", exit_on_exception=False)
     publisher = Publisher(topic, sender, dead_letters)
     run_with_restart(lambda config: publisher.bytes_job(bus.byte_stream(config)), receiver)
+    return topic, dead_letters
+
 
+def sent_and_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy a topic to one that refuses long bodies, keeping those as dead letters."""
+    topic, dead_letters = _copy_what_fits(Workspace(spark, data_dir))
     sent = topic.read().select(F.lit("sent").alias("outcome"), "body")
     dead = read_frame(dead_letters).select(F.lit("dead").alias("outcome"), "seq", "body")
     return sent.unionByName(dead, allowMissingColumns=True).select(
@@ -158,6 +163,23 @@ def sent_and_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RESENT_DEAD_LETTERS_SQL = f"""
+SELECT 'b_relay' AS bid, if(octet_length(body) > {_BODY_LIMIT}, 'ops_resent', 'ops_copy') AS tid,
+       hex(body) AS body_hex
+FROM bus_messages WHERE topic = 'ops_text'
+"""
+
+
+def resent_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send dead letters after all once their topic's limit is lifted; a second try finds none."""
+    work = Workspace(spark, data_dir)
+    limited, dead_letters = _copy_what_fits(work)
+    publisher = Publisher(work.topic(limited.name), Sender("b_relay", "ops_resent"))
+    for _attempt in range(2):
+        publisher.resend(dead_letters)
+    return _published_hex(publisher.topic)
+
+
 SENT_AFTER_FAILURE_SQL = f"""
 SELECT 'b_relay' AS bid, 'sensor_copy' AS tid, hex(body) AS body_hex,
        max(octet_length(body)) OVER () > {_BODY_LIMIT} AS first_run_failed
@@ -197,7 +219,7 @@ def fanned_out(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     routes = configured_routes(work.source("sender_configs"))
     receiver = AttributeReceiver("fan_out", Topics.ALL, from_max=False)
-    bus, target = work.bus_of(receiver, segments=2), work.topic("forwarded")
+    bus, target = work.bus_of(receiver), work.topic("forwarded")
     run_with_restart(lambda config: fan_out(bus.byte_stream(config), routes, target), receiver)
     return target.read().select(
         F.col("iname").alias("sender_name"), "bid", "tid", F.hex("body").alias("body_hex")
@@ -234,7 +256,7 @@ def text_with_account_tier(
     )
 
     receiver = AttributeReceiver("enricher", "app_log", from_max=False)
-    bus = work.bus_of(receiver, segments=2)
+    bus = work.bus_of(receiver)
     publisher = Publisher(work.topic("tiered"), Sender("b_relay", "app_tiered"))
     quarantine = work.rejects("undecodable")
 

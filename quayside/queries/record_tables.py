@@ -77,7 +77,7 @@ def records_replaced_and_appended(spark: SparkSession, data_dir: str) -> DataFra
     table.declare(*days, *sites, if_missing=True)
 
     def payloads(site: str) -> DataFrame:
-        return work.source("binary_records").where(F.col("sub_part") == site).select(PAYLOAD)
+        return work.records().where(F.col("sub_part") == site).select(PAYLOAD)
 
     save_records(payloads("home"), table, "p_20250308", "plant")
     save_records(payloads("default"), table, "p_20250309", "fleet", overwrite=False)
@@ -90,7 +90,7 @@ def decoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = columns_of(record_schema(DEVICE_READING))
     typed = work.warehouse.create_table(TableDescription("readings", columns, **TWO_NAMED_LEVELS))
     quarantine = work.warehouse.create_table(record_table("quarantine", **TWO_NAMED_LEVELS))
-    records_to_typed(work.source("binary_records"), DEVICE_READING, typed, quarantine)
+    records_to_typed(work.records(), DEVICE_READING, typed, quarantine)
 
     good = read_frame(typed, with_names=True).withColumn("is_good", F.lit(True))
     bad = read_records(quarantine, with_names=True).withColumn("is_good", F.lit(False))

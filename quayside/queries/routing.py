@@ -27,7 +27,7 @@ from quayside.operators.loading import load_table
 from quayside.operators.statistics import row_counts
 from quayside.plans.bounded import metadata_frame
 from quayside.plans.routing import route
-from quayside.queries.layouts import AREAS, CHANNELS
+from quayside.queries.layouts import AREAS, CHANNELS, activity_description
 from quayside.queries.workspace import Workspace, labelled, source
 from quayside.scratch import frozen
 from quayside.sources.frames import read_frame, save_frame, unroutable_rows
@@ -101,14 +101,8 @@ def saves_with_and_without_defaults(spark: SparkSession, data_dir: str) -> DataF
     """Try one save with no default partition, with one at the primary level, and with both."""
     work = Workspace(spark, data_dir)
     rows = work.source("activity_log")
-    description = TableDescription(
-        "by_area",
-        columns_of(rows.schema),
-        compressed=True,
-        primary=by_list("area"),
-        sub=by_list("channel"),
-    )
-    table = work.warehouse.create_table(description)
+    levels = {"primary": by_list("area"), "sub": by_list("channel")}
+    table = work.warehouse.create_table(activity_description(work, "by_area", **levels))
     declarations = ([*AREAS, *CHANNELS], [default_partition()], [default_partition(SUB)])
     attempts = {}
     for attempt, partitions in enumerate(declarations, start=1):
@@ -119,7 +113,7 @@ def saves_with_and_without_defaults(spark: SparkSession, data_dir: str) -> DataF
 
 def _try_saving(rows: DataFrame, table: Table) -> DataFrame:
     try:
-        save_frame(rows, table)
+        save_frame(rows, table, gather=False)
     except UnroutableRows:
         saved, n_unroutable = False, unroutable_rows(rows, table).count()
     else:
@@ -140,9 +134,7 @@ def balanced_time_ranges(spark: SparkSession, data_dir: str, n_partitions: int =
     rows = work.source("activity_log")
     names = [*(f"part_{number}" for number in range(1, n_partitions)), DEFAULT_NAME]
     bounds = dict(zip(names, balanced_bounds(rows, "event_time", n_partitions)))
-    description = TableDescription(
-        "balanced", columns_of(rows.schema), compressed=True, primary=by_range("event_time")
-    )
+    description = activity_description(work, "balanced", primary=by_range("event_time"))
     partitions = [*map(range_partition, bounds, bounds.values()), default_partition()]
     table = load_table(rows, work.warehouse, description, partitions)
 

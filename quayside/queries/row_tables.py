@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.catalog.description import TableDescription, columns_of
-from quayside.catalog.partitions import SUB, named_partition
+from quayside.catalog.description import TableDescription, by_list, columns_of
+from quayside.catalog.partitions import SUB, default_partition, list_partition, named_partition
 from quayside.errors import UnsavableFields
 from quayside.functions.delimited import is_joinable
 from quayside.functions.line_format import GOOD, STATUS
@@ -139,11 +140,12 @@ FROM ({PARSED_LOG_LINES_SQL})
 def lines_as_typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn log lines into a typed table, and quarantine those that don't fit with their reason."""
     work = Workspace(spark, data_dir)
+    schemas = {"typed": LOG_LINE.schema, "quarantine": "status string, line string"}
     typed, quarantine = (
         work.warehouse.create_table(TableDescription(name, columns_of(schema), **TWO_NAMED_LEVELS))
-        for name, schema in (("typed", LOG_LINE.schema), ("quarantine", "status string, line string"))
+        for name, schema in schemas.items()
     )
-    lines_to_typed(work.source("row_lines"), LOG_LINE, typed, quarantine)
+    lines_to_typed(work.lines(), LOG_LINE, typed, quarantine)
     good = read_frame(typed, with_names=True).withColumn(STATUS, F.lit(GOOD))
     bad = read_frame(quarantine, with_names=True).withColumnRenamed(LINE, "bad_line")
     return good.unionByName(bad, allowMissingColumns=True).select(
@@ -181,3 +183,24 @@ def typed_rows_as_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "pri_part", F.lit("quarantined").alias("status")
     )
     return saved.unionByName(held_back, allowMissingColumns=True)
+
+
+TYPED_TABLE_THROUGH_ROWS_SQL = """
+SELECT account_id, nullif(nickname, '') AS nickname, nullif(tier, '') AS tier, balance, opened_on,
+       if(account_snapshots.tier IN ('plus', 'gold'), 'paid', 'default') AS pri_part
+FROM account_snapshots
+"""
+
+
+def typed_table_through_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read a typed table as string fields and save those to one that routes them by a column.
+
+    All values survive but empty text, which a row of fields can't tell from null.
+    """
+    work = Workspace(spark, data_dir)
+    snapshots = stored_by_own_names(work, "account_snapshots")
+    description = replace(snapshots.description, name="by_tier", primary=by_list("tier"), sub=None)
+    by_tier = work.warehouse.create_table(description)
+    by_tier.declare(list_partition("paid", ["plus", "gold"]), default_partition())
+    save_rows(read_rows(snapshots), by_tier, gather=False)
+    return read_frame(by_tier, with_names=True)

@@ -147,8 +147,11 @@ def dropped_table_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     observe("dropped")
     warehouse.create_table(logs.description)
     observe("recreated")
-    schema = "stage string, tbl_name string, table_exists boolean, n_rows bigint, n_pri_parts bigint"
-    return metadata_frame(spark, observed, schema)
+    return metadata_frame(
+        spark,
+        observed,
+        "stage string, tbl_name string, table_exists boolean, n_rows bigint, n_pri_parts bigint",
+    )
 
 
 def _state(warehouse: Warehouse, name: str) -> tuple[bool, int | None, int | None]:

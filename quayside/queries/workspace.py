@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import reduce
 
@@ -16,6 +15,7 @@ from quayside.catalog.warehouse import Warehouse
 from quayside.naming import folder_name
 from quayside.scratch import new_folder
 from quayside.session import tuned
+from quayside.sources.addresses import load_lines, load_records
 from quayside.streaming.config import BatchedReceiver, Receiver
 from quayside.streaming.jobs import FolderDelivery, StreamJob
 from quayside.streaming.logs import ATTRIBUTE_MESSAGES, BATCHED_MESSAGES, MessageLog, Topic
@@ -23,8 +23,12 @@ from quayside.streaming.receiving import ConsumerGroups, Subscription
 from quayside.streaming.rejects import reject_table
 
 
+def source_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(source_path(data_dir, name))
 
 
 def labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
@@ -58,6 +62,15 @@ class Workspace:
             self._sources[name] = source(self.spark, self.data_dir, name)
         return self._sources[name]
 
+    def lines(self) -> DataFrame:
+        """The given row table, read where it lies, with its partition names."""
+        return load_lines(self.spark, source_path(self.data_dir, "row_lines"), with_names=True)
+
+    def records(self) -> DataFrame:
+        """The given record table, read where it lies, with its partition names."""
+        path = source_path(self.data_dir, "binary_records")
+        return load_records(self.spark, path, with_names=True)
+
     def open_warehouse(self, database: str) -> Warehouse:
         return Warehouse(self.spark, database, root=self.path, prefix=self._prefix)
 
@@ -70,23 +83,11 @@ class Workspace:
     def delivery(self, subscription: Subscription, name: str) -> FolderDelivery:
         return FolderDelivery(subscription, f"{self.path}/delivered/to-{folder_name(name)}")
 
-    def bus_of(self, receiver: Receiver, segments: int = 1) -> ConsumerGroups:
-        """The consumer groups of the bus that suits a receiver.
-
-        A stream advances by whole files. A log with at least ``segments`` files is read where it
-        lies; of one with fewer, the receiver's topics are first copied into that many.
-        """
+    def bus_of(self, receiver: Receiver) -> ConsumerGroups:
+        """The consumer groups of the bus that suits a receiver. Its log is read where it lies."""
         if isinstance(receiver, BatchedReceiver):
             name, schema = "batch_messages", BATCHED_MESSAGES
         else:
             name, schema = "bus_messages", ATTRIBUTE_MESSAGES
-        log = MessageLog(self.spark, f"{self.data_dir}/{name}.parquet", schema)
-        if segments > 1 and len(log.read().inputFiles()) < segments:
-            log = _cut(log, receiver.topics, segments, f"{self.path}/{name}")
+        log = MessageLog(self.spark, source_path(self.data_dir, name), schema)
         return ConsumerGroups(log, f"{self.path}/progress/{name}")
-
-
-def _cut(log: MessageLog, topics: Sequence[str] | None, segments: int, path: str) -> MessageLog:
-    messages = log.read(topics)
-    messages.write.option("maxRecordsPerFile", math.ceil(messages.count() / segments)).parquet(path)
-    return MessageLog(log.spark, path, log.schema)

@@ -27,15 +27,17 @@ from quayside.errors import (
     raising_refusals,
     refuse,
 )
-from quayside.functions.delimited import DEFAULT_DELIMITER
+from quayside.functions.delimited import DEFAULT_DELIMITER, fits_text_file
 from quayside.naming import quoted
 from quayside.scratch import staged
+from quayside.sources.columns import with_content
 from quayside.sources.frames import read_frame, save_frame
 from quayside.sources.records import PAYLOAD, as_records
 from quayside.sources.rows import FIELDS, LINE, fields_of, read_rows, save_rows, stored_form
 
 _TABLE_ADDRESS = re.compile(r"(\w+)\.(\w+)(?:/([^/]+))?(?:/([^/]+))?/?", re.ASCII)
-_COLUMNAR_FORMATS = ("parquet", "orc")
+# The columnar formats, and the bytes with which their files begin.
+_COLUMNAR_FORMATS = {"parquet": b"PAR1", "orc": b"ORC"}
 _TEXT = "text"
 
 
@@ -110,6 +112,13 @@ def load_rows(spark: SparkSession, address: str, *, decode: bool = True) -> Data
     return content.select(fields_of(content.schema, DEFAULT_DELIMITER, decode=decode).alias(FIELDS))
 
 
+def load_lines(spark: SparkSession, address: str, *, with_names: bool = False) -> DataFrame:
+    """The rows of a row table at an address, each as its uncut ``line``."""
+    stored = load_frame(spark, address, with_names=with_names)
+    lines = with_content(stored, LINE, StringType)
+    return lines if with_names else lines.select(LINE)
+
+
 def store_rows(
     rows: DataFrame, address: str, *, overwrite: bool = True, file_format: str | None = None
 ) -> None:
@@ -151,8 +160,12 @@ def _stored_format(spark: SparkSession, path: str) -> str | None:
     file = files.any_data_file(spark, path)
     if file is None:
         return None
-    suffix = file.rpartition(".")[2]
-    return suffix if suffix in _COLUMNAR_FORMATS else _TEXT
+    if not file.endswith(".txt"):
+        start = files.read_start(spark, file, max(map(len, _COLUMNAR_FORMATS.values())))
+        for file_format, magic in _COLUMNAR_FORMATS.items():
+            if start.startswith(magic):
+                return file_format
+    return _TEXT
 
 
 def _store_in_folder(frame: DataFrame, path: str, overwrite: bool, file_format: str | None) -> None:
@@ -176,6 +189,6 @@ def _store_in_folder(frame: DataFrame, path: str, overwrite: bool, file_format:
 def _unbroken_lines(frame: DataFrame) -> DataFrame:
     if frame.columns != [LINE]:
         raise SchemaMismatch("only rows of fields can be saved as text files")
-    fault = refuse(UnsavableFields, "a text file would cut a row at its line break")
-    is_broken = F.col(LINE).contains("\n") | F.col(LINE).contains("\r")
-    return frame.select(F.when(is_broken, fault).otherwise(F.col(LINE)).alias(LINE))
+    line = F.col(LINE)
+    fault = refuse(UnsavableFields, "a row has a line break or a leading byte order mark")
+    return frame.select(F.when(fits_text_file(line), line).otherwise(fault).alias(LINE))

@@ -20,3 +20,9 @@ def content_column(frame: DataFrame, usual_name: str, kind: type = DataType) ->
     if not isinstance(column.dataType, kind):
         raise SchemaMismatch(f"{column.name} must be of {kind.__name__}, not {column.dataType}")
     return column
+
+
+def with_content(frame: DataFrame, name: str, kind: type) -> DataFrame:
+    """The content column under its usual name, with any partition names that the frame has."""
+    content = frame[content_column(frame, name, kind).name].alias(name)
+    return frame.select(content, *(column for column in frame.columns if column in NAME_COLUMNS))

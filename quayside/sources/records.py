@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 
-from quayside.catalog.description import NAME_COLUMNS, ColumnDescription, TableDescription
+from quayside.catalog.description import ColumnDescription, TableDescription
 from quayside.catalog.table import Names, Table
-from quayside.sources.columns import content_column
+from quayside.sources.columns import with_content
 from quayside.sources.frames import read_frame, save_frame
 
 PAYLOAD = "payload"
@@ -20,8 +20,7 @@ def record_table(name: str, **options) -> TableDescription:
 
 def as_records(frame: DataFrame) -> DataFrame:
     """A frame's binary column as ``payload``, with any partition names that it has."""
-    payload = frame[content_column(frame, PAYLOAD, BinaryType).name].alias(PAYLOAD)
-    return frame.select(payload, *(column for column in frame.columns if column in NAME_COLUMNS))
+    return with_content(frame, PAYLOAD, BinaryType)
 
 
 def read_records(
@@ -38,6 +37,7 @@ def save_records(
     sub_part: str | None = None,
     *,
     overwrite: bool = True,
+    gather: bool | None = None,
 ) -> None:
     """Save a binary column, placing and replacing as :func:`save_frame` does."""
-    save_frame(as_records(records), table, pri_part, sub_part, overwrite=overwrite)
+    save_frame(as_records(records), table, pri_part, sub_part, overwrite=overwrite, gather=gather)

@@ -51,6 +51,7 @@ def save_rows(
     *,
     overwrite: bool = True,
     lossless: bool = False,
+    gather: bool | None = None,
 ) -> None:
     """Save a column of field lists, placing and replacing as :func:`save_frame` does.
 
@@ -58,7 +59,7 @@ def save_rows(
     as it is and reads back as several; with ``lossless`` it fails the save too.
     """
     stored = stored_form(rows, table.schema, table.description.field_delimiter, lossless=lossless)
-    save_frame(stored, table, pri_part, sub_part, overwrite=overwrite)
+    save_frame(stored, table, pri_part, sub_part, overwrite=overwrite, gather=gather)
 
 
 def _holds_lines(schema: StructType) -> bool:

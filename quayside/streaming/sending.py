@@ -72,6 +72,8 @@ class Publisher:
         require_load_tracking(dead_letters)
         begun = dead_letters.properties.starting_with(_RESEND_NOTE)
         send_id, folders = begun[0] if begun else (new_load(), dead_letters.folders())
+        if not folders:
+            return
         dead_letters.properties.put({_RESEND_NOTE: (send_id, folders)})
         # A missing folder shows that an earlier call got past the send.
         if set(map(tuple, folders)) <= set(dead_letters.folders()):

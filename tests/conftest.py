@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
-        # This zone skips an hour on 2025-03-09, which shows up any dependence on the session's zone.
+        # This zone skips an hour on 2025-03-09, which shows up any dependence on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = local_session(settings=settings)

@@ -8,9 +8,11 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside import Table, read_frame
@@ -19,7 +21,8 @@ from quayside.plans.bounded import metadata_frame
 
 def frame(spark: SparkSession, schema: str, rows: Iterable) -> DataFrame:
     """A frame of tuples, or of plain values if it has one column."""
-    return metadata_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+    tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+    return metadata_frame(spark, tuples, schema)
 
 
 def _hashable(value):
@@ -68,6 +71,17 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Crash(Exception):
+    """Stands for the death of the process."""
+
+
+@contextmanager
+def crashing_at(owner: object, method: str) -> Iterator[None]:
+    """Expect a block to call the method, and end the block there."""
+    with mock.patch.object(owner, method, side_effect=Crash), pytest.raises(Crash):
+        yield
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
@@ -80,4 +94,4 @@ def assert_equals_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
     assert rows.columns == expected.column_names
     found, wanted = bag(rows), bag(expected)
-    assert found == wanted, f"surplus {list(found - wanted)[:5]}, missing {list(wanted - found)[:5]}"
+    assert found == wanted, f"surplus {[*found - wanted][:5]}, missing {[*wanted - found][:5]}"

@@ -82,7 +82,8 @@ PAYLOADS = [
     for payload in (
         *("", "0801", "08011002 1a0161 2003 2a020001", "0801 0802", "08", "0880", "0001", "0b"),
         *("08 ffffffffffffffffff7f", "08 ffffffffffffffffffff01", "20 ffffffffffffffffff01"),
-        *("1a01ff", "1a01ff 1a0161", "1a0561", "1a00 2a00", "1801 0a0161", "2a ffffffffffffffffff01"),
+        *("1a01ff", "1a01ff 1a0161", "1a0561", "1a00 2a00", "1801 0a0161"),
+        "2a ffffffffffffffffff01",
         *("31 0102030405060708 0805", "31 01020304", "35 01020304", "0e00", "88808080 10 07"),
     )
 ]
@@ -108,6 +109,7 @@ def _mixed(n_rows: int, **columns: tuple[pa.DataType, list | range]) -> pa.Table
 def _warehouse_tables() -> dict[str, pa.Table]:
     days = [f"p_202503{day:02d}" for day in (3, 4, 5, 6, 8)]
     snapshots = ["p_20250301", "p_20250308", "p_20250314"]
+    field_lists = [None, [], [""], ["", ""], [None], ["a", None], NOTES[:-1], ["a"]]
     return {
         "row_lines": _mixed(
             300,
@@ -118,7 +120,7 @@ def _warehouse_tables() -> dict[str, pa.Table]:
         "field_rows": _mixed(
             60,
             row_id=(LONG, range(60)),
-            field_values=(TEXTS, [None, [], [""], ["", ""], [None], ["a", None], NOTES[:-1], ["a"]]),
+            field_values=(TEXTS, field_lists),
         ),
         "binary_records": _mixed(
             150,
@@ -219,7 +221,12 @@ def _catalog_tables() -> dict[str, pa.Table]:
         *("0::2025-01-01", " 0 :e:2025-01-01", "+1:f:", "-01:g:,a,", "0:h:2025-01-01\n", "1\n:i:"),
         *("1234567890:j:", "x:k:", ":l:", "0:m", "0:n:a:b", "", "\t0:o:", "0:p\nq:0001-01-01"),
     ]
-    good_columns = [("pri_part", "string", ODD_NAMES[8]), ("select", "date", ""), ("a", "int", None)]
+    good_columns = [
+        ("pri_part", "string", ODD_NAMES[8]),
+        ("select", "date", ""),
+        ("a", "int", None),
+    ]
+    tables = ["activity_log", "activity_by_amount", "bus_archive", "row_lines", "T t"]
     bad_columns = [None, [], [None], [("A", "int", None)], [("a", "INT", None)], good_columns * 2]
     bounds = ["2025-03-05", "2025-03-09", "2025-03-13", "2025-3-9", "2025-02-30", "2025-03-09 "]
     return {
@@ -244,7 +251,7 @@ def _catalog_tables() -> dict[str, pa.Table]:
         "partition_specs": _mixed(
             300,
             spec_id=(LONG, range(300, 0, -1)),
-            tbl_name=(TEXT, ["activity_log", "activity_by_amount", "bus_archive", "row_lines", "T t"]),
+            tbl_name=(TEXT, tables),
             part_level=(pa.int32(), [0, 0, 0, 1, 1, 2, -1]),
             part_name=(TEXT, ["default", "mobile", "p_20250303", *ODD_NAMES]),
             kind=(TEXT, ["range", "range", "list", "list", "default", "RANGE"]),

@@ -5,6 +5,7 @@ import pytest
 from quayside import (
     errors,
     load_frame,
+    load_lines,
     load_records,
     load_rows,
     store_frame,
@@ -66,6 +67,46 @@ def test_a_partitioned_table_routes_what_is_saved_to_its_address(spark, events):
     assert bag(load_frame(spark, str(events))) == bag(EVENTS[:2])
 
 
+def test_an_address_selects_partitions(spark, events):
+    for suffix, ids in [
+        ("/", [1, 2, 3, 4, 5, 6]),
+        ("/early,late", [1, 2, 3, 4]),
+        ("/*/ab", [1, 3, 5]),
+        ("/%65arly/default", [2]),
+        ("/%2A", []),
+    ]:
+        assert bag(load_frame(spark, f"{events}{suffix}").select("id")) == bag(ids)
+
+
+def test_saving_to_the_address_of_a_partition(spark, events):
+    store_frame(event_rows(spark, [(7, 1, "a")]), f"{events}/late")
+    store_rows(field_rows(spark, [["8", "", "z"]]), f"{events}/late/ab", overwrite=False)
+    assert bag(load_frame(spark, f"{events}/late/ab")) == bag([(7, 1, "a"), (8, None, "z")])
+    assert stored(events, "id") == bag([1, 2, 5, 6, 7, 8])
+    with pytest.raises(errors.InvalidConfiguration):
+        store_frame(event_rows(spark, EVENTS), f"{events}/early,late")
+    with pytest.raises(errors.TableNotFound):
+        store_frame(event_rows(spark, EVENTS), f"{events.database}.missing/early")
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_files_without_a_suffix_are_known_by_their_first_bytes(spark, tmp_path, file_format):
+    store_frame(event_rows(spark, EVENTS), str(tmp_path), file_format=file_format)
+    for number, file in enumerate(sorted(tmp_path.glob("part-*"))):
+        file.rename(tmp_path / f"00000{number}_0")
+    assert bag(load_frame(spark, str(tmp_path))) == bag(EVENTS)
+
+
+def test_text_that_begins_like_a_columnar_file_stays_text(spark, tmp_path):
+    store_rows(field_rows(spark, [["PAR1", "ORC"]]), str(tmp_path), file_format="text")
+    assert bag(load_lines(spark, str(tmp_path))) == bag(["PAR1\x01ORC"])
+
+
+def test_a_typed_table_has_no_lines(spark, events):
+    with pytest.raises(errors.SchemaMismatch):
+        load_lines(spark, str(events))
+
+
 def test_plain_text_files_are_rows(spark, tmp_path):
     (tmp_path / "000000_0").write_text("a\x01b\n\x01\n")
     store_rows(field_rows(spark, [["c"]]), str(tmp_path), overwrite=False)

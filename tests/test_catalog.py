@@ -22,7 +22,6 @@ from quayside import (
     range_partition,
     read_frame,
     row_table,
-    save_frame,
 )
 from quayside.catalog.description import Level
 from quayside.catalog.requests import merge_repeated_names
@@ -46,7 +45,8 @@ class TestTables:
             ColumnDescription("select", "map<string,array<struct<a:decimal(12,2)>>>"),
         )
         options = {"file_format": "orc", "compressed": True, "tracks_loads": True}
-        description = replace(event_table(comment="\n'", field_delimiter="\t", **options), columns=columns)
+        description = event_table(comment="\n'", field_delimiter="\t", **options)
+        description = replace(description, columns=columns)
         warehouse.create_table(description)
         assert warehouse.table("events").description == description
 
@@ -112,7 +112,8 @@ class TestTables:
         assert events.partitions() == list(EVENT_PARTITIONS)
 
     def test_truncate_an_unpartitioned_table(self, spark, warehouse):
-        table = load_table(event_rows(spark, EVENTS), warehouse, event_table(primary=None, sub=None))
+        flat = event_table(primary=None, sub=None)
+        table = load_table(event_rows(spark, EVENTS), warehouse, flat)
         table.truncate()
         assert not stored(table)
 
@@ -162,7 +163,7 @@ class TestPartitions:
         assert set(table.partitions()) == set(partitions)
 
     def test_a_name_is_found_at_any_level(self, events):
-        assert [*map(events.has_partition, ["early", "ab", "Early", "a"])] == [True] * 2 + [False] * 2
+        assert [*filter(events.has_partition, ["early", "ab", "Early", "a"])] == ["early", "ab"]
 
     def test_dropping_a_sub_partition_leaves_the_primary_of_that_name(self, events):
         untouched = {file for file in data_files_of(events) if "sub_part=ab" in file.parts}

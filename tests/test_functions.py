@@ -42,6 +42,20 @@ def test_split_equals_python_for_any_delimiter(spark, lines, delimiter):
     assert found == [line.split(delimiter) for line in lines]
 
 
+@pytest.mark.parametrize("delimiter", ["|", "é", "||"])
+def test_single_fields_and_their_number_agree_with_the_split(spark, delimiter):
+    lines = ["", *(delimiter.join(fields) for fields in (["a", "b"], ["a|", "", "c", ""]))]
+
+    def third_and_count(line):
+        return F.struct(
+            delimited.field_at(line, 2, delimiter), delimited.count_fields(line, delimiter)
+        )
+
+    pieces = [line.split(delimiter) for line in lines]
+    expected = [([*fields, "", ""][2], len(fields)) for fields in pieces]
+    assert bag(evaluate(spark, "string", lines, third_and_count)) == bag(expected)
+
+
 @pytest.mark.parametrize("delimiter", ["\x01", "é"])
 def test_raw_split_keeps_bytes_that_are_not_text(spark, delimiter):
     cut = delimiter.encode()
@@ -122,7 +136,11 @@ def test_the_hour_that_the_session_zone_skips_is_kept(spark, function, expected)
     [
         ("int", {"-7": -7, "007": 7}, [" 7", "7\n", "7.0", "2147483648", "７"]),
         ("decimal(4,2)", {"-0.50": Decimal("-0.5")}, ["1", "1.5", "1.505", "100.00"]),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-3-1", "2025", "0000-01-01"]),
+        (
+            "date",
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2025-02-29", "2025-3-1", "2025", "0000-01-01"],
+        ),
         ("boolean", {"True": True, "false": False}, ["yes", "1"]),
         ("double", {"1.5E3": 1500.0}, ["1.5d", " 1"]),
     ],
@@ -175,6 +193,12 @@ class TestLineFormat:
         lines = rows.select(self.FORMAT.line().alias("line"))
         assert bag(self.FORMAT.parse(lines, "line").select("id", "day")) == bag(rows)
 
+    @pytest.mark.parametrize(("delimiter", "damaged"), [("|", []), ("-", [-1, 2])])
+    def test_numbers_and_dates_can_hold_some_delimiters(self, spark, delimiter, damaged):
+        rows = frame(spark, "id int, day date", [(-1, None), (2, date(2025, 3, 1)), (3, None)])
+        line_format = LineFormat(self.FORMAT.fields, delimiter)
+        assert bag(rows.where(line_format.holds_delimiter()).select("id")) == bag(damaged)
+
     def test_a_filter_on_the_status_does_not_repeat_the_split(self, spark):
         lines = spark.range(3).select(F.col("id").cast("string").alias("line"))
         good = self.FORMAT.parse(lines, "line").where("status = 'good'")

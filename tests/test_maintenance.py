@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside import (
+    BY_NAME,
     SUB,
     TableDescription,
     by_list,
@@ -24,11 +27,14 @@ from quayside import (
 )
 from quayside.operators import backfill, migration
 from quayside.operators.compaction import compact
+from quayside.operators.loading import load_table
+from quayside.operators.replication import compare_tables, sync_replica
 from quayside.operators.rerouting import reroute, split_default_partitions
 from quayside.operators.retention import roll_over
+from quayside.operators.table_audits import misplaced_rows
 from quayside.operators.upsert import upsert
 from tests.events import EVENT_PARTITIONS, EVENTS, PLACED_EVENTS, event_rows, event_table
-from tests.helpers import bag, data_files_of, frame, stored
+from tests.helpers import bag, crashing_at, data_files_of, frame, plan_of, stored
 
 
 def pairs_of(files):
@@ -70,8 +76,21 @@ class TestUpsert:
         upsert(correction, events, ["id"], ["day"])
         assert bag(read_frame(events)) == bag([(1, 15, "a"), *EVENTS[1:]])
 
+    def test_a_hot_key_is_thinned_out_before_the_shuffle(self, spark, events):
+        events.truncate()
+        rows = spark.range(900).selectExpr("least(id, 7) AS id", "int(id) AS day", "'a' AS kind")
+        with mock.patch(f"{upsert.__module__}.write_folders") as write:
+            upsert(rows, events, ["id"], ["day"])
+        assert re.search(r"Exchange.*\n.*WindowGroupLimit", plan_of(write.call_args.args[0]))
+
 
 class TestRerouting:
+    def test_misplaced_rows_are_counted_at_their_level(self, spark, events):
+        save_frame(event_rows(spark, [(7, 1, "a"), (8, 15, "a")]), events, "late", "ab")
+        counts = [("early", 2, 0), ("late", 3, 1), ("default", 2, 0)]
+        assert bag(misplaced_rows(events)) == bag(counts)
+        assert bag(misplaced_rows(events, SUB)) == bag([("ab", 4, 0), ("default", 3, 0)])
+
     def test_split_moves_only_what_the_new_partitions_take(self, events):
         before = data_files_of(events)
         split_default_partitions(events, range_partition("next", 30), list_partition("z", "z", SUB))
@@ -112,12 +131,70 @@ class TestCompaction:
         assert len(data_files_of(table)) == 3
         assert stored(table, "id") == bag(range(40_000))
 
+    def test_a_run_that_died_before_dropping_its_loads_is_finished(self, spark, warehouse):
+        table = warehouse.create_table(event_table(tracks_loads=True))
+        table.declare(*EVENT_PARTITIONS)
+        for _ in range(2):
+            save_frame(event_rows(spark, EVENTS), table, overwrite=False)
+        with crashing_at(table, "drop_folders"):
+            compact(table)
+        save_frame(event_rows(spark, EVENTS), table, overwrite=False)
+        compact(table)
+        assert stored(table) == bag(PLACED_EVENTS * 3)
+        assert len(data_files_of(table)) == 6
+
+    def test_an_unpartitioned_table_has_to_track_loads(self, spark, warehouse):
+        flat = event_table(primary=None, sub=None)
+        with pytest.raises(errors.InvalidConfiguration):
+            compact(warehouse.create_table(flat))
+        table = warehouse.create_table(replace(flat, name="loads", tracks_loads=True))
+        assert compact(table) == 0
+        save_frame(event_rows(spark, EVENTS).repartition(3), table, overwrite=False)
+        assert (compact(table), len(data_files_of(table))) == (1, 1)
+        assert stored(table) == bag(EVENTS)
+
+
+@pytest.fixture
+def target(warehouse, events):
+    return warehouse.create_table(replace(events.description, name="copy"))
+
+
+class TestReplication:
+    def test_only_unequal_partitions_are_written(self, spark, events, target):
+        sync_replica(events, target)
+        before = data_files_of(target)
+        save_frame(event_rows(spark, [(1, 8, "a")]), events, "early", "ab")
+        events.truncate_partition("late", "ab")
+        target.truncate_partition("default", "ab")
+
+        found = bag(sync_replica(events, target).where("state <> 'same'"))
+        assert found == bag(
+            [("early", "ab", "differs"), ("late", "ab", "surplus"), ("default", "ab", "missing")]
+        )
+        assert pairs_of(before ^ data_files_of(target)) == {state[:2] for state in found}
+        assert stored(target) == stored(events)
+        assert target.partition("early").may_hold_strays
+        assert bag(compare_tables(events, target).select("state")) == bag(["same"] * 5)
+
+    def test_small_differences_are_found(self, spark, warehouse):
+        noon = datetime(2025, 3, 1, 12)
+        cases = {
+            "null moved": ([("a", None, [])], [(None, "a", [])]),
+            "null in list": ([("a", "b", [noon, None])], [("a", "b", [noon])]),
+            "microsecond": ([("a", "b", [noon])], [("a", "b", [noon.replace(microsecond=1)])]),
+            "repeats": ([("a", "b", [])] * 2, [("c", "d", [])] * 2),
+        }
+        schema = "one string, other string, times array<timestamp_ntz>"
+        tables = []
+        for side, name in enumerate(("original", "copy")):
+            rows = [(*row, case) for case, sides in cases.items() for row in sides[side]]
+            description = TableDescription(name, columns_of(schema), primary=BY_NAME)
+            named = frame(spark, f"{schema}, pri_part string", rows)
+            tables.append(load_table(named, warehouse, description))
+        assert bag(compare_tables(*tables)) == bag((case, "differs") for case in cases)
+
 
 class TestBackfill:
-    @pytest.fixture
-    def target(self, warehouse, events):
-        return warehouse.create_table(replace(events.description, name="copy"))
-
     def test_a_second_run_skips_the_finished_and_redoes_the_begun(self, events, target):
         backfill.Backfill(events, target).run(stop_after=1)
         finished_files = data_files_of(target)
@@ -167,4 +244,5 @@ def test_rollover_catches_up_on_retention_after_missed_nights(spark, warehouse):
     source = frame(spark, "day date", [date(2025, 3, day) for day in range(1, 10)])
     dropped = [roll_over(table, source, date(2025, 3, day), 3) for day in (1, 2, 3, 3, 5)]
     assert dropped == [[], [], [], [], ["p_20250301", "p_20250302"]]
-    assert stored(table) == bag([(date(2025, 3, 3), "p_20250303"), (date(2025, 3, 5), "p_20250305")])
+    kept = [(date(2025, 3, 3), "p_20250303"), (date(2025, 3, 5), "p_20250305")]
+    assert stored(table) == bag(kept)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+import inspect
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
 
-from quayside import queries
 from quayside.errors import InvalidDescription
 from quayside.queries import (
+    all_queries,
     frame_reads,
     maintenance,
     partition_commands,
@@ -24,17 +23,18 @@ from tests import plain_wire_format
 from tests.helpers import assert_equals_sql, bag, run_sql
 
 
-def _queries_with_sql():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = vars(importlib.import_module(found.name))
-        for name, query in members.items():
-            if sql := members.get(f"{name.upper()}_SQL"):
-                yield pytest.param(query, sql, id=name)
+def _sql_of(query):
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_equals_its_sql(spark, data_dir, query, sql):
-    assert_equals_sql(query(spark, data_dir), data_dir, sql)
+def test_every_query_has_sql_or_a_test_of_its_own():
+    without_sql = {f"test_{name}" for name, query in all_queries().items() if not _sql_of(query)}
+    assert without_sql <= globals().keys()
+
+
+@pytest.mark.parametrize("query", list(filter(_sql_of, all_queries().values())))
+def test_query_equals_its_sql(spark, data_dir, query):
+    assert_equals_sql(query(spark, data_dir), data_dir, _sql_of(query))
 
 
 def test_load_refuses_a_missing_database_name(spark, sample_dir):
@@ -106,8 +106,8 @@ def test_stored_sizes(spark, data_dir):
     for (scope, pri, sub), n_bytes in sizes.items():
         if scope == "pair":
             assert n_bytes > 0
-            covering = [(scope, pri, sub), ("primary", pri, ""), ("sub", "", sub), ("table", "", "")]
-            sums.update(dict.fromkeys(covering, n_bytes))
+            covering = [("primary", pri, ""), ("sub", "", sub), ("table", "", "")]
+            sums.update(dict.fromkeys([(scope, pri, sub), *covering], n_bytes))
     assert Counter(sizes) == sums
 
 

@@ -22,7 +22,8 @@ def batches_of(subscription, *columns, run=StreamJob.run_available):
 
 
 def received(feed, config):
-    return sorted(seq for batch in batches_of(feed.groups.byte_stream(config), "seq") for seq in batch)
+    batches = batches_of(feed.groups.byte_stream(config), "seq")
+    return sorted(seq for batch in batches for seq in batch)
 
 
 class TestSettings:
@@ -106,7 +107,8 @@ def test_the_batch_count_limits_each_micro_batch(feed):
         feed.add({})
     one_file = feed.groups.log.stored_bytes() // 5 + 1
     receiver = BatchedReceiver("g", "t", from_max=False, fetch_bytes=one_file, batch_count=2)
-    assert batches_of(feed.groups.byte_stream(receiver), "seq") == [*map(bag, [[1, 2], [3, 4], [5]])]
+    batches = batches_of(feed.groups.byte_stream(receiver), "seq")
+    assert batches == [bag([1, 2]), bag([3, 4]), bag([5])]
 
 
 def test_one_batch_at_a_time(feed):

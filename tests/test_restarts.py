@@ -28,7 +28,7 @@ from quayside.streaming.relays import Route, fan_out, relay_text
 from quayside.streaming.traffic import track_hourly_traffic, traffic_table
 from tests.events import EVENT_PARTITIONS, SCHEMA, event_table
 from tests.feeds import FILE_BY_FILE, Feed
-from tests.helpers import bag, data_files_of, stored
+from tests.helpers import Crash, bag, data_files_of, stored
 
 BY_DAY_AND_TOPIC = {"primary": BY_NAME, "sub": BY_NAME, "tracks_loads": True}
 # Three files of messages; the damaged bodies are made up for the test.
@@ -37,10 +37,6 @@ BODIES = [body for file in FILES for body in file]
 TEXTS = [body for body in BODIES if body.isascii()]
 
 
-class Crash(Exception):
-    pass
-
-
 def crash_after_second_batch(job: StreamJob) -> None:
     handled = []
 
@@ -119,7 +115,8 @@ def test_landing_typed_rows_by_their_fields(groups, warehouse, rejects):
     table = warehouse.create_table(event_table(tracks_loads=True))
     table.declare(*EVENT_PARTITIONS)
     line_format = LineFormat.of(StructType.fromDDL(SCHEMA), "|")
-    run_through_crash(land_typed_rows(groups.text_stream(FILE_BY_FILE), line_format, table, rejects))
+    texts = groups.text_stream(FILE_BY_FILE)
+    run_through_crash(land_typed_rows(texts, line_format, table, rejects))
     assert stored(table, "id", "pri_part") == bag([(1, "early"), (1, "early"), (2, "default")])
     assert stored(rejects, "reason", "body") == bag(
         [
@@ -173,7 +170,10 @@ def test_merging_buses_lets_an_earlier_copy_come_later(spark, tmp_path, warehous
     for file in ([copy(2, 5), copy(None, 5)], [copy(1, 4)], [{**copy(None, 5), "seq": 2}]):
         second.add(*file)
     table = warehouse.create_table(merged_table("merged"))
-    buses = {"a": first.groups.byte_stream(FILE_BY_FILE), "b": second.groups.byte_stream(FILE_BY_FILE)}
+    buses = {
+        "a": first.groups.byte_stream(FILE_BY_FILE),
+        "b": second.groups.byte_stream(FILE_BY_FILE),
+    }
     run_through_crash(merge_buses(buses, table))
     assert stored(table, "msg_id", "bus", "seq") == bag(
         [(1, "b", 3), (2, "a", 3), (3, "a", 4), (None, "a", 2), (None, "b", 2)]

@@ -47,7 +47,8 @@ def test_list_routing_equals_brute_force(spark, n_partitions):
 def test_bounds_compare_by_type_and_ties_go_to_the_first(spark):
     bounds = {"hundred": "100", "twenty": "20.00", "twenty_again": "20", "unreadable": "max"}
     rows = frame(spark, "value decimal(12,2)", map(Decimal, ["19.99", "20", "100"]))
-    routed = route(rows, "value", "range", [*map(range_partition, bounds, bounds.values())], into="to")
+    partitions = [*map(range_partition, bounds, bounds.values())]
+    routed = route(rows, "value", "range", partitions, into="to")
     assert [row.to for row in routed.collect()] == ["twenty", "hundred", None]
 
 

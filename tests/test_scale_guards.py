@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from quayside import errors, scratch
+from quayside import (
+    BY_NAME,
+    TableDescription,
+    by_range,
+    columns_of,
+    declare_names,
+    errors,
+    range_partition,
+    row_count,
+    row_table,
+    save_frame,
+    scratch,
+)
 from quayside.plans import bounded
+from quayside.plans.file_spans import rows_by_day
 from quayside.plans.lookup import Lookup
+from quayside.sources.frames import place_rows
+from tests.events import EVENTS, event_rows
 from tests.helpers import bag, plan_of, settings
 
 SHUFFLE_AS_PLANNED = {
@@ -45,6 +64,60 @@ class TestLookup:
         assert max(per_task.values()) < 1.5 * 3000 / 8
 
 
+class TestSaves:
+    @pytest.mark.parametrize(
+        ("name", "tasks", "is_scattered"),
+        [
+            pytest.param("id DIV 100", 8, False, id="in order"),
+            pytest.param("id % 8", 8, True, id="every task meets every partition"),
+            pytest.param("id DIV 20", 1, True, id="one task meets very many"),
+        ],
+    )
+    def test_only_scattered_names_call_for_a_shuffle(
+        self, spark, warehouse, name, tasks, is_scattered
+    ):
+        rows = spark.range(0, 800, 1, tasks).select(F.expr(name).cast("string").alias("pri_part"))
+        table = warehouse.create_table(row_table("lines", primary=BY_NAME))
+        assert declare_names(rows, table).is_scattered == is_scattered
+
+    def test_routed_rows_are_shuffled_once_the_table_has_many_partitions(self, spark, events):
+        rows = event_rows(spark, EVENTS)
+        assert not declare_names(rows, events).is_scattered
+        events.declare(*(range_partition(f"below_{day}", day) for day in range(30, 40)))
+        assert declare_names(rows, events).is_scattered
+
+    def test_routing_rows_with_arrays_stays_in_generated_code(self, spark, warehouse):
+        rows = spark.range(3).withColumn("ids", F.array("id", F.lit(None)))
+        description = TableDescription("lists", columns_of(rows.schema), primary=by_range("id"))
+        table = warehouse.create_table(description)
+        table.declare(range_partition("all", 9))
+        assert "lambdafunction" not in plan_of(place_rows(rows, table))
+
+    @pytest.mark.parametrize("overwrite", [True, False])
+    def test_a_task_that_dies_halfway_doubles_nothing(self, spark, events, overwrite):
+        def dying_at_the_first_attempt(batches):
+            yield from batches
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("made-up loss of an executor")
+
+        rows = spark.range(0, 60_000, 1, 2).selectExpr("id", "int(id % 30) AS day", "'a' AS kind")
+        unreliable = rows.mapInArrow(dying_at_the_first_attempt, rows.schema)
+        save_frame(unreliable, events, overwrite=overwrite, gather=False)
+        assert row_count(events) == 60_000 + (0 if overwrite else len(EVENTS))
+
+
+def test_a_day_is_read_from_the_files_that_hold_it(spark, tmp_path):
+    for name, days in {"a": [1, 2], "b": [2, 3], "c": [3, 4]}.items():
+        times = pa.array([datetime(2025, 3, day, 12) for day in days])
+        pq.write_table(pa.table({"time": times}), tmp_path / f"{name}.parquet")
+    second, ninth = date(2025, 3, 2), date(2025, 3, 9)
+    by_day = rows_by_day(spark.read.parquet(str(tmp_path)), "time", [second, ninth])
+    # Opening this file from here on would fail.
+    (tmp_path / "c.parquet").write_bytes(b"")
+    assert bag(by_day[second]) == bag([datetime(2025, 3, 2, 12)] * 2)
+    assert not bag(by_day[ninth])
+
+
 def test_metadata_is_refused_rather_than_cut_short(spark):
     assert len(bounded.collect_metadata(spark.range(5), "ids", at_most=5)) == 5
     with pytest.raises(errors.TooMuchMetadata):

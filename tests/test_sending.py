@@ -14,7 +14,7 @@ from quayside import (
     reject_table,
 )
 from tests.feeds import FILE_BY_FILE, FROM_START
-from tests.helpers import bag, frame, stored
+from tests.helpers import bag, crashing_at, frame, stored
 
 STRICT, LENIENT = Sender("b", "t"), Sender("b", "t", exit_on_exception=False)
 
@@ -110,3 +110,29 @@ def test_an_unreachable_topic_stops_only_the_strict_sender(feed, topic, dead_let
         Publisher(topic, STRICT).bytes_job(stream).run_available()
     Publisher(topic, LENIENT, dead_letters).bytes_job(stream).run_available()
     assert stored(dead_letters) == bag([("t", 1, "topic_unavailable", b"a")])
+
+
+class TestResending:
+    @pytest.fixture(autouse=True)
+    def two_dead_letters(self, spark, topic, dead_letters):
+        rows = frame(spark, "body binary", [b"1", b"123456", b"1234567"])
+        Publisher(topic, LENIENT, dead_letters).send_bytes(rows)
+        topic.max_body_bytes = 6
+
+    def test_letters_that_fail_again_stay(self, topic, dead_letters):
+        Publisher(topic, LENIENT, dead_letters).resend(dead_letters)
+        assert bodies(topic) == bag([b"1", b"123456"])
+        assert stored(dead_letters, "body") == bag([b"1234567"])
+
+    def test_a_strict_sender_sends_all_or_none(self, topic, dead_letters):
+        with pytest.raises(errors.SendRefused):
+            Publisher(topic, STRICT).resend(dead_letters)
+        assert (bodies(topic).total(), stored(dead_letters).total()) == (1, 2)
+
+    def test_a_crash_after_the_send_doubles_nothing(self, topic, dead_letters):
+        topic.max_body_bytes = None
+        with crashing_at(dead_letters, "drop_folders"):
+            Publisher(topic, STRICT).resend(dead_letters)
+        Publisher(topic, STRICT).resend(dead_letters)
+        assert bodies(topic) == bag([b"1", b"123456", b"1234567"])
+        assert not stored(dead_letters)
