@@ -6,10 +6,11 @@ shifts the hour that daylight saving skips. Nothing here depends on that zone.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 _PARTITION_PREFIX = "p_"
 
@@ -19,6 +20,12 @@ def instant(text: object) -> Column:
     return F.lit(str(text)).cast("timestamp_ntz")
 
 
+def falls_on(field: StructField, day: date) -> Column:
+    """Whether a date or time column lies within a day, in a form that can reach a file scan."""
+    start, end = (F.lit(str(one)).cast(field.dataType) for one in (day, day + timedelta(days=1)))
+    return (F.col(field.name) >= start) & (F.col(field.name) < end)
+
+
 def day_name(day: date) -> str:
     """The name of a day's partition, as in ``p_20250301``."""
     return _PARTITION_PREFIX + day.isoformat().replace("-", "")

@@ -5,8 +5,15 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quayside.functions.parsing import matches_in_full
+
 _CATALOG_NAME = re.compile(r"[a-z][a-z0-9_]{0,63}")
 _PLAIN_FOLDER_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,127}")
+_NOT_IN_A_STUB = re.compile(r"[^A-Za-z0-9]+")
+_STUB_LENGTH, _DIGEST_LENGTH = 40, 20
 
 
 def is_catalog_name(name: object) -> bool:
@@ -16,7 +23,7 @@ def is_catalog_name(name: object) -> bool:
 
 def digest(name: str) -> str:
     """A short, stable stand-in for a name of any length."""
-    return hashlib.sha256(name.encode()).hexdigest()[:20]
+    return hashlib.sha256(name.encode()).hexdigest()[:_DIGEST_LENGTH]
 
 
 def folder_name(name: str) -> str:
@@ -28,8 +35,14 @@ def folder_name(name: str) -> str:
     """
     if _PLAIN_FOLDER_NAME.fullmatch(name):
         return name
-    stub = re.sub(r"[^A-Za-z0-9]+", "_", name)[:40]
-    return f"_{stub}_{digest(name)}"
+    return f"_{_NOT_IN_A_STUB.sub('_', name)[:_STUB_LENGTH]}_{digest(name)}"
+
+
+def folder_name_of(name: Column) -> Column:
+    """:func:`folder_name` for each row."""
+    stub = F.substring(F.regexp_replace(name, _NOT_IN_A_STUB.pattern, "_"), 1, _STUB_LENGTH)
+    odd = F.concat_ws("_", F.lit(""), stub, F.substring(F.sha2(name, 256), 1, _DIGEST_LENGTH))
+    return F.when(~matches_in_full(name, _PLAIN_FOLDER_NAME.pattern), odd).otherwise(name)
 
 
 def quoted(*parts: str) -> str:

@@ -25,9 +25,13 @@ def balanced_bounds(rows: DataFrame, field: str, n_partitions: int) -> list[str]
         return []
 
     # The sketch works on doubles, which round large ids and far-off times.
-    def nearest_value(estimate: str) -> Column:
-        distance = F.try_subtract(field, F.lit(estimate).cast(rows.schema[field].dataType))
-        return F.min_by(field, F.abs(distance)).cast("string")
+    def nearest_value(text: str) -> Column:
+        value, estimate = F.col(field), F.lit(text).cast(rows.schema[field].dataType)
+        below = F.max(F.when(value <= estimate, value))
+        above = F.min(F.when(value >= estimate, value))
+        to_below, to_above = F.try_subtract(estimate, below), F.try_subtract(above, estimate)
+        is_above = to_below.isNull() | (to_above < to_below)
+        return F.when(is_above, above).otherwise(below).cast("string")
 
     return list(rows.agg(*map(nearest_value, estimates)).first())
 

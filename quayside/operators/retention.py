@@ -13,7 +13,7 @@ from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration
 from quayside.functions.delimited import field_at
 from quayside.functions.parsing import matches_in_full, parse_strictly
-from quayside.functions.times import day_name
+from quayside.functions.times import day_name, falls_on
 from quayside.plans.pruning import partitions_below
 from quayside.sources.frames import save_frame
 
@@ -32,10 +32,7 @@ def roll_over(
         raise InvalidConfiguration("at least the run day has to be kept")
     name, next_day = day_name(run_day), run_day + timedelta(days=1)
     table.declare(range_partition(name, next_day), if_missing=True)
-
-    time = F.col(table.level(PRIMARY).field)
-    start, end = (F.lit(str(day)).cast(table.field_type(PRIMARY)) for day in (run_day, next_day))
-    save_frame(source.where((time >= start) & (time < end)), table, name, verify=True)
+    save_frame(source.where(falls_on(table.field(PRIMARY), run_day)), table, name, verify=True)
 
     first_kept = next_day - timedelta(days=keep_days)
     expired = partitions_below(table, PRIMARY, first_kept)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -10,6 +11,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.catalog.description import BY_NAME
 from quayside.catalog.partitions import SUB
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration
@@ -27,7 +29,7 @@ from quayside.sources.folders import (
     write_folders,
 )
 from quayside.sources.frames import place_rows
-from quayside.sources.names import declare_names
+from quayside.sources.names import declare_written_names, routes_of
 
 _MAX_KEY_RANGES = 32
 
@@ -55,12 +57,13 @@ def upsert(
     ranking = _Ranking(list(key), list(rank), greatest_wins=keep == "greatest")
     winners = ranking.best_of(rows)
     if not table.folders():
-        n_folders = declare_names(rows, table).n_folders
+        n_folders = math.inf if BY_NAME in table.description.levels else routes_of(table)
         write_folders(_gathered_if_many(_as_new_load(winners, table), table, n_folders), table)
+        declare_written_names(rows, table)
         return
     with staged(winners) as offered:
-        declare_names(offered, table)
         _merge(_as_new_load(offered, table), table, ranking)
+        declare_written_names(offered, table)
 
 
 class _Ranking(NamedTuple):
@@ -79,10 +82,10 @@ class _Ranking(NamedTuple):
 
 
 def _as_new_load(rows: DataFrame, table: Table) -> DataFrame:
-    return in_load(place_rows(rows, table), table, new_load())
+    return in_load(place_rows(rows, table, any_name=True), table, new_load())
 
 
-def _gathered_if_many(placed: DataFrame, table: Table, n_folders: int) -> DataFrame:
+def _gathered_if_many(placed: DataFrame, table: Table, n_folders: float) -> DataFrame:
     """Rows that were shuffled by key bring every task to every folder."""
     return gathered(placed, table) if n_folders > FILES_PER_TASK else placed
 

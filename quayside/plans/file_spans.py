@@ -11,21 +11,30 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.times import falls_on
+
 
 def rows_by_day(source: DataFrame, field: str, days: Collection[date]) -> dict[date, DataFrame]:
     """For each day, exactly the rows whose ``field`` falls on it. The source must read files."""
-    day, file = F.col(field).cast("date"), source.metadataColumn("_metadata")
+    file, own_day = source.metadataColumn("_metadata"), F.col(field).cast("date")
     path, written = file.file_path, F.unix_micros(file.file_modification_time)
-    spans = (
-        source.where(day.isin(*days))
-        .groupBy(day)
-        .agg(F.min(path), F.max(path), F.min(written), F.max(written))
+    per_day = (
+        source.select(F.when(own_day.isin(*days), own_day), path, written)
+        .toDF("day", "path", "written")
+        .distinct()
+        .groupBy("day")
+        .agg(F.min("path"), F.max("path"), F.min("written"), F.max("written"))
     )
-    in_span = {
-        found: path.between(first, last) & written.between(earliest, latest)
-        for found, first, last, earliest, latest in spans.collect()
-    }
-    return {one: source.where(in_span.get(one, F.lit(False)) & (day == one)) for one in days}
+    spans = {day: tuple(span) for day, *span in per_day.collect()}
+
+    def in_span(day: date) -> Column:
+        if day not in spans or len(set(spans.values())) == 1:
+            # Spark tests the span on every row too, which is wasted if no file can be skipped.
+            return F.lit(day in spans)
+        first, last, earliest, latest = spans[day]
+        return path.between(first, last) & written.between(earliest, latest)
+
+    return {day: source.where(falls_on(source.schema[field], day) & in_span(day)) for day in days}

@@ -13,6 +13,7 @@ from quayside.catalog.partitions import DEFAULT_NAME
 from quayside.catalog.table import Folder, Table
 from quayside.errors import UnroutableRows, refuse
 from quayside.functions.literals import is_one_of, text_array
+from quayside.naming import folder_name_of
 from quayside.plans.routing import route
 
 
@@ -59,6 +60,12 @@ def place(frame: DataFrame, table: Table, level: int, only: str | None = None) -
     return locate(frame, table, level).withColumn(column, checked)
 
 
+def place_by_own_name(frame: DataFrame, column: str) -> DataFrame:
+    """Set a name column to the folder of the name that it holds, declared or not."""
+    brought = [folder_name_of(F.col(column))] if column in frame.columns else []
+    return frame.withColumn(column, F.coalesce(*brought, F.lit(DEFAULT_NAME)))
+
+
 def with_partition_names(frame: DataFrame, table: Table) -> DataFrame:
     """Turn the folder names in a frame's name columns back into partition names."""
     columns = table.description.name_columns

@@ -14,10 +14,11 @@ from quayside.catalog.partitions import PRIMARY
 from quayside.catalog.table import Names, Table
 from quayside.errors import InvalidConfiguration, SchemaMismatch, raising_refusals
 from quayside.naming import folder_name
-from quayside.plans.placement import locate, place, with_partition_names
+from quayside.plans.placement import locate, place, place_by_own_name, with_partition_names
 from quayside.plans.pruning import partitions_for_range, within
 from quayside.scratch import staged
 from quayside.sources.folders import BASE_LOAD, gathered, in_load, new_load, scan, write_folders
+from quayside.sources.names import declare_written_names
 
 
 def read_frame(
@@ -89,14 +90,24 @@ def save_frame(
 
 
 def append_once(
-    frame: DataFrame, table: Table, load_id: str, *, gather: bool | None = None
+    frame: DataFrame,
+    table: Table,
+    load_id: str,
+    *,
+    any_name: bool = False,
+    gather: bool | None = None,
 ) -> None:
-    """Append rows under an id, replacing those appended under it since the last compaction."""
+    """Append rows under an id, replacing those appended under it since the last compaction.
+
+    With ``any_name`` rows may bring names that the table lacks, and those are then declared.
+    """
     require_load_tracking(table)
-    rows, load = place_rows(frame, table), folder_name(load_id)
+    rows, load = place_rows(frame, table, any_name=any_name), folder_name(load_id)
     if _should_gather(table, 0, gather):
         rows = gathered(rows, table)
     write_folders(in_load(rows, table, load), table, replacing=table.folders(load=load))
+    if any_name:
+        declare_written_names(frame, table)
 
 
 def require_load_tracking(*tables: Table) -> None:
@@ -115,19 +126,27 @@ def unroutable_rows(frame: DataFrame, table: Table) -> DataFrame:
 
 
 def place_rows(
-    frame: DataFrame, table: Table, names: dict[int, str] | None = None, *, verify: bool = False
+    frame: DataFrame,
+    table: Table,
+    names: dict[int, str] | None = None,
+    *,
+    verify: bool = False,
+    any_name: bool = False,
 ) -> DataFrame:
     """The frame in the table's types, with the folder of each row at every level."""
     names = names or {}
     folders = {level: table.partition(name, level).folder for level, name in names.items()}
     rows = _conform(frame, table)
     for level, column in enumerate(table.description.name_columns):
-        if level not in names or verify:
+        has_field = table.level(level) != BY_NAME
+        if level in names and not verify:
+            rows = rows.withColumn(column, F.lit(folders[level]))
+            if has_field:
+                table.flag_strays(level, [names[level]])
+        elif any_name and not has_field:
+            rows = place_by_own_name(rows, column)
+        else:
             rows = place(rows, table, level, only=folders.get(level))
-            continue
-        rows = rows.withColumn(column, F.lit(folders[level]))
-        if table.level(level) != BY_NAME:
-            table.flag_strays(level, [names[level]])
     return rows
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.catalog.description import BY_NAME
 from quayside.catalog.partitions import DEFAULT_NAME, Partition, default_partition, named_partition
 from quayside.catalog.table import Table
+from quayside.naming import folder_name
 from quayside.plans.bounded import collect_metadata
 from quayside.session import FILES_PER_TASK
 
@@ -23,38 +24,56 @@ MIN_ROWS_PER_FILE = 250_000
 
 
 class Spread(NamedTuple):
-    """How a frame spreads over a table.
-
-    ``partitions`` are those that its rows name, and ``n_folders`` is the most that it can fill.
-    It ``is_scattered`` if saving it without a shuffle would leave needlessly many small files.
-    """
+    """The partitions that a frame's rows name, and whether saving them is worth a shuffle."""
 
     partitions: list[Partition]
-    n_folders: int
     is_scattered: bool
 
 
+def routes_of(table: Table) -> int:
+    """Between how many folders the levels with a field choose. Any task may meet them all."""
+    levels = enumerate(table.description.levels)
+    return math.prod(len(table.partitions(at)) for at, level in levels if level != BY_NAME)
+
+
 def declare_names(frame: DataFrame, table: Table) -> Spread:
     """Declare the names that the table lacks. Finding them reads only the name columns."""
-    levels = dict(enumerate(table.description.levels))
-    # Where a field decides, any task may meet all partitions of the level.
-    routes = math.prod(len(table.partitions(at)) for at in levels if levels[at] != BY_NAME)
+    routes = routes_of(table)
     columns = {
         at: column
         for at, column in enumerate(table.description.name_columns)
-        if levels[at] == BY_NAME and column in frame.columns
+        if table.level(at) == BY_NAME and column in frame.columns
     }
     if not columns:
-        return Spread([], routes, is_scattered=routes > FILES_PER_TASK)
+        return Spread([], is_scattered=routes > FILES_PER_TASK)
 
     found = _count_per_folder(frame, list(columns.values()))
     names = {(at, row[column]) for at, column in columns.items() for row in found}
+    return Spread(_declare(table, names), _is_scattered(found, routes))
+
+
+def declare_written_names(frame: DataFrame, table: Table) -> None:
+    """Declare the new names under which a frame has just been written.
+
+    This suits a micro-batch, which Spark reads in full for every action. A plain name is its own
+    folder, so the rows are read again only when an odd name turns up for the first time.
+    """
+    depth = len(table.description.levels)
+    stored = {pair for folder in table.folders() for pair in enumerate(folder[:depth])}
+    new = stored - {(partition.level, partition.folder) for partition in table.partitions()}
+    if any(folder_name(folder) != folder for _, folder in new):
+        declare_names(frame, table)
+    elif new:
+        _declare(table, new)
+
+
+def _declare(table: Table, names: set[tuple[int, str]]) -> list[Partition]:
     partitions = [
-        default_partition(at) if name == DEFAULT_NAME else named_partition(name, at)
-        for at, name in sorted(names)
+        default_partition(level) if name == DEFAULT_NAME else named_partition(name, level)
+        for level, name in sorted(names)
     ]
     table.declare(*partitions, if_missing=True)
-    return Spread(partitions, len(found) * routes, _is_scattered(found, routes))
+    return partitions
 
 
 def _count_per_folder(frame: DataFrame, name_columns: list[str]) -> list[Row]:

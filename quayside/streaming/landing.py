@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.catalog.partitions import SUB
 from quayside.catalog.table import Table
 from quayside.functions.line_format import GOOD, STATUS, LineFormat
 from quayside.functions.times import day_name_of
 from quayside.parallel import side_by_side
 from quayside.scratch import cached
+from quayside.session import FILES_PER_TASK
 from quayside.sources.frames import append_once, require_load_tracking
-from quayside.sources.names import declare_names
 from quayside.sources.records import PAYLOAD
 from quayside.sources.rows import LINE
 from quayside.streaming.jobs import StreamJob
@@ -30,8 +31,9 @@ def _by_arrival_day_and_topic() -> list[Column]:
 
 
 def _land(rows: DataFrame, table: Table, batch_id: str) -> None:
-    names = declare_names(rows, table)
-    append_once(rows, table, batch_id, gather=names.is_scattered)
+    """A piece of the log spans a day or two, so only many topics scatter a task's rows."""
+    has_many_topics = len(table.partitions(SUB)) > FILES_PER_TASK
+    append_once(rows, table, batch_id, any_name=True, gather=has_many_topics)
 
 
 def land_records(messages: Subscription, table: Table) -> StreamJob:
@@ -82,8 +84,9 @@ def land_typed_rows(
     def land(batch: DataFrame, batch_id: str) -> None:
         reason, body = F.when(~is_good, F.col(STATUS)), F.col("bad")
         with cached(batch):
+            good = batch.where(is_good).select(*stored)
             writes = [
-                partial(_land, batch.where(is_good).select(*stored), table, batch_id),
+                partial(append_once, good, table, batch_id, any_name=True),
                 partial(set_aside, batch, quarantine, batch_id, reason=reason, body=body),
             ]
             side_by_side(table.spark, writes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -10,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from quayside import (
     BY_NAME,
+    SUB,
     FolderDelivery,
     Publisher,
     Sender,
     StreamJob,
     Topic,
+    Topics,
     errors,
     record_table,
     reject_table,
@@ -28,7 +31,8 @@ from quayside.streaming.relays import Route, fan_out, relay_text
 from quayside.streaming.traffic import track_hourly_traffic, traffic_table
 from tests.events import EVENT_PARTITIONS, SCHEMA, event_table
 from tests.feeds import FILE_BY_FILE, Feed
-from tests.helpers import Crash, bag, data_files_of, stored
+from tests.helpers import Crash, bag, crashing_at, data_files_of, stored
+from tests.odd_tables import ODD_NAMES
 
 BY_DAY_AND_TOPIC = {"primary": BY_NAME, "sub": BY_NAME, "tracks_loads": True}
 # Three files of messages; the damaged bodies are made up for the test.
@@ -111,6 +115,18 @@ def test_landing_lines(groups, warehouse, rejects):
     assert stored(rejects, "seq") == bag([2, 6])
 
 
+def test_landing_declares_any_topic_even_after_a_crash(feed, warehouse):
+    table = warehouse.create_table(record_table("archive", **BY_DAY_AND_TOPIC))
+    feed.add({"topic": "plain"})
+    feed.add(*({"topic": name} for name in ODD_NAMES))
+    job = land_records(feed.groups.byte_stream(replace(FILE_BY_FILE, topic=Topics.ALL)), table)
+    with crashing_at(table, "declare"):
+        job.run_available()
+    job.run_available()
+    topics = bag(["plain", *ODD_NAMES])
+    assert stored(table, "sub_part") == bag(one.name for one in table.partitions(SUB)) == topics
+
+
 def test_landing_typed_rows_by_their_fields(groups, warehouse, rejects):
     table = warehouse.create_table(event_table(tracks_loads=True))
     table.declare(*EVENT_PARTITIONS)
