@@ -22,6 +22,12 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as listings spell it: absolute, and with its scheme."""
+    file_system, target = _resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, target = _resolve(spark, path)
     return file_system.exists(target)

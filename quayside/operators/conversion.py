@@ -58,9 +58,11 @@ def records_to_typed(
     records: DataFrame, fields: Sequence[WireField], typed: Table, quarantine: Table
 ) -> None:
     """Decode serialized records. The quarantine is a record table for the corrupt ones."""
-    decoded = decode_records(records, PAYLOAD, fields)
-    is_good = F.col("is_good")
-    _replace_both(records, decoded.where(is_good), typed, decoded.where(~is_good), quarantine)
+    good = decode_records(records, PAYLOAD, fields).where("is_good")
+    # Of all values only text can spoil a record, so finding the bad ones takes no others.
+    texts = [field for field in fields if field.type == "string"]
+    bad = decode_records(records, PAYLOAD, texts).where("NOT is_good")
+    _replace_both(records, good, typed, bad, quarantine)
 
 
 def typed_to_records(rows: DataFrame, fields: Sequence[WireField], record_table: Table) -> None:

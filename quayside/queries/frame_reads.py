@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -12,6 +14,7 @@ from quayside.catalog.requests import merge_repeated_names, requested_partitions
 from quayside.functions.parsing import parse_strictly
 from quayside.operators.loading import load_table
 from quayside.operators.rollup import roll_up_partition
+from quayside.parallel import side_by_side
 from quayside.queries.layouts import (
     DEFAULTS,
     ONE_NAMED_LEVEL,
@@ -192,9 +195,8 @@ def account_totals_per_period(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("amount").alias("total_amount"),
         F.max("event_time").alias("last_event_time"),
     ]
-    channels = ["mobile", "browser"]
-    for period in ("p1", "p2", "p3", "p2"):
-        roll_up_partition(
-            activity, summary, period, sub_parts=channels, by=["account_id"], totals=totals
-        )
+    options = {"sub_parts": ["mobile", "browser"], "by": ["account_id"], "totals": totals}
+    roll_up = partial(roll_up_partition, activity, summary, **options)
+    side_by_side(spark, (partial(roll_up, period) for period in ("p1", "p2", "p3")))
+    roll_up("p2")
     return read_frame(summary, with_names=True).select("pri_part", *summary.schema.names)

@@ -15,30 +15,19 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from quayside import files
 from quayside.catalog.table import Table
-from quayside.errors import (
-    InvalidConfiguration,
-    SchemaMismatch,
-    UnsavableFields,
-    raising_refusals,
-    refuse,
-)
-from quayside.functions.delimited import DEFAULT_DELIMITER, fits_text_file
+from quayside.errors import InvalidConfiguration, raising_refusals
+from quayside.functions.delimited import DEFAULT_DELIMITER
 from quayside.naming import quoted
-from quayside.scratch import staged
 from quayside.sources.columns import with_content
 from quayside.sources.frames import read_frame, save_frame
+from quayside.sources.paths import COLUMNAR_FORMATS, TEXT, USUAL_FORMAT, read_path, write_path
 from quayside.sources.records import PAYLOAD, as_records
 from quayside.sources.rows import FIELDS, LINE, fields_of, read_rows, save_rows, stored_form
 
 _TABLE_ADDRESS = re.compile(r"(\w+)\.(\w+)(?:/([^/]+))?(?:/([^/]+))?/?", re.ASCII)
-# The columnar formats, and the bytes with which their files begin.
-_COLUMNAR_FORMATS = {"parquet": b"PAR1", "orc": b"ORC"}
-_TEXT = "text"
 
 
 class TableAddress(NamedTuple):
@@ -79,16 +68,14 @@ def load_frame(spark: SparkSession, address: str, *, with_names: bool = False) -
     """The rows at an address, with their stored schema. Text files give one column, ``line``."""
     if at := TableAddress.of(address):
         return read_frame(at.table(spark), at.pri_parts, at.sub_parts, with_names=with_names)
-    file_format = _stored_format(spark, address) or "parquet"
-    rows = spark.read.format(file_format).load(address)
-    return rows.withColumnRenamed("value", LINE) if file_format == _TEXT else rows
+    return read_path(spark, address)
 
 
 def store_frame(
     frame: DataFrame, address: str, *, overwrite: bool = True, file_format: str | None = None
 ) -> None:
     """Save rows to an address, in the format that it has, or else as Parquet unless told."""
-    if file_format not in (None, _TEXT, *_COLUMNAR_FORMATS):
+    if file_format not in (None, TEXT, *COLUMNAR_FORMATS):
         raise InvalidConfiguration(f"unknown file format {file_format!r}")
     at = TableAddress.of(address)
     if table := _existing_table(frame.sparkSession, at):
@@ -96,11 +83,11 @@ def store_frame(
         return
     with raising_refusals():
         if at is None:
-            _store_in_folder(frame, address, overwrite, file_format)
-        elif file_format == _TEXT:
+            write_path(frame, address, overwrite, file_format)
+        elif file_format == TEXT:
             raise InvalidConfiguration("only a folder can hold text files")
         else:
-            frame.write.saveAsTable(quoted(at.database, at.name), format=file_format or "parquet")
+            frame.write.saveAsTable(quoted(at.database, at.name), file_format or USUAL_FORMAT)
 
 
 def load_rows(spark: SparkSession, address: str, *, decode: bool = True) -> DataFrame:
@@ -154,41 +141,3 @@ def _existing_table(spark: SparkSession, at: TableAddress | None) -> Table | Non
     if at.is_whole_table and not spark.catalog.tableExists(quoted(at.database, at.name)):
         return None
     return at.table(spark)
-
-
-def _stored_format(spark: SparkSession, path: str) -> str | None:
-    file = files.any_data_file(spark, path)
-    if file is None:
-        return None
-    if not file.endswith(".txt"):
-        start = files.read_start(spark, file, max(map(len, _COLUMNAR_FORMATS.values())))
-        for file_format, magic in _COLUMNAR_FORMATS.items():
-            if start.startswith(magic):
-                return file_format
-    return _TEXT
-
-
-def _store_in_folder(frame: DataFrame, path: str, overwrite: bool, file_format: str | None) -> None:
-    spark = frame.sparkSession
-    stored_format = _stored_format(spark, path)
-    file_format = file_format or stored_format or "parquet"
-    if file_format == _TEXT:
-        frame = _unbroken_lines(frame)
-    if stored_format is None:
-        frame.write.save(path, format=file_format, mode="append")
-    elif overwrite:
-        # Spark clears a folder before it computes the new rows, which may fail or come from there.
-        with staged(frame) as copy:
-            copy.write.save(path, format=file_format, mode="overwrite")
-    elif (stored_format, load_frame(spark, path).dtypes) == (file_format, frame.dtypes):
-        frame.write.save(path, format=file_format, mode="append")
-    else:
-        raise SchemaMismatch(f"{path} holds other columns or another format than the new rows")
-
-
-def _unbroken_lines(frame: DataFrame) -> DataFrame:
-    if frame.columns != [LINE]:
-        raise SchemaMismatch("only rows of fields can be saved as text files")
-    line = F.col(LINE)
-    fault = refuse(UnsavableFields, "a row has a line break or a leading byte order mark")
-    return frame.select(F.when(fits_text_file(line), line).otherwise(fault).alias(LINE))

@@ -13,7 +13,7 @@ from quayside import (
     store_rows,
 )
 from tests.events import EVENTS, PLACED_EVENTS, event_rows
-from tests.helpers import bag, frame, stored
+from tests.helpers import bag, frame, settings, stored
 from tests.odd_tables import NOT_UTF8
 
 
@@ -97,6 +97,17 @@ def test_files_without_a_suffix_are_known_by_their_first_bytes(spark, tmp_path,
     assert bag(load_frame(spark, str(tmp_path))) == bag(EVENTS)
 
 
+def test_a_folder_keeps_its_subfolders(spark, tmp_path):
+    folder = f"{tmp_path}/env=test"
+    event_rows(spark, EVENTS).write.partitionBy("day").parquet(folder)
+    store_frame(event_rows(spark, EVENTS), folder, overwrite=False)
+    assert bag(load_frame(spark, folder).select("id", "day", "kind")) == bag(EVENTS * 2)
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        store_frame(event_rows(spark, EVENTS[:1]), folder)
+    (file,) = load_frame(spark, folder).inputFiles()
+    assert "/env=test/day=9/part-" in file
+
+
 def test_text_that_begins_like_a_columnar_file_stays_text(spark, tmp_path):
     store_rows(field_rows(spark, [["PAR1", "ORC"]]), str(tmp_path), file_format="text")
     assert bag(load_lines(spark, str(tmp_path))) == bag(["PAR1\x01ORC"])
