@@ -118,10 +118,14 @@ class Table:
         ]
 
     def partition(self, name: str, level: int = PRIMARY) -> Partition:
-        for partition in self.partitions(level):
-            if partition.name == name:
-                return partition
-        raise PartitionNotFound(f"{self} has no partition {name!r} at level {level}")
+        """The declaration of a name, which must exist."""
+        return self._declared([name], level)[0]
+
+    def _declared(self, names: Collection[str], level: int) -> list[Partition]:
+        by_name = {partition.name: partition for partition in self.partitions(level)}
+        if missing := [name for name in names if name not in by_name]:
+            raise PartitionNotFound(f"{self} has no partition {missing[0]!r} at level {level}")
+        return [by_name[name] for name in names]
 
     def has_partition(self, name: str) -> bool:
         """Whether the name is declared at any level."""
@@ -195,10 +199,17 @@ class Table:
 
     def drop_partition(self, name: str, level: int = PRIMARY) -> None:
         """Drop a partition with its rows; a sub partition goes under every primary partition."""
-        partition = self.partition(name, level)
+        self.drop_partitions([name], level)
+
+    def drop_partitions(self, names: Collection[str], level: int = PRIMARY) -> None:
+        """Drop several partitions of a level at once, or none if one of them isn't declared."""
+        if not names:
+            return
+        dropped = self._declared(names, level)
         if level in range(len(self.description.levels)):
-            self.drop_folders(one for one in self.folders() if one[level] == partition.folder)
-        self.properties.discard([_key(partition)])
+            folder_names = {partition.folder for partition in dropped}
+            self.drop_folders(one for one in self.folders() if one[level] in folder_names)
+        self.properties.discard({_key(partition) for partition in dropped})
 
     def truncate_partition(self, name: str, sub_name: str | None = None) -> None:
         """Empty a primary partition, or one sub partition of it, and keep it declared."""

@@ -15,11 +15,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.catalog.partitions import PRIMARY
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration, QuaysideError
 from quayside.operators import compaction, replication, rerouting, retention, statistics
 from quayside.operators.backfill import Backfill
 from quayside.operators.upsert import upsert
+from quayside.plans.file_spans import rows_by_day
 from quayside.queries import all_queries
 from quayside.session import local_session, tuned
 from quayside.sources.addresses import TableAddress, load_frame, store_frame
@@ -52,8 +54,10 @@ def copy(spark: SparkSession, source: str, target: str, append: bool) -> None:
 
 def roll_over(spark: SparkSession, source: str, table: str, day: date, keep_days: int) -> None:
     """Load one day into its own partition, and drop the partitions past their retention."""
-    target = _whole_table(spark, table)
-    for name in retention.roll_over(target, _rows_at(spark, source), day, keep_days):
+    target, rows = _whole_table(spark, table), _rows_at(spark, source)
+    if TableAddress.of(source) is None:
+        rows = rows_by_day(rows, target.field(PRIMARY).name, [day])[day]
+    for name in retention.roll_over(target, rows, day, keep_days):
         print(f"dropped {name}")
 
 

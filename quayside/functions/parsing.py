@@ -1,6 +1,6 @@
 """Strict reading of text as typed values.
 
-A plain cast trims white space, rounds surplus decimals and takes half a date for a whole one. In
+A plain cast trims white space, loses surplus decimals and takes half a date for a whole one. In
 a warehouse that hides damage, so text has to match a pattern in full before it is cast.
 """
 

@@ -24,7 +24,7 @@ def balanced_bounds(rows: DataFrame, field: str, n_partitions: int) -> list[str]
     if not estimates:
         return []
 
-    # The sketch works on doubles, which round large ids and far-off times.
+    # The sketch works on doubles, which are too coarse for large ids and far-off times.
     def nearest_value(text: str) -> Column:
         value, estimate = F.col(field), F.lit(text).cast(rows.schema[field].dataType)
         below = F.max(F.when(value <= estimate, value))

@@ -36,8 +36,7 @@ def roll_over(
 
     first_kept = next_day - timedelta(days=keep_days)
     expired = partitions_below(table, PRIMARY, first_kept)
-    for expired_name in expired:
-        table.drop_partition(expired_name)
+    table.drop_partitions(expired)
     return expired
 
 

@@ -7,6 +7,7 @@ table gains partitions. None of them cares how skewed the field is.
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -37,8 +38,9 @@ def ranks(spark: SparkSession, texts: Sequence[str], data_type: DataType) -> dic
     """
     if data_type == StringType() or not texts:
         return {text: rank for rank, text in enumerate(sorted(set(texts)))}
-    pairs = ", ".join(f"({value_sql(text, data_type)}, {at})" for at, text in enumerate(texts))
-    sorting = f"VALUES (sort_array(array({pairs}))::array<struct<value: string, at: int>>)"
+    listed = f"from_json({value_sql(json.dumps([*texts]))}, 'array<string>')"
+    pairs = f"transform({listed}, (text, at) -> (try_cast(text AS {data_type.simpleString()}), at))"
+    sorting = f"SELECT sort_array({pairs})::array<struct<value: string, at: int>> FROM VALUES (0)"
     places: dict[str, int] = {}
     return {
         texts[at]: places.setdefault(normal_form, len(places))

@@ -52,6 +52,7 @@ class MessageLog:
         return _of_topics(reader.parquet(self.path), topics)
 
     def stored_bytes(self) -> int:
+        """The size of the log's files, the unit in which a receiver's fetches are measured."""
         listed = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
         return listed.agg(F.sum("length")).first()[0] or 0
 

@@ -262,11 +262,11 @@ def _catalog_tables() -> dict[str, pa.Table]:
 
 
 def write(folder: Path, *, empty: bool) -> None:
-    """Write the tables. The batched bus is a folder of two files; the others are single files."""
+    """Write the tables. Those that fill over time are folders of two files, the others one file."""
     for name, table in (_warehouse_tables() | _bus_tables() | _catalog_tables()).items():
         table = table.slice(0, 0) if empty else table
         path = folder / f"{name}.parquet"
-        if name == "batch_messages":
+        if name in ("bus_messages", "batch_messages", "activity_log"):
             path.mkdir()
             pq.write_table(table.slice(0, 70), path / "first.parquet")
             pq.write_table(table.slice(70), path / "second.parquet")

@@ -172,6 +172,13 @@ class TestPartitions:
         assert data_files_of(events) == untouched
         assert events.partitions() == list(EVENT_PARTITIONS[:4])
 
+    def test_several_partitions_are_dropped_together_or_not_at_all(self, events):
+        with pytest.raises(errors.PartitionNotFound):
+            events.drop_partitions(["default", "missing"])
+        events.drop_partitions(["early", "late", "early"])
+        assert stored(events, "id") == bag([5, 6])
+        assert [one.name for one in events.partitions()] == ["default", "ab", "default"]
+
     def test_truncate_a_primary_and_a_pair(self, events):
         events.truncate_partition("early")
         events.truncate_partition("late", "ab")
