@@ -67,12 +67,12 @@ def join_fields(fields: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
 
 def join_status(fields: Column, delimiter: str = DEFAULT_DELIMITER) -> Column:
     """``refused`` if the fields give no line, ``lossy`` if it reads back otherwise, or ``ok``."""
-    line = F.array_join(fields, delimiter)
+    line = join_fields(fields, delimiter)
     if len(delimiter) == 1:
         reads_back = count_fields(line, delimiter) == F.size(fields)
     else:
         reads_back = split_fields(line, delimiter) == fields
-    return F.when(~is_joinable(fields), REFUSED).when(reads_back, OK).otherwise(LOSSY)
+    return F.when(line.isNull(), REFUSED).when(reads_back, OK).otherwise(LOSSY)
 
 
 def fits_text_file(line: Column) -> Column:

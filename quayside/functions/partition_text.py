@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.delimited import split_fields
+from quayside.functions.delimited import field_at, split_fields
 from quayside.functions.parsing import matches_in_full
 
 _PARTITION_TEXT = " *[-+]?[0-9]{1,9} *:[^:]*:[^:]*"
@@ -22,11 +22,11 @@ def parse_partition_text(text: Column) -> Column:
     The form escapes nothing, so a value that holds ``:`` makes the text malformed, and one that
     holds ``,`` comes back as several.
     """
-    pieces = split_fields(text, ":")
-    values = F.when(pieces[2] == "", F.array()).otherwise(split_fields(pieces[2], ","))
+    level, listed = F.substring_index(text, ":", 1), F.substring_index(text, ":", -1)
+    values = F.when(text.endswith(":"), F.array()).otherwise(split_fields(listed, ","))
     parsed = F.struct(
-        pieces[0].try_cast("int").alias("part_level"),
-        pieces[1].alias("part_name"),
+        level.try_cast("int").alias("part_level"),
+        field_at(text, 1, ":").alias("part_name"),
         values.alias("part_values"),
     )
     return F.when(is_partition_text(text), parsed)

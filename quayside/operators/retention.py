@@ -12,7 +12,7 @@ from quayside.catalog.partitions import PRIMARY, range_partition
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration
 from quayside.functions.delimited import field_at
-from quayside.functions.parsing import matches_in_full, parse_strictly
+from quayside.functions.parsing import matches_in_full, usual_pattern
 from quayside.functions.times import day_name, falls_on
 from quayside.plans.pruning import partitions_below
 from quayside.sources.frames import save_frame
@@ -48,9 +48,11 @@ def expired_partitions(dump: DataFrame, cutoff: date) -> DataFrame:
     table's greatest bound are always kept, so that no table loses all.
     """
     text = F.col("part_text")
-    name, bound = field_at(text, 1, ":"), field_at(text, 2, ":")
-    dated = dump.where(F.isnotnull("tbl_name") & matches_in_full(text, "0:[^:]+:[^:]+")).select(
-        "tbl_name", name.alias("part_name"), parse_strictly(bound, DateType()).alias("bound")
+    is_dated = matches_in_full(text, f"0:[^:]+:{usual_pattern(DateType())}")
+    dated = dump.where(F.isnotnull("tbl_name") & is_dated).select(
+        "tbl_name",
+        field_at(text, 1, ":").alias("part_name"),
+        F.substring_index(text, ":", -1).try_cast("date").alias("bound"),
     )
     partitions = dated.groupBy("tbl_name", "part_name").agg(F.max("bound").alias("upper_bound"))
     # Matching on the bound as well spreads a table with very many partitions over many tasks.
