@@ -76,6 +76,10 @@ class UnsavableFields(RowsRefused):
     """Rows of fields are null, hold a null, or wouldn't read back as they were given."""
 
 
+class MissingKey(RowsRefused):
+    """Rows to be merged have a null in their key, so no later merge could find them again."""
+
+
 class SendRefused(RowsRefused):
     """The target topic doesn't accept a message."""
 

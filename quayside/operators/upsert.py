@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.catalog.description import BY_NAME
 from quayside.catalog.partitions import SUB
 from quayside.catalog.table import Table
-from quayside.errors import InvalidConfiguration
+from quayside.errors import InvalidConfiguration, MissingKey, raising_refusals, refuse
 from quayside.plans.pruning import within
 from quayside.scratch import cached, staged
 from quayside.session import FILES_PER_TASK
@@ -45,7 +45,7 @@ def upsert(
     """Merge rows so that each key ends with its best row, new or stored.
 
     Rows are compared by the ``rank`` columns in turn, null being least; on a tie the stored row
-    stays. Key columns must not be null. A row whose partition changes leaves its old one.
+    stays. A null in a key fails the merge. A row whose partition changes leaves its old one.
 
     Only folders that lose or gain a row are written. In a table that tracks loads, new rows go to
     new folders, so one that merely gains rows isn't rewritten either. Merging the same rows again
@@ -61,7 +61,7 @@ def upsert(
         write_folders(_gathered_if_many(_as_new_load(winners, table), table, n_folders), table)
         declare_written_names(rows, table)
         return
-    with staged(winners) as offered:
+    with raising_refusals(), staged(winners) as offered:
         _merge(_as_new_load(offered, table), table, ranking)
         declare_written_names(offered, table)
 
@@ -75,7 +75,9 @@ class _Ranking(NamedTuple):
         """Spark picks each task's best row of a key before it shuffles, so no key is hot."""
         order = map(F.desc_nulls_last if self.greatest_wins else F.asc_nulls_first, self.rank)
         place = F.row_number().over(Window.partitionBy(*self.key).orderBy(*order))
-        return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+        best = rows.withColumn("_place", place).where("_place = 1").drop("_place")
+        keys = {name: F.coalesce(name, refuse(MissingKey, f"{name} is null")) for name in self.key}
+        return best.withColumns(keys)
 
     def beats(self, rank: Column, other: Column) -> Column:
         return rank > other if self.greatest_wins else rank < other

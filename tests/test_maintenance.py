@@ -76,6 +76,11 @@ class TestUpsert:
         upsert(correction, events, ["id"], ["day"])
         assert bag(read_frame(events)) == bag([(1, 15, "a"), *EVENTS[1:]])
 
+    def test_a_null_key_fails_the_merge(self, spark, events):
+        with pytest.raises(errors.MissingKey, match="id is null"):
+            upsert(event_rows(spark, [(1, 15, "a"), (None, 1, "a")]), events, ["id"], ["day"])
+        assert stored(events) == bag(PLACED_EVENTS)
+
     def test_a_hot_key_is_thinned_out_before_the_shuffle(self, spark, events):
         events.truncate()
         rows = spark.range(900).selectExpr("least(id, 7) AS id", "int(id) AS day", "'a' AS kind")
