@@ -82,11 +82,15 @@ def crashing_at(owner: object, method: str) -> Iterator[None]:
         yield
 
 
+def files_of(table: Path) -> str:
+    """A table that is one Parquet file or a folder of them, as DuckDB is to read it."""
+    return f"'{table}/*.parquet'" if table.is_dir() else f"'{table}'"
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{files}'")
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM {files_of(path)}")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -20,7 +21,7 @@ from quayside.queries import (
 )
 from quayside.queries.layouts import PLACED_ACTIVITY_SQL
 from tests import plain_wire_format
-from tests.helpers import assert_equals_sql, bag, run_sql
+from tests.helpers import assert_equals_sql, bag, files_of, run_sql
 
 
 def _sql_of(query):
@@ -84,9 +85,13 @@ def test_balanced_time_ranges(spark, data_dir):
 
 def test_compacted_partitions(spark, data_dir):
     result = maintenance.compacted_partitions(spark, data_dir)
+    # Each append leaves a partition one file for every source file that has rows for it.
     sql = f"""
+        WITH activity_log AS (
+            SELECT *, filename FROM {files_of(Path(data_dir, "activity_log.parquet"))}
+        )
         SELECT pri_part, sub_part, count(*) AS n_rows, sum(amount) AS total_amount,
-               count(DISTINCT weekday(loaded_at)) AS files_before, 1 AS files_after
+               count(DISTINCT (weekday(loaded_at), filename)) AS files_before, 1 AS files_after
         FROM ({PLACED_ACTIVITY_SQL}) GROUP BY pri_part, sub_part
     """
     assert_equals_sql(result, data_dir, sql)
