@@ -23,7 +23,7 @@ from quayside.operators.backfill import Backfill
 from quayside.operators.upsert import upsert
 from quayside.plans.file_spans import rows_by_day
 from quayside.queries import all_queries
-from quayside.session import local_session, tuned
+from quayside.session import job_session, local_session
 from quayside.sources.addresses import TableAddress, load_frame, store_frame
 from quayside.streaming.config import AttributeReceiver, Topics
 from quayside.streaming.landing import land_records
@@ -122,6 +122,11 @@ def _rows_at(spark: SparkSession, address: str) -> DataFrame:
     return load_frame(spark, address, with_names=True)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("%", "%%")
 
@@ -129,6 +134,9 @@ def _summary(function: Callable) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("quayside", description=__doc__)
     parser.add_argument("--local", action="store_true", help="run on this machine alone")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value"
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable, *positionals: str) -> argparse.ArgumentParser:
@@ -176,9 +184,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Returns the exit status, which is 1 if the library refused the job."""
     options = vars(_parser().parse_args(arguments))
-    job, is_local = options.pop("job"), options.pop("local")
+    job, is_local, settings = options.pop("job"), options.pop("local"), dict(options.pop("conf"))
     if spark is None:
-        spark = local_session() if is_local else tuned(SparkSession.builder.getOrCreate())
+        spark = local_session(settings=settings) if is_local else job_session(settings)
     try:
         job(spark, **options)
     except QuaysideError as refusal:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import InvalidConfiguration
 
+# The field delimiter of a table that sets none, as in Apache Hive's text tables.
 DEFAULT_DELIMITER = "\x01"
 
 OK, LOSSY, REFUSED = "ok", "lossy", "refused"

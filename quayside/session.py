@@ -31,18 +31,24 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for an unattended job, wherever it is submitted. Its web page is off by default."""
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    return tuned(SparkSession.builder.config(map=chosen).getOrCreate())
+
+
 def local_session(
     cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for working on one machine. As on a cluster, a task that fails is tried again."""
     cores = cores or os.cpu_count() or 1
     defaults = {
-        "spark.ui.enabled": "false",
+        "spark.master": f"local[{cores},2]",
+        "spark.app.name": "quayside",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         # Recording the Python line behind every column takes several JVM calls each time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores},2]").appName("quayside")
-    return tuned(builder.config(map={**defaults, **(settings or {})}).getOrCreate())
+    return job_session({**defaults, **(settings or {})})
