@@ -48,12 +48,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"can't create {path}")
 
 
-def last_child(spark: SparkSession, path: str, pattern: str) -> str | None:
-    """The greatest name that matches a glob pattern in a folder, which must exist."""
+def matching(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern."""
     file_system, folder = _resolve(spark, path)
-    existing = file_system.getFileStatus(folder).getPath()
-    in_order = file_system.globStatus(existing.suffix(f"/{pattern}"))
-    return in_order[-1].getPath().getName() if in_order else None
+    found = file_system.globStatus(folder.suffix(f"/{pattern}"))
+    return [entry.getPath().toString() for entry in found or ()]
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:
@@ -95,6 +94,23 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"can't create {path}")
 
 
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """Try to leave a text under a name. Of all who try, in any process, exactly one succeeds.
+
+    Renaming a file may replace another, but renaming a folder never replaces a filled one.
+    """
+    token = uuid.uuid4().hex
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target.suffix(f".{token}/claim"), False)) as stream:
+        stream.write(f"{token} {text}".encode())
+    file_system.rename(target.suffix(f".{token}"), target)
+    return read_text(spark, f"{path}/claim").startswith(token)
+
+
+def read_claim(spark: SparkSession, path: str) -> str:
+    return read_text(spark, f"{path}/claim").partition(" ")[2]
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path that the library ever removes."""
 

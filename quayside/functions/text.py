@@ -39,3 +39,8 @@ def is_utf8(data: Column) -> Column:
 def decode_utf8(data: Column) -> Column:
     """Bytes as unchanged text, or null if they aren't UTF-8."""
     return F.try_validate_utf8(data.cast("string"))
+
+
+def mend_utf8(data: Column) -> Column:
+    """Bytes as text, with one U+FFFD for each maximal part of an ill-formed sequence."""
+    return F.make_valid_utf8(data.cast("string"))

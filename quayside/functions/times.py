@@ -6,6 +6,7 @@ shifts the hour that daylight saving skips. Nothing here depends on that zone.
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -32,23 +33,23 @@ def day_name(day: date) -> str:
 
 
 def day_name_of(time: Column) -> Column:
-    return _partition_name(_month_number(time) * 100 + F.day(time), len("yyyyMMdd"))
-
-
-def month_name_of(time: Column) -> Column:
-    """The name of a month's partition, as in ``p_202503``."""
-    return _partition_name(_month_number(time), len("yyyyMM"))
+    # Printing a number takes a fraction of the time that formatting a date does.
+    number = (F.year(time).cast("bigint") * 100 + F.month(time)) * 100 + F.day(time)
+    digits = number.cast("string")
+    zeros = F.repeat(F.lit("0"), len("yyyyMMdd") - F.length(digits))
+    return F.concat(F.lit(_PARTITION_PREFIX), zeros, digits)
 
 
-def _month_number(time: Column) -> Column:
-    return F.year(time).cast("bigint") * 100 + F.month(time)
+def looks_like_day_name(name: str) -> bool:
+    return re.fullmatch(f"{_PARTITION_PREFIX}[0-9]{{8}}", name) is not None
 
 
-def _partition_name(number: Column, width: int) -> Column:
-    """Printing a number takes a fraction of the time that formatting a date does."""
-    digits = number.cast("string")
-    zeros = F.repeat(F.lit("0"), width - F.length(digits))
-    return F.concat(F.lit(_PARTITION_PREFIX), zeros, digits)
+def day_named(name: str) -> date | None:
+    """The day that a partition is named after, or None if it isn't named after a real one."""
+    try:
+        return date.fromisoformat(name[-8:]) if looks_like_day_name(name) else None
+    except ValueError:
+        return None
 
 
 def hour_start(time: Column) -> Column:

@@ -6,13 +6,15 @@ import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from quayside import files
 from quayside.catalog.description import BY_NAME
-from quayside.catalog.partitions import SUB
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration, MissingKey, raising_refusals, refuse
 from quayside.plans.pruning import within
@@ -29,9 +31,10 @@ from quayside.sources.folders import (
     write_folders,
 )
 from quayside.sources.frames import place_rows
-from quayside.sources.names import declare_written_names, routes_of
+from quayside.sources.names import declare_names, declare_written_names, routes_of
 
 _MAX_KEY_RANGES = 32
+_KEY_CELLS = 4096
 
 
 def upsert(
@@ -56,14 +59,14 @@ def upsert(
         raise InvalidConfiguration(f"can keep the greatest or the least row, not the {keep}")
     ranking = _Ranking(list(key), list(rank), greatest_wins=keep == "greatest")
     winners = ranking.best_of(rows)
-    if not table.folders():
+    if files.any_data_file(table.spark, table.location) is None:
         n_folders = math.inf if BY_NAME in table.description.levels else routes_of(table)
         write_folders(_gathered_if_many(_as_new_load(winners, table), table, n_folders), table)
-        declare_written_names(rows, table)
+        declare_written_names(rows, table, table.folders())
         return
     with raising_refusals(), staged(winners) as offered:
+        declare_names(offered, table)
         _merge(_as_new_load(offered, table), table, ranking)
-        declare_written_names(offered, table)
 
 
 class _Ranking(NamedTuple):
@@ -126,14 +129,28 @@ def _rivals(offered: DataFrame, table: Table, ranking: _Ranking) -> DataFrame:
 
 
 def _in_offered_ranges(offered: DataFrame, table: Table, column: str) -> Column:
-    """A test by which the scan skips row groups without an offered key; for rising ids, most.
+    """A test by which the scan skips row groups without an offered key; for rising ids, most."""
+    key, key_type = F.col(column), table.schema[column].dataType
+    if isinstance(key_type, IntegralType):
+        ranges = number_ranges(offered, column)
+    else:
+        group = F.pmod(F.hash(*table.description.folder_columns), _MAX_KEY_RANGES)
+        ends = offered.groupBy(group).agg(F.min(key).cast("string"), F.max(key).cast("string"))
+        ranges = [(low, high) for _, low, high in ends.collect()]
+    return reduce(operator.or_, (within(key, key_type, *ends) for ends in ranges), F.lit(False))
+
 
-    Sub partitions often hold keys of unrelated ranges, so each adds a range of its own, or shares
-    one if there are very many.
+def number_ranges(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few ranges that hold all values of an integer column, and leave out its widest gaps.
+
+    So one resent old key adds a range of its own, and not all the history since.
     """
-    sub_name = F.concat(*table.description.name_columns[SUB:])
-    group = F.pmod(F.hash(sub_name), _MAX_KEY_RANGES)
-    ends = offered.groupBy(group).agg(F.min(column).cast("string"), F.max(column).cast("string"))
-    key, key_type = F.col(column), table.schema[column].dataType
-    ranges = (within(key, key_type, low, high) for _, low, high in ends.collect())
-    return reduce(operator.or_, ranges, F.lit(False))
+    ends = F.min(column), F.max(column)
+    least, greatest = rows.agg(*ends).first()
+    if least is None:
+        return []
+    cell = F.floor(F.col(column) / ((greatest - least) // _KEY_CELLS + 1))
+    cells = sorted(row[1:] for row in rows.groupBy(cell).agg(*ends).collect())
+    gaps = [(below[1], above[0]) for below, above in pairwise(cells)]
+    wide = [gap for gap in gaps if (gap[1] - gap[0]) * _MAX_KEY_RANGES > greatest - least]
+    return list(zip([least, *(gap[1] for gap in wide)], [*(gap[0] for gap in wide), greatest]))

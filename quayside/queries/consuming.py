@@ -58,10 +58,14 @@ FROM batch_messages WHERE topic = 'notice'
 
 
 def batched_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull a topic in micro-batches of at most five fetches, the default, and of at most two."""
+    """Pull a topic in micro-batches of at most five fetches, the default, and of at most two.
+
+    A fetch is a tenth of the log, though never less than one whole file.
+    """
     work = Workspace(spark, data_dir)
     usual = BatchedReceiver("usual", "notice", from_max=False)
     bus = work.bus_of(usual)
+    usual = replace(usual, fetch_bytes=bus.log.stored_bytes() // 10 + 1)
     streams = {
         receiver.batch_count: bus.text_stream(receiver).select("seq", "body")
         for receiver in (usual, replace(usual, group="cautious", batch_count=2))

@@ -1,4 +1,4 @@
-"""Landing streams in warehouse tables. Each job here is stopped once and restarted."""
+"""Landing streams in warehouse tables. Each job here may be stopped and restarted at any time."""
 
 from __future__ import annotations
 
@@ -17,12 +17,12 @@ from quayside.queries.layouts import (
     PARSED_LOG_LINES_SQL,
     TWO_NAMED_LEVELS,
 )
-from quayside.queries.workspace import Workspace, run_with_restart
+from quayside.queries.workspace import JobRunner, Workspace, run_to_end
 from quayside.sources.frames import read_frame
 from quayside.sources.records import PAYLOAD, read_records, record_table
 from quayside.sources.rows import LINE, row_table
 from quayside.streaming import traffic
-from quayside.streaming.config import AttributeReceiver, BatchedReceiver, Receiver, Topics
+from quayside.streaming.config import AttributeReceiver, BatchedReceiver, Topics
 from quayside.streaming.jobs import StreamJob
 from quayside.streaming.landing import land_lines, land_records, land_typed_rows
 from quayside.streaming.merging import merge_buses, merged_table
@@ -33,18 +33,14 @@ FROM bus_messages WHERE topic IN ('app_log', 'pay_log') AND line IS NOT NULL
 """
 
 
-def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def landed_lines(spark: SparkSession, data_dir: str, run: JobRunner = run_to_end) -> DataFrame:
     """Land both log topics in a row table by arrival day and topic, as they are."""
     work = Workspace(spark, data_dir)
     table = work.warehouse.create_table(row_table("lines", tracks_loads=True, **TWO_NAMED_LEVELS))
     quarantine = work.rejects("undecodable")
     receiver = AttributeReceiver("lander", ["app_log", "pay_log"], from_max=False)
     bus = work.bus_of(receiver)
-
-    def job_for(config: Receiver) -> StreamJob:
-        return land_lines(bus.text_stream(config), table, quarantine)
-
-    run_with_restart(job_for, receiver)
+    run(lambda: land_lines(bus.text_stream(receiver), table, quarantine))
     return read_frame(table, with_names=True).select("pri_part", "sub_part", LINE)
 
 
@@ -64,6 +60,7 @@ def landed_payments(
     data_dir: str,
     first_day: date = date(2025, 3, 1),
     last_day: date = date(2025, 3, 14),
+    run: JobRunner = run_to_end,
 ) -> DataFrame:
     """Parse the payment topic into a typed table by event day, and quarantine bad messages.
 
@@ -81,11 +78,11 @@ def landed_payments(
     receiver = AttributeReceiver("lander", "pay_log", from_max=False)
     bus = work.bus_of(receiver)
 
-    def job_for(config: Receiver) -> StreamJob:
-        texts, name = bus.text_stream(config), day.otherwise(DEFAULT_NAME)
+    def build_job() -> StreamJob:
+        texts, name = bus.text_stream(receiver), day.otherwise(DEFAULT_NAME)
         return land_typed_rows(texts, LOG_LINE, table, quarantine, pri_part=name)
 
-    run_with_restart(job_for, receiver)
+    run(build_job)
     good = read_frame(table, with_names=True).withColumn(STATUS, F.lit(GOOD))
     bad = read_frame(quarantine).select("seq", F.col("reason").alias(STATUS))
     return good.unionByName(bad, allowMissingColumns=True).select(
@@ -99,14 +96,14 @@ FROM bus_messages
 """
 
 
-def archived_bus(spark: SparkSession, data_dir: str) -> DataFrame:
+def archived_bus(spark: SparkSession, data_dir: str, run: JobRunner = run_to_end) -> DataFrame:
     """Archive every topic as raw bytes in a record table, by arrival day and topic."""
     work = Workspace(spark, data_dir)
     description = record_table("archive", tracks_loads=True, **TWO_NAMED_LEVELS)
     table = work.warehouse.create_table(description)
     receiver = AttributeReceiver("archiver", Topics.ALL, from_max=False)
     bus = work.bus_of(receiver)
-    run_with_restart(lambda config: land_records(bus.byte_stream(config), table), receiver)
+    run(lambda: land_records(bus.byte_stream(receiver), table))
     archived = read_records(table, with_names=True)
     return archived.select("pri_part", "sub_part", F.hex(PAYLOAD).alias("payload_hex"))
 
@@ -119,17 +116,13 @@ FROM bus_messages GROUP BY ALL
 """
 
 
-def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_traffic(spark: SparkSession, data_dir: str, run: JobRunner = run_to_end) -> DataFrame:
     """Keep counts, volumes and late arrivals per topic, tid and hour up to date in a table."""
     work = Workspace(spark, data_dir)
     table = work.warehouse.create_table(traffic.traffic_table("traffic"))
     receiver = AttributeReceiver("meter", Topics.ALL, from_max=False)
     bus = work.bus_of(receiver)
-
-    def job_for(config: Receiver) -> StreamJob:
-        return traffic.track_hourly_traffic(bus.byte_stream(config), table)
-
-    run_with_restart(job_for, receiver)
+    run(lambda: traffic.track_hourly_traffic(bus.byte_stream(receiver), table))
     return read_frame(table).select(*traffic.KEYS, *traffic.TOTALS)
 
 
@@ -144,22 +137,18 @@ QUALIFY msg_id IS NULL OR row_number() OVER (PARTITION BY msg_id ORDER BY ts, bu
 """
 
 
-def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_copies(spark: SparkSession, data_dir: str, run: JobRunner = run_to_end) -> DataFrame:
     """Merge the payment topic of both buses into one table that holds each message once."""
     work = Workspace(spark, data_dir)
     table = work.warehouse.create_table(merged_table("payments"))
-    receivers = (
-        AttributeReceiver("merger", "pay_log", from_max=False),
-        BatchedReceiver("merger", "pay_log", from_max=False),
-    )
-    attribute_bus, batched_bus = (work.bus_of(receiver) for receiver in receivers)
+    receivers = {
+        "attribute": AttributeReceiver("merger", "pay_log", from_max=False),
+        "batched": BatchedReceiver("merger", "pay_log", from_max=False),
+    }
 
-    def job_for(attribute: Receiver, batched: Receiver) -> StreamJob:
-        streams = {
-            "attribute": attribute_bus.byte_stream(attribute),
-            "batched": batched_bus.byte_stream(batched),
-        }
+    def build_job() -> StreamJob:
+        streams = {name: work.bus_of(one).byte_stream(one) for name, one in receivers.items()}
         return merge_buses(streams, table)
 
-    run_with_restart(job_for, *receivers)
+    run(build_job)
     return read_frame(table).select("bus", "seq", "msg_id", "ts", F.hex("body").alias("body_hex"))

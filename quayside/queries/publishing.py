@@ -10,16 +10,18 @@ from quayside.catalog.table import Table
 from quayside.errors import SendRefused
 from quayside.functions.delimited import DEFAULT_DELIMITER, field_at
 from quayside.functions.parsing import IDENTIFIER, parse_strictly
+from quayside.functions.text import mend_utf8
 from quayside.operators.snapshots import publish_snapshot_changes
+from quayside.parallel import side_by_side
 from quayside.plans.lookup import Lookup
 from quayside.queries.layouts import stored_by_own_names
-from quayside.queries.workspace import Workspace, run_with_restart
+from quayside.queries.workspace import JobRunner, Workspace, run_to_end
 from quayside.sources.frames import read_frame
 from quayside.sources.records import PAYLOAD
 from quayside.sources.rows import LINE
-from quayside.streaming.config import AttributeReceiver, BatchedReceiver, Receiver, Sender, Topics
-from quayside.streaming.jobs import StreamJob
+from quayside.streaming.config import AttributeReceiver, BatchedReceiver, Sender, Topics
 from quayside.streaming.logs import Topic
+from quayside.streaming.receiving import ConsumerGroups
 from quayside.streaming.relays import appending_field, configured_routes, fan_out, relay_text
 from quayside.streaming.sending import Publisher
 
@@ -100,7 +102,7 @@ WHERE text IS NOT NULL
 """
 
 
-def relayed_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def relayed_text(spark: SparkSession, data_dir: str, run: JobRunner = run_to_end) -> DataFrame:
     """Relay three tids under one address, each text led by its old tid, across a restart."""
     work = Workspace(spark, data_dir)
     receiver = AttributeReceiver("relay", "app_log", from_max=False, filter_at_source=True)
@@ -111,11 +113,7 @@ def relayed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def led_by_tid(texts: DataFrame) -> DataFrame:
         return texts.withColumn("body", F.concat_ws(DEFAULT_DELIMITER, "attr", "body"))
-
-    def job_for(config: Receiver) -> StreamJob:
-        return relay_text(bus.text_stream(config), led_by_tid, publisher, quarantine)
-
-    run_with_restart(job_for, receiver)
+    run(lambda: relay_text(bus.text_stream(receiver), led_by_tid, publisher, quarantine))
     return _published_text(publisher.topic)
 
 
@@ -125,13 +123,13 @@ FROM batch_messages WHERE topic = 'blob_feed'
 """
 
 
-def bridged_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+def bridged_bytes(spark: SparkSession, data_dir: str, run: JobRunner = run_to_end) -> DataFrame:
     """Carry a topic of the batched bus over to the attribute bus unchanged, across a restart."""
     work = Workspace(spark, data_dir)
     receiver = BatchedReceiver("bridge", "blob_feed", from_max=False)
     bus = work.bus_of(receiver)
     publisher = Publisher(work.topic("blobs"), Sender("b_relay", "blob_in"))
-    run_with_restart(lambda config: publisher.bytes_job(bus.byte_stream(config)), receiver)
+    run(lambda: publisher.bytes_job(bus.byte_stream(receiver)))
     return _published_hex(publisher.topic)
 
 
@@ -142,20 +140,22 @@ FROM bus_messages WHERE topic = 'ops_text'
 """
 
 
-def _copy_what_fits(work: Workspace) -> tuple[Topic, Table]:
+def _copy_what_fits(work: Workspace, run: JobRunner) -> tuple[Topic, Table]:
     """Copy a topic to one that refuses long bodies. Returns the copy and its dead letters."""
     receiver = AttributeReceiver("copier", "ops_text", from_max=False)
     bus = work.bus_of(receiver)
     topic, dead_letters = work.topic("copy", _BODY_LIMIT), work.rejects("dead_letters")
     sender = Sender("b_relay", "ops_copy", exit_on_exception=False)
     publisher = Publisher(topic, sender, dead_letters)
-    run_with_restart(lambda config: publisher.bytes_job(bus.byte_stream(config)), receiver)
+    run(lambda: publisher.bytes_job(bus.byte_stream(receiver)))
     return topic, dead_letters
 
 
-def sent_and_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def sent_and_dead_letters(
+    spark: SparkSession, data_dir: str, run: JobRunner = run_to_end
+) -> DataFrame:
     """Copy a topic to one that refuses long bodies, keeping those as dead letters."""
-    topic, dead_letters = _copy_what_fits(Workspace(spark, data_dir))
+    topic, dead_letters = _copy_what_fits(Workspace(spark, data_dir), run)
     sent = topic.read().select(F.lit("sent").alias("outcome"), "body")
     dead = read_frame(dead_letters).select(F.lit("dead").alias("outcome"), "seq", "body")
     return sent.unionByName(dead, allowMissingColumns=True).select(
@@ -170,10 +170,12 @@ FROM bus_messages WHERE topic = 'ops_text'
 """
 
 
-def resent_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_dead_letters(
+    spark: SparkSession, data_dir: str, run: JobRunner = run_to_end
+) -> DataFrame:
     """Send dead letters after all once their topic's limit is lifted; a second try finds none."""
     work = Workspace(spark, data_dir)
-    limited, dead_letters = _copy_what_fits(work)
+    limited, dead_letters = _copy_what_fits(work, run)
     publisher = Publisher(work.topic(limited.name), Sender("b_relay", "ops_resent"))
     for _attempt in range(2):
         publisher.resend(dead_letters)
@@ -214,13 +216,13 @@ WHERE s.bid IS NOT NULL AND s.tid IS NOT NULL
 """
 
 
-def fanned_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def fanned_out(spark: SparkSession, data_dir: str, run: JobRunner = run_to_end) -> DataFrame:
     """Forward the bus for all configured senders in one pass, across a restart."""
     work = Workspace(spark, data_dir)
     routes = configured_routes(work.source("sender_configs"))
     receiver = AttributeReceiver("fan_out", Topics.ALL, from_max=False)
     bus, target = work.bus_of(receiver), work.topic("forwarded")
-    run_with_restart(lambda config: fan_out(bus.byte_stream(config), routes, target), receiver)
+    run(lambda: fan_out(bus.byte_stream(receiver), routes, target))
     return target.read().select(
         F.col("iname").alias("sender_name"), "bid", "tid", F.hex("body").alias("body_hex")
     )
@@ -243,7 +245,7 @@ WHERE text IS NOT NULL
 
 
 def text_with_account_tier(
-    spark: SparkSession, data_dir: str, snapshot: str = "p_20250314"
+    spark: SparkSession, data_dir: str, snapshot: str = "p_20250314", run: JobRunner = run_to_end
 ) -> DataFrame:
     """Relay log lines with their account's tier from one snapshot added, across a restart."""
     work = Workspace(spark, data_dir)
@@ -259,9 +261,42 @@ def text_with_account_tier(
     bus = work.bus_of(receiver)
     publisher = Publisher(work.topic("tiered"), Sender("b_relay", "app_tiered"))
     quarantine = work.rejects("undecodable")
+    run(lambda: relay_text(bus.text_stream(receiver), with_tier, publisher, quarantine))
+    return _published_text(publisher.topic)
 
-    def job_for(config: Receiver) -> StreamJob:
-        return relay_text(bus.text_stream(config), with_tier, publisher, quarantine)
 
-    run_with_restart(job_for, receiver)
-    return _published_text(publisher.topic)
+def mended_text(spark: SparkSession, data_dir: str, run: JobRunner = run_to_end) -> DataFrame:
+    """Read a text topic undecoded, mend what isn't UTF-8, and publish every message as text."""
+    work = Workspace(spark, data_dir)
+    receiver = AttributeReceiver("mender", "app_log", from_max=False)
+    bus, mended = work.bus_of(receiver), mend_utf8(F.col("body")).alias("body")
+    publisher = Publisher(work.topic("mended"), Sender("b_relay", "app_mended"))
+    run(lambda: publisher.text_job(bus.text_stream(receiver, decode=False).select(mended)))
+    n_bytes = F.octet_length("body").cast("bigint")
+    return _published_text(publisher.topic).withColumn("n_bytes", n_bytes)
+
+
+def received_from_shared_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three producers send to one topic at once, while a group reads it, stops and resumes."""
+    work = Workspace(spark, data_dir)
+    relayed = AttributeReceiver("relay", "ops_text", from_max=False)
+    groups = ConsumerGroups(work.topic("shared"), f"{work.path}/progress/shared")
+    stream = groups.byte_stream(AttributeReceiver("reader", "shared", from_max=False))
+    delivery = work.delivery(stream.select("seq", "bid", "tid", "body"), "reader")
+
+    def producer(tid: str) -> Publisher:
+        return Publisher(work.topic("shared"), Sender("b_shared", tid))
+
+    producers = [
+        lambda: producer("log_line").send_text(work.lines().select(LINE)),
+        lambda: producer("reading").send_bytes(work.records().select(PAYLOAD)),
+        producer("ops_copy").bytes_job(work.bus_of(relayed).byte_stream(relayed)).run_available,
+    ]
+    reading = delivery.start(every="200 milliseconds")
+    try:
+        side_by_side(spark, producers)
+        reading.catch_up()
+    finally:
+        reading.stop()
+    delivery.run_available()
+    return delivery.delivered().select("seq", "bid", "tid", F.hex("body").alias("body_hex"))

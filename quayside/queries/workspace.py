@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +36,12 @@ def labelled(label: str, frames: Mapping[object, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_with_restart(job_for: Callable[..., StreamJob], *receivers: Receiver) -> None:
-    """Stop a job after the first file of its log, then build it anew and let it finish."""
-    job_for(*(replace(receiver, fetch_bytes=1) for receiver in receivers)).run_one_batch()
-    job_for(*receivers).run_available()
+JobRunner = Callable[[Callable[[], StreamJob]], None]
+
+
+def run_to_end(build_job: Callable[[], StreamJob]) -> None:
+    """The plain runner of a stream job. Another one may build the job anew after a stop."""
+    build_job().run_available()
 
 
 class Workspace:

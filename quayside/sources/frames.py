@@ -107,7 +107,7 @@ def append_once(
         rows = gathered(rows, table)
     write_folders(in_load(rows, table, load), table, replacing=table.folders(load=load))
     if any_name:
-        declare_written_names(frame, table)
+        declare_written_names(frame, table, table.folders(load=load))
 
 
 def require_load_tracking(*tables: Table) -> None:

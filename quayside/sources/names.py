@@ -8,6 +8,7 @@ has few or the rows come in time order.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside.catalog.description import BY_NAME
 from quayside.catalog.partitions import DEFAULT_NAME, Partition, default_partition, named_partition
-from quayside.catalog.table import Table
+from quayside.catalog.table import Folder, Table
 from quayside.naming import folder_name
 from quayside.plans.bounded import collect_metadata
 from quayside.session import FILES_PER_TASK
@@ -52,14 +53,14 @@ def declare_names(frame: DataFrame, table: Table) -> Spread:
     return Spread(_declare(table, names), _is_scattered(found, routes))
 
 
-def declare_written_names(frame: DataFrame, table: Table) -> None:
-    """Declare the new names under which a frame has just been written.
+def declare_written_names(frame: DataFrame, table: Table, folders: Iterable[Folder]) -> None:
+    """Declare the new names among the folders to which a frame has just been written.
 
     This suits a micro-batch, which Spark reads in full for every action. A plain name is its own
     folder, so the rows are read again only when an odd name turns up for the first time.
     """
     depth = len(table.description.levels)
-    stored = {pair for folder in table.folders() for pair in enumerate(folder[:depth])}
+    stored = {pair for folder in folders for pair in enumerate(folder[:depth])}
     new = stored - {(partition.level, partition.folder) for partition in table.partitions()}
     if any(folder_name(folder) != folder for _, folder in new):
         declare_names(frame, table)

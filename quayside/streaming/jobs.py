@@ -7,6 +7,7 @@ uses that id to make the repetition harmless.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside import files
-from quayside.streaming.receiving import Subscription
+from quayside.streaming.receiving import Reading, Subscription
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -25,57 +26,91 @@ _NEVER_AGAIN = "36500 days"
 _POLL_SECONDS = 0.02
 
 
+class RunningJob:
+    """The Spark queries of a job that has been started, one for each stream."""
+
+    def __init__(self):
+        self.queries: list[StreamingQuery] = []
+
+    def catch_up(self) -> None:
+        """Wait until all that the log holds now has been handled."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def wait(self, done: Callable[[StreamingQuery], bool] = lambda query: False) -> None:
+        """Wait until every query has ended or is done. The failure of any one is raised."""
+        busy = self.queries
+        while busy:
+            busy = [one for one in busy if not (one.awaitTermination(_POLL_SECONDS) or done(one))]
+
+    def stop(self) -> None:
+        for query in self.queries:
+            if query.isActive:
+                query.stop()
+
+
 class StreamJob:
-    """A subscription and what to do with each of its micro-batches."""
+    """A subscription and what to do with its micro-batches, which are handled one at a time."""
 
     def __init__(self, subscription: Subscription, handle: BatchHandler):
         self.subscription = subscription
         self.handle = handle
+        self._turn = threading.Lock()
         self._failure: Exception | None = None
 
-    def start(self, every: str = "0 seconds") -> StreamingQuery:
-        """Keep running until the returned query is stopped."""
+    def start(self, every: str = "0 seconds") -> RunningJob:
+        """Keep running until the returned job is stopped."""
         return self._start(processingTime=every)
 
     def run_available(self) -> None:
         """Handle all that the log holds now, and stop."""
-        with self._running(availableNow=True) as query:
-            query.awaitTermination()
+        with self._running(availableNow=True) as running:
+            running.wait()
 
     def run_one_batch(self) -> None:
-        """Handle at most one micro-batch, and stop."""
-        with self._running(processingTime=_NEVER_AGAIN) as query:
-            while not (query.awaitTermination(_POLL_SECONDS) or _is_waiting(query)):
-                pass
+        """Handle at most one micro-batch of each stream, and stop."""
+        with self._running(processingTime=_NEVER_AGAIN) as running:
+            running.wait(_is_waiting)
 
     @contextmanager
-    def _running(self, **trigger) -> Iterator[StreamingQuery]:
-        """A query that is stopped afterwards. If the handler fails, its own error is raised."""
-        query = self._start(**trigger)
+    def _running(self, **trigger) -> Iterator[RunningJob]:
+        """A run that is stopped afterwards. If the handler fails, its own error is raised."""
+        running = self._start(**trigger)
         try:
-            yield query
+            yield running
         except StreamingQueryException:
             if self._failure is not None:
                 raise self._failure
             raise
         finally:
-            if query.isActive:
-                query.stop()
+            running.stop()
 
-    def _start(self, **trigger) -> StreamingQuery:
-        self._failure = None
+    def _start(self, **trigger) -> RunningJob:
+        self._failure, running = None, RunningJob()
+        try:
+            for reading in self.subscription.readings:
+                running.queries.append(self._start_query(reading, trigger))
+        except Exception:
+            running.stop()
+            raise
+        return running
+
+    def _start_query(self, reading: Reading, trigger: dict) -> StreamingQuery:
         # The query's id is kept in its checkpoint, but is known only once the query has started.
         query_id: Future[str] = Future()
 
         def deliver(batch: DataFrame, number: int) -> None:
-            try:
-                self.handle(self._spread(batch), f"{query_id.result()}.{number:010d}")
-            except Exception as failure:
-                self._failure = failure
-                raise
-
-        writer = self.subscription.messages.writeStream.foreachBatch(deliver).trigger(**trigger)
-        query = writer.option("checkpointLocation", self.subscription.checkpoint).start()
+            with self._turn:
+                if self._failure is not None:
+                    raise self._failure
+                try:
+                    self.handle(self._spread(batch), f"{query_id.result()}.{number:010d}")
+                except Exception as failure:
+                    self._failure = failure
+                    raise
+
+        writer = reading.messages.writeStream.foreachBatch(deliver).trigger(**trigger)
+        query = writer.option("checkpointLocation", reading.checkpoint).start()
         query_id.set_result(query.id)
         return query
 
@@ -86,6 +121,11 @@ class StreamJob:
         return batch
 
 
+def batch_number(batch_id: str) -> int:
+    """How many micro-batches its stream had before this one."""
+    return int(batch_id.rpartition(".")[2])
+
+
 def _is_waiting(query: StreamingQuery) -> bool:
     status = query.status
     return not status["isTriggerActive"] and status["message"].startswith("Waiting")
@@ -96,7 +136,7 @@ class FolderDelivery(StreamJob):
 
     def __init__(self, subscription: Subscription, path: str):
         super().__init__(subscription, self._write)
-        self._spark = subscription.messages.sparkSession
+        self._spark = subscription.spark
         self._path = path
         files.make_folder(self._spark, path)
 
@@ -106,5 +146,5 @@ class FolderDelivery(StreamJob):
 
     def delivered(self) -> DataFrame:
         """All rows that the folder holds now."""
-        reader = self._spark.read.schema(self.subscription.messages.schema)
+        reader = self._spark.read.schema(self.subscription.schema)
         return reader.option("recursiveFileLookup", True).parquet(self._path)

@@ -1,7 +1,8 @@
 """Jobs that land streams in warehouse tables. The tables must track loads.
 
-Each micro-batch becomes a load of its own; compaction merges them later. A batch is cached only if
-it had to be parsed, since reading it again from the log takes less work than caching it.
+Each micro-batch becomes a load of its own, and asks the catalog about no other. After every
+``compact_every`` batches the job merges the settled loads, so folders don't pile up with its age.
+A batch is cached only if it had to be parsed, since reading it again takes less work than caching.
 """
 
 from __future__ import annotations
@@ -15,16 +16,29 @@ from quayside.catalog.partitions import SUB
 from quayside.catalog.table import Table
 from quayside.functions.line_format import GOOD, STATUS, LineFormat
 from quayside.functions.times import day_name_of
+from quayside.operators.compaction import compact
 from quayside.parallel import side_by_side
 from quayside.scratch import cached
 from quayside.session import FILES_PER_TASK
 from quayside.sources.frames import append_once, require_load_tracking
 from quayside.sources.records import PAYLOAD
 from quayside.sources.rows import LINE
-from quayside.streaming.jobs import StreamJob
+from quayside.streaming.jobs import BatchHandler, StreamJob, batch_number
 from quayside.streaming.receiving import Subscription
 from quayside.streaming.rejects import for_decodable, set_aside
 
+COMPACT_EVERY = 60
+
+
+def _compacting(handle: BatchHandler, every: int | None, *tables: Table) -> BatchHandler:
+    def handle_and_compact(batch: DataFrame, batch_id: str) -> None:
+        handle(batch, batch_id)
+        if every and (batch_number(batch_id) + 1) % every == 0:
+            for table in tables:
+                compact(table)
+
+    return handle_and_compact
+
 
 def _by_arrival_day_and_topic() -> list[Column]:
     return [day_name_of(F.col("ts")).alias("pri_part"), F.col("topic").alias("sub_part")]
@@ -36,18 +50,26 @@ def _land(rows: DataFrame, table: Table, batch_id: str) -> None:
     append_once(rows, table, batch_id, any_name=True, gather=has_many_topics)
 
 
-def land_records(messages: Subscription, table: Table) -> StreamJob:
+def land_records(
+    messages: Subscription, table: Table, *, compact_every: int | None = COMPACT_EVERY
+) -> StreamJob:
     """Archive a byte stream in a record table, by arrival day and topic."""
     require_load_tracking(table)
 
     def land(batch: DataFrame, batch_id: str) -> None:
         _land(batch, table, batch_id)
 
-    payload = F.col("body").alias(PAYLOAD)
-    return StreamJob(messages.select(payload, *_by_arrival_day_and_topic()), land)
+    records = messages.select(F.col("body").alias(PAYLOAD), *_by_arrival_day_and_topic())
+    return StreamJob(records, _compacting(land, compact_every, table))
 
 
-def land_lines(texts: Subscription, table: Table, quarantine: Table) -> StreamJob:
+def land_lines(
+    texts: Subscription,
+    table: Table,
+    quarantine: Table,
+    *,
+    compact_every: int | None = COMPACT_EVERY,
+) -> StreamJob:
     """Store each message of a text stream as one line of a row table, by arrival day and topic."""
     require_load_tracking(table, quarantine)
 
@@ -56,7 +78,8 @@ def land_lines(texts: Subscription, table: Table, quarantine: Table) -> StreamJo
         _land(lines, table, batch_id)
 
     needed = texts.select("topic", "seq", "ts", "body", "undecoded")
-    return StreamJob(needed, for_decodable(land, quarantine))
+    handle = for_decodable(land, quarantine)
+    return StreamJob(needed, _compacting(handle, compact_every, table, quarantine))
 
 
 def land_typed_rows(
@@ -64,6 +87,8 @@ def land_typed_rows(
     line_format: LineFormat,
     table: Table,
     quarantine: Table,
+    *,
+    compact_every: int | None = COMPACT_EVERY,
     **partition_names: Column,
 ) -> StreamJob:
     """Parse a text stream into a typed table, and quarantine each bad message with its reason.
@@ -91,4 +116,4 @@ def land_typed_rows(
             ]
             side_by_side(table.spark, writes)
 
-    return StreamJob(texts.transform(parse), land)
+    return StreamJob(texts.transform(parse), _compacting(land, compact_every, table, quarantine))

@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from quayside import files
 from quayside.errors import SendRefused, TopicUnavailable, raising_refusals, refuse
 from quayside.functions.literals import is_one_of
 from quayside.naming import folder_name
+from quayside.scratch import cached
 
 ATTRIBUTE_MESSAGES = (
     "seq bigint, topic string, msg_id bigint, bid string, tid string, iname string, "
@@ -22,7 +24,9 @@ ATTRIBUTE_MESSAGES = (
 )
 BATCHED_MESSAGES = "seq bigint, topic string, msg_id bigint, body binary, ts timestamp_ntz"
 
-_SEQ_DIGITS = 19
+# Spark passes over files that are older than the newest one by this much; its default is a week.
+_ANY_AGE = "3650000d"
+_ROWS_PER_TASK = 1 << 33
 # How a file system fails when a job is set up or committed, and how it fails inside a task.
 _STORAGE_FAILURE = re.compile(r"\A(java\.(io|net|nio)|org\.apache\.hadoop)\.|\[TASK_WRITE_FAILED\]")
 
@@ -42,14 +46,15 @@ class MessageLog:
     def read(self, topics: Sequence[str] | None = None) -> DataFrame:
         """The messages stored now, of some topics or of all."""
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return _of_topics(reader.parquet(self.path), topics)
+        messages = reader.parquet(self.path)
+        return messages if topics is None else messages.where(is_one_of("topic", topics))
 
-    def stream(self, topics: Sequence[str] | None, bytes_per_batch: int) -> DataFrame:
+    def stream(self, bytes_per_batch: int) -> DataFrame:
         """All messages, present and future. A micro-batch takes at least one whole file."""
         reader = self.spark.readStream.schema(self.schema).options(
-            recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch
+            recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge=_ANY_AGE
         )
-        return _of_topics(reader.parquet(self.path), topics)
+        return reader.parquet(self.path)
 
     def stored_bytes(self) -> int:
         """The size of the log's files, the unit in which a receiver's fetches are measured."""
@@ -57,15 +62,12 @@ class MessageLog:
         return listed.agg(F.sum("length")).first()[0] or 0
 
 
-def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
-    return messages if topics is None else messages.where(is_one_of("topic", topics))
-
-
 class Topic(MessageLog):
     """A topic that can be sent to, in its own folder below that of its bus.
 
     Each send is one subfolder, written aside and renamed into place, so consumers see all of a
-    send or none of it. Offsets are unique as long as sends to one topic don't overlap in time.
+    send or none of it. Any number of producers may send at once: each first claims one offset per
+    message by creating the next in a series of numbered markers. No send lists the earlier ones.
     """
 
     def __init__(
@@ -74,6 +76,7 @@ class Topic(MessageLog):
         super().__init__(spark, f"{bus_path}/topic-{folder_name(name)}")
         self.name = name
         self.max_body_bytes = max_body_bytes
+        self._known_claims = 0
         files.make_folder(spark, self.path)
 
     def refusal(self, body: Column) -> Column:
@@ -88,39 +91,69 @@ class Topic(MessageLog):
 
         The frame has ``bid``, ``tid`` and ``body``, and may have any other column of the log.
         """
-        if send_id is not None and self.has_send(send_id):
+        folder = folder_name(uuid.uuid4().hex if send_id is None else send_id)
+        if self.has_send_folder(folder):
             return
-        with self._reaching_storage(), raising_refusals():
-            self._store(messages, folder_name(uuid.uuid4().hex if send_id is None else send_id))
+        with self._reaching_storage(), raising_refusals(), cached(messages):
+            self._store(messages, folder)
 
     def has_send(self, send_id: str) -> bool:
         """Whether messages were stored under this id."""
-        pattern = f"send={'?' * _SEQ_DIGITS}-{folder_name(send_id)}"
+        return self.has_send_folder(folder_name(send_id))
+
+    def has_send_folder(self, folder: str) -> bool:
+        """Like :meth:`has_send`, for an id in the form that names folders and loads."""
         with self._reaching_storage():
-            return files.last_child(self.spark, self.path, pattern) is not None
+            if files.exists(self.spark, f"{self.path}/send={folder}"):
+                return True
+            if not files.exists(self.spark, self.path):
+                raise TopicUnavailable(f"can't reach {self.path}")
+            return False
 
-    def _store(self, messages: DataFrame, send_id: str) -> None:
-        first_seq = self._next_seq()
+    def _store(self, messages: DataFrame, folder: str) -> None:
         body, reason = F.col("body"), self.refusal(F.col("body"))
         stamped = messages.withColumns(
             {
-                "seq": F.monotonically_increasing_id() + first_seq,
+                "seq": self._offsets_for(messages),
                 "topic": F.lit(self.name),
                 "body": F.when(reason.isNull(), body).otherwise(refuse(SendRefused, reason)),
                 "ts": F.localtimestamp(),
-                "send": F.lit(f"{first_seq:0{_SEQ_DIGITS}d}-{send_id}"),
+                "send": F.lit(folder),
             }
         )
         writer = stamped.write.partitionBy("send").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
-    def _next_seq(self) -> int:
-        """Sends sort by their first offset, so only the newest one has to be read."""
-        newest = files.last_child(self.spark, self.path, "send=*")
-        if newest is None:
-            return 0
-        stored = MessageLog(self.spark, f"{self.path}/{newest}").read()
-        return stored.agg(F.max("seq")).first()[0] + 1
+    def _offsets_for(self, messages: DataFrame) -> Column:
+        """Consecutive new offsets for the rows of a cached frame, from each task's row count."""
+        task = F.spark_partition_id()
+        counted = dict(messages.groupBy(task).count().collect())
+        counts = [counted.get(number, 0) for number in range(max(counted, default=-1) + 1)]
+        firsts = accumulate(counts, initial=self._claim_offsets(sum(counts)) if counts else 0)
+        table = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
+        return table[task] + F.monotonically_increasing_id() % _ROWS_PER_TASK
+
+    def _claim_offsets(self, n_messages: int) -> int:
+        """The first of that many offsets, which no other send gets. A marker holds their end."""
+        while True:
+            number = self._count_claims()
+            first = int(files.read_claim(self.spark, self._marker(number - 1))) if number else 0
+            if files.claim(self.spark, self._marker(number), str(first + n_messages)):
+                return first
+
+    def _count_claims(self) -> int:
+        """Markers are numbered without gaps, so steps that double and then halve find the last."""
+        count, step = self._known_claims, 1
+        while step:
+            if files.exists(self.spark, self._marker(count + step - 1)):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        self._known_claims = count
+        return count
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_offsets/{number}"
 
     @contextmanager
     def _reaching_storage(self) -> Iterator[None]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +35,16 @@ def merge_buses(buses: Mapping[str, Subscription], table: Table) -> StreamJob:
     """Keep one copy per ``msg_id``: the earliest, then by bus name, then by offset.
 
     Copies are matched against the table and not against a window of state, so they may come any
-    time apart and in any order. A message without an id is kept once per bus and offset. All
-    buses advance in one query, whose progress is kept with the first of them by name.
+    time apart and in any order. A message without an id is kept once per bus and offset. Each
+    bus keeps its own progress.
     """
-    names = sorted(buses)
-    copies = reduce(DataFrame.unionByName, (_copies(buses[name].messages, name) for name in names))
+    copies = (stream.transform(partial(_copies, bus=name)) for name, stream in buses.items())
+    readings = tuple(reading for stream in copies for reading in stream.readings)
 
     def merge(batch: DataFrame, _batch_id: str) -> None:
         upsert(batch, table, ["identity", "identity_scope"], ["ts", "bus", "seq"], keep="least")
 
-    return StreamJob(buses[names[0]].transform(lambda _: copies), merge)
+    return StreamJob(Subscription(readings, max(one.receivers for one in buses.values())), merge)
 
 
 def _copies(messages: DataFrame, bus: str) -> DataFrame:

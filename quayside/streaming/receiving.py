@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside import files
 from quayside.errors import InvalidConfiguration
@@ -15,7 +17,7 @@ from quayside.functions.attributes import attribute
 from quayside.functions.literals import text_array
 from quayside.functions.text import decode_utf8
 from quayside.functions.times import instant
-from quayside.naming import folder_name
+from quayside.naming import folder_name, folder_name_of
 from quayside.plans.bounded import collect_metadata
 from quayside.streaming.config import (
     AttributeReceiver,
@@ -27,25 +29,48 @@ from quayside.streaming.logs import MessageLog
 
 FETCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+_START = "start.json"
+_UNNAMED = "all"
 
-@dataclass(frozen=True)
-class Subscription:
-    """A group's streaming frame, with the place where its progress is kept."""
+
+class Reading(NamedTuple):
+    """A streaming frame, with the place where its progress is kept."""
 
     messages: DataFrame
     checkpoint: str
+
+
+@dataclass(frozen=True)
+class Subscription:
+    """A group's streams, all of one schema. Each named topic advances on its own."""
+
+    readings: tuple[Reading, ...]
     receivers: int = 1
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.readings[0].messages.sparkSession
+
+    @property
+    def schema(self) -> StructType:
+        return self.readings[0].messages.schema
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Subscription:
-        return replace(self, messages=change(self.messages))
+        """Change each stream in the same way."""
+        changed = (Reading(change(messages), checkpoint) for messages, checkpoint in self.readings)
+        return replace(self, readings=tuple(changed))
 
     def select(self, *columns: Column | str) -> Subscription:
-        """Narrow the stream. Only what is selected before delivery is read from the log."""
-        return replace(self, messages=self.messages.select(*columns))
+        """Narrow the streams. Only what is selected before delivery is read from the log."""
+        return self.transform(lambda messages: messages.select(*columns))
 
 
 class ConsumerGroups:
-    """The consumer groups of one bus. Each topic and group has a folder below ``progress_path``."""
+    """The consumer groups of one bus. Each topic and group has a folder below ``progress_path``.
+
+    So a group may add and remove topics without skipping or repeating a message. A group on all
+    topics has one more folder for those that it never named, and can't name one of them later.
+    """
 
     def __init__(self, log: MessageLog, progress_path: str):
         self.log = log
@@ -60,13 +85,11 @@ class ConsumerGroups:
         require_receiver(config)
         if receivers < 1:
             raise InvalidConfiguration("a group needs at least one receiver")
-        folder = self._group_folder(config)
-        messages = self.log.stream(config.topics, self._bytes_per_batch(config))
-        for topic, last_skipped in self._start_position(config, folder).items():
-            messages = messages.where((F.col("topic") != topic) | (F.col("seq") > last_skipped))
-        if isinstance(config, AttributeReceiver):
-            messages = _filtered(messages, config).withColumn("attr", attribute(config.include_key))
-        return Subscription(messages, f"{folder}/checkpoint", receivers)
+        subscription = Subscription(tuple(self._readings(config)), receivers)
+        if not isinstance(config, AttributeReceiver):
+            return subscription
+        filtered = subscription.transform(lambda messages: _filtered(messages, config))
+        return filtered.select("*", attribute(config.include_key).alias("attr"))
 
     def text_stream(
         self, config: Receiver, receivers: int = 1, *, decode: bool = True
@@ -78,32 +101,50 @@ class ConsumerGroups:
         subscription = self.byte_stream(config, receivers)
         return subscription.transform(_decoded) if decode else subscription
 
-    def _group_folder(self, config: Receiver) -> str:
-        topics = config.topics
-        scope = "all" if topics is None else f"topic-{folder_name(','.join(topics))}"
-        return f"{self._progress_path}/{scope}/group-{folder_name(config.group)}"
+    def _readings(self, config: Receiver) -> Iterator[Reading]:
+        group = f"group-{folder_name(config.group)}"
+        begun = files.matching(self.log.spark, self._progress_path, f"*/{group}/{_START}")
+        for scope, wanted in _scopes(config, {path.split("/")[-3] for path in begun}).items():
+            folder = f"{self._progress_path}/{scope}/{group}"
+            messages = self.log.stream(self._bytes_per_batch(config)).where(wanted)
+            for topic, last_skipped in self._start_position(config, wanted, folder).items():
+                messages = messages.where((F.col("topic") != topic) | (F.col("seq") > last_skipped))
+            yield Reading(messages, f"{folder}/checkpoint")
 
     def _bytes_per_batch(self, config: Receiver) -> int:
         cores = self.log.spark.sparkContext.defaultParallelism
         fetches = config.batch_count if isinstance(config, BatchedReceiver) else 1
         return fetches * (config.fetch_bytes or FETCH_BYTES_PER_CORE * cores)
 
-    def _start_position(self, config: Receiver, folder: str) -> dict[str, int]:
+    def _start_position(self, config: Receiver, wanted: Column, folder: str) -> dict[str, int]:
         """Per topic, the last offset that the group skips. It is fixed at the first start."""
-        spark, path = self.log.spark, f"{folder}/start.json"
+        spark, path = self.log.spark, f"{folder}/{_START}"
         if files.exists(spark, path):
             return json.loads(files.read_text(spark, path))
-        position = self._newest_offsets(config) if config.from_max else {}
+        position = self._newest_offsets(config, wanted) if config.from_max else {}
         files.write_new_text(spark, path, json.dumps(position))
         return position
 
-    def _newest_offsets(self, config: Receiver) -> dict[str, int]:
-        stored = self.log.read(config.topics)
+    def _newest_offsets(self, config: Receiver, wanted: Column) -> dict[str, int]:
+        stored = self.log.read().where(wanted)
         if config.joined_at is not None:
             stored = stored.where(F.col("ts") < instant(config.joined_at))
         return dict(collect_metadata(stored.groupBy("topic").max("seq"), "topics"))
 
 
+def _scopes(config: Receiver, begun: set[str]) -> dict[str, Column]:
+    """The folders that keep a group's progress, each with the test for its messages."""
+    topic = F.col("topic")
+    if config.topics is None:
+        named, scope = sorted(begun - {_UNNAMED}), F.concat(F.lit("topic-"), folder_name_of(topic))
+        others = ~scope.isin(named) if named else F.lit(True)
+        return {name: scope == name for name in named} | {_UNNAMED: others}
+    scopes = {f"topic-{folder_name(name)}": topic == name for name in config.topics}
+    if _UNNAMED in begun and not scopes.keys() <= begun:
+        raise InvalidConfiguration(f"group {config.group} reads all topics, not single ones")
+    return scopes
+
+
 def _filtered(messages: DataFrame, config: AttributeReceiver) -> DataFrame:
     if config.filter_key is None or config.filter_values is None:
         return messages

@@ -42,7 +42,7 @@ def relay_text(
     def relay(batch: DataFrame, batch_id: str) -> None:
         publisher.send_text(rewrite(batch), batch_id)
 
-    included = {"attr"} & set(texts.messages.columns)
+    included = {"attr"} & set(texts.schema.names)
     needed = texts.select("topic", "seq", "body", "undecoded", *included)
     return StreamJob(needed, for_decodable(relay, quarantine))
 

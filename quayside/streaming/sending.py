@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from quayside import files
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration, TopicUnavailable
 from quayside.functions.text import encode_utf8
 from quayside.sources.columns import content_column
-from quayside.sources.folders import new_load, scan_folders
+from quayside.sources.folders import folders_of, new_load, scan, scan_folders, write_folders
 from quayside.sources.frames import require_load_tracking
 from quayside.streaming.config import Sender, require_sender
 from quayside.streaming.jobs import StreamJob
@@ -22,6 +23,7 @@ from quayside.streaming.receiving import Subscription
 from quayside.streaming.rejects import origin_columns, set_aside
 
 _RESEND_NOTE = "resend"
+_UNAVAILABLE = "topic_unavailable"
 
 
 class Publisher:
@@ -40,6 +42,7 @@ class Publisher:
         self.topic = topic
         self.sender = sender
         self.dead_letters = dead_letters
+        self._is_settled = False
 
     def send_text(self, frame: DataFrame, send_id: str | None = None) -> None:
         """Send values of any type as UTF-8 text. Repeating a send id sends nothing again."""
@@ -54,14 +57,33 @@ class Publisher:
         send_id, body = new_load() if send_id is None else send_id, F.col("body")
         reason = self.topic.refusal(body)
         try:
+            if not self._is_settled:
+                self.settle(self.dead_letters)
+                self._is_settled = True
             # Dead letters come first, so a send that the topic has is known to be complete.
             if not self.topic.has_send(send_id):
                 set_aside(messages, self.dead_letters, send_id, reason=reason, body=body)
                 self._append(messages.where(reason.isNull()), send_id)
         except TopicUnavailable:
-            reason = F.coalesce(reason, F.lit("topic_unavailable"))
+            self._is_settled = False
+            reason = F.coalesce(reason, F.lit(_UNAVAILABLE))
             set_aside(messages, self.dead_letters, send_id, reason=reason, body=body)
 
+    def settle(self, dead_letters: Table) -> None:
+        """Withdraw the letters of sends that turn out to have reached the topic.
+
+        During an outage a repeated batch can't tell that it was sent before, so it is kept as dead
+        letters under its send id. This runs by itself when the topic is back and before a resend.
+        Call it before compacting the table, which forgets those ids.
+        """
+        if files.any_data_file(dead_letters.spark, dead_letters.location) is None:
+            return
+        in_doubt = F.col("reason") == _UNAVAILABLE
+        doubtful = folders_of(scan(dead_letters).where(in_doubt), dead_letters)
+        if sent := [folder for folder in doubtful if self.topic.has_send_folder(folder[-1])]:
+            refused = scan_folders(dead_letters, sent).where(~in_doubt)
+            write_folders(refused, dead_letters, replacing=sent)
+
     def resend(self, dead_letters: Table) -> None:
         """Send dead letters once their cause is gone, and take them out of their table.
 
@@ -71,6 +93,8 @@ class Publisher:
         """
         require_load_tracking(dead_letters)
         begun = dead_letters.properties.starting_with(_RESEND_NOTE)
+        if not begun:
+            self.settle(dead_letters)
         send_id, folders = begun[0] if begun else (new_load(), dead_letters.folders())
         if not folders:
             return

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from quayside.catalog.description import BY_NAME, TableDescription, columns_of
 from quayside.catalog.table import Table
-from quayside.functions.times import hour_start, month_name_of
+from quayside.functions.times import day_name_of, hour_start
 from quayside.scratch import cached
-from quayside.sources.folders import gathered, write_folders
+from quayside.sources.folders import write_folders
 from quayside.sources.frames import place_rows, read_frame
 from quayside.sources.names import declare_names
 from quayside.streaming.jobs import StreamJob
@@ -27,7 +27,7 @@ LATE_AFTER = timedelta(hours=1)
 
 
 def traffic_table(name: str) -> TableDescription:
-    """One row per topic, tid and hour, in a partition per month."""
+    """One row per topic, tid and hour, in a partition per day."""
     columns = columns_of(
         "topic string, tid string, hour_start timestamp_ntz, "
         "n_messages bigint, n_bytes bigint, n_late bigint, "
@@ -54,16 +54,19 @@ def _add_batch(batch: DataFrame, batch_id: str, table: Table) -> None:
         F.sum("size").alias("n_bytes"),
         F.count_if("is_late").alias("n_late"),
     )
-    with cached(hourly.withColumn("pri_part", month_name_of(F.col("hour_start")))) as added:
-        months = [partition.name for partition in declare_names(added, table).partitions]
-        stored = read_frame(table, months, with_names=True)
+    with cached(hourly.withColumn("pri_part", day_name_of(F.col("hour_start")))) as added:
+        days = [partition.name for partition in declare_names(added, table).partitions]
+        stored = read_frame(table, days, with_names=True)
+        # Rows of other topics keep their mark, as their own stream may yet repeat that batch.
+        mark = F.when(F.bool_or(F.isnull("last_batch")), batch_id).otherwise(F.max("last_batch"))
+        # These are totals, 24 a day for each tid, so one shuffle by day both adds and gathers them.
         merged = (
             stored.unionByName(added, allowMissingColumns=True)
+            .repartition("pri_part")
             .groupBy(*KEYS, "pri_part")
-            .agg(*(_new_total(total, batch_id) for total in TOTALS))
-            .withColumn("last_batch", F.lit(batch_id))
+            .agg(*(_new_total(total, batch_id) for total in TOTALS), mark.alias("last_batch"))
         )
-        write_folders(gathered(place_rows(merged, table), table), table)
+        write_folders(place_rows(merged, table), table)
 
 
 def _new_total(total: str, batch_id: str) -> Column:

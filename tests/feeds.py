@@ -25,7 +25,7 @@ class Feed:
         self._next_seq = 1
         self.groups = ConsumerGroups(MessageLog(spark, str(self._folder)), str(folder / "progress"))
 
-    def add(self, *messages: bytes | dict) -> None:
+    def add(self, *messages: bytes | dict, day: int = 0) -> None:
         """Store one more file, of bodies or of messages given by some of their columns."""
         usual = {"topic": "t", "body": b"", "ts": datetime(2025, 3, 1)}
         rows = [
@@ -36,6 +36,7 @@ class Feed:
         draft = self._folder / ".draft"
         pq.write_table(pa.Table.from_pylist(rows, schema), draft)
         # Files are read in the order of their times, which must therefore differ.
-        os.utime(draft, (self._next_seq, self._next_seq))
+        written = day * 24 * 3600 + self._next_seq
+        os.utime(draft, (written, written))
         draft.rename(self._folder / f"{self._next_seq}.parquet")
         self._next_seq += len(rows)

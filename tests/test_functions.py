@@ -123,7 +123,6 @@ def test_only_well_formed_utf8_is_decoded(spark):
         (times.seconds_text, "2025-03-09 02:30:00"),
         (times.hour_start, datetime(2025, 3, 9, 2)),
         (times.day_name_of, "p_20250309"),
-        (times.month_name_of, "p_202503"),
     ],
 )
 def test_the_hour_that_the_session_zone_skips_is_kept(spark, function, expected):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside import AttributeReceiver, BatchedReceiver, Sender, StreamJob, Topics
 from quayside.errors import InvalidConfiguration
+from quayside.queries.consuming import batched_text
 from tests.feeds import FILE_BY_FILE, FROM_START
 from tests.helpers import bag, settings
 
@@ -82,6 +83,45 @@ def test_progress_is_kept_per_topic_and_group(feed):
     assert received(feed, replace(FROM_START, group="other")) == [1, 3]
 
 
+@pytest.mark.parametrize("from_max", [False, True])
+def test_changing_a_groups_topics_neither_skips_nor_repeats(feed, from_max):
+    def read(*topics):
+        return received(feed, AttributeReceiver("g", topics, from_max=from_max))
+
+    both = {"topic": "a"}, {"topic": "b"}
+    feed.add(*both)
+    assert read("a") == ([] if from_max else [1])
+    feed.add(*both)
+    assert read("a", "b") == ([3] if from_max else [2, 3, 4])
+    feed.add(*both)
+    assert (read("a"), read("b", "a")) == ([5], [6])
+
+
+def test_a_group_may_widen_to_all_topics_but_not_single_one_out_again(feed):
+    feed.add({"topic": "a/b"}, {"topic": "u"})
+    assert received(feed, replace(FROM_START, topic="a/b")) == [1]
+    feed.add({"topic": "a/b"})
+    assert received(feed, replace(FROM_START, topic=Topics.ALL)) == [2, 3]
+    with pytest.raises(InvalidConfiguration):
+        feed.groups.byte_stream(replace(FROM_START, topic="u"))
+
+
+def test_a_file_dated_long_ago_is_delivered_once(feed):
+    feed.add({}, day=60)
+    assert received(feed, FROM_START) == [1]
+    feed.add({}, day=30)
+    feed.add({}, day=60)
+    assert (received(feed, FROM_START), received(feed, FROM_START)) == ([2, 3], [])
+
+
+def test_the_two_batch_counts_of_the_query_give_different_batches(spark, feed, tmp_path):
+    for _ in range(10):
+        feed.add({"topic": "notice"})
+    (tmp_path / "batch_messages.parquet").symlink_to(feed.groups.log.path)
+    folders = {name.rpartition("/")[0] for name in batched_text(spark, str(tmp_path)).inputFiles()}
+    assert bag(folder.split("/")[-2] for folder in folders) == {"to-5": 2, "to-2": 5}
+
+
 def test_the_newest_offset_is_fixed_at_the_first_start(feed):
     latecomer = AttributeReceiver("latecomer", Topics.ALL)
     feed.add({"seq": 100}, {"topic": "u", "seq": 5})
@@ -138,13 +178,13 @@ def test_the_filter_reaches_the_scan_when_asked(feed, at_source):
     receiver = replace(FROM_START, filter_at_source=at_source).with_tids(["a", "b", "a", None])
     batches = []
     stream = feed.groups.byte_stream(receiver).select("seq")
-    query = StreamJob(stream, lambda rows, _: batches.append(bag(rows))).start()
+    running = StreamJob(stream, lambda rows, _: batches.append(bag(rows))).start()
     try:
-        query.processAllAvailable()
+        running.catch_up()
         with redirect_stdout(io.StringIO()) as plan:
-            query.explain()
+            running.queries[0].explain()
     finally:
-        query.stop()
+        running.stop()
     assert batches == [bag([1, 4])]
     assert ("In(tid, [a,b])" in plan.getvalue()) == at_source
     assert "ReadSchema: struct<seq:bigint,topic:string,tid:string>" in plan.getvalue()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from quayside import (
 )
 from quayside.functions.line_format import LineFormat
 from quayside.operators.compaction import compact
+from quayside.operators.upsert import number_ranges
 from quayside.streaming.landing import land_lines, land_records, land_typed_rows
 from quayside.streaming.merging import merge_buses, merged_table
 from quayside.streaming.relays import Route, fan_out, relay_text
@@ -155,6 +157,68 @@ def test_compaction_between_crash_and_restart(groups, warehouse):
     assert len(data_files_of(table)) == 2
 
 
+@pytest.mark.parametrize("kind", ["landing", "merging"])
+def test_a_late_batch_fetches_no_more_partitions_than_an_early_one(feed, warehouse, kind):
+    for day in range(1, 6):
+        feed.add({"msg_id": day, "ts": datetime(2025, 3, day)})
+    stream, fetched = feed.groups.byte_stream(FILE_BY_FILE), []
+    if kind == "landing":
+        table = warehouse.create_table(record_table("archive", **BY_DAY_AND_TOPIC))
+        job = land_records(stream, table)
+    else:
+        table = warehouse.create_table(merged_table("merged"))
+        job = merge_buses({"a": stream}, table)
+
+    def counting(*names, listing=table.folders, **load):
+        folders = listing(*names, **load)
+        fetched[-1] += len(folders)
+        return folders
+
+    def handle(batch, batch_id):
+        fetched.append(0)
+        job.handle(batch, batch_id)
+
+    with mock.patch.object(table, "folders", counting):
+        StreamJob(job.subscription, handle).run_available()
+    assert len(fetched) == 5 and max(fetched) <= 1
+
+
+def test_landing_merges_its_settled_loads(groups, warehouse):
+    table = warehouse.create_table(record_table("archive", **BY_DAY_AND_TOPIC))
+    run_through_crash(land_records(groups.byte_stream(FILE_BY_FILE), table, compact_every=3))
+    assert stored(table, "payload") == bag(BODIES) and len(table.folders()) == 2
+
+
+def test_a_late_message_rewrites_only_its_own_day(feed, warehouse):
+    table = warehouse.create_table(traffic_table("traffic"))
+    job = track_hourly_traffic(feed.groups.byte_stream(FILE_BY_FILE), table)
+    feed.add(*({"sent_at": datetime(2025, 3, day)} for day in (1, 2, 3)))
+    job.run_available()
+    before = data_files_of(table)
+    feed.add({"sent_at": datetime(2025, 3, 2)})
+    job.run_available()
+    assert {file.parent.name for file in before ^ data_files_of(table)} == {"pri_part=p_20250302"}
+
+
+def test_another_topics_batch_between_crash_and_replay_doubles_nothing(feed, warehouse):
+    table = warehouse.create_table(traffic_table("traffic"))
+    for _ in range(2):
+        feed.add({}, {"topic": "u"})
+    first, second = (
+        track_hourly_traffic(feed.groups.byte_stream(replace(FILE_BY_FILE, topic=topic)), table)
+        for topic in "tu"
+    )
+    crash_after_second_batch(first)
+    second.run_available()
+    first.run_available()
+    assert stored(table, "topic", "n_messages") == bag([("t", 2), ("u", 2)])
+
+
+def test_one_old_key_adds_a_narrow_range(spark):
+    keys = spark.range(1_000_000, 1_000_500).union(spark.range(7, 8))
+    assert number_ranges(keys, "id") == [(7, 7), (1_000_000, 1_000_499)]
+
+
 def test_landing_needs_a_table_that_tracks_loads(groups, warehouse):
     table = warehouse.create_table(record_table("archive", primary=BY_NAME, sub=BY_NAME))
     with pytest.raises(errors.InvalidConfiguration):

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+from functools import partial
+from unittest import mock
+
 import pytest
 
 from quayside import (
@@ -11,8 +14,10 @@ from quayside import (
     Sender,
     Topic,
     errors,
+    files,
     reject_table,
 )
+from quayside.parallel import side_by_side
 from tests.feeds import FILE_BY_FILE, FROM_START
 from tests.helpers import bag, crashing_at, frame, stored
 
@@ -54,7 +59,22 @@ def test_offsets_are_unique_and_rise_from_send_to_send(spark, topic):
         Publisher(topic, STRICT).send_text(frame(spark, "number int", [number] * 20))
     sent = sorted(bag(topic.read().select("seq", "body")))
     assert [body for _, body in sent] == [b"0"] * 20 + [b"1"] * 20 + [b"2"] * 20
-    assert len(dict(sent)) == 60
+    assert [seq for seq, _ in sent] == list(range(60))
+
+
+def test_producers_that_send_at_once_share_no_offset_and_list_nothing(spark, tmp_path, topic):
+    def send():
+        Publisher(Topic(spark, f"{tmp_path}/bus", "out"), STRICT).send_text(spark.range(100))
+
+    with mock.patch.object(files, "matching", side_effect=AssertionError):
+        side_by_side(spark, [send] * 8)
+    assert bag(topic.read().select("seq")) == bag(range(800))
+
+
+def test_of_many_claims_to_a_name_exactly_one_succeeds(spark, tmp_path):
+    claims = [partial(files.claim, spark, f"{tmp_path}/name", str(number)) for number in range(16)]
+    (winner,) = (number for number, won in enumerate(side_by_side(spark, claims)) if won)
+    assert files.read_claim(spark, f"{tmp_path}/name") == str(winner)
 
 
 def test_a_repeated_send_id_leaves_the_files_as_they_are(spark, topic):
@@ -112,6 +132,28 @@ def test_an_unreachable_topic_stops_only_the_strict_sender(feed, topic, dead_let
     assert stored(dead_letters) == bag([("t", 1, "topic_unavailable", b"a")])
 
 
+class TestReplayDuringAnOutage:
+    @pytest.fixture(autouse=True)
+    def publisher(self, spark, topic, dead_letters):
+        publisher = Publisher(topic, LENIENT, dead_letters)
+        rows = frame(spark, "body binary", [b"1", b"2", b"123456"])
+        publisher.send_bytes(rows, "batch 1/2")
+        with mock.patch.object(topic, "path", f"{topic.path}-unreachable"):
+            publisher.send_bytes(rows, "batch 1/2")
+            publisher.send_bytes(frame(spark, "body binary", [b"3"]), "batch 2/2")
+        return publisher
+
+    def test_the_next_send_withdraws_letters_that_were_sent(self, spark, publisher, dead_letters):
+        publisher.send_bytes(frame(spark, "body binary", [b"4"]))
+        assert stored(dead_letters, "body") == bag([b"123456", b"3"])
+
+    def test_a_resend_leaves_each_message_in_the_topic_once(self, topic, dead_letters):
+        topic.max_body_bytes = None
+        Publisher(topic, STRICT).resend(dead_letters)
+        assert bodies(topic) == bag([b"1", b"2", b"123456", b"3"])
+        assert not stored(dead_letters)
+
+
 class TestResending:
     @pytest.fixture(autouse=True)
     def two_dead_letters(self, spark, topic, dead_letters):
