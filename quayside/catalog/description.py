@@ -79,6 +79,9 @@ class TableDescription:
 
     A table that ``tracks_loads`` keeps each append in folders of its own, so that repeating an
     append replaces it. Tables that streams write to need this to survive a restart.
+
+    ``partition_columns`` is only ever found, not asked for: a table that another tool made is
+    partitioned by some of its own columns.
     """
 
     name: str
@@ -90,6 +93,7 @@ class TableDescription:
     sub: Level | None = None
     field_delimiter: str = DEFAULT_DELIMITER
     tracks_loads: bool = False
+    partition_columns: tuple[str, ...] = ()
 
     @property
     def levels(self) -> tuple[Level, ...]:
@@ -102,12 +106,13 @@ class TableDescription:
     @property
     def name_columns(self) -> list[str]:
         """The Spark partition columns that hold the partition names, one for each level."""
-        return [self._unused(name) for name in NAME_COLUMNS[: len(self.levels)]]
+        return self.folder_columns[: len(self.levels)]
 
     @property
     def folder_columns(self) -> list[str]:
         """All Spark partition columns of the table."""
-        return self.name_columns + ([self._unused(LOAD_COLUMN)] if self.tracks_loads else [])
+        own = [*NAME_COLUMNS[: len(self.levels)], *([LOAD_COLUMN] if self.tracks_loads else [])]
+        return list(self.partition_columns or map(self._unused, own))
 
     def _unused(self, name: str) -> str:
         while name in self.column_names:

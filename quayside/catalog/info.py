@@ -29,7 +29,8 @@ class TableInfo(NamedTuple):
     @classmethod
     def of(cls, database: str, table: TableDescription, partitions: list[Partition]) -> TableInfo:
         file_format = FILE_FORMATS.get(table.file_format)
-        primary, sub = table.primary or Level(), table.sub or Level()
+        levels = [Level(field=column) for column in table.partition_columns] or table.levels
+        primary, sub, *_ = *levels, Level(), Level()
         return cls(
             db_name=database,
             tbl_name=table.name,

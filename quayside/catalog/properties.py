@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -43,15 +44,35 @@ def documents_in(entry: Mapping[str, Any], prefix: str) -> list[Any]:
     ]
 
 
+class _Memory(threading.local):
+    depth = 0
+    entry: dict[str, Any] | None = None
+
+
 class Properties:
-    """The documents of one table. Every call goes to the catalog; nothing is cached."""
+    """The documents of one table. Every call goes to the catalog, unless ``remembering``."""
 
     def __init__(self, spark: SparkSession, sql_name: str):
         self._spark = spark
         self._sql_name = sql_name
+        self._memory = _Memory()
+
+    @contextmanager
+    def remembering(self) -> Iterator[None]:
+        """Within the block, this thread asks the catalog once, and again after its own changes."""
+        self._memory.depth += 1
+        try:
+            yield
+        finally:
+            self._memory.depth -= 1
+            if not self._memory.depth:
+                self._memory.entry = None
 
     def starting_with(self, prefix: str) -> list[Any]:
-        return documents_in(catalog_entry(self._spark, self._sql_name), prefix)
+        entry = self._memory.entry or catalog_entry(self._spark, self._sql_name)
+        if self._memory.depth:
+            self._memory.entry = entry
+        return documents_in(entry, prefix)
 
     def put(self, documents: Mapping[str, Any]) -> None:
         if documents:
@@ -62,5 +83,6 @@ class Properties:
             self._alter(f"UNSET TBLPROPERTIES IF EXISTS ({listed})")
 
     def _alter(self, change: str) -> None:
+        self._memory.entry = None
         with CHANGING:
             self._spark.sql(f"ALTER TABLE {self._sql_name} {change}")

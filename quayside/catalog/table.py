@@ -7,25 +7,24 @@ partition exists whether or not it holds rows; a *folder* exists only once rows
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import asdict, replace
 from itertools import batched, pairwise
+from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from quayside.catalog import properties
 from quayside.catalog.description import BY_NAME, Level, TableDescription, columns_of
 from quayside.catalog.info import TableInfo
 from quayside.catalog.partitions import DEFAULT, DEFAULT_NAME, PRIMARY, RANGE, SUB, Partition
-from quayside.errors import (
-    InvalidPartition,
-    PartitionExists,
-    PartitionNotFound,
-    SchemaMismatch,
-    TableNotFound,
-)
+from quayside.errors import InvalidPartition, PartitionExists, PartitionNotFound, SchemaMismatch
 from quayside.functions.delimited import DEFAULT_DELIMITER
+from quayside.functions.literals import is_one_of
 from quayside.naming import digest, folder_name, quoted
 from quayside.plans.routing import ascending_claims, ranks
 
@@ -50,18 +49,15 @@ def _key(partition: Partition) -> str:
 
 
 class Table:
-    """A handle on an existing table. Tables made by other means count as unpartitioned."""
+    """A handle on an existing table, as a warehouse or an address gives it."""
 
-    def __init__(self, spark: SparkSession, database: str, name: str):
+    def __init__(self, spark: SparkSession, database: str, name: str, entry: dict[str, Any]):
         self.spark = spark
         self.database = database
         self.name = name
         self.sql_name = quoted(database, name)
-        if not spark.catalog.tableExists(self.sql_name):
-            raise TableNotFound(f"there is no table {self}")
         self.properties = properties.Properties(spark, self.sql_name)
 
-        entry = properties.catalog_entry(spark, self.sql_name)
         layout = next(iter(properties.documents_in(entry, "layout")), {})
         levels = [Level(*level) for level in layout.get("levels", [])]
         tracks_loads = layout.get("tracks_loads", False)
@@ -164,6 +160,14 @@ class Table:
         for level in {partition.level for partition in flagged}:
             self.flag_strays(level, [one.name for one in flagged if one.level == level])
 
+    def declare_exactly_like(self, source: Table) -> None:
+        """Replace all declarations by another table's. Only its own rows may be stored here."""
+        wanted = {_key(one): (at, asdict(one)) for at, one in enumerate(source.partitions(), 1)}
+        with properties.CHANGING:
+            surplus = {_key(partition) for partition in self.partitions()} - wanted.keys()
+            self.properties.put(wanted)
+            self.properties.discard(surplus)
+
     def _make_room(self, level: int, new: list[Partition]) -> None:
         """Check new partitions of a level, and flag the filled ones whose values they take."""
         kind = self.level(level).kind
@@ -207,7 +211,7 @@ class Table:
             return
         dropped = self._declared(names, level)
         if level in range(len(self.description.levels)):
-            folder_names = {partition.folder for partition in dropped}
+            folder_names = {self.folder_of(partition.name) for partition in dropped}
             self.drop_folders(one for one in self.folders() if one[level] in folder_names)
         self.properties.discard({_key(partition) for partition in dropped})
 
@@ -225,6 +229,18 @@ class Table:
         else:
             self.spark.sql(f"TRUNCATE TABLE {self.sql_name}")
 
+    def folder_of(self, name: str) -> str:
+        """The value that stands for a partition name in its folder column."""
+        return folder_name(name)
+
+    def lies_in(self, position: int, folder_names: Collection[str]) -> Column:
+        """Whether one of the folder columns has one of the values. This test prunes partitions."""
+        return is_one_of(self.description.folder_columns[position], folder_names)
+
+    def swapping_folders(self) -> AbstractContextManager:
+        """A block in which an overwrite replaces only the folders that get rows."""
+        return nullcontext()
+
     def selection(self, pri_parts: Names, sub_parts: Names) -> dict[int, set[str]]:
         """The folder names that two lists of partition names ask for, by restricted level."""
         selected = {}
@@ -232,7 +248,7 @@ class Table:
             if names is not None:
                 self.level(level)
                 listed = [names] if isinstance(names, str) else names
-                selected[level] = {folder_name(name) for name in listed}
+                selected[level] = {self.folder_of(name) for name in listed}
         return selected
 
     def folders(
@@ -248,7 +264,8 @@ class Table:
         single = {at: min(names) for at, names in selected.items() if len(names) == 1}
         narrowed = self._partition_clause(single.items()) if single else ""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name} {narrowed}").collect()
-        folders = [tuple(step.split("=")[1] for step in path.split("/")) for (path,) in listed]
+        paths = (path.split("/") for (path,) in listed)
+        folders = [tuple(unquote(step.split("=")[1]) for step in steps) for steps in paths]
         return [one for one in folders if all(one[at] in names for at, names in selected.items())]
 
     def path_of(self, folder: Sequence[str]) -> str:
@@ -263,5 +280,9 @@ class Table:
 
     def _partition_clause(self, values: Iterable[tuple[int, str]]) -> str:
         columns = self.description.folder_columns
-        tests = (f"{quoted(columns[position])} = '{value}'" for position, value in values)
+        tests = (f"{quoted(columns[at])} = {self._folder_sql(value)}" for at, value in values)
         return f"PARTITION ({', '.join(tests)})"
+
+    def _folder_sql(self, value: str) -> str:
+        """A partition clause takes only plain literals, and ``${`` would start a variable."""
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"

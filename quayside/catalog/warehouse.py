@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
 from quayside.catalog import properties
 from quayside.catalog.description import FILE_FORMATS, TableDescription
+from quayside.catalog.foreign import open_table
 from quayside.catalog.info import TableInfo
 from quayside.catalog.table import Table, layout_of
 from quayside.errors import InvalidDescription, TableExists
@@ -40,7 +43,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A handle on a table, which must exist."""
-        return Table(self.spark, self.database, name)
+        return open_table(self.spark, self.database, name)
 
     def table_exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(quoted(self.database, name))
@@ -51,7 +54,7 @@ class Warehouse:
         if self.table_exists(description.name):
             raise TableExists(f"{self.database}.{description.name} already exists")
         self.create_database()
-        self._create(description)
+        self._create(replace(description, partition_columns=()))
         return self.table(description.name)
 
     def ensure_table(self, description: TableDescription) -> Table:

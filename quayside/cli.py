@@ -14,12 +14,17 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.catalog.partitions import PRIMARY
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration, QuaysideError
 from quayside.operators import compaction, replication, rerouting, retention, statistics
+from quayside.operators.archiving import archive_partitions
 from quayside.operators.backfill import Backfill
+from quayside.operators.erasure import Erasure
+from quayside.operators.history import fold_snapshot
+from quayside.operators.profiling import profile_columns
 from quayside.operators.upsert import upsert
 from quayside.plans.file_spans import rows_by_day
 from quayside.queries import all_queries
@@ -53,7 +58,11 @@ def copy(spark: SparkSession, source: str, target: str, append: bool) -> None:
 
 
 def roll_over(spark: SparkSession, source: str, table: str, day: date, keep_days: int) -> None:
-    """Load one day into its own partition, and drop the partitions past their retention."""
+    """Load one day into its own partition, and drop the partitions past their retention.
+
+    ``{day}`` in the source stands for the day, so that a night reads only its own delivery.
+    """
+    source = source.replace("{day}", day.isoformat())
     target, rows = _whole_table(spark, table), _rows_at(spark, source)
     if TableAddress.of(source) is None:
         rows = rows_by_day(rows, target.field(PRIMARY).name, [day])[day]
@@ -88,6 +97,28 @@ def sync(spark: SparkSession, source: str, target: str) -> None:
     print(json.dumps(dict(found.groupBy("state").count().collect()), sort_keys=True))
 
 
+def retire(spark: SparkSession, source: str, target: str, before: date) -> None:
+    """Move the day partitions before a day to an archive table, and print the bytes freed."""
+    freed = archive_partitions(_whole_table(spark, source), _whole_table(spark, target), before)
+    print(f"freed {freed} bytes")
+
+
+def fold(spark: SparkSession, source: str, snapshot: str, target: str) -> None:
+    """Bring a history table up to date with one snapshot partition of a table."""
+    fold_snapshot(_whole_table(spark, target), _whole_table(spark, source), snapshot)
+
+
+def erase(spark: SparkSession, keys: str, table: str, key: str) -> None:
+    """Erase the rows whose key column has one of the values listed at an address."""
+    erasure = Erasure(load_frame(spark, keys).select(key))
+    print(f"rewrote {erasure.apply(_whole_table(spark, table), F.col(key))} folders")
+
+
+def profile(spark: SparkSession, table: str, target: str) -> None:
+    """Save the null counts, distinct counts and ranges of a table's columns, per partition."""
+    store_frame(profile_columns(_whole_table(spark, table)), target)
+
+
 def archive(
     spark: SparkSession, log: str, table: str, progress: str, group: str, topics: list[str] | None
 ) -> None:
@@ -152,6 +183,14 @@ def _parser() -> argparse.ArgumentParser:
     command(reroute, "table")
     command(backfill, "source", "target")
     command(sync, "source", "target")
+    command(fold, "source", "snapshot", "target")
+    command(profile, "table", "target")
+
+    option = command(retire, "source", "target").add_argument
+    option("--before", type=date.fromisoformat, required=True, help="the first day that stays")
+
+    option = command(erase, "keys", "table").add_argument
+    option("--key", required=True, help="the column, in both, that holds the key")
 
     option = command(copy, "source", "target").add_argument
     option("--append", action="store_true", help="add to the target instead of replacing it")

@@ -34,6 +34,16 @@ def usual_pattern(data_type: T.DataType) -> str | None:
     return None
 
 
+def lossless_pattern(data_type: T.DataType) -> str | None:
+    """Like :func:`usual_pattern`, but with any number of decimals that the type can hold."""
+    match data_type:
+        case T.DecimalType(scale=scale):
+            return rf"-?[0-9]+(\.[0-9]{{0,{scale}}}0*)?"
+        case T.TimestampType() | T.TimestampNTZType():
+            return rf"{_DATE} {_TIME}(\.[0-9]{{1,6}}0*)?"
+    return usual_pattern(data_type)
+
+
 def matches_in_full(text: Column, pattern: str) -> Column:
     # Unlike "$", "\z" doesn't let a final line break through.
     return text.rlike(rf"\A(?:{pattern})\z")

@@ -11,7 +11,7 @@ from quayside.errors import InvalidConfiguration
 from quayside.plans.bounded import collect_metadata
 from quayside.plans.placement import with_partition_names
 from quayside.scratch import frozen
-from quayside.sources.folders import scan, scan_folders, write_folders
+from quayside.sources.folders import require_folders, scan, scan_folders, write_folders
 
 SAME, DIFFERS, MISSING, SURPLUS = "same", "differs", "missing", "surplus"
 
@@ -31,13 +31,14 @@ def compare_tables(source: Table, replica: Table) -> DataFrame:
 
 
 def sync_replica(source: Table, replica: Table) -> DataFrame:
-    """Give the replica the source's rows and any declarations that it lacks, without a shuffle.
+    """Give the replica the source's rows and exactly its declarations, without a shuffle.
 
     Returns what :func:`compare_tables` found beforehand. Equal partitions are not written.
     """
     states = frozen(_states(source, replica))
     unequal = states.where(F.col("state") != SAME).drop("state")
     stale = {tuple(row) for row in collect_metadata(unequal, f"partitions of {source}")}
+    found = _with_names(states, source, replica)
     replica.declare_like(source)
     if stale:
         depth = len(source.description.levels)
@@ -46,10 +47,13 @@ def sync_replica(source: Table, replica: Table) -> DataFrame:
             for table in (source, replica)
         )
         write_folders(scan_folders(source, fresh), replica, replacing=outdated)
-    return _with_names(states, source, replica)
+    replica.declare_exactly_like(source)
+    return found
 
 
 def _states(source: Table, replica: Table) -> DataFrame:
+    require_folders(source)
+    require_folders(replica)
     replica.require_layout(source.description)
     name_columns = source.description.name_columns
     if not name_columns:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,10 +17,13 @@ from quayside.functions.delimited import field_at
 from quayside.functions.parsing import matches_in_full, usual_pattern
 from quayside.functions.times import day_name, falls_on
 from quayside.plans.pruning import partitions_below
+from quayside.scratch import new_folder
 from quayside.sources.frames import save_frame
 
 KEEP_DAYS = 7
 
+_DAY = "_day"
+
 
 def roll_over(
     table: Table, source: DataFrame, run_day: date, keep_days: int = KEEP_DAYS
@@ -31,15 +36,30 @@ def roll_over(
     if keep_days < 1:
         raise InvalidConfiguration("at least the run day has to be kept")
     name, next_day = day_name(run_day), run_day + timedelta(days=1)
-    table.declare(range_partition(name, next_day), if_missing=True)
-    save_frame(source.where(falls_on(table.field(PRIMARY), run_day)), table, name, verify=True)
-
-    first_kept = next_day - timedelta(days=keep_days)
-    expired = partitions_below(table, PRIMARY, first_kept)
-    table.drop_partitions(expired)
+    with table.properties.remembering():
+        table.declare(range_partition(name, next_day), if_missing=True)
+        save_frame(source.where(falls_on(table.field(PRIMARY), run_day)), table, name, verify=True)
+        expired = partitions_below(table, PRIMARY, next_day - timedelta(days=keep_days))
+        table.drop_partitions(expired)
     return expired
 
 
+@contextmanager
+def split_by_day(
+    source: DataFrame, field: str, days: Collection[date]
+) -> Iterator[dict[date, DataFrame]]:
+    """Each day's rows in a folder of their own, so that catching up reads the source only once."""
+    spark, day = source.sparkSession, F.col(_DAY)
+    dated = source.withColumn(_DAY, F.col(field).cast("date")).where(day.isin(*days))
+    folder = new_folder(spark, "days")
+    try:
+        dated.write.partitionBy(_DAY).parquet(folder.path, mode="append")
+        written = spark.read.schema(dated.schema).parquet(folder.path)
+        yield {one: written.where(day == one).drop(_DAY) for one in days}
+    finally:
+        folder.remove()
+
+
 def expired_partitions(dump: DataFrame, cutoff: date) -> DataFrame:
     """From a catalog dump of ``tbl_name`` and ``part_text``, the day partitions that can go.
 

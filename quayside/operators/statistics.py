@@ -42,10 +42,12 @@ def row_counts(
 def declared_row_counts(table: Table, level: int = PRIMARY) -> DataFrame:
     """``n_rows`` for every declared partition of a level, empty ones included."""
     column = table.description.name_columns[level]
-    declared = [(partition.folder, 0) for partition in table.partitions(level)]
-    zeros = metadata_frame(table.spark, declared, f"{column} string, weight int").coalesce(1)
-    weights = scan(table).select(column, F.lit(1).alias("weight")).unionByName(zeros)
-    return with_partition_names(weights.groupBy(column).agg(F.sum("weight").alias("n_rows")), table)
+    ones = scan(table).select(F.col(column).cast("string"), F.lit(1).alias("weight"))
+    with table.properties.remembering():
+        declared = [(table.folder_of(partition.name), 0) for partition in table.partitions(level)]
+        zeros = metadata_frame(table.spark, declared, f"{column} string, weight int").coalesce(1)
+        counts = ones.union(zeros).groupBy(column).agg(F.sum("weight").alias("n_rows"))
+        return with_partition_names(counts, table)
 
 
 def table_size(
@@ -58,8 +60,14 @@ def table_size(
 def data_files(
     table: Table, pri_parts: Collection[str] = (), sub_parts: Collection[str] = ()
 ) -> DataFrame:
-    """One row per data file, with its folder columns and ``n_bytes``. No file is opened."""
+    """One row per data file, with its folder columns and ``n_bytes``. No column is read."""
     columns = table.description.folder_columns
+    if table.description.partition_columns:
+        # Another tool may have put a partition anywhere, so the table's own scan finds its files.
+        rows = scan(table, pri_parts or None, sub_parts or None)
+        file = rows.metadataColumn("_metadata")
+        found = rows.select(*columns, file.file_size.alias("n_bytes"), file.file_path).distinct()
+        return found.select(*columns, "n_bytes")
     folders = table.folders(pri_parts or None, sub_parts or None)
     schema = ", ".join([_FILE_STATUS, *(f"{column} string" for column in columns)])
     reader = table.spark.read.format("binaryFile").schema(schema)
@@ -73,10 +81,12 @@ def data_files(
     return listed.select(*columns, F.col("length").alias("n_bytes"))
 
 
-def file_sizes(table: Table) -> DataFrame:
+def file_sizes(
+    table: Table, pri_parts: Collection[str] = (), sub_parts: Collection[str] = ()
+) -> DataFrame:
     """``n_files`` and ``n_bytes`` per partition that has data files."""
     sizes = (
-        data_files(table)
+        data_files(table, pri_parts, sub_parts)
         .groupBy(*table.description.name_columns)
         .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from quayside.naming import quoted
 from quayside.plans.bounded import MAX_BROADCAST_BYTES
 from quayside.scratch import new_folder
 
@@ -13,6 +15,12 @@ _BYTES_PER_VALUE = 16
 _PIECES_PER_SHARE = 16
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """Something to spread rows by that have no id: a hash of their plain columns."""
+    plain = (quoted(one.name) for one in rows.schema if isinstance(one.dataType, AtomicType))
+    return F.xxhash64(*plain)
+
+
 class Lookup:
     """A frame with at most one row per key, written out once and then joined many times.
 

@@ -68,6 +68,8 @@ def place_by_own_name(frame: DataFrame, column: str) -> DataFrame:
 
 def with_partition_names(frame: DataFrame, table: Table) -> DataFrame:
     """Turn the folder names in a frame's name columns back into partition names."""
+    if table.description.partition_columns:
+        return frame
     columns = table.description.name_columns
     declared = table.partitions() if set(columns) & set(frame.columns) else []
     for level, column in enumerate(columns):

@@ -22,6 +22,7 @@ from quayside.catalog.partitions import (
 from quayside.catalog.table import Table
 from quayside.functions.line_format import LineField, LineFormat
 from quayside.functions.parsing import IDENTIFIER
+from quayside.functions.times import day_name_of
 from quayside.operators.loading import load_table
 from quayside.queries.workspace import Workspace
 from quayside.sources.frames import save_frame
@@ -118,3 +119,10 @@ def stored_by_own_names(work: Workspace, source_name: str, table_name: str | Non
     columns = columns_of(rows.drop(*NAME_COLUMNS).schema)
     description = TableDescription(table_name or source_name, columns, **TWO_NAMED_LEVELS)
     return load_table(rows, work.warehouse, description)
+
+
+def stored_by_load_day(work: Workspace, rows: DataFrame, table_name: str) -> Table:
+    """Rows with a ``loaded_at``, as a table with a primary partition for each day of it."""
+    description = TableDescription(table_name, columns_of(rows.schema), **ONE_NAMED_LEVEL)
+    named = rows.withColumn("pri_part", day_name_of(rows["loaded_at"]))
+    return load_table(named, work.warehouse, description)

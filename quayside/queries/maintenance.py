@@ -14,10 +14,9 @@ from quayside.operators.compaction import compact
 from quayside.operators.loading import load_table
 from quayside.operators.migration import migrate_table
 from quayside.operators.rerouting import split_default_partitions
-from quayside.operators.retention import roll_over
+from quayside.operators.retention import roll_over, split_by_day
 from quayside.operators.statistics import declared_row_counts, file_sizes, row_counts
 from quayside.operators.upsert import upsert
-from quayside.plans.file_spans import rows_by_day
 from quayside.queries.layouts import (
     AREAS,
     DEFAULTS,
@@ -51,11 +50,11 @@ def nightly_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     description = activity_description(work, "last_week", primary=by_range("loaded_at"))
     table = work.warehouse.create_table(description)
     run_days = [date(2025, 3, day) for day in sorted([*range(1, 15), 10])]
-    deliveries = rows_by_day(work.source("activity_log"), "loaded_at", run_days)
     counts = {}
-    for run_day in run_days:
-        roll_over(table, deliveries[run_day], run_day)
-        counts[run_day] = frozen(declared_row_counts(table))
+    with split_by_day(work.source("activity_log"), "loaded_at", run_days) as deliveries:
+        for run_day in run_days:
+            roll_over(table, deliveries[run_day], run_day)
+            counts[run_day] = frozen(declared_row_counts(table))
     return labelled("run_day", counts)
 
 

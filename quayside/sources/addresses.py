@@ -17,6 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
+from quayside.catalog.foreign import open_table
 from quayside.catalog.table import Table
 from quayside.errors import InvalidConfiguration, raising_refusals
 from quayside.functions.delimited import DEFAULT_DELIMITER
@@ -54,7 +55,7 @@ class TableAddress(NamedTuple):
         return self.pri_parts is None and self.sub_parts is None
 
     def table(self, spark: SparkSession) -> Table:
-        return Table(spark, self.database, self.name)
+        return open_table(spark, self.database, self.name)
 
     def single_names(self) -> list[str | None]:
         """The one name of each level, as a save needs it."""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from quayside import files
 from quayside.catalog.table import Folder, Names, Table
 from quayside.errors import InvalidConfiguration, raising_refusals
-from quayside.functions.literals import is_one_of
 from quayside.plans.bounded import collect_metadata
 from quayside.plans.placement import in_folders
 
@@ -23,6 +22,8 @@ BASE_LOAD = "base"
 
 
 def require_folders(table: Table) -> None:
+    if table.description.partition_columns:
+        raise InvalidConfiguration(f"{table} was made by another tool, which has to maintain it")
     if not table.description.folder_columns:
         raise InvalidConfiguration(f"{table} must be partitioned or track loads")
 
@@ -42,7 +43,7 @@ def scan(table: Table, pri_parts: Names = None, sub_parts: Names = None) -> Data
     """The placed rows of the named partitions. No other folder is listed or opened."""
     rows = table.spark.table(table.sql_name)
     for level, folder_names in table.selection(pri_parts, sub_parts).items():
-        rows = rows.where(is_one_of(table.description.name_columns[level], folder_names))
+        rows = rows.where(table.lies_in(level, folder_names))
     return rows
 
 
@@ -79,9 +80,9 @@ def write_folders(
     spark = table.spark
     # Spark doesn't tell which folders it swapped, but those that it didn't still have their files.
     old_files = {folder: files.any_data_file(spark, table.path_of(folder)) for folder in replacing}
-    ordered = placed.select(*table.schema.names, *table.description.folder_columns)
-    with raising_refusals():
-        ordered.write.insertInto(table.sql_name, overwrite=not append)
+    columns = dict.fromkeys([*table.schema.names, *table.description.folder_columns])
+    with raising_refusals(), table.swapping_folders():
+        placed.select(*columns).write.insertInto(table.sql_name, overwrite=not append)
     table.drop_folders(
         folder for folder, file in old_files.items() if file and files.exists(spark, file)
     )

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from quayside import files
 from quayside.catalog.description import BY_NAME, NAME_COLUMNS
+from quayside.catalog.foreign import NULL_NAME
 from quayside.catalog.partitions import PRIMARY
 from quayside.catalog.table import Names, Table
-from quayside.errors import InvalidConfiguration, SchemaMismatch, raising_refusals
+from quayside.errors import (
+    InvalidConfiguration,
+    SchemaMismatch,
+    UnroutableRows,
+    raising_refusals,
+    refuse,
+)
 from quayside.naming import folder_name
 from quayside.plans.placement import locate, place, place_by_own_name, with_partition_names
 from quayside.plans.pruning import partitions_for_range, within
@@ -30,8 +37,8 @@ def read_frame(
     none. Names match whole and exactly; an unknown one adds nothing.
     """
     name_columns = table.description.name_columns if with_names else []
-    rows = scan(table, pri_parts, sub_parts).select(*table.schema.names, *name_columns)
-    return with_partition_names(rows, table)
+    columns = dict.fromkeys([*table.schema.names, *name_columns])
+    return with_partition_names(scan(table, pri_parts, sub_parts).select(*columns), table)
 
 
 def read_range(
@@ -134,7 +141,29 @@ def place_rows(
     any_name: bool = False,
 ) -> DataFrame:
     """The frame in the table's types, with the folder of each row at every level."""
-    names = names or {}
+    if table.description.partition_columns:
+        return _place_in_own_columns(frame, table, names or {}, verify)
+    with table.properties.remembering():
+        return _place_as_declared(frame, table, names or {}, verify, any_name)
+
+
+def _place_in_own_columns(
+    frame: DataFrame, table: Table, names: dict[int, str], verify: bool
+) -> DataFrame:
+    for level, name in names.items():
+        table.level(level)
+        column = table.description.name_columns[level]
+        value = F.lit(None if name == NULL_NAME else name).cast(table.schema[column].dataType)
+        if verify:
+            fault = refuse(UnroutableRows, f"a row doesn't belong in partition {name} of {table}")
+            value = F.when(value.eqNullSafe(F.col(column)), value).otherwise(fault)
+        frame = frame.withColumn(column, value)
+    return _conform(frame, table)
+
+
+def _place_as_declared(
+    frame: DataFrame, table: Table, names: dict[int, str], verify: bool, any_name: bool
+) -> DataFrame:
     folders = {level: table.partition(name, level).folder for level, name in names.items()}
     rows = _conform(frame, table)
     for level, column in enumerate(table.description.name_columns):
@@ -159,7 +188,7 @@ def _conform(frame: DataFrame, table: Table) -> DataFrame:
         raise SchemaMismatch(f"for {table}, columns {missing} are missing and {surplus} unknown")
     wanted = table.schema.toNullable()
     for column in name_columns:
-        if column in frame.columns:
+        if column in frame.columns and column not in expected:
             wanted.add(column, "string")
     ordered = frame.select(*wanted.names)
     # Converting rebuilds every array outside generated code, even one that has the right type.

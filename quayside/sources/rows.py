@@ -4,7 +4,7 @@ A *row table* stores each row as one delimited ``line``, so its rows may differ
 fields. Lines are kept in a columnar file format, where a line break in a field does no harm.
 
 A typed table of plain columns can be read and saved as rows too. Its fields are its columns as
-text, an empty field standing for null.
+text, an empty field standing for null. A field that its column would round or complete is refused.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from quayside.catalog.description import NAME_COLUMNS, ColumnDescription, TableDescription
 from quayside.catalog.table import Names, Table
-from quayside.errors import UnsavableFields, refuse
+from quayside.errors import InvalidConfiguration, UnsavableFields, refuse
 from quayside.functions import delimited
+from quayside.functions.parsing import lossless_pattern, parse_strictly
 from quayside.plans.fences import with_columns_once
 from quayside.sources.columns import content_column
 from quayside.sources.frames import read_frame, save_frame
@@ -88,6 +89,8 @@ def stored_form(
         checked = checked.when(F.size(fields) != len(schema), fault)
         columns = [_typed(F.get("_fields", at), column) for at, column in enumerate(schema)]
         return with_columns_once(rows, _fields=checked.otherwise(fields)).select(*columns, *names)
+    if not delimiter:
+        raise InvalidConfiguration("fields joined without a delimiter couldn't be read back")
     if lossless:
         fault = refuse(UnsavableFields, "a row is empty or a field holds the delimiter")
         checked = checked.when(delimited.join_status(fields, delimiter) != delimited.OK, fault)
@@ -96,5 +99,5 @@ def stored_form(
 
 def _typed(text: Column, column: StructField) -> Column:
     fault = refuse(UnsavableFields, f"a field is no value of column {column.name}")
-    value = F.coalesce(text.try_cast(column.dataType), fault)
-    return F.when(text != "", value).alias(column.name)
+    value = parse_strictly(text, column.dataType, lossless_pattern(column.dataType))
+    return F.when(text != "", F.coalesce(value, fault)).alias(column.name)

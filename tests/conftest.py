@@ -48,7 +48,9 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
+    return str(Path(folder, "sf0.01"))
 
 
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])

@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside import Table, read_frame
 from quayside.plans.bounded import metadata_frame
@@ -96,6 +97,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_equals_sql(rows: DataFrame, data_dir: str, sql: str) -> None:
     expected = run_sql(data_dir, sql)
-    assert rows.columns == expected.column_names
+    columns = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert rows.dtypes == [(column.name, column.dataType.simpleString()) for column in columns]
     found, wanted = bag(rows), bag(expected)
     assert found == wanted, f"surplus {[*found - wanted][:5]}, missing {[*wanted - found][:5]}"

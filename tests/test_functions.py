@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -202,3 +203,11 @@ class TestLineFormat:
         lines = spark.range(3).select(F.col("id").cast("string").alias("line"))
         good = self.FORMAT.parse(lines, "line").where("status = 'good'")
         assert plan_of(good).count("split(") == 1
+
+
+def test_mending_replaces_what_python_replaces(spark):
+    # The byte sequences are made up for the test, around the limits of well-formed UTF-8.
+    limits = bytes.fromhex("41 80 8F 90 9F A0 BF C0 C2 E0 E4 ED F0 F4 FF")
+    bodies = [bytes(four) for four in product(limits, repeat=4)]
+    found = evaluate(spark, "binary", bodies, text.mend_utf8)
+    assert found == [body.decode(errors="replace") for body in bodies]

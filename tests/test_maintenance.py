@@ -21,10 +21,12 @@ from quayside import (
     list_partition,
     range_partition,
     read_frame,
+    read_range,
     row_count,
     save_frame,
     table_size,
 )
+from quayside.catalog import properties
 from quayside.operators import backfill, migration
 from quayside.operators.compaction import compact
 from quayside.operators.loading import load_table
@@ -251,3 +253,21 @@ def test_rollover_catches_up_on_retention_after_missed_nights(spark, warehouse):
     assert dropped == [[], [], [], [], ["p_20250301", "p_20250302"]]
     kept = [(date(2025, 3, 3), "p_20250303"), (date(2025, 3, 5), "p_20250305")]
     assert stored(table) == bag(kept)
+
+
+def test_a_synced_replica_answers_ranges_as_its_source_does(spark, warehouse, events):
+    replica = warehouse.create_table(event_table("replica"))
+    sync_replica(events, replica)
+    events.drop_partitions(["early", "late"])
+    events.declare(range_partition("early", 5))
+    save_frame(event_rows(spark, [(7, 7, "a"), (8, 15, "a")]), events, overwrite=False)
+    sync_replica(events, replica)
+    assert replica.partitions() == events.partitions()
+    for day, found in ((7, (7, 7, "a")), (15, (8, 15, "a"))):
+        assert bag(read_range(replica, day, day)) == bag([found])
+
+
+def test_a_save_fetches_the_declarations_once(spark, events):
+    with mock.patch.object(properties, "catalog_entry", wraps=properties.catalog_entry) as fetch:
+        save_frame(event_rows(spark, EVENTS), events)
+    assert fetch.call_count == 1

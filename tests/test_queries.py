@@ -15,8 +15,10 @@ from quayside.queries import (
     frame_reads,
     maintenance,
     partition_commands,
+    publishing,
     record_tables,
     routing,
+    stewardship,
     table_commands,
 )
 from quayside.queries.layouts import PLACED_ACTIVITY_SQL
@@ -131,3 +133,94 @@ def test_described_tables(spark, data_dir):
         ]
     )
     assert result.dropna(subset=["db_name", "input_format", "output_format"]).count() == 2
+
+
+def test_mended_text(spark, data_dir):
+    bodies = bag(run_sql(data_dir, "SELECT body FROM bus_messages WHERE topic = 'app_log'"))
+    texts = (body.decode(errors="replace") for body in bodies.elements())
+    expected = [("b_relay", "app_mended", text, len(text.encode())) for text in texts]
+    assert bag(publishing.mended_text(spark, data_dir)) == bag(expected)
+
+
+def test_received_from_shared_topic(spark, data_dir):
+    result = publishing.received_from_shared_topic(spark, data_dir)
+    sql = """
+        SELECT 'b_shared' AS bid, 'log_line' AS tid, hex(encode(line)) AS body_hex FROM row_lines
+        UNION ALL SELECT 'b_shared', 'reading', hex(payload) FROM binary_records
+        UNION ALL SELECT 'b_shared', 'ops_copy', hex(body)
+                  FROM bus_messages WHERE topic = 'ops_text'
+    """
+    assert_equals_sql(result.drop("seq"), data_dir, sql)
+    offsets = bag(result.select("seq"))
+    assert offsets == bag(range(offsets.total()))
+
+
+def test_foreign_table_stages(spark, data_dir):
+    result = stewardship.foreign_table_stages(spark, data_dir)
+    sql = """
+        WITH found AS (
+            SELECT coalesce(nullif(pri_part, ''), 'default') AS p,
+                   coalesce(nullif(sub_part, ''), 'default') AS s, balance
+            FROM account_snapshots
+        ),
+        newest AS (SELECT s, balance FROM found WHERE p = 'p_20250314'),
+        pair AS (
+            FROM found WHERE (p, s) <> ('p_20250308', 'business')
+            UNION ALL SELECT 'p_20250308', * FROM newest WHERE s = 'business'
+        ),
+        stages AS (
+            SELECT 'found' AS stage, * FROM found
+            UNION ALL SELECT 'pair', * FROM pair
+            UNION ALL SELECT 'primary', * FROM pair WHERE p <> 'p_20250301'
+            UNION ALL SELECT 'primary', 'p_20250301', * FROM newest WHERE s IN ('personal', 'trial')
+            UNION ALL SELECT 'table', * FROM found WHERE p = 'p_20250308'
+        )
+        SELECT stage, p AS pri_part, s AS sub_part, count(*) AS n_rows,
+               sum(balance)::DECIMAL(22, 2) AS total_balance
+        FROM stages GROUP BY ALL
+    """
+    assert_equals_sql(result.where("n_bytes > 0").drop("n_bytes"), data_dir, sql)
+
+
+def test_archived_partitions(spark, data_dir):
+    result = stewardship.archived_partitions(spark, data_dir)
+    sql = r"""
+        SELECT pri_part, sub_part,
+               if(pri_part SIMILAR TO 'p_\d{8}' AND pri_part < 'p_20250308', 'archive', 'live')
+                   AS stored_in,
+               count(*) AS n_rows, sum(strlen(line))::BIGINT AS line_bytes
+        FROM row_lines GROUP BY ALL
+    """
+    assert_equals_sql(result.select(result.columns[:5]), data_dir, sql)
+    rows = result.collect()
+    freed = sum(row.size_before for row in rows if row.stored_in == "archive")
+    assert all(row.freed_bytes == freed and row.size_after > 0 for row in rows)
+    assert all(row.size_before == row.size_after for row in rows if row.stored_in == "live")
+
+
+def test_column_statistics(spark, data_dir):
+    result = stewardship.column_statistics(spark, data_dir)
+    kinds = {
+        ("number", "DOUBLE"): ["record_id", "account_id", "amount", "duration_s"],
+        ("time", "TIMESTAMP"): ["event_time", "loaded_at"],
+        ("text", "VARCHAR"): ["channel", "area", "note"],
+    }
+
+    def profile(name):
+        ranges = ", ".join(
+            f"{end}({name if name in names else 'NULL'})::{stored_as} AS {end}_{kind}"
+            for (kind, stored_as), names in kinds.items()
+            for end in ("min", "max")
+        )
+        distinct = "NULL" if name in ("tags", "device") else f"count(DISTINCT {name})"
+        return f"""
+            SELECT strftime(loaded_at, 'p_%Y%m%d') AS pri_part, '{name}' AS col_name,
+                   count(*) AS n_rows, count(*) - count({name}) AS n_null,
+                   {distinct} AS n_distinct, {ranges}
+            FROM activity_log GROUP BY pri_part
+        """
+
+    sql = " UNION ALL ".join(map(profile, run_sql(data_dir, "FROM activity_log").column_names))
+    assert_equals_sql(result.drop("n_distinct"), data_dir, f"SELECT * EXCLUDE n_distinct FROM ({sql})")
+    exact = {row[:2]: row[4] for row in bag(run_sql(data_dir, sql))}
+    assert {row[:2]: row[4] for row in bag(result)} == pytest.approx(exact, rel=0.05, abs=2)

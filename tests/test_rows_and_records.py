@@ -6,6 +6,8 @@ from hypothesis import strategies as st
 
 from quayside import (
     BY_NAME,
+    TableDescription,
+    columns_of,
     errors,
     named_partition,
     read_records,
@@ -70,6 +72,22 @@ def test_a_typed_table_refuses_rows_that_do_not_fit(spark, events):
     assert stored(events) == bag(PLACED_EVENTS)
 
 
+def test_a_save_that_would_bend_a_value_changes_nothing(spark, warehouse):
+    columns = columns_of("amount decimal(5,2), day date, time timestamp_ntz")
+    table = warehouse.create_table(TableDescription("typed", columns))
+    save_rows(field_rows(spark, [["1.2", "2025-03-01", "2025-03-01 10:00:00.25"]]), table)
+    for row in (["1.239", "", ""], ["", "2025", ""], ["", "", "2025-03-01 10:00:00.1234567"]):
+        with pytest.raises(errors.UnsavableFields):
+            save_rows(field_rows(spark, [row]), table)
+    assert bag(read_rows(table)) == bag([["1.20", "2025-03-01", "2025-03-01 10:00:00.25"]])
+
+
+def test_fields_are_not_joined_without_a_delimiter(spark, warehouse):
+    table = warehouse.create_table(row_table("rows", field_delimiter=""))
+    with pytest.raises(errors.InvalidConfiguration):
+        save_rows(field_rows(spark, [["a", "b"]]), table)
+
+
 def test_records_are_kept_byte_for_byte(spark, warehouse):
     table = warehouse.create_table(record_table("records", primary=BY_NAME))
     table.declare(named_partition("p"), named_partition("q"))
