@@ -92,8 +92,9 @@ def test_compacted_partitions(spark, data_dir):
         WITH activity_log AS (
             SELECT *, filename FROM {files_of(Path(data_dir, "activity_log.parquet"))}
         )
-        SELECT pri_part, sub_part, count(*) AS n_rows, sum(amount) AS total_amount,
-               count(DISTINCT (weekday(loaded_at), filename)) AS files_before, 1 AS files_after
+        SELECT pri_part, sub_part, count(*) AS n_rows, sum(amount)::DECIMAL(22, 2) AS total_amount,
+               count(DISTINCT (weekday(loaded_at), filename)) AS files_before,
+               1::BIGINT AS files_after
         FROM ({PLACED_ACTIVITY_SQL}) GROUP BY pri_part, sub_part
     """
     assert_equals_sql(result, data_dir, sql)
@@ -221,6 +222,10 @@ def test_column_statistics(spark, data_dir):
         """
 
     sql = " UNION ALL ".join(map(profile, run_sql(data_dir, "FROM activity_log").column_names))
-    assert_equals_sql(result.drop("n_distinct"), data_dir, f"SELECT * EXCLUDE n_distinct FROM ({sql})")
-    exact = {row[:2]: row[4] for row in bag(run_sql(data_dir, sql))}
-    assert {row[:2]: row[4] for row in bag(result)} == pytest.approx(exact, rel=0.05, abs=2)
+    exact_columns = f"SELECT * EXCLUDE n_distinct FROM ({sql})"
+    assert_equals_sql(result.drop("n_distinct"), data_dir, exact_columns)
+    estimated, exact = (
+        {row[:2]: row[4] for row in bag(rows) if row[4] is not None}
+        for rows in (result, run_sql(data_dir, sql))
+    )
+    assert estimated == pytest.approx(exact, rel=0.05, abs=2)

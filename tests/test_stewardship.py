@@ -29,7 +29,8 @@ def filled(warehouse, rows):
 
 def test_archiving_survives_a_crash_and_takes_late_rows(warehouse):
     rows = [(1, "a", FIRST), (2, "a", THIRD), (3, "a", "p_1")]
-    live, archive = filled(warehouse, rows), warehouse.create_table(by_day("old", tracks_loads=True))
+    live = filled(warehouse, rows)
+    archive = warehouse.create_table(by_day("archive", tracks_loads=True))
     aged_bytes, files = table_size(live, [FIRST]), data_files_of(live)
     with crashing_at(live, "drop_partitions"):
         archive_partitions(live, archive, DAYS[THIRD])
