@@ -29,15 +29,16 @@ def test_running_results_and_bisection_agree_with_python(spark):
 
 def test_running_totals_are_exact_and_spread_a_hot_group(spark):
     rows = spark.range(3000).selectExpr(
-        "if(id % 10 = 0, 'rare', null) AS kind", "id % 7 AS n", "id % 3 AS turn", "xxhash64(id) AS h"
+        "if(id % 10 = 0, 'few', null) AS kind", "id % 7 AS n", "id % 3 AS turn", "xxhash64(id) AS h"
     )
     summed = with_total_before(
         rows, "before", F.col("n"), draw=F.col("h"), within=["kind"], priority=F.col("turn")
     )
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         found = summed.withColumn("task", F.spark_partition_id()).collect()
-    for kind in ("rare", None):
-        group = sorted((row for row in found if row.kind == kind), key=lambda row: (row.turn, row.h))
+    for kind in ("few", None):
+        group = [row for row in found if row.kind == kind]
+        group.sort(key=lambda row: (row.turn, row.h))
         assert [row.before for row in group] == [*accumulate([0, *(row.n for row in group)])][:-1]
     assert len({row.task for row in group}) == 8
 

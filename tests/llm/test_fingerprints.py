@@ -15,7 +15,8 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
         pairs.append((size, *texts))
     shared = "\n".join(map(str, range(5000)))
     pairs.append((-1, f"{shared}\nold", f"new\n \n{shared}"))
-    compared = compare_versions(frame(spark, "doc_id long, text string, new string", pairs), ["new"])
+    versions = frame(spark, "doc_id long, text string, new string", pairs)
+    compared = compare_versions(versions, ["new"])
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(compared))
 
     digests = (paragraph_digests(F.col(name)) for name in ("text", "new.text"))

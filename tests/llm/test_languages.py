@@ -50,5 +50,6 @@ def test_without_examples_every_text_is_undetermined(no_docs):
 def test_held_out_sample_documents_are_identified(spark, sample_dir, sample_docs):
     rows = rows_of(queries.document_languages(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)
-    right = [row["lang_pred"] == sample_docs[row["doc_id"]]["lang"] for row in rows if row["held_out"]]
+    held_out = [row for row in rows if row["held_out"]]
+    right = [row["lang_pred"] == sample_docs[row["doc_id"]]["lang"] for row in held_out]
     assert sum(right) > 0.98 * len(right)

@@ -28,7 +28,8 @@ def test_matching_statistics_and_phrases_equal_brute_force():
         templates = sorted({"".join(draw.choices("abc", k=draw.randint(1, 9))) for _ in range(4)})
         text = "".join(draw.choices("aabbccd", k=40))
         automaton = SuffixAutomaton(templates)
-        found = {end: (n, automaton.ends[state]) for end, state, n in automaton.matching_statistics(text)}
+        statistics = automaton.matching_statistics(text)
+        found = {end: (length, automaton.ends[state]) for end, state, length in statistics}
         for end in range(1, len(text) + 1):
             run = next(text[at:end] for at in range(end + 1) if text[at:end] in " ".join(templates))
             ends = [
@@ -46,7 +47,7 @@ def test_matching_statistics_and_phrases_equal_brute_force():
 
 
 def test_an_edited_notice_is_one_span_each_time_it_occurs():
-    edited = NOTICES["mit"].replace("any person", "Example Corp and its friends").replace("merge,", "")
+    edited = NOTICES["mit"].replace("any person", "Example Corp and friends").replace("merge,", "")
     header = "\n".join(f" * {line.upper()}" for line in edited.splitlines())
     n_words = len(licence_words(header))
     first, second = notices_in(f"{prose(50, 1)} /* {header} */ {prose(100, 2)} {header}")
@@ -61,7 +62,8 @@ def test_related_notices_are_told_apart_and_stock_wording_is_no_licence():
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
-    assert bag(scan_licences(odd_docs)) == bag((row[0], len(plain_words(row[1])), []) for row in ODD_ROWS)
+    expected = [(doc_id, len(plain_words(text)), []) for doc_id, text, *_ in ODD_ROWS]
+    assert bag(scan_licences(odd_docs)) == bag(expected)
     assert scan_licences(no_docs).isEmpty()
 
 
@@ -73,7 +75,7 @@ def test_sample_phrases_equal_brute_force(spark, sample_dir, sample_docs):
         words = plain_words(sample_docs[row["doc_id"]]["text"])
         starts = [at for phrase in labels for at in places(words, phrase)]
         found = [label for phrase, label in labels.items() if places(words, phrase)]
-        assert [*row.values()][1:6] == [
-            len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(found),
-        ]
-        assert set(found) <= set(row["labels"].split(",")) and bool(row["score"]) == bool(row["labels"])
+        ends = min(starts, default=None), max(starts, default=None)
+        assert [*row.values()][1:6] == [len(words), len(starts), *ends, ",".join(found)]
+        assert set(found) <= set(row["labels"].split(","))
+        assert bool(row["score"]) == bool(row["labels"])

@@ -12,7 +12,7 @@ from quayside.llm import queries
 from quayside.llm.packing import assemble_sequences, pack_best_fit
 from quayside.llm.tokens import token_pieces
 from tests.helpers import bag, frame
-from tests.llm.corpora import ODD_ROWS, rows_of
+from tests.llm.corpora import ODD_ROWS, documents, rows_of
 
 PIECES = "doc_id long, piece int, length long"
 
@@ -51,11 +51,20 @@ def test_many_ties_pack_as_tightly_as_sequential_best_fit(spark):
     assert_well_packed(rows, 600)
 
 
+@pytest.mark.parametrize("by_word", [False, True])
+def test_any_mix_of_characters_gets_the_tokenizers_own_ids(spark, tokenizer_dir, by_word):
+    signs = [*map(chr, range(0x260)), *" \n" * 60, *"aA.'s\u0301Σ" * 20, "中", "😀"]
+    rows = [(n, "".join(random.Random(n).choices(signs, k=300))) for n in range(500)]
+    file = f"{tokenizer_dir}/{queries.TOKENIZER_FILE}"
+    pieces = token_pieces(documents(spark, rows), file, max_tokens=99, end_id=0, by_word=by_word)
+    assert bag(pieces) == bag(plain_pieces(file, rows, 99))
+
+
 def test_odd_rows_come_back_from_their_sequences(odd_docs, tokenizer_dir):
     file = f"{tokenizer_dir}/{queries.TOKENIZER_FILE}"
     expected = [*plain_pieces(file, ODD_ROWS, 512)]
     pieces = token_pieces(odd_docs, file, max_tokens=512, end_id=0, by_word=True)
-    assert bag(pieces) == bag(token_pieces(odd_docs, file, max_tokens=512, end_id=0)) == bag(expected)
+    assert bag(pieces) == bag(expected)
     unpacked = []
     for sequence in rows_of(assemble_sequences(pack_best_fit(pieces, 512))):
         rest = sequence["ids"]
@@ -69,8 +78,9 @@ def test_no_pieces_need_no_sequence_and_misfits_are_refused(spark, no_docs, toke
     assert pack_best_fit(frame(spark, PIECES, []), 1).isEmpty()
     with pytest.raises(InvalidConfiguration):
         pack_best_fit(frame(spark, PIECES, [(1, 0, 9), (2, 0, None)]), 8)
+    keeps_spaces = f"{tokenizer_dir}/byte_bpe_50k.json"
     with pytest.raises(InvalidConfiguration):
-        token_pieces(no_docs, f"{tokenizer_dir}/byte_bpe_50k.json", max_tokens=8, end_id=0, by_word=True)
+        token_pieces(no_docs, keeps_spaces, max_tokens=8, end_id=0, by_word=True)
 
 
 def test_the_sample_is_tokenized_exactly_and_packed(spark, sample_dir, sample_docs, tokenizer_dir):

@@ -34,7 +34,8 @@ def test_measures_of_odd_and_random_rows_equal_brute_force(spark):
     texts = ["".join(random.Random(n).choices(parts, k=n)) for n in range(150)]
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
     judged = judge_quality(with_clashing_columns(documents(spark, rows)))
-    assert bag(judged.select("doc_id", *MEASURES)) == bag((r[0], *plain_measures(r[1])) for r in rows)
+    expected = [(doc_id, *plain_measures(text)) for doc_id, text, *_ in rows]
+    assert bag(judged.select("doc_id", *MEASURES)) == bag(expected)
     assert not re.search("Python|Arrow|Pandas", plan_of(judged))
 
 

@@ -41,7 +41,8 @@ def plain_spans(text):
 
 
 def test_identifiers_are_those_of_the_plain_patterns(spark):
-    parts = [*"ab_.@+-( )😀é\n0", "255", "256", "007", "1.2.3.4", "x@y.z", "4111 1111 1111 1111", "+49 30"]
+    parts = [*"ab_.@+-( )😀é\n0", "255", "256", "007"]
+    parts += ["1.2.3.4", "x@y.z", "4111 1111 1111 1111", "+49 30"]
     texts = ["".join(random.Random(seed).choices(parts, k=40)) for seed in range(600)]
     spans = F.transform(
         identifiers(F.col("text")), lambda one: F.struct(one.kind, one.match.start, one.match.end)

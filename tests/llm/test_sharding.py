@@ -32,7 +32,8 @@ def test_propagation_cuts_fewer_links_within_the_quotas(spark):
 
 
 def test_a_group_with_a_third_of_all_rows_is_split_to_keep_sizes_even(spark):
-    docs = spark.range(3000).selectExpr("id AS doc_id", "10 + id % 7 AS size", "greatest(id, 999) AS g")
+    columns = "id AS doc_id", "10 + id % 7 AS size", "greatest(id, 999) AS g"
+    docs = spark.range(3000).selectExpr(*columns)
     loads = loads_of(rows_of(assign_shards(docs, group_links(docs, "g"), 10)))
     assert len(loads) == 10 and max(loads.values()) - min(loads.values()) <= 2 * 16
 

@@ -73,7 +73,8 @@ def test_learning_needs_neither_rows_nor_both_classes(spark, odd_docs, no_docs):
 
 
 def test_held_out_sample_documents_are_classified(spark, sample_dir):
-    labels, rows = table_rows(sample_dir, "labels"), rows_of(queries.toxicity_scores(spark, sample_dir))
+    labels = table_rows(sample_dir, "labels")
+    rows = rows_of(queries.toxicity_scores(spark, sample_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1) for row in rows)
     outcomes = bag(
         (labels[row["doc_id"]]["toxic"], row["predicted"])
