@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import os
-from itertools import chain, islice, pairwise
+import re
+import string
+import struct
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,62 +18,91 @@ from quayside.llm.tasks import chunk_function
 
 ID_BYTES = 4
 
+_CHUNK_BYTES = 6 * 1024 * 1024
 _MEMO_WORDS = 600_000
 _MEMO_LENGTH = 32
-_WORDS_AT_ONCE = 4096
-_SPACING_PROBE = " Two  words,\tit's\n\n42 é "
+_SPACING_PROBE = " Two  words,\tit's\n\n42 Été! "
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
-class _Encoder:
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _TextEncoder:
     """Encodes texts as ids, each a little-endian unsigned 32-bit number."""
 
-    def __init__(self, tokenizer_file: str, by_word: bool):
+    def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._memo: dict[str, bytes] = {}
-        if by_word:
-            whole, *words = (
-                self._tokenizer.encode(text, add_special_tokens=False).ids
-                for text in [_SPACING_PROBE, *_SPACING_PROBE.split()]
-            )
-            if whole != [*chain(*words)]:
-                raise InvalidConfiguration("by_word needs a tokenizer that drops white space")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        ids = pa.array(self._encode_words(coded.dictionary), pa.binary()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+        return [self._encode_text(text) for text in texts.to_pylist()]
+
+    def _encode_text(self, text: str) -> bytes:
+        # This setting doesn't survive the way to the executors.
+        self._tokenizer.encode_special_tokens = True
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+class _WordEncoder(_TextEncoder):
+    """Gives the same ids by encoding each distinct word once.
 
-    def _encode_words(self, distinct: pa.Array) -> list[bytes]:
+    Normalising and splitting a word take longer than the model does. So the tokenizer is asked once
+    how it spells each Latin letter and which punctuation it splits off, and words of just those go
+    straight to its model.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        super().__init__(tokenizer_file)
+        self._memo: dict[str, bytes] = {}
+        spellings = ((letter, "".join(self._split(letter))) for letter in _LATIN_LETTERS)
+        self._spelling = {
+            ord(letter): spelt
+            for letter, spelt in spellings
+            if self._split(f"a{letter}a") == [f"a{spelt}a"]
+        }
+        letters = "".join(map(chr, self._spelling))
+        marks = "".join(mark for mark in string.punctuation if self._split(f"a{mark}")[0] == "a")
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        usable = letters and marks and all(token.special for token in added)
+        self._plain_word = re.compile(f"([{letters}]+)([{re.escape(marks)}]*)") if usable else None
+
+        by_word = b"".join(map(self._encode_word, _SPACING_PROBE.split()))
+        if by_word != self._encode_text(_SPACING_PROBE):
+            raise InvalidConfiguration("by_word needs a tokenizer that drops white space")
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         if len(self._memo) > _MEMO_WORDS:
             # Frequent words were met early, so it is the later ones that make room.
             for word in [*islice(self._memo, _MEMO_WORDS * 3 // 4, None)]:
                 del self._memo[word]
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = [*map(self._memo.get, words)]
-        unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(unknown), _WORDS_AT_ONCE):
-            places = unknown[start : start + _WORDS_AT_ONCE]
-            for at, ids in zip(places, self._encode_each([words[at] for at in places])):
-                encoded[at] = ids
-                if len(words[at]) <= _MEMO_LENGTH:
-                    self._memo[words[at]] = ids
-        return encoded
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer.encode_special_tokens = True
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-        ends = np.cumsum([0, *map(len, ids)]) * ID_BYTES
-        return [packed[start:end] for start, end in pairwise(ends.tolist())]
+        words = pc.ascii_split_whitespace(texts)
+        coded, known = words.flatten().dictionary_encode(), self._memo.get
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array([known(word) or self._encode_word(word) for word in distinct], pa.binary())
+        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _encode_word(self, word: str) -> bytes:
+        if plain := self._plain_word and self._plain_word.fullmatch(word):
+            letters, marks = plain.groups()
+            tokens = self._tokenizer.model.tokenize(letters.translate(self._spelling))
+            ids = _packed([token.id for token in tokens])
+            if marks:
+                ids += self._memo.get(marks) or self._encode_word(marks)
+        else:
+            ids = self._encode_text(word)
+        if len(word) <= _MEMO_LENGTH:
+            self._memo[word] = ids
+        return ids
+
+    def _split(self, text: str) -> list[str]:
+        """The parts that the tokenizer hands to its model for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
 
 def token_pieces(
@@ -87,14 +117,14 @@ def token_pieces(
     ``by_word`` encodes each distinct word once, which is several times faster. It is only for
     tokenizers that split at white space and drop it.
     """
-    encoder, step = _Encoder(tokenizer_file, by_word), max_tokens * ID_BYTES
-    end = end_id.to_bytes(ID_BYTES, "little")
+    encoder = (_WordEncoder if by_word else _TextEncoder)(tokenizer_file)
+    end, step = _packed([end_id]), max_tokens * ID_BYTES
 
     def pieces(texts: pa.Array) -> list[list[bytes]]:
         documents = (ids + end for ids in encoder.encode(texts))
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
 
-    pieces_of = chunk_function(docs.sparkSession, pieces, "array<binary>")
+    pieces_of = chunk_function(docs.sparkSession, pieces, "array<binary>", _CHUNK_BYTES)
     cut = docs.select("doc_id", F.posexplode(pieces_of(F.col("text"))).alias("piece", "ids"))
     return cut.select(
         "doc_id",
