@@ -21,6 +21,7 @@ from quayside.llm.arrays import record
 from quayside.llm.identifiers import KINDS, identifiers, matches, replace_spans
 from quayside.llm.tables import NARROW_ROW_BYTES, Scratch, broadcast_if_small, row_key, stored
 from quayside.plans.fences import with_columns_once
+from quayside.plans.lookup import Lookup
 
 TERM = r"\p{L}+"
 TERM_KIND = "term"
@@ -60,14 +61,14 @@ def _mentions(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return found.select("row", "key", "entity", F.array_distinct(terms).alias("terms"))
 
 
-def _document_frequencies(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _document_frequencies(docs: DataFrame, policy: DisclosurePolicy, scratch: Scratch) -> DataFrame:
     """In how many documents each term occurs.
 
     A stem gets the count of its most frequent term. That is too low, if anything, and so errs
     towards finding the stem revealing.
     """
     terms = F.array_distinct(F.transform(_terms(F.col("text")), lambda term: F.lower(term)))
-    counts = docs.select(F.explode(terms).alias("term")).groupBy("term").count()
+    counts = scratch.store(docs.select(F.explode(terms).alias("term")).groupBy("term").count())
     stems = counts.groupBy(_stem(F.col("term"), policy).alias("term")).agg(F.max("count"))
     return counts.union(stems).toDF("term", "n_term")
 
@@ -78,7 +79,7 @@ def _revealing_terms(
     """``entity``, ``term`` and its ``replacement``, for each term that discloses too much."""
     n_docs = float(docs.count())
     stems = F.transform("terms", lambda term: _stem(term, policy))
-    together = (
+    together = scratch.store(
         mentions.withColumn("term", F.explode(F.array_union("terms", stems)))
         .groupBy("entity", "term", "key.content")
         .agg(F.count_distinct("row").alias("n"))
@@ -90,8 +91,9 @@ def _revealing_terms(
     information = F.log(n_docs / F.col("n_entity"))
     mutual = information + F.log(F.col("n_both") / F.col("n_term"))
     revealing = scratch.store(
-        together.join(entities, "entity")
-        .join(_document_frequencies(docs, policy), "term")
+        Lookup(entities, "entity")
+        .left_join(together, spread_by=F.col("term"))
+        .join(_document_frequencies(docs, policy, scratch), "term")
         .where(F.try_divide(mutual, information) > policy.max_disclosure)
         .select("entity", "term")
     )
