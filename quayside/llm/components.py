@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.ranks import with_group_minimum
 from quayside.llm.tables import Scratch
 
 
@@ -25,21 +26,19 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     return edges
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to its smallest neighbour, or leave them with it."""
-    joined = edges.join(_least_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
-    return joined.select("node", F.coalesce("least", "root").alias("root"))
+    both_ways = edges.union(edges.select("root", "node")).toDF("centre", "neighbour")
+    around = with_group_minimum(both_ways, "least", "neighbour", group="centre")
+    larger = around.where("neighbour > centre")
+    return larger.select("neighbour", F.least("least", "centre")).toDF("node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_least_neighbours(edges), "node")
+    around = with_group_minimum(edges, "least", "root", group="node")
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
+    return around.select(moved, "least").toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Ranks and running totals within groups of any size."""
+"""Ranks, running totals and minima within groups of any size."""
 
 from __future__ import annotations
 
@@ -49,3 +49,16 @@ def with_total_before(
 def with_rank(frame: DataFrame, name: str, *, draw: Column, within: Sequence[str]) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in the order of ``draw``."""
     return with_total_before(frame, name, F.lit(1), draw=draw, within=within)
+
+
+def with_group_minimum(frame: DataFrame, name: str, value: str, *, group: str) -> DataFrame:
+    """Add the least ``value`` of each row's group, leaving out the rows whose group is null.
+
+    A group is salted by its values into as many pieces as there are tasks, and only the minima of
+    the pieces meet. The frame is read twice, so store it first.
+    """
+    pieces = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = frame.withColumn("_piece", F.pmod(F.xxhash64(value), F.lit(pieces)))
+    of_pieces = salted.groupBy(group, "_piece").agg(F.min(value).alias(name))
+    of_groups = of_pieces.withColumn(name, F.min(name).over(Window.partitionBy(group)))
+    return salted.join(of_groups, [group, "_piece"]).drop("_piece")

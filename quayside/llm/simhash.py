@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from quayside.errors import InvalidConfiguration
 from quayside.llm.arrays import record
 from quayside.llm.components import component_roots
+from quayside.llm.ranks import with_group_minimum
 from quayside.llm.tables import Scratch, row_key, stored, with_copies
 from quayside.llm.tasks import text_function
 from quayside.plans.lookup import Lookup
@@ -176,8 +177,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
             "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
         )
         members = scratch.store(members, n_rows)
-        firsts = members.groupBy("root").agg(F.min("first")["key"].alias("first"))
-        groups = Lookup(members.drop("first").join(firsts, "root").drop("root"), "fingerprint")
+        led = with_group_minimum(members, "least", "first", group="root")
+        groups = Lookup(led.select("fingerprint", F.col("least.key").alias("first")), "fingerprint")
     return groups.left_join(rows, spread_by=F.col("key"))
 
 
