@@ -17,19 +17,18 @@ from pyspark.sql.types import DataType
 CHUNK_BYTES = 2 * 1024 * 1024
 
 
-def chunks(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Whole texts in runs of about ``n_bytes``, with nulls as empty texts."""
+def chunks(texts: pa.Array) -> Iterator[pa.Array]:
+    """Whole texts in runs of about ``CHUNK_BYTES``, with nulls as empty texts."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // n_bytes)) + 1).tolist()
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1).tolist()
     for start, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:end].fill_null("")
+        # Arrow keeps freed memory, and an executor keeps its idle workers from job to job.
+        pa.default_memory_pool().release_unused()
 
 
 def chunk_function(
-    spark: SparkSession,
-    work: Callable[[pa.Array], Sequence],
-    result_type: str,
-    chunk_bytes: int = CHUNK_BYTES,
+    spark: SparkSession, work: Callable[[pa.Array], Sequence], result_type: str
 ) -> Callable[[Column], Column]:
     """A column function whose results ``work`` computes, one for each text of a chunk.
 
@@ -44,7 +43,7 @@ def chunk_function(
         contents = parcel.value
         if "work" not in contents:
             contents["work"] = pickle.loads(contents["packed"])
-        results = map(contents["work"], chunks(texts, chunk_bytes))
+        results = map(contents["work"], chunks(texts))
         return pa.concat_arrays([pa.array(result, arrow_type) for result in results])
 
     function = F.arrow_udf(over_texts, spark_type)

@@ -18,8 +18,7 @@ from quayside.llm.tasks import chunk_function
 
 ID_BYTES = 4
 
-_CHUNK_BYTES = 6 * 1024 * 1024
-_MEMO_WORDS = 600_000
+_MEMO_WORDS = 300_000
 _MEMO_LENGTH = 32
 _SPACING_PROBE = " Two  words,\tit's\n\n42 Été! "
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
@@ -124,7 +123,7 @@ def token_pieces(
         documents = (ids + end for ids in encoder.encode(texts))
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
 
-    pieces_of = chunk_function(docs.sparkSession, pieces, "array<binary>", _CHUNK_BYTES)
+    pieces_of = chunk_function(docs.sparkSession, pieces, "array<binary>")
     cut = docs.select("doc_id", F.posexplode(pieces_of(F.col("text"))).alias("piece", "ids"))
     return cut.select(
         "doc_id",
