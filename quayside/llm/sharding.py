@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import InvalidConfiguration
 from quayside.llm.arrays import bounds_reached, record
-from quayside.llm.ranks import with_rank, with_total_before
+from quayside.llm.ranks import with_group_minimum, with_rank, with_total_before
 from quayside.llm.tables import Scratch, stored
 
 # A document above this share of a shard is too coarse to level with, and is placed early.
@@ -29,8 +29,7 @@ _WAYS = ("follows_smaller", "follows_larger")
 def group_links(docs: DataFrame, group: str) -> DataFrame:
     """Links ``a``-``b`` from each document to the smallest id in its group; null is no group."""
     members = docs.select(F.col("doc_id").alias("a"), F.col(group).alias("group"))
-    hubs = members.groupBy("group").agg(F.min("a").alias("b"), F.max("a").alias("last"))
-    return members.join(hubs.where("b < last"), "group").where("a != b").select("a", "b")
+    return with_group_minimum(members, "b", "a", group="group").where("a != b").select("a", "b")
 
 
 def _poured(rows: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
