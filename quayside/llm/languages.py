@@ -74,16 +74,34 @@ class LanguageModel:
         if not len(grams) or not self.names:
             return UNDETERMINED, 0.0, []
         logs = self._segment_logs(grams)
-        likelihoods = np.exp(logs)
-        shares = self._best_mixture(likelihoods, self._penalty * math.log(len(grams) + 1))
-        if not shares[:-1].any():
+        shares, scores = self._shares_and_scores(logs, len(grams))
+        if not scores:
             return self.names[logs[:, :-1].sum(axis=0).argmax()], 0.0, []
-        top = shares[:-1].argmax()
-        evidence = (likelihoods[:, top] * shares[top] / (likelihoods @ shares)) @ logs
-        odds = np.exp(evidence - evidence.max())
-        mixture = [(name, share) for name, share in zip(self.names, shares.tolist()) if share]
-        score = min(1.0, shares[top] * odds[top] / odds.sum())
-        return self.names[top], score, sorted(mixture, key=lambda part: -part[1])
+        mixture = sorted(shares.items(), key=lambda part: -part[1])
+        top, _ = mixture[0]
+        return top, scores[top], mixture
+
+    def score_in(self, languages: Collection[str], text: str) -> float:
+        """The scores of all given languages in a text's mixture, added up."""
+        grams = _trigrams(self._letters, text)
+        if not len(grams):
+            return 0.0
+        _, scores = self._shares_and_scores(self._segment_logs(grams), len(grams))
+        return math.fsum(score for name, score in scores.items() if name in languages)
+
+    def _shares_and_scores(
+        self, logs: np.ndarray, n_grams: int
+    ) -> tuple[dict[str, float], dict[str, float]]:
+        """Each chosen language's share, and that times the chance that its segments are in it."""
+        likelihoods = np.exp(logs)
+        mixture = self._best_mixture(likelihoods, self._penalty * math.log(n_grams + 1))
+        shares, scores = {}, {}
+        for at in np.flatnonzero(mixture[:-1]):
+            name, share = self.names[at], float(mixture[at])
+            evidence = (likelihoods[:, at] * share / (likelihoods @ mixture)) @ logs
+            odds = np.exp(evidence - evidence.max())
+            shares[name], scores[name] = share, min(1.0, share * odds[at] / odds.sum())
+        return shares, scores
 
     def _segment_logs(self, grams: np.ndarray) -> np.ndarray:
         """Each segment's log-likelihood under each component, relative to its best one."""
@@ -145,7 +163,11 @@ def keep_identified(
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
-    """The rows, unchanged, that reach ``min_score`` in a wanted language (default: any learned)."""
-    verdict = _verdict(docs, model)
+    """The rows, unchanged, whose wanted languages (default: all learned) reach ``min_score``.
+
+    Their scores are added up, so a text may be in any number of them. A null text, one without a
+    letter and one in no wanted language score 0. Repeated rows all stay or all go.
+    """
     wanted = {*(model.names if languages is None else languages)} - {UNDETERMINED}
-    return docs.where(verdict.lang_pred.isin(sorted(wanted)) & (verdict.score >= min_score))
+    score = text_function(docs.sparkSession, partial(model.score_in, wanted), "double")
+    return docs.where(score(F.col("text")) >= min_score)

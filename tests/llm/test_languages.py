@@ -22,6 +22,15 @@ def test_the_proportions_of_a_mixed_text_are_found(model):
     assert dict(mixture) == pytest.approx({"de": share, "fr": 1 - share}, abs=0.02)
 
 
+def test_a_text_in_three_wanted_languages_is_kept(spark, model):
+    text = " ".join(prose(200, 1, lang) for lang in SYLLABLES)
+    docs = documents(spark, [(1, text)])
+    assert model.identify(text)[1] < 0.5
+    assert bag(keep_identified(docs, model)) == bag(docs)
+    assert bag(keep_identified(docs, model, languages=["de", "fr"])) == bag(docs)
+    assert keep_identified(docs, model, languages=["en"]).isEmpty()
+
+
 def test_one_foreign_word_adds_no_language(model):
     assert model.identify(f"{prose(300, 1)} queelle {prose(300, 2)}")[2] == [("en", 1.0)]
 
