@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from quayside.llm.languages import keep_identified, learn_languages
 from quayside.llm.mixing import cycled_weights, mix_sources
-from quayside.llm.queries import MIX, NEAR_DUPLICATES, SOURCE_WEIGHTS, packing_plan
+from quayside.llm.packing import pack_best_fit
+from quayside.llm.queries import (
+    MIX,
+    NEAR_DUPLICATES,
+    SEQUENCE_TOKENS,
+    SOURCE_WEIGHTS,
+    checked_pieces,
+)
 from quayside.llm.sanitisation import sanitise
 from quayside.llm.simhash import drop_near_duplicates
 from quayside.llm.tables import Scratch, stored
@@ -19,7 +26,7 @@ from quayside.queries.workspace import source
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or aren't mostly in one language of the corpus."""
+    """Drop texts that are null, have no letter, or aren't mostly in the corpus's languages."""
     return keep_identified(docs, learn_languages(docs))
 
 
@@ -42,8 +49,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row; a document that was taken twice is packed twice."""
-    return packing_plan(docs)
+    """Place every piece of every row; a document that was taken twice is packed twice.
+
+    Pieces keep the ``ids`` of their sanitised text, so ``assemble_sequences`` needs nothing else.
+    """
+    return pack_best_fit(checked_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -86,20 +86,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece in the training sequences, with a checksum in place of its ids.
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces that fit a training sequence, with their ids and a checksum of those.
 
     The tokenizer's folder defaults to the one that the environment names in ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer, max_tokens=SEQUENCE_TOKENS, end_id=END_ID, by_word=True)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_best_fit(checked, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, tokenized and packed into as few sequences as best fit finds."""
-    return packing_plan(source(spark, data_dir, "documents"))
+    """The place of each piece of every document, in as few sequences as best fit finds."""
+    pieces = checked_pieces(source(spark, data_dir, "documents"))
+    return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

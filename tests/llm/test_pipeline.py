@@ -1,6 +1,11 @@
+import struct
+
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quayside.llm.packing import assemble_sequences
+from quayside.llm.queries import END_ID, TOKENIZER_FILE
 from tests.helpers import bag
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -25,6 +30,14 @@ def test_each_stage_takes_effect_on_odd_rows(spark, tmp_path, tokenizer_dir):
     assert ids["mixing"][21] == 2 and ids["mixing"] <= ids["pii"] + ids["pii"]
     assert bag(after["packing"].where("piece = 0").select("doc_id")) == ids["mixing"]
 
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/{TOKENIZER_FILE}")
+    expected = (*tokenizer.encode(long_text, add_special_tokens=False).ids, END_ID)
+    sequences = dict(assemble_sequences(after["packing"]).select("sequence_id", "ids").collect())
+    for piece in after["packing"].where("doc_id = 21").collect():
+        sequence = sequences[piece.sequence_id]
+        found = struct.unpack_from(f"<{piece.length}I", sequence, 4 * piece.offset)
+        assert found == expected[piece.start : piece.start + piece.length]
+
 
 def test_an_empty_corpus_passes_through(spark, no_docs, tmp_path, tokenizer_dir):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
