@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tasks import chunks
+from quayside.llm.tasks import chunks, limit_batches
 
 SPACE = ord(" ")
 # Unicode has no letters beyond its first four planes.
@@ -66,6 +66,7 @@ def count_grams(
             seen = np.flatnonzero(row)
             yield pa.record_batch({"cell": number * shape[1] + seen, "n": row[seen]})
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(group.alias("group"), F.col("text").cast("string"))
     partial = texts.mapInArrow(count, "cell long, n long")
     summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()

@@ -15,6 +15,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 2 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session sets its own size.
+
+    A batch is held several times over outside the heap, and by default it may take 64 MB. Frames
+    are lazy, so the setting has to stay on the session. It changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        # A batch ends with the text that crosses the limit, and should still be one chunk.
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
 
 
 def chunks(texts: pa.Array) -> Iterator[pa.Array]:
@@ -23,8 +35,9 @@ def chunks(texts: pa.Array) -> Iterator[pa.Array]:
     cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1).tolist()
     for start, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:end].fill_null("")
-        # Arrow keeps freed memory, and an executor keeps its idle workers from job to job.
+        # Allocators keep freed memory, and an executor keeps its idle workers from job to job.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def chunk_function(
@@ -35,6 +48,7 @@ def chunk_function(
     ``work`` is broadcast with the model it holds, so that model must have a bounded size. Each
     Python worker unpacks it once, and what it memoises there lasts from task to task.
     """
+    limit_batches(spark)
     parcel = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(work)})
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)

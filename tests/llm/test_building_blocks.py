@@ -3,9 +3,10 @@ from bisect import bisect_right
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quayside.llm import tables
+from quayside.llm import tables, tasks
 from quayside.llm.arrays import bounds_reached, running
 from quayside.llm.components import component_roots
 from quayside.llm.ranks import with_total_before
@@ -61,3 +62,17 @@ def test_scratch_tables_are_removed_and_large_tables_not_broadcast(spark, monkey
             joined = spark.range(5).join(tables.broadcast_if_small(table, row_bytes), "id")
             assert ("Broadcast" in plan_of(joined)) == broadcast
     assert not any(file.exists() for file in files)
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch():
+        tasks.limit_batches(spark)
+        texts = spark.range(0, 800, 1, 1).selectExpr("lpad(id, 10000) AS text")
+        return max(bag(texts.mapInArrow(sizes, "n long")))
+
+    assert largest_batch() <= tasks.CHUNK_BYTES
+    with settings(spark, {tasks.BATCH_BYTES_SETTING: "16m"}):
+        assert largest_batch() >= 800 * 10_000
