@@ -11,7 +11,7 @@ from quayside.llm.arrays import bounds_reached, running
 from quayside.llm.components import component_roots
 from quayside.llm.ranks import with_total_before
 from quayside.llm.tables import Scratch
-from tests.helpers import frame, plan_of, settings
+from tests.helpers import bag, frame, plan_of, settings
 
 
 def test_running_results_and_bisection_agree_with_python(spark):
