@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import batched, chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 JOBS_AT_ONCE = 8
+CALLS_PER_THREAD = 32
 
 
 def side_by_side[T](
@@ -21,3 +24,15 @@ def side_by_side[T](
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in started]
+
+
+def for_each[K, T](spark: SparkSession, call: Callable[[K], T], keys: Collection[K]) -> dict[K, T]:
+    """Each key's answer to a call that mostly waits, as those to a remote file system do."""
+
+    def answers(some: Iterable[K]) -> list[tuple[K, T]]:
+        return [(key, call(key)) for key in some]
+
+    if len(keys) <= CALLS_PER_THREAD:
+        return dict(answers(keys))
+    jobs = (partial(answers, some) for some in batched(keys, CALLS_PER_THREAD))
+    return dict(chain.from_iterable(side_by_side(spark, jobs)))

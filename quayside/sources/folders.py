@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside import files
 from quayside.catalog.table import Folder, Names, Table
 from quayside.errors import InvalidConfiguration, raising_refusals
+from quayside.parallel import for_each
 from quayside.plans.bounded import collect_metadata
 from quayside.plans.placement import in_folders
 
@@ -79,13 +80,14 @@ def write_folders(
     """
     spark = table.spark
     # Spark doesn't tell which folders it swapped, but those that it didn't still have their files.
-    old_files = {folder: files.any_data_file(spark, table.path_of(folder)) for folder in replacing}
+    paths = {folder: table.path_of(folder) for folder in replacing}
+    found = for_each(spark, lambda folder: files.any_data_file(spark, paths[folder]), paths)
+    old_files = {file: folder for folder, file in found.items() if file}
     columns = dict.fromkeys([*table.schema.names, *table.description.folder_columns])
     with raising_refusals(), table.swapping_folders():
         placed.select(*columns).write.insertInto(table.sql_name, overwrite=not append)
-    table.drop_folders(
-        folder for folder, file in old_files.items() if file and files.exists(spark, file)
-    )
+    remains = for_each(spark, lambda file: files.exists(spark, file), old_files)
+    table.drop_folders(folder for file, folder in old_files.items() if remains[file])
     if placed.sparkSession is not spark:
         # A micro-batch belongs to a session of its own, and has refreshed only that one.
         spark.catalog.refreshTable(table.sql_name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -19,6 +20,7 @@ from quayside import (
     columns_of,
     declare_names,
     errors,
+    files,
     range_partition,
     row_count,
     row_table,
@@ -86,6 +88,21 @@ class TestSaves:
         events.declare(*(range_partition(f"below_{day}", day) for day in range(30, 40)))
         assert declare_names(rows, events).is_scattered
 
+    def test_many_folders_are_looked_at_side_by_side(self, spark, warehouse, monkeypatch):
+        rows = spark.range(70).selectExpr("string(id) AS line", "concat('p', id) AS pri_part")
+        table, threads = warehouse.create_table(row_table("lines", primary=BY_NAME)), set()
+        declare_names(rows, table)
+        save_frame(rows, table)
+
+        def noting_the_thread(*arguments, look=files.any_data_file):
+            threads.add(threading.get_ident())
+            return look(*arguments)
+
+        monkeypatch.setattr(files, "any_data_file", noting_the_thread)
+        save_frame(rows.where("line IN ('3', '69')"), table)
+        assert sorted(table.folders()) == [("p3",), ("p69",)] and row_count(table) == 2
+        assert len(threads) > 1
+
     def test_routing_rows_with_arrays_stays_in_generated_code(self, spark, warehouse):
         rows = spark.range(3).withColumn("ids", F.array("id", F.lit(None)))
         description = TableDescription("lists", columns_of(rows.schema), primary=by_range("id"))
