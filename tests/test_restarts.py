@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 from unittest import mock
 
 import pytest
@@ -159,8 +159,8 @@ def test_compaction_between_crash_and_restart(groups, warehouse):
 
 @pytest.mark.parametrize("kind", ["landing", "merging"])
 def test_a_late_batch_fetches_no_more_partitions_than_an_early_one(feed, warehouse, kind):
-    for day in range(1, 6):
-        feed.add({"msg_id": day, "ts": datetime(2025, 3, day)})
+    for day in range(50):
+        feed.add({"msg_id": day, "ts": datetime(2025, 3, 1) + timedelta(days=day)})
     stream, fetched = feed.groups.byte_stream(FILE_BY_FILE), []
     if kind == "landing":
         table = warehouse.create_table(record_table("archive", **BY_DAY_AND_TOPIC))
@@ -180,7 +180,7 @@ def test_a_late_batch_fetches_no_more_partitions_than_an_early_one(feed, warehou
 
     with mock.patch.object(table, "folders", counting):
         StreamJob(job.subscription, handle).run_available()
-    assert len(fetched) == 5 and max(fetched) <= 1
+    assert len(fetched) == 50 and max(fetched) <= 1
 
 
 def test_landing_merges_its_settled_loads(groups, warehouse):
