@@ -8,11 +8,10 @@ from pyspark.sql.types import AtomicType
 
 from quayside.naming import quoted
 from quayside.plans.bounded import MAX_BROADCAST_BYTES
+from quayside.plans.skew import HotKeys
 from quayside.scratch import new_folder
 
 _BYTES_PER_VALUE = 16
-# Pieces are hashed to tasks, which evens out only if each is much smaller than a task.
-_PIECES_PER_SHARE = 16
 
 
 def content_hash(rows: DataFrame) -> Column:
@@ -43,23 +42,4 @@ class Lookup:
         """``rows`` with the lookup's columns. ``spread_by`` should differ from row to row."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self._rows), self.key, "left")
-        pieces, spread = self._pieces_per_key(rows), F.hash(spread_by)
-        salt = F.when(F.isnull(self.key), spread).otherwise(F.pmod(spread, pieces))
-        copies = self._rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        salted = rows.withColumn("_salt", salt)
-        return salted.join(copies, [self.key, "_salt"], "left").drop("_salt")
-
-    def _pieces_per_key(self, rows: DataFrame) -> Column:
-        """Into how many pieces a key's rows are cut: one, unless the key is hot.
-
-        A hot key has over half a task's fair share of rows, so there are fewer than two per task.
-        """
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key, counts = F.col(self.key), rows.groupBy(self.key).count()
-        shares = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
-        pieces = F.ceil(shares * _PIECES_PER_SHARE)
-        hot = dict(counts.where((shares > 0.5) & key.isNotNull()).select(key, pieces).collect())
-        if not hot:
-            return F.lit(1)
-        by_key = F.map_from_arrays(F.lit([*hot]), F.lit([*hot.values()]))
-        return F.when(key.isin(*hot), by_key[key]).otherwise(1)
+        return HotKeys(rows, self.key).join(rows, self._rows, spread_by, "left")
