@@ -4,7 +4,8 @@ Linked documents start out evenly spread. In each round they count their neighbo
 ask to move to the best one. Requests are granted in order of gain for as long as the target shard's
 quota of bytes lasts. The small documents without links come last, and fill all shards to one level.
 
-Only DataFrame operations touch the rows. Nothing but a few numbers per shard is ever collected.
+Only DataFrame operations touch the rows. The links to a hub are spread over all tasks, and nothing
+but a few numbers per shard and per task is ever collected.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from quayside.errors import InvalidConfiguration
 from quayside.llm.arrays import bounds_reached, record
 from quayside.llm.ranks import with_group_minimum, with_rank, with_total_before
 from quayside.llm.tables import Scratch, stored
+from quayside.plans.skew import HotKeys
 
 # A document above this share of a shard is too coarse to level with, and is placed early.
 _COARSE_SHARE = 1 / 16
@@ -47,6 +49,7 @@ class _Propagation:
     """Moves nodes (``doc_id``, ``size``, ``draw``, ``shard``) along ``edges``, in rounds."""
 
     edges: DataFrame
+    hubs: HotKeys
     n_shards: int
     floor: float
     capacity: float
@@ -80,8 +83,8 @@ class _Propagation:
     def _requests(self, nodes: DataFrame, quotas: dict[str, list[float]]) -> DataFrame:
         """For each node, the shard with room for it where it has most neighbours, if that gains."""
         theirs = nodes.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
-        votes = self.edges.join(theirs, "neighbour").groupBy("doc_id", "target")
-        votes = votes.agg(
+        votes = self.hubs.join(self.edges, theirs, spread_by=F.col("doc_id"))
+        votes = votes.groupBy("doc_id", "target").agg(
             F.count("*").alias("n"),
             (F.min("neighbour") < F.col("doc_id")).alias(_WAYS[0]),
             (F.max("neighbour") > F.col("doc_id")).alias(_WAYS[1]),
@@ -159,7 +162,8 @@ def assign_shards(
         floor, capacity = (early_bytes / n_shards * (1 + sign * slack) for sign in (-1, 1))
         if capacity <= even:
             floor, capacity = 0, even
-        propagation = _Propagation(edges, n_shards, floor, capacity, scratch, n_rows)
+        hubs = HotKeys(edges, "neighbour")
+        propagation = _Propagation(edges, hubs, n_shards, floor, capacity, scratch, n_rows)
         loads = propagation.bytes_by(nodes, "shard")
         for _ in range(max_rounds):
             if (moved := propagation.moved(nodes, loads)) is None:
