@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import InvalidConfiguration
 from quayside.llm.ranks import with_rank
-from quayside.llm.tables import (
-    NARROW_ROW_BYTES,
-    WORD,
-    broadcast_if_small,
-    row_key,
-    stored,
-    with_copies,
-)
+from quayside.llm.tables import NARROW_ROW_BYTES, WORD, join_stored, row_key, stored, with_copies
 from quayside.plans.bounded import collect_metadata, metadata_frame
 
 KNAPSACK_TOKENS = 32_768
@@ -132,11 +125,11 @@ def _planned(
         for_lookup=True,
     )
     row_bytes = F.coalesce(F.octet_length("origin.source"), F.lit(0)) + NARROW_ROW_BYTES
-    quotas = broadcast_if_small(stored(_quotas(sized, budgets, seed)), row_bytes)
-    length_class = ["origin", "size"]
+    quotas, length_class = stored(_quotas(sized, budgets, seed)), ["origin", "size"]
     ranked = with_rank(sized, "rank", draw=F.xxhash64("key", F.lit(seed)), within=length_class)
     copies = F.col("epochs") + (F.col("rank") < F.col("quota")).cast("long")
-    return ranked.join(quotas, length_class).withColumn("copies", copies)
+    planned = join_stored(ranked, quotas, *length_class, row_bytes=row_bytes)
+    return planned.withColumn("copies", copies)
 
 
 def plan_mix(

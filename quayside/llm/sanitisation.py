@@ -7,7 +7,8 @@ the share PMI(entity; term) / IC(entity) of an entity's information: 0 if they a
 the whole corpus. In a document that names the entity, a term that discloses too much is generalised
 to its first letters, or removed if even those disclose too much.
 
-Only built-in functions are used. Counts are aggregated before they are shuffled.
+Only built-in functions are used. Counts are aggregated before they are shuffled, and joins spread
+the rows of a frequent entity or term over all tasks.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import record
 from quayside.llm.identifiers import KINDS, identifiers, matches, replace_spans
-from quayside.llm.tables import NARROW_ROW_BYTES, Scratch, broadcast_if_small, row_key, stored
+from quayside.llm.tables import NARROW_ROW_BYTES, Scratch, join_stored, row_key, stored
 from quayside.plans.fences import with_columns_once
-from quayside.plans.lookup import Lookup
+from quayside.plans.skew import HotKeys
 
 TERM = r"\p{L}+"
 TERM_KIND = "term"
@@ -90,13 +91,11 @@ def _revealing_terms(
     entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
     information = F.log(n_docs / F.col("n_entity"))
     mutual = information + F.log(F.col("n_both") / F.col("n_term"))
-    revealing = scratch.store(
-        Lookup(entities, "entity")
-        .left_join(together, spread_by=F.col("term"))
-        .join(_document_frequencies(docs, policy, scratch), "term")
-        .where(F.try_divide(mutual, information) > policy.max_disclosure)
-        .select("entity", "term")
-    )
+    frequencies = _document_frequencies(docs, policy, scratch)
+    counted = HotKeys(together, "entity").join(together, entities, spread_by=F.col("term"))
+    counted = HotKeys(together, "term").join(counted, frequencies, spread_by=F.col("entity"))
+    discloses = F.try_divide(mutual, information) > policy.max_disclosure
+    revealing = scratch.store(counted.where(discloses).select("entity", "term"))
     is_stem = F.col("term").endswith("*")
     telling_stems = revealing.where(is_stem).toDF("entity", "stem").withColumn("tells", F.lit(True))
     terms = revealing.where(~is_stem).withColumn("stem", _stem(F.col("term"), policy))
@@ -110,19 +109,18 @@ def _replacements(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """For each document that has revealing terms, a map from them to what replaces them."""
     with Scratch() as scratch:
         mentions = scratch.store(_mentions(docs, policy))
-        revealing = _revealing_terms(docs, mentions, policy, scratch)
+        revealing = scratch.store(_revealing_terms(docs, mentions, policy, scratch))
+        nearby = mentions.select("key", "entity", F.explode("terms").alias("term"))
+        row_bytes = F.octet_length(F.concat(*revealing.columns)) + NARROW_ROW_BYTES
         strictest = F.max_by("replacement", F.col("replacement") == REMOVED)
         entries = F.collect_list(F.struct("term", "replacement"))
-        maps = stored(
-            mentions.withColumn("term", F.explode("terms"))
-            .join(revealing, ["entity", "term"])
+        return stored(
+            join_stored(nearby, revealing, "entity", "term", row_bytes=row_bytes)
             .groupBy("key", "term")
             .agg(strictest.alias("replacement"))
             .groupBy("key")
             .agg(F.map_from_entries(entries).alias("replacements"))
         )
-    contents = F.octet_length(F.col("replacements").cast("string"))
-    return broadcast_if_small(maps, contents + NARROW_ROW_BYTES * (1 + F.size("replacements")))
 
 
 def _with_spans(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -149,7 +147,10 @@ def _with_spans(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     )
     ordered = F.transform(F.sort_array(spans), lambda one: one.dropFields("order"))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", row_key("text").alias("key"))
-    return with_columns_once(rows.join(_replacements(docs, policy), "key", "left"), spans=ordered)
+    overhead = NARROW_ROW_BYTES * (1 + F.size(replacements))
+    row_bytes = F.octet_length(replacements.cast("string")) + overhead
+    rows = join_stored(rows, _replacements(docs, policy), "key", how="left", row_bytes=row_bytes)
+    return with_columns_once(rows, spans=ordered)
 
 
 def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.files import OwnFolder
 from quayside.llm.arrays import record
+from quayside.plans.skew import HotKeys
 from quayside.scratch import new_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -53,10 +54,29 @@ def _written(frame: DataFrame, folder: OwnFolder, n_rows: int | None) -> DataFra
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
+def _is_small(table: DataFrame, row_bytes: Column | int) -> bool:
+    return (table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, row_bytes: Column | int = NARROW_ROW_BYTES) -> DataFrame:
     """A stored table, marked for broadcast if its measured size allows; else joins shuffle it."""
-    n_bytes = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if n_bytes <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table, row_bytes) else table
+
+
+def join_stored(
+    rows: DataFrame,
+    table: DataFrame,
+    *keys: str,
+    how: str = "inner",
+    row_bytes: Column | int = NARROW_ROW_BYTES,
+) -> DataFrame:
+    """Join a stored table: broadcast if its measured size allows, else with hot keys salted.
+
+    The rows of a hot key may be equal throughout, so they are spread by the task that reads them.
+    """
+    if _is_small(table, row_bytes):
+        return rows.join(F.broadcast(table), [*keys], how)
+    return HotKeys(rows, *keys).join(rows, table, F.spark_partition_id(), how)
 
 
 def row_key(*columns: str) -> Column:
@@ -72,12 +92,12 @@ def with_copies(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """
     changes = stored(wanted.where(F.col("copies") != F.col("n_rows")))
     rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    joined = rows.join(broadcast_if_small(changes), "key", "left")
+    joined = join_stored(rows, changes, "key", how="left")
     divides = F.col("copies") % F.col("n_rows") == 0
     share = F.when(~divides, 0).otherwise(F.expr("coalesce(copies div n_rows, 1)"))
     counted = joined.select("row", share.alias("copies"))
     if not (uneven := changes.where(~divides)).isEmpty():
-        one_of_each = rows.join(broadcast_if_small(uneven), "key").dropDuplicates(["key"])
+        one_of_each = join_stored(rows, uneven, "key").dropDuplicates(["key"])
         counted = counted.union(one_of_each.select("row", "copies"))
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
     return counted.select("row", repeats).select("row.*")
