@@ -10,13 +10,7 @@ from pyspark.sql import SparkSession
 # A task that meets up to this many folders keeps a file open for each instead of sorting its rows.
 FILES_PER_TASK = 16
 
-_ANYWHERE = {"spark.sql.maxConcurrentOutputFileWriters": str(FILES_PER_TASK)}
-_ON_ONE_MACHINE = {
-    # Listing a local folder takes less time than scheduling a task that would list it.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    # A small save spends its time on creating files, and all cores should share in that.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def is_on_one_machine(spark: SparkSession) -> bool:
@@ -24,10 +18,9 @@ def is_on_one_machine(spark: SparkSession) -> bool:
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session the settings above. Any of them that it has been given already is kept."""
-    for key, value in (_ANYWHERE | (_ON_ONE_MACHINE if is_on_one_machine(spark) else {})).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Let tasks keep several files open, unless the session has a number of its own for that."""
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, FILES_PER_TASK)
     return spark
 
 
