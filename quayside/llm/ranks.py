@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.plans.skew import HotKeys
+
 
 def with_total_before(
     frame: DataFrame,
@@ -54,11 +56,8 @@ def with_rank(frame: DataFrame, name: str, *, draw: Column, within: Sequence[str
 def with_group_minimum(frame: DataFrame, name: str, value: str, *, group: str) -> DataFrame:
     """Add the least ``value`` of each row's group, leaving out the rows whose group is null.
 
-    A group is salted by its values into as many pieces as there are tasks, and only the minima of
-    the pieces meet. The frame is read twice, so store it first.
+    Minima are taken within tasks before they meet, and a hot group is salted by its values to
+    receive the result. The frame is read several times, so store it first.
     """
-    pieces = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = frame.withColumn("_piece", F.pmod(F.xxhash64(value), F.lit(pieces)))
-    of_pieces = salted.groupBy(group, "_piece").agg(F.min(value).alias(name))
-    of_groups = of_pieces.withColumn(name, F.min(name).over(Window.partitionBy(group)))
-    return salted.join(of_groups, [group, "_piece"]).drop("_piece")
+    minima = frame.groupBy(group).agg(F.min(value).alias(name))
+    return HotKeys(frame, group).join(frame, minima, spread_by=F.col(value))
