@@ -3,9 +3,10 @@
 Masking an identifier is not enough if the words around it give it away. The protected entities are
 the e-mail addresses, IP addresses, card numbers and phone numbers of the corpus. A term discloses
 the share PMI(entity; term) / IC(entity) of an entity's information: 0 if they are independent, and
-1 if the term is only ever seen with that entity. Both are estimated from counts of documents over
-the whole corpus. In a document that names the entity, a term that discloses too much is generalised
-to its first letters, or removed if even those disclose too much.
+1 if the term is only ever seen with that entity. Both are estimated from counts of distinct texts
+over the whole corpus, and a term co-occurs with an entity wherever in the text it stands. In a
+document that names the entity, a term that discloses too much is generalised to its first letters,
+or removed if even those disclose too much.
 
 Only built-in functions are used. Counts are aggregated before they are shuffled, and joins spread
 the rows of a frequent entity or term over all tasks.
@@ -18,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import record
+from quayside.llm.arrays import bound, record
 from quayside.llm.identifiers import KINDS, identifiers, matches, replace_spans
-from quayside.llm.tables import NARROW_ROW_BYTES, Scratch, join_stored, row_key, stored
+from quayside.llm.tables import NARROW_ROW_BYTES, Scratch, join_stored, stored, with_copies
 from quayside.plans.fences import with_columns_once
 from quayside.plans.skew import HotKeys
 
@@ -33,69 +34,82 @@ REMOVED = "[REMOVED]"
 class DisclosurePolicy:
     """When a term counts as revealing an entity.
 
-    They co-occur where the term is among the ``reach`` terms before or after the entity. That must
-    happen in ``min_texts`` different texts, since one text and its copies show no association.
+    They must co-occur in ``min_texts`` different texts.
     """
 
     max_disclosure: float = 0.9
-    reach: int = 20
     min_texts: int = 2
     stem_letters: int = 3
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TERM), 0)
+def _text_key() -> Column:
+    return F.xxhash64("text", F.isnull("text")).alias("key")
 
 
 def _stem(term: Column, policy: DisclosurePolicy) -> Column:
     return F.concat(F.substring(term, 1, policy.stem_letters), F.lit("*"))
 
 
-def _mentions(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row for each identifier in a document: its ``entity`` and the ``terms`` within reach."""
-    row = F.monotonically_increasing_id().alias("row")
-    rows = docs.select(row, row_key("text").alias("key"), "text")
-    found = rows.select("row", "key", F.inline(identifiers(F.col("text"))))
-    before = F.slice(F.reverse(_terms(F.col("match.before"))), 1, policy.reach)
-    after = F.slice(_terms(F.col("match.after")), 1, policy.reach)
-    terms = F.transform(F.concat(before, after), lambda term: F.lower(term))
-    return found.select("row", "key", "entity", F.array_distinct(terms).alias("terms"))
+def _terms(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """A text's ``key`` with each ``term`` in it, once. Stems count as terms too."""
 
+    def with_stems(terms: Column) -> Column:
+        return F.array_union(terms, F.transform(terms, lambda term: _stem(term, policy)))
 
-def _document_frequencies(docs: DataFrame, policy: DisclosurePolicy, scratch: Scratch) -> DataFrame:
-    """In how many documents each term occurs.
+    written = F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), 0))
+    terms = bound(F.transform(written, lambda term: F.lower(term)), with_stems)
+    return texts.select("key", F.explode(terms).alias("term"))
 
-    A stem gets the count of its most frequent term. That is too low, if anything, and so errs
-    towards finding the stem revealing.
+
+def _with_entities(texts: DataFrame) -> DataFrame:
+    """The distinct texts that hold an identifier, with their ``entities``."""
+    found = with_columns_once(texts, entities=F.array_distinct(identifiers(F.col("text")).entity))
+    return found.where(F.size("entities") > 0).dropDuplicates(["key"])
+
+
+def _mentions(named: DataFrame) -> DataFrame:
+    """A text's ``key`` with each ``entity`` in it, which ``n_entity`` texts name.
+
+    Entities named by the very same texts are revealed by the same terms, so they share one number.
+    That keeps a list of addresses from pairing each of them with each of its words.
     """
-    terms = F.array_distinct(F.transform(_terms(F.col("text")), lambda term: F.lower(term)))
-    counts = scratch.store(docs.select(F.explode(terms).alias("term")).groupBy("term").count())
-    stems = counts.groupBy(_stem(F.col("term"), policy).alias("term")).agg(F.max("count"))
-    return counts.union(stems).toDF("term", "n_term")
+    found = named.select("key", F.explode("entities").alias("name"))
+    entities = found.groupBy("name").agg(
+        F.bit_xor("key").alias("entity"), F.count("*").alias("n_entity")
+    )
+    numbered = HotKeys(found, "name").join(found, entities, spread_by=F.col("key"))
+    return numbered.drop("name").distinct()
+
+
+def _discloses(n_both: Column, n_texts: int, policy: DisclosurePolicy) -> Column:
+    """Whether a term in ``n_term`` texts reveals an entity in ``n_entity``, sharing ``n_both``."""
+    information = F.log(n_texts / F.col("n_entity"))
+    mutual = information + F.log(n_both / F.col("n_term"))
+    supported = n_both >= policy.min_texts
+    return supported & (F.try_divide(mutual, information) > policy.max_disclosure)
+
+
+def _candidates(
+    named: DataFrame, distinct: DataFrame, n_texts: int, policy: DisclosurePolicy, scratch: Scratch
+) -> DataFrame:
+    """A text's ``key`` with each pair of ``entity`` and ``term`` in it, and their frequencies.
+
+    A pair is left out only if it would be harmless even with the most texts that it could share.
+    """
+    frequencies = _terms(distinct, policy).groupBy("term").agg(F.count("*").alias("n_term"))
+    terms = scratch.store(_terms(named, policy))
+    counted = HotKeys(terms, "term").join(terms, frequencies.hint("merge"), spread_by=F.col("key"))
+    pairs = counted.join(scratch.store(_mentions(named)), "key")
+    return pairs.where(_discloses(F.least("n_entity", "n_term"), n_texts, policy))
 
 
 def _revealing_terms(
-    docs: DataFrame, mentions: DataFrame, policy: DisclosurePolicy, scratch: Scratch
+    candidates: DataFrame, n_texts: int, policy: DisclosurePolicy, scratch: Scratch
 ) -> DataFrame:
     """``entity``, ``term`` and its ``replacement``, for each term that discloses too much."""
-    n_docs = float(docs.count())
-    stems = F.transform("terms", lambda term: _stem(term, policy))
-    together = scratch.store(
-        mentions.withColumn("term", F.explode(F.array_union("terms", stems)))
-        .groupBy("entity", "term", "key.content")
-        .agg(F.count_distinct("row").alias("n"))
-        .groupBy("entity", "term")
-        .agg(F.sum("n").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
-    )
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("n_entity"))
-    information = F.log(n_docs / F.col("n_entity"))
-    mutual = information + F.log(F.col("n_both") / F.col("n_term"))
-    frequencies = _document_frequencies(docs, policy, scratch)
-    counted = HotKeys(together, "entity").join(together, entities, spread_by=F.col("term"))
-    counted = HotKeys(together, "term").join(counted, frequencies, spread_by=F.col("entity"))
-    discloses = F.try_divide(mutual, information) > policy.max_disclosure
-    revealing = scratch.store(counted.where(discloses).select("entity", "term"))
+    together = candidates.groupBy("entity", "term", "n_entity", "n_term").count()
+    discloses = _discloses(F.col("count"), n_texts, policy)
+    revealing = scratch.store(together.where(discloses).select("entity", "term"))
     is_stem = F.col("term").endswith("*")
     telling_stems = revealing.where(is_stem).toDF("entity", "stem").withColumn("tells", F.lit(True))
     terms = revealing.where(~is_stem).withColumn("stem", _stem(F.col("term"), policy))
@@ -106,16 +120,20 @@ def _revealing_terms(
 
 
 def _replacements(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """For each document that has revealing terms, a map from them to what replaces them."""
+    """For each text that has revealing terms, a map from them to what replaces them."""
+    texts = docs.select(_text_key(), "text")
     with Scratch() as scratch:
-        mentions = scratch.store(_mentions(docs, policy))
-        revealing = scratch.store(_revealing_terms(docs, mentions, policy, scratch))
-        nearby = mentions.select("key", "entity", F.explode("terms").alias("term"))
-        row_bytes = F.octet_length(F.concat(*revealing.columns)) + NARROW_ROW_BYTES
+        keys = scratch.store(texts.groupBy("key").agg(F.count("*").alias("n_rows")))
+        n_texts = keys.count()
+        distinct = with_copies(texts, F.col("key"), keys.withColumn("copies", F.lit(1)))
+        named = scratch.store(_with_entities(texts))
+        candidates = scratch.store(_candidates(named, distinct, n_texts, policy, scratch))
+        revealing = scratch.store(_revealing_terms(candidates, n_texts, policy, scratch))
+        row_bytes = F.octet_length(F.concat("term", "replacement")) + NARROW_ROW_BYTES
         strictest = F.max_by("replacement", F.col("replacement") == REMOVED)
         entries = F.collect_list(F.struct("term", "replacement"))
         return stored(
-            join_stored(nearby, revealing, "entity", "term", row_bytes=row_bytes)
+            join_stored(candidates, revealing, "entity", "term", row_bytes=row_bytes)
             .groupBy("key", "term")
             .agg(strictest.alias("replacement"))
             .groupBy("key")
@@ -146,7 +164,7 @@ def _with_spans(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         F.when(replacements.isNotNull(), revealing).otherwise(F.array()),
     )
     ordered = F.transform(F.sort_array(spans), lambda one: one.dropFields("order"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", row_key("text").alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", _text_key())
     overhead = NARROW_ROW_BYTES * (1 + F.size(replacements))
     row_bytes = F.octet_length(replacements.cast("string")) + overhead
     rows = join_stored(rows, _replacements(docs, policy), "key", how="left", row_bytes=row_bytes)

@@ -78,6 +78,25 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
 
 
+def sanitised_texts(spark, texts):
+    rows = rows_of(find_personal_data(documents(spark, enumerate(texts))))
+    return [row["sanitised"] for row in sorted(rows, key=lambda row: row["doc_id"])]
+
+
+def test_a_term_reveals_an_entity_from_anywhere_in_the_text(spark):
+    body = "please write to the station " * 400
+    telling = [
+        f"Quorble Zyxwick {body} ada@example.org",
+        f"ada@example.org {body} Quorble",
+        "Zyxwick ada@example.org",
+        "ada@example.org Zyxwick",
+    ]
+    clean = [f"please write to the station {n}" for n in range(40)]
+    masked = [text.replace("ada@example.org", "[EMAIL]") for text in telling]
+    expected = [re.sub("Quorble|Zyxwick", "[REMOVED]", text) for text in masked]
+    assert sanitised_texts(spark, [*telling, *clean]) == [*expected, *clean]
+
+
 def test_odd_rows_keep_all_their_columns(spark):
     def docs(text):
         return with_clashing_columns(documents(spark, [*ODD_ROWS, (None, text), (None, text)]))
