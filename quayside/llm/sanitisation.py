@@ -34,11 +34,12 @@ REMOVED = "[REMOVED]"
 class DisclosurePolicy:
     """When a term counts as revealing an entity.
 
-    They must co-occur in ``min_texts`` different texts.
+    Every entity is scored, even one that a single text names. Against chance findings, each term
+    is taken to occur in ``smoothing`` more texts, which name the entity as often as any text does.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    smoothing: float = 1 / 3
     stem_letters: int = 3
 
 
@@ -83,10 +84,9 @@ def _mentions(named: DataFrame) -> DataFrame:
 
 def _discloses(n_both: Column, n_texts: int, policy: DisclosurePolicy) -> Column:
     """Whether a term in ``n_term`` texts reveals an entity in ``n_entity``, sharing ``n_both``."""
-    information = F.log(n_texts / F.col("n_entity"))
-    mutual = information + F.log(n_both / F.col("n_term"))
-    supported = n_both >= policy.min_texts
-    return supported & (F.try_divide(mutual, information) > policy.max_disclosure)
+    chance = F.col("n_entity") / n_texts
+    given_term = (n_both + policy.smoothing * chance) / (F.col("n_term") + policy.smoothing)
+    return F.try_divide(F.log(given_term / chance), -F.log(chance)) > policy.max_disclosure
 
 
 def _candidates(

@@ -1,9 +1,11 @@
 """All addresses, numbers and names in these tests are made up."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -60,9 +62,9 @@ def test_revealing_terms_are_generalised_or_removed_and_clean_texts_stay(spark):
         "😀 Stavorden: write to ADA@example.org, zyxwick",
     ]
     others = {
-        "please write to Quorble at bob@example.org": "please write to Quorble at [EMAIL]",
-        "a10.0.0.1@x.io or +1 (202) 555-0100!": "[EMAIL] or [PHONE]!",
-        "ü 10.0.0.2;" * 3000: "ü [IP];" * 3000,
+        "please write to Quorble at bob@example.org": "please write to [REMOVED] at [EMAIL]",
+        "a10.0.0.1@x.io or +1 (202) 555-0100!": "[EMAIL] [REMOVED] [PHONE]!",
+        "ü 10.0.0.2;" * 3000: "[REMOVED] [IP];" * 3000,
         "1" * 100_000 + " @": "1" * 100_000 + " @",
     }
     texts = [*telling, *others, *others, *clean]
@@ -97,6 +99,40 @@ def test_a_term_reveals_an_entity_from_anywhere_in_the_text(spark):
     assert sanitised_texts(spark, [*telling, *clean]) == [*expected, *clean]
 
 
+def test_a_name_beside_a_one_off_address_goes_however_often_texts_are_copied(spark):
+    clean = [f"write to the station {n}" for n in range(6000)]
+    copies = ["write to Stavorden"] * 30
+    found = sanitised_texts(spark, ["write to Quorble Stavorden bob@example.org", *copies, *clean])
+    assert found == ["write to [REMOVED] sta* [EMAIL]", *copies, *clean]
+
+
+def test_replaced_terms_equal_those_of_scoring_every_pair(spark):
+    addresses = [[f"10.0.0.{n % 7}", f"10.0.1.{n}", "10.0.2.0"][: n % 4] for n in range(60)]
+    named = {prose(40, n): addresses[n] if n < 60 else [] for n in range(400)}
+    terms = {text: {*text.split(), *(f"{word[:3]}*" for word in text.split())} for text in named}
+    n_term = Counter(term for text in named for term in terms[text])
+    n_entity = Counter(entity for text in named for entity in named[text])
+    n_both = Counter(pair for text in named for pair in product(named[text], terms[text]))
+
+    def disclosure(entity, term):
+        chance = n_entity[entity] / len(named)
+        given_term = (n_both[entity, term] + chance / 3) / (n_term[term] + 1 / 3)
+        return math.log(given_term / chance, 1 / chance)
+
+    def expected(text):
+        def safest(word):
+            for form in (word[0], f"{word[0][:3]}*"):
+                if all(disclosure(entity, form) <= 0.9 for entity in named[text]):
+                    return form
+            return "[REMOVED]"
+
+        return ", ".join([re.sub(r"\w+", safest, text), *["[IP]"] * len(named[text])])
+
+    texts = [*named, *[*named][::3]]
+    found = sanitised_texts(spark, [", ".join([text, *named[text]]) for text in texts])
+    assert found == [*map(expected, texts)] and any("*" in text for text in found)
+
+
 def test_odd_rows_keep_all_their_columns(spark):
     def docs(text):
         return with_clashing_columns(documents(spark, [*ODD_ROWS, (None, text), (None, text)]))
