@@ -7,7 +7,10 @@ that of the disguises it assumes, plus that of its text under a character langua
 
 from __future__ import annotations
 
+import math
+import re
 from array import array
+from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -27,7 +30,9 @@ SEPARATORS = " .-_*"
 # Costs, as negative natural logarithms of probabilities.
 _LOOKALIKE_COST = 1.5
 _SIGN_IN_WORD_COST = 5.0
+_DIGIT_COST = math.log(10)
 _SPACING_COST = 1.5
+_WIDENING_COST = 0.1
 _STRETCH_COST = 0.7
 _DOUBLING_COST = 4.0
 _SURPRISE = 16.0
@@ -81,6 +86,20 @@ def _ascii_mask(characters: str) -> np.ndarray:
     return np.isin(np.arange(129), code_points(characters))
 
 
+def _cost_as_written(signs: str) -> float:
+    """The cost of taking a stretch without letters for numbers and symbols.
+
+    Small and round numbers are everyday text, so their digits are cheaper than other signs.
+    """
+    cost = 0.0
+    for group in re.findall(f"[^{re.escape(SEPARATORS)}]+", signs):
+        everyday = re.fullmatch(r"[$+]?[0-9]{0,2}0*[$+]?", group)
+        n_signs = len(re.sub(r"(.)\1{2,}", r"\1", group))
+        cost += n_signs * (_DIGIT_COST if everyday else _SIGN_IN_WORD_COST)
+        cost += (len(group) - n_signs) * _STRETCH_COST
+    return cost
+
+
 class Decoder:
     """Restores texts under a 4-gram character model, whose size is fixed at a few megabytes."""
 
@@ -104,13 +123,24 @@ class Decoder:
         return "".join([*parts, text[done:]])
 
     def decode(self, written: str) -> str:
-        """The cheapest reading of a stretch of text that lies between two word boundaries."""
+        """The cheapest reading of a stretch of text that lies between two word boundaries.
+
+        A stretch without letters is either disguised throughout or not at all.
+        """
+        lattice = (self.readings(written, at) for at in range(len(written)))
+        if any(map(str.isalpha, written)):
+            return self._cheapest_path(lattice)[1]
+        as_letters = ([one for one in options if one[0] not in LOOKALIKES] for options in lattice)
+        cost, meant = self._cheapest_path(as_letters)
+        return meant if cost < _cost_as_written(written) else written
+
+    def _cheapest_path(self, lattice: Iterable[list[tuple[str, float]]]) -> tuple[float, str]:
         costs, symbols = self._costs, self._symbols
         # The best path into each context: its cost, and its output as a linked list.
         paths: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        for at in range(len(written)):
+        for options in lattice:
             reached = {}
-            for output, disguise in self.readings(written, at):
+            for output, disguise in options:
                 symbol = symbols[ord(output)] if output else None
                 for context, (cost, trail) in paths.items():
                     cost += disguise
@@ -121,12 +151,13 @@ class Decoder:
                     if context not in reached or cost < reached[context][0]:
                         reached[context] = (cost, trail)
             paths = reached
-        ending = min(paths, key=lambda context: paths[context][0] + costs[context << _SYMBOL_BITS])
+        totals = {end: cost + costs[end << _SYMBOL_BITS] for end, (cost, _) in paths.items()}
+        ending = min(totals, key=totals.get)
         trail, backwards = paths[ending][1], []
         while trail:
             output, trail = trail
             backwards.append(output)
-        return "".join(reversed(backwards))
+        return totals[ending], "".join(reversed(backwards))
 
     def cost_of(self, text: str) -> float:
         """The negative log-probability of a text under the character model."""
@@ -138,7 +169,8 @@ class Decoder:
         """What a written character may stand for, and the cost of each assumption."""
         sign = written[at]
         if sign in SEPARATORS:
-            return [(sign, 0.0), ("", _SPACING_COST)]
+            widens = at > 0 and written[at - 1] in SEPARATORS
+            return [(sign, 0.0), ("", _WIDENING_COST if widens else _SPACING_COST)]
         repeats = at > 0 and written[at - 1].lower() == sign.lower()
         if sign in LOOKALIKES:
             options = [(sign, _STRETCH_COST if repeats else _SIGN_IN_WORD_COST)]
@@ -153,12 +185,18 @@ class Decoder:
     def _suspect_spans(self, text: str) -> list[tuple[int, int]]:
         """The words that show a sign of disguise; all other text stands for itself.
 
-        The signs are a lookalike next to a letter, a letter three times in a row, three lone
-        characters in a row, punctuation inside a word, and a doubled letter or a space that
-        surprises the model.
+        The signs are a lookalike, a letter three times in a row, three lone characters in a row,
+        punctuation inside a word, and a doubled letter or a space that surprises the model. A run
+        of separators, however long, counts as one space.
         """
         margin = 4
-        codes = code_points(f"{' ' * margin}{text}{' ' * margin}")
+        codes = code_points(f"{' ' * margin}{text}{' ' * margin}").copy()
+        separator = self._is_separator.take(codes, mode="clip")
+        separator[:margin] = separator[-margin:] = False
+        widened = separator[:-1] & separator[1:]
+        codes[:-1][widened] = SPACE
+        places = np.flatnonzero(np.concatenate([[True], ~widened]))
+        codes = codes.take(places)
         symbols = np.frombuffer(self._symbols, np.uint8).take(codes)
         costs = np.frombuffer(self._costs, np.float32).take(_grams(symbols))
 
@@ -180,12 +218,13 @@ class Decoder:
         caseless = codes | 0x20
         doubled = at(letter) & (at(caseless) == at(caseless, -1))
         doubled &= surprising | (at(caseless) == at(caseless, -2))
-        suspect = doubled | (joint | at(lookalike)) & (at(letter, -1) | at(letter, 1))
+        suspect = doubled | joint | at(lookalike)
         if not suspect.any():
             return []
         at(sign)[:] |= joint
-        edges = np.flatnonzero(sign[1:] != sign[:-1]) + 1 - margin
-        ends = np.unique(np.searchsorted(edges, np.flatnonzero(suspect), side="right"))
+        edges = np.flatnonzero(sign[1:] != sign[:-1]) + 1
+        ends = np.unique(np.searchsorted(edges, np.flatnonzero(suspect) + margin, side="right"))
+        edges = places.take(edges) - margin
         return list(zip(edges[ends - 1].tolist(), edges[ends].tolist()))
 
 
