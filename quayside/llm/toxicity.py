@@ -8,8 +8,8 @@ of making the text toxic. So an insult isn't diluted by a long text, and length
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 
 import ahocorasick
 import numpy as np
@@ -23,9 +23,10 @@ from quayside.llm.tables import Scratch
 from quayside.llm.tasks import text_function
 
 _STEM_ENDS = range(4, 9)
-# A stem is a second cue where it begins several words, at least one for so many words of the text.
+# A stem is a second cue where it begins several words, at least one for so many words of a passage.
 _RECURRING = "+"
 _WORDS_PER_RECURRENCE = 250
+_PASSAGE_WORDS = 1000
 _MIN_TOXIC_EXAMPLES = 2
 _MIN_EVIDENCE = 6.0
 _STEPS = 15
@@ -33,16 +34,34 @@ _STEPS = 15
 _DISCOUNT = 0.25
 
 
-def _cues_of(words: Iterable[str], n_words: int) -> list[str]:
-    """The cues that some words give in a text of ``n_words``. A space marks a word's edge."""
-    distinct = {f" {word} " for word in words}
-    stems = Counter(word[:end] for word in distinct for end in _STEM_ENDS if end < len(word))
-    least = max(2, n_words / _WORDS_PER_RECURRENCE)
-    return [*distinct, *stems, *(stem + _RECURRING for stem, n in stems.items() if n >= least)]
+def _cues_of(words: Mapping[int, str], n_words: int) -> list[str]:
+    """The cues that some words, by ascending place, give in a text of ``n_words``.
+
+    A space marks a word's edge. Any ``_PASSAGE_WORDS`` words in a row are a passage, and so is a
+    shorter text.
+    """
+    stems_of = {
+        word: [f" {word}"[:end] for end in _STEM_ENDS if end <= len(word) + 1]
+        for word in set(words.values())
+    }
+    n_forms = Counter(stem for stems in stems_of.values() for stem in stems)
+    least = max(2, math.ceil(min(n_words, _PASSAGE_WORDS) / _WORDS_PER_RECURRENCE))
+    # For each stem, the places of its latest forms, the oldest first.
+    latest, recurring = defaultdict(dict), set()
+    for place, word in words.items():
+        for stem in stems_of[word]:
+            if n_forms[stem] >= least and stem not in recurring:
+                forms = latest[stem]
+                forms.pop(word, None)
+                forms[word] = place
+                if len(forms) == least and place - forms.pop(next(iter(forms))) < _PASSAGE_WORDS:
+                    recurring.add(stem)
+    whole = (f" {word} " for word in stems_of)
+    return [*whole, *n_forms, *(stem + _RECURRING for stem in recurring)]
 
 
 def _all_cues(words: str) -> list[str]:
-    return _cues_of(words.split(), words.count(" "))
+    return _cues_of(dict(enumerate(words.split())), words.count(" "))
 
 
 class _CueFinder:
@@ -58,8 +77,11 @@ class _CueFinder:
     def find(self, words: str) -> list[int]:
         if not self._numbers:
             return []
-        hits = self._automaton.iter(words)
-        bearers = (words[last - length + 2 : words.index(" ", last)] for last, length in hits)
+        bearers, place, done = {}, 0, 0
+        for last, length in self._automaton.iter(words):
+            start = last - length + 2
+            place, done = place + words.count(" ", done, start), start
+            bearers[place] = words[start : words.index(" ", last)]
         cues = _cues_of(bearers, words.count(" "))
         return sorted(self._numbers[cue] for cue in cues if cue in self._numbers)
 

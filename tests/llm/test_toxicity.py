@@ -1,15 +1,15 @@
 """The insults and their disguised spellings in these tests are made up."""
 
 import zlib
-from itertools import product
+from itertools import cycle, product
 
 import pytest
 
 from quayside.llm import queries
-from quayside.llm.deobfuscation import restore_texts
-from quayside.llm.toxicity import learn_toxicity, score_toxicity
+from quayside.llm.deobfuscation import learn_decoder, restore_texts
+from quayside.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
 from tests.helpers import bag, frame
-from tests.llm.corpora import documents, prose, rows_of, table_rows
+from tests.llm.corpora import SYLLABLES, documents, prose, rows_of, table_rows
 
 INSULTS = ["idiot", "stupid", "loser"]
 LABELS = "doc_id long, toxic int"
@@ -46,6 +46,28 @@ def test_clean_text_and_numbers_stay_and_score_low(model):
     assert model.judge(text) == (pytest.approx(0, abs=0.05), [], False)
 
 
+@pytest.fixture(scope="module")
+def french(spark):
+    decoder = learn_decoder(documents(spark, [(1, prose(20_000, 1, "fr") + " crétin" * 50)]))
+    return ToxicityModel(decoder, {" crétin+": 0.9}, 0.01)
+
+
+@pytest.mark.parametrize(
+    ("places", "toxic"),
+    [
+        (range(0, 20_000, 40), True),
+        (range(9_970, 10_040, 20), True),
+        (range(19_996, 20_000), True),
+        (range(0, 20_000, 1_000), False),
+    ],
+)
+def test_a_stem_recurs_in_any_passage_of_a_long_french_text(french, places, toxic):
+    words = prose(20_000, "long", "fr").split()
+    for place, ending in zip(places, cycle(SYLLABLES["fr"])):
+        words[place] = f"crétin{ending}"
+    assert (french.judge(" ".join(words))[0] > 0.7) == toxic
+
+
 @pytest.mark.parametrize("written", ["1d!10t", "th3 e.r", "$$t-1ng", "l o s 3 rrr"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, written):
     decoder, costs = model.decoder, {}
