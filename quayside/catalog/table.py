@@ -16,6 +16,7 @@ from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from quayside.catalog import properties
@@ -127,6 +128,11 @@ class Table:
         """Whether the name is declared at any level."""
         return any(partition.name == name for partition in self.partitions())
 
+    def has_partition_named_in(self, column_name: str) -> Column:
+        """``has_partition`` for each row's value of a column. It is false for a null."""
+        names = (partition.name for partition in self.partitions())
+        return F.coalesce(is_one_of(column_name, names), F.lit(False))
+
     def declare(self, *partitions: Partition, if_missing: bool = False, check: bool = True) -> None:
         """Declare partitions, all of them or none.
 

@@ -17,7 +17,6 @@ from quayside.errors import PartitionNotFound
 from quayside.functions.literals import is_one_of
 from quayside.naming import digest, is_catalog_name
 from quayside.operators.statistics import declared_row_counts, row_counts, size_report
-from quayside.plans.bounded import collect_metadata, metadata_frame
 from quayside.queries.layouts import TWO_NAMED_LEVELS, stored_by_own_names
 from quayside.queries.workspace import Workspace, labelled
 from quayside.scratch import frozen
@@ -75,12 +74,12 @@ def partition_names_found(spark: SparkSession, data_dir: str) -> DataFrame:
         work.source(name).select(*NAME_COLUMNS) for name in ("row_lines", "binary_records")
     )
     names = lines.union(records).select(F.explode(F.array(*NAME_COLUMNS)).alias("part_name"))
-    asked, answers = collect_metadata(names.distinct(), "partition names"), []
+    answers = []
     for tbl_name in ("row_lines", "binary_records"):
         table = _mirror(work, tbl_name, requested.get(tbl_name, []))
-        with table.properties.remembering():
-            answers += [(tbl_name, name, table.has_partition(name)) for (name,) in asked]
-    return metadata_frame(spark, answers, "tbl_name string, part_name string, part_exists boolean")
+        exists = table.has_partition_named_in("part_name").alias("part_exists")
+        answers.append(F.struct(F.lit(tbl_name).alias("tbl_name"), "part_name", exists))
+    return names.distinct().select(F.inline(F.array(*answers)))
 
 
 DROPPED_PARTITIONS_SQL = """
