@@ -3,6 +3,7 @@
 Linked documents start out evenly spread. In each round they count their neighbours per shard and
 ask to move to the best one. Requests are granted in order of gain for as long as the target shard's
 quota of bytes lasts. The small documents without links come last, and fill all shards to one level.
+In a group all members are neighbours, and their counts per shard stand for the pairs.
 
 Only DataFrame operations touch the rows. The links to a hub are spread over all tasks, and nothing
 but a few numbers per shard and per task is ever collected.
@@ -18,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import InvalidConfiguration
-from quayside.llm.arrays import bounds_reached, record
+from quayside.llm.arrays import bound, bounds_reached, record, running
 from quayside.llm.ranks import with_group_minimum, with_rank, with_total_before
 from quayside.llm.tables import Scratch, stored
+from quayside.plans.fences import with_columns_once
 from quayside.plans.skew import HotKeys
 
 # A document above this share of a shard is too coarse to level with, and is placed early.
@@ -29,9 +31,13 @@ _WAYS = ("follows_smaller", "follows_larger")
 
 
 def group_links(docs: DataFrame, group: str) -> DataFrame:
-    """Links ``a``-``b`` from each document to the smallest id in its group; null is no group."""
+    """Links ``a``-``b`` from each document to the smallest id in its ``group``; null is no group.
+
+    As they name the group, ``assign_shards`` takes them to link each member to all the others.
+    """
     members = docs.select(F.col("doc_id").alias("a"), F.col(group).alias("group"))
-    return with_group_minimum(members, "b", "a", group="group").where("a != b").select("a", "b")
+    linked = with_group_minimum(members, "b", "a", group="group")
+    return linked.where("a != b").select("a", "b", "group")
 
 
 def _poured(rows: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
@@ -44,12 +50,61 @@ def _poured(rows: DataFrame, amount: int, loads: Sequence[int]) -> DataFrame:
     return lined_up.withColumn("shard", shard).drop("before")
 
 
+def _gatherings(members: DataFrame, rooms: list[float]) -> DataFrame:
+    """For each ``group``, the ``cells``: how many members a shard has, and is to have.
+
+    The shard that can hold most of the group is filled first, and the overflow gathers in the next
+    best. ``leaving`` and ``arriving`` are running totals of the moves that this takes.
+    """
+    counts = members.groupBy("group", "shard").agg(
+        F.count("*").cast("int").alias("n"), F.sum("size").alias("size")
+    )
+    groups = counts.groupBy("group").agg(
+        F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("counts"),
+        F.map_from_entries(F.collect_list(F.struct("shard", "size"))).alias("sizes"),
+        F.sum("n").cast("int").alias("n_members"),
+        (F.sum("size") / F.sum("n")).alias("mean_size"),
+    )
+    n_members = F.col("n_members")
+
+    def fitting(room: Column) -> Column:
+        return F.least(F.floor(F.try_divide(room, "mean_size")), n_members)
+
+    def option(room: Column, shard: Column) -> Column:
+        n, size = (F.coalesce(F.try_element_at(by, shard), F.lit(0)) for by in ("counts", "sizes"))
+        room = F.greatest(room, F.lit(0))
+        # The group's own moves leave this measure as it is, so they don't upset the ranking.
+        space = fitting(size + room)
+        holds = F.least(F.when(space < n_members, n + fitting(room)), n_members).cast("int")
+        return record(space=space, n=n, luck=F.xxhash64("group", shard), shard=shard, holds=holds)
+
+    def filled(options: Column) -> Column:
+        def cell(one: Column, before: Column) -> Column:
+            return record(shard=one.shard, n=one.n, wanted=F.least(one.holds, n_members - before))
+
+        held = running(options.holds, lambda so_far, n: so_far + F.least(n, n_members - so_far))
+        cells = F.zip_with(options, F.slice(held, 1, len(rooms)), cell)
+        return F.filter(cells, lambda one: (one.n > 0) | (one.wanted > 0))
+
+    def moves(sign: int) -> Column:
+        each = F.transform("cells", lambda one: F.greatest(sign * (one.wanted - one.n), F.lit(0)))
+        return running(each, lambda so_far, n: so_far + n)
+
+    ranked = F.sort_array(F.transform(F.lit(rooms), option), asc=False)
+    whole = F.array(record(shard=F.map_keys("counts")[0], n=n_members, wanted=n_members))
+    cells = F.when(F.size("counts") > 1, bound(ranked, filled)).otherwise(whole)
+    groups = with_columns_once(groups, cells=cells)
+    return groups.select("group", "cells", moves(-1).alias("leaving"), moves(1).alias("arriving"))
+
+
 @dataclass(frozen=True)
 class _Propagation:
-    """Moves nodes (``doc_id``, ``size``, ``draw``, ``shard``) along ``edges``, in rounds."""
+    """Moves nodes (``doc_id``, ``size``, ``draw``, ``shard``) along ``edges`` and in groups."""
 
     edges: DataFrame
     hubs: HotKeys
+    members: DataFrame
+    large_groups: HotKeys | None
     n_shards: int
     floor: float
     capacity: float
@@ -89,6 +144,11 @@ class _Propagation:
             (F.min("neighbour") < F.col("doc_id")).alias(_WAYS[0]),
             (F.max("neighbour") > F.col("doc_id")).alias(_WAYS[1]),
         )
+        if self.large_groups is not None:
+            votes = votes.unionByName(self._group_votes(nodes, quotas["target"]))
+            votes = votes.groupBy("doc_id", "target").agg(
+                F.sum("n").alias("n"), *(F.max(way).alias(way) for way in _WAYS)
+            )
         at_home = F.col("target") == F.col("shard")
         fits = F.col("size") <= F.least(*(_of_shard(quotas[side], side) for side in quotas))
         option = F.struct("n", F.xxhash64("draw", "target").alias("luck"), "target", *_WAYS)
@@ -100,6 +160,25 @@ class _Propagation:
         gain = (F.col("best.n") - F.col("n_at_home")).alias("gain")
         return choices.select(*nodes.columns, "best.*", gain).where("gain > 0")
 
+    def _group_votes(self, nodes: DataFrame, rooms: list[float]) -> DataFrame:
+        """How many of its group a member has, once gathered, at home and where it is to go.
+
+        A group's moves all follow one ranking of the shards, so they can be made in any round.
+        """
+        members = self.scratch.store(self.members.join(nodes, "doc_id"), self.n_rows)
+        gatherings = self.scratch.store(_gatherings(members, rooms), self.n_rows)
+        ranked = with_rank(members, "place", draw=F.xxhash64("draw"), within=["group", "shard"])
+        joined = self.large_groups.join(ranked, gatherings, spread_by=F.col("doc_id"))
+        cells = F.col("cells")
+        at = (F.array_position(cells.shard, F.col("shard")) - 1).cast("int")
+        surplus = F.col("place") - cells[at].wanted
+        turn = F.col("leaving")[at] + surplus
+        to = bound(turn, lambda mine: F.size(F.filter("arriving", lambda n: n <= mine)) - 1)
+        home = record(target=F.col("shard"), n=cells[at].wanted - (surplus < 0).cast("int"))
+        away = record(target=F.get(cells, to).shard, n=F.get(cells, to).wanted)
+        votes = F.when(surplus < 0, F.array(home)).otherwise(F.array(home, away))
+        return joined.select("doc_id", F.inline(votes), *(F.lit(True).alias(way) for way in _WAYS))
+
     def _within_quota(self, requests: DataFrame, side: str, quota: list[float]) -> DataFrame:
         asked = self.bytes_by(requests, side)
         if all(amount <= max(allowed, 0) for amount, allowed in zip(asked, quota)):
@@ -127,7 +206,8 @@ def assign_shards(
 ) -> DataFrame:
     """Give each row (``doc_id``, ``size``) a ``shard``, and a ``slot`` there from 0 without gaps.
 
-    ``links`` holds pairs ``a``-``b`` of ids; those to null or unknown ids are ignored. Balance
+    ``links`` holds pairs ``a``-``b`` of ids; those to null or unknown ids are ignored. If it has a
+    column ``group``, all ids whose pairs share a value there are linked to each other. Balance
     comes first: no move takes a shard beyond its even share, so a group larger than that is split.
     Only if nearly all documents are linked may moves take shards up to ``slack`` above or below it.
 
@@ -145,7 +225,9 @@ def assign_shards(
 
     with Scratch() as scratch:
         ends = [record(doc_id=F.col(one), neighbour=F.col(other)) for one, other in ("ab", "ba")]
-        edges = scratch.store(links.where("a != b").select(F.inline(F.array(*ends))))
+        group = F.col("group") if "group" in links.columns else F.lit(None).cast("int")
+        edges = links.where("a != b").select(F.inline(F.array(*ends)), group.alias("group"))
+        edges = scratch.store(edges)
         linked = edges.select("doc_id", F.lit(None).alias("size"), F.lit(True).alias("linked"))
         early = (
             rows.where("doc_id IS NOT NULL")
@@ -162,8 +244,13 @@ def assign_shards(
         floor, capacity = (early_bytes / n_shards * (1 + sign * slack) for sign in (-1, 1))
         if capacity <= even:
             floor, capacity = 0, even
-        hubs = HotKeys(edges, "neighbour")
-        propagation = _Propagation(edges, hubs, n_shards, floor, capacity, scratch, n_rows)
+        members = edges.where("group IS NOT NULL").select("doc_id", "group").distinct()
+        members, pairs = scratch.store(members, n_rows), edges.where("group IS NULL")
+        hubs = HotKeys(pairs, "neighbour")
+        large_groups = None if members.isEmpty() else HotKeys(members, "group")
+        propagation = _Propagation(
+            pairs, hubs, members, large_groups, n_shards, floor, capacity, scratch, n_rows
+        )
         loads = propagation.bytes_by(nodes, "shard")
         for _ in range(max_rounds):
             if (moved := propagation.moved(nodes, loads)) is None:

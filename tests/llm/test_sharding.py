@@ -38,6 +38,19 @@ def test_a_group_with_a_third_of_all_rows_is_split_to_keep_sizes_even(spark):
     assert len(loads) == 10 and max(loads.values()) - min(loads.values()) <= 2 * 16
 
 
+def test_groups_gather_in_as_few_shards_as_hold_them(spark):
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id",
+        "10 AS size",
+        "CASE WHEN id < 1000 THEN 0 WHEN id < 1300 THEN id div 5 END AS g",
+    )
+    rows, shards = rows_of(assign_shards(docs, group_links(docs, "g"), 40)), defaultdict(set)
+    for row in rows:
+        shards[row["g"]].add(row["shard"])
+    assert len(shards[0]) == 14 and all(len(shards[group]) == 1 for group in range(200, 260))
+    assert len(rows) == 3000 and set(loads_of(rows).values()) == {750}
+
+
 def test_odd_rows_are_written_once_each(spark, odd_docs, tmp_path):
     docs = odd_docs.withColumn("size", F.length("text"))
     placed = assign_shards(docs.withColumn("slot", F.lit("own")), group_links(docs, "source"), 3)
